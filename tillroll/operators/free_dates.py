@@ -1,0 +1,39 @@
+"""A last resort for date text that no known form covers."""
+
+from datetime import date, datetime
+
+import pandas as pd
+from dateutil import parser
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.dates import parse_date, parse_hand_typed_date
+from tillroll.functions.text import as_column, is_filled, quoted
+from tillroll.operators.joins import lookup
+from tillroll.storage.scratch import materialize
+
+
+def parse_any_dates(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by dates, asking `dateutil` about whatever the built-in forms leave unread.
+
+    Only the distinct leftovers reach Python. Text that lacks a day, month or year stays null.
+    """
+
+    def read(text: str) -> date | None:
+        # A part that the text lacks is filled from the default, so two different defaults expose it.
+        defaults = (datetime(2000, 1, 1), datetime(2004, 3, 2))
+        try:
+            first, second = (parser.parse(text, default=default, ignoretz=True).date() for default in defaults)
+        except (ValueError, OverflowError):
+            return None
+        return first if first == second else None
+
+    @F.pandas_udf("date")
+    def read_all(texts: pd.Series) -> pd.Series:
+        return texts.map(read)
+
+    texts = rows.where(is_filled(column)).select(quoted(column)).distinct()
+    known = materialize(texts.withColumn("_date", F.coalesce(parse_date(column), parse_hand_typed_date(column))))
+    guessed = known.where("_date IS NULL").withColumn("_date", read_all(as_column(column)))
+    dated = lookup(rows, {column: known.where("_date IS NOT NULL").unionByName(guessed)}, "left")
+    return dated.withColumn(column, F.col("_date")).select(*map(quoted, rows.columns))
