@@ -1,8 +1,9 @@
-"""Product recommendations from what customers of the same taste buy.
+"""Product recommendations from what customers with the same staple buy.
 
-A customer's taste is the sub-category that they buy from most. Each taste gets a chart of products by their number
-of buyers, and a chart of all customers stands behind it. Recommending means reading down the charts past what the
-customer already has, so the work grows with the purchases, never with customers times products.
+A customer's staple is the product that says most about them: one that they order often and that its buyers tend to
+come back for. Each staple gets a chart of products, and a chart of all customers stands behind it. Recommending
+means reading down the charts past what the customer already has, so the work grows with the purchases, never with
+customers times products.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,53 +12,69 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import is_filled
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.ordered import Slices, scan
-from tillroll.plans.lines import first_records
 from tillroll.storage.scratch import materialize
 
-# The name of the chart of all customers. No taste can be empty.
+# Shares are taken as if this many more customers had bought nothing, so that a few buyers prove little.
+DOUBT = 50
+# How much a product's share of all customers counts, next to its share of those with the staple.
+BEST_SELLER_WEIGHT = 0.5
+
+# The name of the chart of all customers. No staple can be empty.
 _EVERYONE = ""
 
 
 def recommend(order_rows: DataFrame, product_rows: DataFrame, count: int = 10) -> DataFrame:
-    """For each customer, `count` listed products that they have not ordered, from `place` 1 on.
+    """For each customer, the `count` listed products with the highest `score` that they have not ordered.
 
-    `buyers` is how many customers of their `taste` bought the product. Where that chart runs out, or the customer
-    has no taste yet, `taste` is null and `buyers` counts all customers.
+    `staple` names the product whose buyers suggest it, and is null where it is simply a best seller.
     """
-    catalogue = first_records(product_rows, "product_id", "sub_category")
-    pairs = order_rows.where(is_filled("customer_id")).groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
-    purchases = materialize(lookup(pairs, {"product_id": catalogue.withColumn("listed", F.lit(True))}, "left"))
-    customers = materialize(_charts_to_read(purchases))
+    catalogue = product_rows.where(is_filled("product_id")).select("product_id", F.lit(True).alias("listed")).distinct()
+    purchases = materialize(lookup(_purchases(order_rows), {"product_id": catalogue}, "left"))
+    products = materialize(
+        union_all([purchases.where("listed"), catalogue])
+        .groupBy("product_id")
+        .agg(F.count("customer_id").alias("buyers"), F.count_if(F.col("orders") > 1).alias("loyal_buyers"))
+    )
+    customers = materialize(_charts_to_read(purchases, products))
     votes = lookup(purchases.where("listed"), {"customer_id": customers}).withColumn("chart", F.explode("charts"))
-    charts = materialize(_charts(votes, catalogue))
+    charts = materialize(_charts(votes, customers, products))
 
     ranks = charts.select(F.struct("chart", "product_id").alias("entry"), "rank")
     owned = lookup(votes.withColumn("entry", F.struct("chart", "product_id")), {"entry": ranks})
-    free = _free_ranks(customers, owned, count).withColumn("slot", F.struct("chart", "rank"))
-    offers = lookup(free, {"slot": charts.select(F.struct("chart", "rank").alias("slot"), "product_id", "buyers")})
-
-    merit = F.struct((F.col("chart") == _EVERYONE).alias("is_fallback"), "rank", "chart", "buyers")
-    best = offers.groupBy("customer_id", "product_id").agg(F.min(merit).alias("merit"))
-    placed = best.withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy("merit")))
-    return placed.where(F.col("place") <= count).select(
-        "customer_id", "place", "product_id", F.nullif("merit.chart", F.lit(_EVERYONE)).alias("taste"), "merit.buyers"
-    )
+    free = materialize(_free_ranks(customers, owned, count)).withColumn("slot", F.struct("chart", "rank"))
+    offers = lookup(free, {"slot": charts.select(F.struct("chart", "rank").alias("slot"), "product_id", "score")})
+
+    best = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"), F.max("chart").alias("chart"))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    staple = F.nullif("chart", F.lit(_EVERYONE))
+    placed = best.select("customer_id", place.alias("place"), "product_id", staple.alias("staple"), "score")
+    return placed.where(F.col("place") <= count)
+
+
+def _purchases(order_rows: DataFrame) -> DataFrame:
+    identified = order_rows.where(is_filled("customer_id"))
+    return identified.groupBy("customer_id", "product_id").agg(F.count_distinct(F.struct("order_id")).alias("orders"))
 
 
-def _charts_to_read(purchases: DataFrame) -> DataFrame:
-    """Each customer's `charts`, and the number of products that they have `bought`."""
-    spending = purchases.groupBy("customer_id", "sub_category").agg(F.sum("lines").alias("lines"), F.count("listed").alias("bought"))
-    taste = F.max(F.when(is_filled("sub_category"), F.struct("lines", "sub_category")))["sub_category"]
-    return spending.groupBy("customer_id").agg(
-        F.array_compact(F.array(taste, F.lit(_EVERYONE))).alias("charts"), F.sum("bought").alias("bought")
+def _charts_to_read(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer's `charts`, and the number of listed products that they have `bought`."""
+    attachment = F.col("orders") * F.col("loyal_buyers") / (F.col("buyers") + DOUBT)
+    staple = F.max(F.when(attachment > 0, F.struct(attachment, "product_id")))["product_id"]
+    return (
+        lookup(purchases, {"product_id": products}, "left")
+        .groupBy("customer_id")
+        .agg(F.array_compact(F.array(staple, F.lit(_EVERYONE))).alias("charts"), F.count("listed").alias("bought"))
     )
 
 
-def _charts(votes: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Products with their `rank` in each chart. The chart of all customers ends with the unsold ones."""
-    entries = union_all([votes.select("chart", "product_id", "customer_id"), catalogue.select(F.lit(_EVERYONE).alias("chart"), "product_id")])
-    tallies = materialize(entries.groupBy("chart", "product_id").agg(F.count("customer_id").alias("buyers")))
-    ordered = tallies.selectExpr("*", "-buyers AS position", "1 AS one")
+def _charts(votes: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Products with their `score` and `rank` in each chart. The chart of all customers ends with the unsold ones."""
+    tallies = votes.where(F.col("chart") != _EVERYONE).groupBy("chart", "product_id").agg(F.count("*").alias("votes"))
+    entries = tallies.unionByName(products.select(F.lit(_EVERYONE).alias("chart"), "product_id", F.lit(0).alias("votes")))
+    readers = customers.select(F.explode("charts").alias("chart")).groupBy("chart").agg(F.count("*").alias("readers"))
+    score = F.col("votes") / (F.col("readers") + DOUBT) + F.col("buyers") / max(customers.count(), 1) * BEST_SELLER_WEIGHT
+    scored = materialize(lookup(entries, {"chart": readers, "product_id": products}).select("chart", "product_id", score.alias("score")))
+    ordered = scored.selectExpr("*", "-score AS position", "1 AS one")
     ranked = scan(ordered, Slices.of(ordered, "chart", ["position", "product_id"]), sums={"rank": "one"})
     return ranked.drop("position", "one")
 

@@ -27,7 +27,7 @@ def upsert_order_lines(spark: SparkSession, data_dir: str, first_load_until: dat
     early, late = _split(DataFolder(spark, data_dir).raw("orders"), first_load_until)
     table = Warehouse.fresh(spark).table("order_lines", "silver/order_lines", partition_by="order_year")
     upsert_lines(table, early)
-    return with_actions(table, upsert_lines(table, late), "row_id")
+    return with_actions(table, upsert_lines(table, late).where("action != 'unchanged'"), "row_id")
 
 
 def snapshot_incremental_update(spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL) -> DataFrame:

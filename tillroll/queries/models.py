@@ -43,6 +43,6 @@ def forecast_category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to each customer ten products not yet bought, from what customers of the same taste buy."""
+    """Recommend to each customer ten products not yet bought, from what customers with the same staple buy."""
     data = DataFolder(spark, data_dir)
     return recommend(data.raw("orders"), data.raw("products"))

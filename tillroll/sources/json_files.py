@@ -10,6 +10,8 @@ from tillroll.sources.records import RECORD_NO, file_origin, other_columns
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Nested values up to this depth are passed over whole. In deeper ones, some numbers may end up quoted.
+_NESTING = 8
 
 
 def read_json(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -53,8 +55,8 @@ def decode_json(files: DataFrame) -> DataFrame:
 
 def _numbers_quoted(text: Column) -> Column:
     """Put quotes around the records' numbers, which Spark would otherwise respell: `1.50` as `1.5`."""
-    nested = rf'\{{(?:[^{{}}"]++|{_STRING})*+\}}'
-    for _ in range(4):
-        nested = rf'\{{(?:[^{{}}"]++|{_STRING}|{nested})*+\}}'
+    nested = _STRING
+    for _ in range(_NESTING):
+        nested = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{nested})*+[\]}}]'
     skipped = rf'(?:[^":]++|{_STRING}|:\s*+(?![-\d])(?:{nested})?+)*+'
     return F.regexp_replace(text, rf"\G({skipped}:\s*+)({_NUMBER})", '$1"$2"')
