@@ -31,10 +31,10 @@ COLUMNS = {
     "cleansing_rules": "rule_id:long rule_set table_name column_name rule_text",
 }
 
-ODD_IDS = [None, "", " ", "  ", "\U0001f600", "￮"]
+ODD_IDS = [None, "", " ", "  ", "\U0001f600", "\uffee"]
 NAMES = [
     *("Ada Quill", "Bo", "Émile Žák", "Ωμέγα", "山田 太郎", "\U00010400\U00010428", "Ada Quill\n") * 3,
-    *(None, "", " ", "O'Neil", "Anne-Marie", "Émile", "Ada  Quill", " Ada", "Ada Quill", "R2 D2", "???", "A\tB"),
+    *(None, "", " ", "O'Neil", "Anne-Marie", "E\u0301mile", "Ada  Quill", " Ada", "Ada\u00a0Quill", "R2 D2", "???", "A\tB"),
 ]
 DATES = [
     *("1/2/2021", "01/2/2022", "21/8/2022", "5-8-2023", "2023/1/31", "2024-02-29", "20221231", "12/12/2023"),
@@ -47,7 +47,7 @@ HAND_TYPED = [
     *("2021.01.12", "1/1/2024 2:11 PM", "2021-01-09T20:40:00+09:00", "2021-01-07T08:39:00Z", "March 2021", "30.2.23"),
 ]
 CATEGORIES = ["Yard", "Yard", "Desk", "desk", "Café ", "", None]
-SUB_CATEGORIES = ["Pots", "Hoses", "Pens", "Pads, Books", "\U0001f600", "￮", " ", "", None]
+SUB_CATEGORIES = ["Pots", "Hoses", "Pens", "Pads, Books", "\U0001f600", "\uffee", " ", "", None]
 PROFITS = [1.005, -1.005, 2.675, 0.004, -0.005, 0.0, 1e-7, 12345678.9951, 19.99, -7.5, 3.0, None]
 LIST_PRICES = [10.0, 10.01, 12.0, 14.0, 0.1, 0.0, -3.0, 1000.0, None]
 CUTOFFS = [datetime(2022, 1, 1, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 10, 1, tzinfo=UTC)]
@@ -189,10 +189,10 @@ def _product_files(batches: list[list[dict]]) -> list[str]:
     header = ["Product ID", "Category", "Sub-Category", "Product Name", "Price per product"]
     return [
         render(header, (row.values() for row in batches[0]), lineterminator="\n"),
-        "﻿" + render(header[::-1], (reversed(row.values()) for row in batches[1]), quoting=csv.QUOTE_ALL),
+        "\ufeff" + render(header[::-1], (reversed(row.values()) for row in batches[1]), quoting=csv.QUOTE_ALL),
         'Product ID,Prodct Name,In-Stock,Pack,Price per product\n\nP-90,"a,""b"",",TRUE,6,"4,20"\r\n\r\nP-91\n \n,,,,,x\n"","""",false,-7,1e2',
         "Product ID,In-Stock,Pack,Note\nP-92,1,99999999999999999999,\n",
-        *("", "﻿", "Product ID,Category\n", "Product ID"),
+        *("", "\ufeff", "Product ID,Category\n", "Product ID"),
     ]
 
 

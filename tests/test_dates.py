@@ -4,9 +4,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import plan_of, rows_of
+from tests.support import assert_matches_sql, duck, plan_of, rows_of
 from tillroll.functions.dates import parse_date, parse_hand_typed_date
 from tillroll.operators.free_dates import parse_any_dates
+from tillroll.queries.cleansing import resolve_ship_dates
+from tillroll.queries.cleansing_sql import SHIP_DATE_SPELLINGS
 
 STANDARD = {
     "2025/01/01": date(2025, 1, 1),
@@ -79,3 +81,11 @@ def test_the_last_resort_reads_further_forms_without_using_the_clock(spark):
     expected = STANDARD | HAND_TYPED | further | dict.fromkeys([None, "", " ", "n/a", "March 2021", "5 March", "10:30"])
     rows = texts(spark, [*expected] * 2).selectExpr("text AS sent", "text")
     assert sorted(rows_of(parse_any_dates(rows, "text")), key=repr) == sorted([*expected.items()] * 2, key=repr)
+
+
+def test_resolving_ship_dates_keeps_every_row_and_every_known_reading(spark, data_dir):
+    result = resolve_ship_dates(spark, data_dir)
+    sent = "SELECT DISTINCT row_no, ship_date AS raw_text FROM raw_orders"
+    assert_matches_sql(result.drop("ship_date"), sent, data_dir)
+    known = duck(data_dir).sql(f"SELECT raw_text, parsed_date FROM ({SHIP_DATE_SPELLINGS}) WHERE method <> 'none'")
+    assert set(known.fetchall()) <= set(rows_of(result.drop("row_no")))

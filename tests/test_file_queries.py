@@ -9,7 +9,7 @@ import pytest
 from tests.plain_readers import expected, number, read_archive, typed, whole_number
 from tests.support import assert_rows, duck
 from tillroll.plans.warehouse import FEEDS
-from tillroll.queries import ingestion, refresh
+from tillroll.queries import ingestion, refresh, streams
 from tillroll.queries.data_sql import date_of
 
 
@@ -78,6 +78,14 @@ def test_a_load_returns_every_record_typed(spark, data_dir, feed, query):
     )
 
 
+def test_the_streaming_load_takes_every_file_once(spark, data_dir):
+    names = ["Order ID", "Order Date", "Customer ID", "Product ID", "Profit"]
+    assert_rows(
+        streams.stream_load_order_files(spark, data_dir),
+        [(*place, *(typed(record, name) for name in names)) for *place, record in records_of(data_dir, "orders")],
+    )
+
+
 def test_bronze_load_counts_the_values_of_each_column(spark, data_dir):
     wanted = []
     for feed in FEEDS:

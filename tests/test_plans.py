@@ -25,7 +25,7 @@ def test_the_snapshot_shuffles_orders_only_to_deduplicate_and_to_sum(spark, samp
 
 def test_large_dimensions_are_joined_on_salted_keys(spark, sample_dir, no_broadcast):
     plan = plan_of(DataFolder(spark, sample_dir).enriched())
-    assert sorted(re.findall(r"SortMergeJoin \[(\w+)#\d+, _salt", plan)) == ["customer_id", "product_id"]
+    assert sorted(re.findall(r"SortMergeJoin \[_salt#\d+L, (\w+)#", plan)) == ["customer_id", "product_id"]
 
 
 def test_top_customers_are_limited_before_the_shuffle(spark, sample_dir):

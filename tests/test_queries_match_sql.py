@@ -35,6 +35,7 @@ EXPECTED = {
     quality.rule_violation_counts: quality_sql.RULE_VIOLATIONS,
     quality.duplicate_key_conflicts: quality_sql.KEY_CONFLICTS,
     quality.orphan_orders: quality_sql.ORPHAN_ORDERS,
+    quality.near_miss_ids: quality_sql.NEAR_MISS_IDS,
     quality.profit_reconciliation: quality_sql.PROFIT_RECONCILIATION,
     quality.ambiguous_order_dates: quality_sql.AMBIGUOUS_DATES,
     quality.price_list_mismatches: quality_sql.PRICE_MISMATCHES,

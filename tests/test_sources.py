@@ -3,12 +3,13 @@ from dataclasses import replace
 
 import pytest
 
+from tests.odd_data import tables
 from tests.support import assert_rows, rows_of
 from tests.workbook_writer import rows_xml, workbook
 from tillroll.plans.bronze import data_columns, load_source
 from tillroll.sources.archive import land_archive
 from tillroll.sources.csv_files import read_csv
-from tillroll.sources.json_files import decode_json
+from tillroll.sources.json_files import decode_json, read_json
 from tillroll.sources.reader import read_source
 from tillroll.sources.records import only_records
 from tillroll.sources.spec import Source, Target, load_sources
@@ -51,13 +52,27 @@ def test_csv_options_choose_the_separator_and_quote(warehouse, tmp_path):
 
 def test_a_large_csv_file_is_split_over_tasks_with_the_same_result(spark, tmp_path, settings):
     lines = "".join(f'"é, {n}",{n}\r\n' + "\n" * (n % 3) for n in range(3000))
-    landed(tmp_path, "csv", {"1.csv": f"﻿Item ID,Price\r\n{lines}", "2.csv": f"Price,Note\n{lines}", "3.csv": "Price\n1"})
+    landed(tmp_path, "csv", {"1.csv": f"\ufeffItem ID,Price\r\n{lines}", "2.csv": f"Price,Note\n{lines}", "3.csv": "Price\n1"})
     whole = rows_of(only_records(read_csv(spark, str(tmp_path))))
     with settings({"spark.sql.files.maxPartitionBytes": "4k"}):
         assert_rows(only_records(read_csv(spark, str(tmp_path), whole_file_bytes=100)), whole)
     assert len(whole) == 6001
 
 
+def test_large_json_files_are_split_over_tasks_with_the_same_result(spark, tmp_path, settings):
+    notes = ['},{"a": 1}', "\\", '\\"}', "{{", "é}]", {"in": [{"x": "}"}, {"y": {}}]}, None]
+    records = [{"Item ID": n, "Note": notes[n % len(notes)]} for n in range(700)]
+    flat = json.dumps(records, separators=(",", ":"), ensure_ascii=False)
+    # The damage is made up for the test.
+    damaged = [flat[:-1], flat + "}", flat[:9000] + '"' + flat[9000:], flat.replace("null},{", "null}{", 1), ",{}]"]
+    texts = [flat, json.dumps(records, indent=2), *damaged, *(file["content"] for file in tables()["order_files"])]
+    landed(tmp_path, "json", {f"{number}.json": text for number, text in enumerate(texts)})
+    whole = read_json(spark, str(tmp_path))
+    with settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}):
+        assert_rows(read_json(spark, str(tmp_path), whole_file_bytes=0), rows_of(whole))
+    assert only_records(whole).where("_file_id < 7").count() == 1400
+
+
 @pytest.mark.parametrize(
     ("format", "content", "options"),
     [

@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--landing", help="the folder that relative source paths lie under")
     refresh.add_argument("--rules", help="a JSON rule file (default: the shipped one)")
     refresh.add_argument("--run-id", help="resume this run, skipping its finished stages")
-    refresh.add_argument("--stop-after", choices=STAGES, help="stop once this stage is finished")
+    refresh.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     refresh.add_argument("--extras", choices=("keep", "null", "drop"), default="keep", help="for unexpected columns")
     refresh.add_argument("--strict-dates", action="store_true", help="fail on an unreadable order date")
     refresh.set_defaults(command=_refresh)

@@ -1,7 +1,7 @@
 """Dates written in mixed formats. No result depends on the clock, the locale or the session's time zone.
 
 Trying `to_date` with one format after another costs an exception for every miss. These functions instead match
-the text once, rewrite it as `year-month-day` and cast that.
+the text, rewrite it as `year-month-day` and cast that.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
 
 
 def _full_or_short(names: Sequence[str]) -> str:
-    return "(?:" + "|".join(f"{name}|{name[:3]}" for name in names) + ")"
+    return "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in names) + ")"
 
 
 _YEAR = r"((?!0000)\d{4})"
@@ -26,20 +26,16 @@ _MONTH = _full_or_short(MONTHS)
 _MONTH_CODE = rf"(?=([a-z]{{3}})){_MONTH}"
 _TIME = r"[ T]\d\d?:\d\d(?::\d\d)?"
 
-# Each form is a pattern with three groups, and the order in which they hold year, month and day.
-# The first form that matches wins, so the day leads only where the first number cannot be a month.
-_YEAR_FIRST = [
-    (f"{_YEAR}-{_NUMBER}-{_NUMBER}", "ymd"),
-    (f"{_YEAR}/{_NUMBER}/{_NUMBER}", "ymd"),
-    (rf"{_YEAR}(\d\d)(\d\d)", "ymd"),
-]
-_MONTH_FIRST = [(f"{_UP_TO_12}/{_NUMBER}/{_YEAR}", "mdy"), (f"{_UP_TO_12}-{_NUMBER}-{_YEAR}", "mdy")]
-_DAY_FIRST = [(f"{_NUMBER}/{_NUMBER}/{_YEAR}", "dmy"), (f"{_NUMBER}-{_NUMBER}-{_YEAR}", "dmy")]
-_NAMED_MONTH = [
-    (f"{_NUMBER} {_MONTH_CODE} {_YEAR}", "dmy"),
-    (f"{_NUMBER}-{_MONTH_CODE}-{_YEAR}", "dmy"),
-    (f"{_MONTH_CODE} {_NUMBER}, {_YEAR}", "mdy"),
+# Each form is a pattern and its rewrite as `year-month-day`. The first that matches wins, so the day leads only
+# where the first number cannot be a month.
+_DAY_FIRST = (rf"{_NUMBER}([-/]){_NUMBER}\2{_YEAR}", "$4-$3-$1")
+_ALL_NUMERIC = [
+    (rf"{_UP_TO_12}([-/]){_NUMBER}\2{_YEAR}", "$4-$1-$3"),
+    (rf"{_YEAR}([-/]){_NUMBER}\2{_NUMBER}", "$1-$3-$4"),
+    _DAY_FIRST,
+    (rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
 ]
+_NAMED_MONTH = (rf"{_NUMBER}([- ]){_MONTH_CODE}\2{_YEAR}|{_MONTH_CODE} {_NUMBER}, {_YEAR}", "$4$7-$3$5-$1$6")
 
 # Rewrites that turn a hand-typed date into a standard one, in the order in which they apply.
 _HAND_TYPED = [
@@ -53,13 +49,10 @@ _HAND_TYPED = [
 ]
 
 
-def _match(text: Column, forms: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
-    """Whether the text has one of the forms, and its parts as `year-month-day` if so."""
-    pattern = rf"(?i)\A *(?:{'|'.join(form for form, _ in forms)})(?:{_TIME})? *\z"
-    groups = (
-        "".join(f"${3 * number + order.index(part) + 1}" for number, (_, order) in enumerate(forms)) for part in "ymd"
-    )
-    return text.rlike(pattern), F.regexp_replace(text, pattern, "-".join(groups))
+def _match(text: Column, form: tuple[str, str]) -> tuple[Column, Column]:
+    """Whether the text has that form, and its rewrite if so."""
+    pattern = rf"(?i)\A *+(?:{form[0]})(?:{_TIME})? *+\z"
+    return text.rlike(pattern), F.regexp_replace(text, pattern, form[1])
 
 
 def parse_date(text: Column | str, strict: bool = False) -> Column:
@@ -70,10 +63,10 @@ def parse_date(text: Column | str, strict: bool = False) -> Column:
     12. Other text and days that do not exist give null, or fail the job if `strict` and the text is not empty.
     """
     text = as_column(text)
-    is_numeric, numeric = _match(text, _MONTH_FIRST + _YEAR_FIRST + _DAY_FIRST)
     is_named, named = _match(text, _NAMED_MONTH)
     month = F.find_in_set(F.lower(F.substring(named, 6, 3)), F.lit(",".join(name[:3] for name in MONTHS)))
-    date = F.when(is_numeric, numeric).when(is_named, F.overlay(named, month.cast("string"), 6, 3)).try_cast("date")
+    rewrites = [F.when(*_match(text, form)) for form in _ALL_NUMERIC]
+    date = F.coalesce(*rewrites, F.when(is_named, F.overlay(named, month.cast("string"), 6, 3))).try_cast("date")
     if not strict:
         return date
     return F.coalesce(date, F.when(text != "", F.raise_error(F.format_string("Unreadable date: '%s'", text))))

@@ -1,13 +1,14 @@
 """Join facts to dimensions of any size, however unevenly the facts are spread over the keys."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more facts than this is spread over several tasks.
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
 # The bound on the broadcast list of hot keys. Any further key holds under 0.01% of the facts and joins unsalted.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 16_384
@@ -33,6 +34,20 @@ def lookup(
     return joined
 
 
+def narrowed_to(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that arriving ones can match, if few enough arrive to be broadcast; otherwise all of them.
+
+    An outer or anti join cannot broadcast the side that it keeps. Narrowing the other side first spares a large
+    table from being shuffled for the sake of a small delivery.
+    """
+    return stored.join(*_on_keys(arriving, keys), "left_semi") if _is_small(arriving) and not _is_small(stored) else stored
+
+
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the known ones. Nulls are equal to each other."""
+    return rows.join(*_on_keys(known, keys), "left_anti")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -43,6 +58,11 @@ def _is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def _on_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    other = rows.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return other, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
+
+
 def _hot_keys(facts: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
     """The most frequent keys with their number of salts. The counts are exact, so both sides agree on them."""
     counts = facts.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
@@ -55,11 +75,15 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot
     """Deal a hot key's facts out over its salts, and give the dimension's row to every one of them.
 
     The salt is the number of the input partition. That also splits identical rows, and it does not depend on
-    row order, so a retried task sends every row where the first attempt did.
+    row order, so a retried task sends every row where the first attempt did. It is added to the key's hash, which
+    lets the join sort by one integer rather than by ids that all start alike.
     """
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = facts.withColumn("_salt", F.spark_partition_id()).join(hot, is_hot, "left")
-    dealt = dealt.withColumn("_salt", F.col("_salt") % salts).drop("_hot_key", "_salts")
     repeated = dimension.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated.drop("_hot_key", "_salts"), [key, "_salt"], how).drop("_salt")
+    left, right = (
+        side.withColumn("_salt", F.hash(key).cast("bigint") + F.col("_salt") % salts).drop("_hot_key", "_salts")
+        for side in (dealt, repeated)
+    )
+    return left.join(right, ["_salt", key], how).drop("_salt")

@@ -14,6 +14,8 @@ from tillroll.operators.cuts import cuts_below, literal_array, sample_cuts
 
 ROWS_PER_FILE = 4_000_000
 
+# Ranges come from a sample and vary in size. Aiming below the limit keeps most of them to one file.
+_FILL = 0.8
 # A table too small to fill this many files is still written by up to this many tasks, if each gets enough rows.
 _FEWEST_WRITERS = 8
 _ROWS_WORTH_A_WRITER = 25_000
@@ -23,14 +25,15 @@ _RANK_BITS = 10
 def cluster(
     rows: DataFrame, columns: Sequence[str], partition_by: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """The same rows in sorted partitions of about `rows_per_file` rows, with one shuffle.
+    """The same rows in sorted partitions of a little under `rows_per_file` rows, with one shuffle.
 
     Within each value of `partition_by`, one column gives disjoint key ranges, several give a Z-order, and none
     merely compacts. A value too frequent for one file fills several. `rows` is read more than once, so it
     should be stored or cached.
     """
     row_count = rows.count()
-    writers = max(1, math.ceil(row_count / rows_per_file), min(_FEWEST_WRITERS, row_count // _ROWS_WORTH_A_WRITER))
+    files = math.ceil(row_count / rows_per_file / _FILL)
+    writers = max(1, files, min(_FEWEST_WRITERS, row_count // _ROWS_WORTH_A_WRITER))
     helpers = {"_origin": F.spark_partition_id()}
     order = [partition_by] if partition_by else []
     if len(columns) > 1:

@@ -61,13 +61,14 @@ def scan(
     """
     sums, previous, following = sums or {}, previous or {}, following or {}
     keys = [slices.key] if slices.key else []
-    sliced = rows.withColumn("_slice", slices.number())
+    may_straddle = slices.may_straddle()
+    sliced = rows.withColumn("_slice", F.when(may_straddle, slices.number()))
 
     def place_if_filled(source: str) -> Column:
         return F.when(F.isnotnull(source), F.struct(*slices.order))
 
     summary = (
-        sliced.where(slices.may_straddle())
+        sliced.where(may_straddle)
         .groupBy(*keys, "_slice")
         .agg(
             *(F.sum(source).alias(name) for name, source in sums.items()),
@@ -92,7 +93,7 @@ def scan(
     for window, wanted in ((before, previous), (after, following)):
         for name, source in wanted.items():
             added[name] = F.coalesce(F.last(source, ignorenulls=True).over(window), f"_carried.{name}")
-    joined = sliced.join(F.broadcast(carried), piece == F.col("_piece"), "left")
+    joined = sliced.join(F.broadcast(carried), F.when(F.isnotnull("_slice"), piece) == F.col("_piece"), "left")
     return joined.withColumns(added).drop("_slice", "_piece", "_carried")
 
 
@@ -103,13 +104,17 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, on: str, tiebreak: s
     with the lowest `tiebreak`, an integer column of both sides. The struct `later` is the next right row above
     it. Either is null if there is no such row; null keys match nothing. Spark skips a neighbour that is not used.
     """
-    probes = left.select(key, on, F.lit(1).alias("_side"), F.col(tiebreak).alias("_tie"), F.struct("*").alias("_left"))
-    marks = right.dropna(subset=[key, on]).select(
-        key, on, F.lit(0).alias("_side"), F.bitwise_not(tiebreak).alias("_tie"), F.struct("*").alias("_right")
-    )
-    timeline = probes.unionByName(marks, allowMissingColumns=True)
-    slices = Slices.of(timeline, key, [on, "_side", "_tie"])
-    scanned = scan(timeline.distinct(), slices, previous={"earlier": "_right"}, following={"later": "_right"})
+
+    def timeline(probes: DataFrame, marks: DataFrame) -> DataFrame:
+        marks = marks.dropna(subset=[key, on])
+        return probes.selectExpr(key, on, "1 AS _side", f"{tiebreak} AS _tie", "struct(*) AS _left").unionByName(
+            marks.selectExpr(key, on, "0 AS _side", f"~{tiebreak} AS _tie", "struct(*) AS _right"),
+            allowMissingColumns=True,
+        )
+
+    slices = Slices.of(timeline(left, right), key, [on, "_side", "_tie"])
+    events = timeline(left.distinct(), right.distinct())
+    scanned = scan(events, slices, previous={"earlier": "_right"}, following={"later": "_right"})
     return scanned.where("_side = 1").select("_left.*", "earlier", "later")
 
 

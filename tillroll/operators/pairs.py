@@ -58,8 +58,9 @@ def _pairs_by_block(members: DataFrame, block: int) -> DataFrame:
 def _add_baskets_set_aside(counted: DataFrame, aside: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """A basket that both items set aside holds them both. One that only one set aside is probed for the other."""
     sides = {"item_a": aside.toDF("item_a", "a"), "item_b": aside.toDF("item_b", "b")}
-    candidates = lookup(counted, sides, "left").withColumns({side: F.coalesce(side, F.array()) for side in "ab"})
-    open_questions = candidates.selectExpr(
+    may_gain = F.isnotnull("a") & F.isnotnull("b")
+    candidates = lookup(counted, sides, "left").where(may_gain | (F.col("together") >= min_baskets))
+    open_questions = materialize(candidates).withColumns({side: F.coalesce(side, F.array()) for side in "ab"}).selectExpr(
         "item_a",
         "item_b",
         "together + size(array_intersect(a, b)) AS certain",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
+from tillroll.operators.joins import narrowed_to
 from tillroll.operators.rules import Rule
 from tillroll.plans.gold import sales_snapshot
 from tillroll.plans.lines import current_lines
@@ -20,7 +21,7 @@ def upsert_lines(table: Table, order_rows: DataFrame) -> DataFrame:
     """Merge order rows into a table of lines by `row_id`, where the highest `row_no` wins. Returns the actions."""
     lines = current_lines(order_rows, "row_no", "order_id", "customer_id", "product_id", "quantity", "profit", "order_date")
     dated = lines.withColumn("order_year", F.year(parse_date("order_date"))).drop("order_date")
-    return upsert(table, dated, "row_id", replaces=lambda new, old: new["row_no"] > old["row_no"])
+    return upsert(table, dated, "row_id", replaces=lambda new, old: new["row_no"] > old["row_no"], check_key=False)
 
 
 def apply_orders(
@@ -30,17 +31,18 @@ def apply_orders(
 
     A ledger remembers the lowest `row_no` of every order, also of those that the joins dropped, since these must
     still keep out the order's later lines. It is written last, so a run that fails earlier is simply repeated.
+    New files are not clustered; `Table.optimize` does that now and then.
     """
     ledger = warehouse.table("order_ledger", "silver/order_ledger")
     orders = cleanse_feed("orders", order_rows, rules, ["row_no"], also=["row_no"])
     if ledger.exists():
-        known = ledger.read().toDF("known_id", "known_row_no")
+        known = narrowed_to(ledger.read(), order_rows, ["order_id"]).toDF("known_id", "known_row_no")
         orders = orders.join(known, F.expr("order_id = known_id AND known_row_no <= row_no"), "left_anti")
     winners = materialize(orders)
     if ledger.exists() and winners.isEmpty():
         return
-    _replace_orders(warehouse.enriched, winners, enrich(winners.drop("row_no"), customers, products))
-    refresh_changed_years(warehouse.enriched, warehouse.snapshot)
+    _replace_orders(warehouse.enriched.unclustered(), winners, enrich(winners.drop("row_no"), customers, products))
+    refresh_changed_years(warehouse.enriched, warehouse.snapshot.unclustered())
     ledger.append(winners.select("order_id", "row_no"))
 
 

@@ -23,8 +23,7 @@ from tillroll.storage.upsert import upsert
 # Each stage is named after the one table that it writes. Stages in one step run side by side.
 STEPS = (
     ("bronze_orders", "bronze_customers", "bronze_products"),
-    ("silver_customers",),
-    ("silver_products", "enriched"),
+    ("silver_customers", "silver_products", "enriched"),
     ("sales_snapshot",),
 )
 STAGES = tuple(stage for step in STEPS for stage in step)
@@ -58,20 +57,17 @@ class Refresh:
         self.extras = extras
         self.strict_dates = strict_dates
 
-    def run(self, stop_after: str | None = None) -> list[str]:
-        """Run the unfinished stages, at most through the step of `stop_after`, and return their names."""
-        if stop_after is not None and stop_after not in STAGES:
+    def run(self, stop_after: str = STAGES[-1]) -> list[str]:
+        """Run the unfinished stages up to and including `stop_after`, and return their names."""
+        if stop_after not in STAGES:
             raise ValueError(f"Unknown stage {stop_after!r}; the stages are {STAGES}")
-        finished, ran = self.finished(), []
+        finished = self.finished()
         for stage in finished:
             self.tables()[stage].register()
+        pending = [stage for stage in STAGES[: STAGES.index(stop_after) + 1] if stage not in finished]
         for step in STEPS:
-            pending = [stage for stage in step if stage not in finished]
-            side_by_side(self.warehouse.spark, self._run_stage, pending)
-            ran += pending
-            if stop_after in step:
-                break
-        return ran
+            side_by_side(self.warehouse.spark, self._run_stage, [stage for stage in step if stage in pending])
+        return pending
 
     def finished(self) -> list[str]:
         recorded = files.names_in(self.warehouse.spark, self._journal)

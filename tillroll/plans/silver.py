@@ -1,6 +1,7 @@
 """Silver: cleansed dimensions, and orders enriched with their customer and product."""
 
 from collections.abc import Mapping, Sequence
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +33,15 @@ def build_silver(
 
     Orders are matched against this delivery's customers and products, not against rows that earlier runs left.
     """
-
-    def store_dimension(feed: str) -> DataFrame:
-        cleansed = materialize(cleanse_feed(feed, bronze[feed], rules, arrival))
-        upsert(warehouse.dimension(feed), cleansed, OWN_ID[feed])
-        return cleansed
-
-    customers, products = side_by_side(warehouse.spark, store_dimension, DIMENSIONS)
-    orders = cleanse_feed("orders", bronze["orders"], rules, arrival)
-    warehouse.enriched.overwrite(enrich(orders, customers, products))
+    spark = warehouse.spark
+    cleansed = {feed: cleanse_feed(feed, bronze[feed], rules, arrival) for feed in FEEDS}
+    customers, products = side_by_side(spark, materialize, [cleansed[feed] for feed in DIMENSIONS])
+    writes = [
+        lambda: upsert(warehouse.dimension("customers"), customers, "customer_id"),
+        lambda: upsert(warehouse.dimension("products"), products, "product_id"),
+        lambda: warehouse.enriched.overwrite(enrich(cleansed["orders"], customers, products)),
+    ]
+    side_by_side(spark, call, writes)
 
 
 def cleanse_feed(
@@ -58,7 +59,7 @@ def cleanse_feed(
     """
     if unknown := {rule.table for rule in rules} - set(FEEDS):
         raise ValueError(f"Rules name unknown tables: {sorted(unknown)}")
-    cleansed = cleanse(rows, rules_of(rules, feed), arrival, [*COLUMNS[feed], *also])
+    cleansed = cleanse(rows, rules_of(rules, feed), arrival, list(dict.fromkeys([*COLUMNS[feed], *also])))
     return with_order_date(cleansed, strict_dates) if feed == "orders" else cleansed
 
 

@@ -1,10 +1,4 @@
-"""A data folder, with one Parquet file or directory `<table>.parquet` per table.
-
-    raw_orders, raw_customers, raw_products         the feeds as loaded, with their `row_no` and `landed_at`
-    stored_customers, stored_products               the dimensions as earlier runs left them
-    order_files, product_files, customer_workbooks  an archived delivery: a file per row in `file_id` and `content`
-    cleansing_rules                                 the teams' own rule sets, one rule per row
-"""
+"""A data folder, with one Parquet file or directory `<table>.parquet` for each table in `SCHEMAS`."""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -20,6 +14,30 @@ from tillroll.sources.spec import Source, load_sources
 from tillroll.storage import files
 from tillroll.storage.scratch import scratch_folder
 
+SCHEMAS = {
+    # The feeds as loaded. `row_no` is the position in the feed, and rows that share it are exact copies.
+    "raw_orders": """
+        row_no bigint, row_id bigint, order_id string, order_date string, ship_date string, ship_mode string,
+        customer_id string, product_id string, quantity bigint, price double, discount double, profit double,
+        landed_at timestamp""",
+    "raw_customers": """
+        row_no bigint, customer_id string, customer_name string, email string, phone string, address string,
+        segment string, country string, city string, state string, postal_code string, region string,
+        landed_at timestamp""",
+    "raw_products": """
+        row_no bigint, product_id string, category string, sub_category string, product_name string, state string,
+        price_per_product double, landed_at timestamp""",
+    # The dimensions as earlier runs left them.
+    "stored_customers": "customer_id string, customer_name string, country string",
+    "stored_products": "product_id string, category string, sub_category string",
+    # An archived delivery, with one JSON, CSV or Excel file per row.
+    "order_files": "file_id bigint, file_name string, landed_at timestamp, content string",
+    "product_files": "file_id bigint, file_name string, landed_at timestamp, content string",
+    "customer_workbooks": "file_id bigint, file_name string, landed_at timestamp, content binary",
+    # The teams' own rule sets, with one rule per row.
+    "cleansing_rules": "rule_id bigint, rule_set string, table_name string, column_name string, rule_text string",
+}
+
 _ARCHIVES = {"orders": "order_files", "customers": "customer_workbooks", "products": "product_files"}
 
 
@@ -29,7 +47,7 @@ class DataFolder:
         self.path = path
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(files.under(self.path, f"{name}.parquet"))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(files.under(self.path, f"{name}.parquet"))
 
     def raw(self, feed: str) -> DataFrame:
         return self.table(f"raw_{feed}")

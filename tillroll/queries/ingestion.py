@@ -1,6 +1,7 @@
 """Loading a delivery of files into bronze, and inspecting it."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,9 +38,9 @@ def load_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(DataFolder(spark, data_dir), "products")
 
 
-def load_customers_excel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sheet that the source config names, from every workbook, into the bronze customers table."""
-    return _load_one(DataFolder(spark, data_dir), "customers")
+def load_customers_excel(spark: SparkSession, data_dir: str, sheet: str = "Worksheet") -> DataFrame:
+    """Load the sheet of that name, from every workbook, into the bronze customers table."""
+    return _load_one(DataFolder(spark, data_dir), "customers", sheet=sheet)
 
 
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,9 @@ def numbered_records(bronze: DataFrame) -> DataFrame:
     return bronze.select(FILE_ID, RECORD_NO, *names).toDF("file_id", "record_no", *(name.lower() for name in names))
 
 
-def _load_one(data: DataFolder, feed: str) -> DataFrame:
-    (source,) = data.landed_sources([feed])
+def _load_one(data: DataFolder, feed: str, **options: str) -> DataFrame:
+    (configured,) = data.landed_sources([feed])
+    source = replace(configured, options={**configured.options, **options})
     return numbered_records(load_source(Warehouse.fresh(data.spark), source, extras="drop").read())
 
 

@@ -19,7 +19,7 @@ from tillroll.storage.upsert import with_actions
 
 FIRST_LOAD_UNTIL = datetime(2024, 10, 1, tzinfo=UTC)
 
-_FRAGMENTS_PER_FILE = 4
+_FRAGMENTS_PER_FILE = 5
 
 
 def upsert_order_lines(spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL) -> DataFrame:
@@ -49,21 +49,21 @@ def backfill_one_year(spark: SparkSession, data_dir: str, year: int = 2023) -> D
     return amounts_as_doubles(snapshot.read())
 
 
-def compact_and_cluster(spark: SparkSession, data_dir: str, fewest_files: int = 8) -> DataFrame:
+def compact_and_cluster(spark: SparkSession, data_dir: str, fewest_files: int = 6) -> DataFrame:
     """Store the order feed as many small files, rewrite it by customer, and name the file that holds each row."""
     orders = DataFolder(spark, data_dir).raw("orders")
     table = Warehouse.fresh(spark).table("order_rows", "bronze/order_rows", cluster_by=("customer_id",))
     table = _sized(table, orders.count(), fewest_files)
-    fragment_rows = max(1, table.rows_per_file // (2 * _FRAGMENTS_PER_FILE))
+    fragment_rows = max(1, table.rows_per_file // _FRAGMENTS_PER_FILE)
     replace(table.unclustered(), rows_per_file=fragment_rows).overwrite(orders)
     table.optimize()
     return table.read().select("row_no", "order_id", "customer_id", "product_id", "profit", F.input_file_name().alias("data_file"))
 
 
-def zorder_within_years(spark: SparkSession, data_dir: str, fewest_files: int = 18) -> DataFrame:
+def zorder_within_years(spark: SparkSession, data_dir: str, fewest_files: int = 16) -> DataFrame:
     """Store the enriched orders, Z-order each year by customer and category, and name the file that holds each row.
 
-    Files are sized so that the largest year gets about `fewest_files` or more.
+    Files are sized so that the largest year fills at least `fewest_files`.
     """
     table = Warehouse.fresh(spark).enriched
     table.unclustered().overwrite(DataFolder(spark, data_dir).enriched())

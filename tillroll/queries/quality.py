@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.profile import key_conflicts, preview, profile_text_columns, stack_tables, violation_counts
-from tillroll.plans.silver import COLUMNS
+from tillroll.plans.silver import COLUMNS, DIMENSIONS
 from tillroll.plans.warehouse import OWN_ID
 from tillroll.queries.data import DataFolder
 from tillroll.reports.customers import linked_accounts
 from tillroll.reports.feeds import ambiguous_dates, price_mismatches
-from tillroll.reports.losses import orphans, reconciliation
+from tillroll.reports.losses import near_misses, orphans, reconciliation
+from tillroll.storage.scratch import materialize
 
 
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,14 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(data.raw_feeds(), data.stored_dimensions(), data.rules)
 
 
+def near_miss_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customer and product ids that lose their orders only through case or padding, and suggest the fix."""
+    data = DataFolder(spark, data_dir)
+    orders = materialize(data.cleansed("orders").select("customer_id", "product_id", "profit"))
+    found = {OWN_ID[feed]: near_misses(orders, data.cleansed(feed), OWN_ID[feed]) for feed in DIMENSIONS}
+    return stack_tables(found, "column_name")
+
+
 def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, per year, the gap between the profit in bronze and the profit in the KPIs."""
     data = DataFolder(spark, data_dir)

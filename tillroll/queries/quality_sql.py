@@ -29,6 +29,21 @@ def _conflicts(table: str, key: str, compared: list[str]) -> str:
     FROM raw_{table} WHERE {key} <> '' GROUP BY {key} HAVING variant_count > 1"""
 
 
+def _near_misses(table: str, key: str) -> str:
+    return f"""
+    SELECT '{key}' AS column_name, sent_id, min({key}) AS suggested_id, count(*) AS candidates, order_count,
+           total_profit
+    FROM (
+        SELECT {key} AS sent_id, count(*) AS order_count, sum({cents_of("profit")})::DOUBLE AS total_profit
+        FROM kept_orders ANTI JOIN kept_{table} USING ({key}) GROUP BY ALL
+    ) JOIN kept_{table} ON upper(trim(sent_id, ' ')) = upper(trim({key}, ' '))
+    WHERE trim(sent_id, ' ') <> '' GROUP BY ALL"""
+
+
+NEAR_MISS_IDS = f"""{WITH_FEEDS}
+{_near_misses("customers", "customer_id")} UNION ALL {_near_misses("products", "product_id")}
+"""
+
 COLUMN_PROFILES = " UNION ALL ".join(_profile(table) for table in ("orders", "customers", "products"))
 
 KEY_CONFLICTS = f"""

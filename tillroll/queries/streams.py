@@ -15,17 +15,17 @@ from tillroll.sources.spec import load_sources
 from tillroll.storage.scratch import materialize, scratch_folder
 from tillroll.streaming import orders
 from tillroll.streaming.customers import WaitingRoom, upsert_newest
-from tillroll.streaming.replay import replay
+from tillroll.streaming.replay import DELIVERIES, delivery_number, replay
 
 
 def stream_load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load JSON order files into bronze as they land, each once, although half land while the job is stopped."""
+    """Load JSON order files into bronze as they land, each once, also those that land while the job is stopped."""
     archive, warehouse = DataFolder(spark, data_dir).archive("orders"), Warehouse.fresh(spark)
     (source,) = load_sources(spark, ["orders"], landing=scratch_folder(spark, "landing"))
     bronze = warehouse.bronze(source)
-    is_early = F.col("file_id") <= archive.agg(F.percentile_approx("file_id", 0.5)).first()[0]
-    for delivery in (archive.where(is_early), archive.where(~is_early)):
-        land_archive(delivery, source)
+    delivery = delivery_number(archive, "landed_at")
+    for number in range(DELIVERIES):
+        land_archive(archive.where(delivery == number), source)
         orders.load_files(source, bronze, warehouse.checkpoint("order_files")).awaitTermination()
     records = numbered_records(bronze.read())
     return records.select("file_id", "record_no", "order_id", "order_date", "customer_id", "product_id", "profit")
@@ -62,9 +62,10 @@ def stream_sales_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sales snapshot current as orders stream in, late ones included."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
     dimensions = side_by_side(spark, lambda feed: materialize(data.cleansed(feed)), DIMENSIONS)
-    snapshot = warehouse.snapshot.unclustered()
+    snapshot, counted = warehouse.snapshot.unclustered(), warehouse.table("counted_orders", "gold/counted_orders")
+    checkpoint = warehouse.checkpoint("snapshot")
     replay(
-        lambda rows: orders.maintain_snapshot(rows, *dimensions, data.rules, snapshot, warehouse.checkpoint("snapshot")),
+        lambda rows: orders.maintain_snapshot(rows, *dimensions, data.rules, snapshot, counted, checkpoint),
         data.raw("orders").select(*orders.LINE_COLUMNS),
         order_by="row_no",
     )

@@ -19,7 +19,7 @@ def product_pairs(order_rows: DataFrame, min_baskets: int = 3) -> DataFrame:
     lines = order_rows.where(has_content("order_id") & has_content("product_id"))
     members = materialize(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())
     all_baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()
-    popularity = members.groupBy("item").count()
+    popularity = materialize(members.groupBy("item").count())
     pairs = lookup(
         materialize(frequent_pairs(members, min_baskets)),
         {"item_a": popularity.toDF("item_a", "baskets_a"), "item_b": popularity.toDF("item_b", "baskets_b")},
@@ -38,9 +38,11 @@ def sub_category_sets(
     baskets = materialize(lines.groupBy("order_id").agg(F.collect_set("sub_category").alias("items")).select("items"))
     total = max(baskets.count(), 1)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
-    # Half a basket less keeps floating point from raising the threshold; the filter below applies the exact one.
-    found = FPGrowth(minSupport=min(1.0, (needed - 0.5) / total)).fit(baskets.where(F.lit(needed <= total))).freqItemsets
-    return found.where(F.col("freq") >= needed).select(
+    if total < needed:
+        baskets = baskets.limit(0)
+    # FP-growth turns the share back into a count by rounding up, so half a basket less gives exactly `needed`.
+    found = FPGrowth(minSupport=min(1.0, (needed - 0.5) / total)).fit(baskets).freqItemsets
+    return found.select(
         F.sort_array("items").alias("sub_categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("basket_count"),

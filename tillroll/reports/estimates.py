@@ -73,6 +73,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     tops = (
         F.expr(f"approx_top_k_estimate(approx_top_k_combine({quoted(name)}, {_TRACKED_VALUES}), {most})") for name in columns
     )
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to read.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("_rows").alias("total_rows"), F.map_from_arrays(F.lit(list(columns)), F.array(*tops)).alias("tops")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
 from tillroll.functions.money import amounts_as_doubles, cents
-from tillroll.functions.text import is_filled
+from tillroll.functions.text import has_content, is_filled
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.rules import Rule, apply_filters, cleanse, passes_all, rules_of
 from tillroll.plans.silver import DIMENSIONS, cleanse_feed
@@ -33,6 +33,22 @@ def orphans(raw: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], rules
     return judged.where("customer_status != 'ok' OR product_status != 'ok'").select(*orders.columns, *statuses)
 
 
+def near_misses(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The ids in cleansed orders that miss the dimension only by case or outer spaces, and what rides on them.
+
+    `suggested_id` is the lowest id of the dimension that they would match, and `candidates` counts all such ids.
+    """
+    folded = F.upper(F.trim(key)).alias("folded")
+    spellings = dimension.where(has_content(key)).groupBy(folded).agg(
+        F.min(key).alias("suggested_id"), F.count("*").alias("candidates")
+    )
+    per_id = orders.groupBy(key).agg(F.count("*").alias("order_count"), F.sum(cents("profit")).alias("total_profit"))
+    missed = lookup(per_id.select("*", folded), {"folded": spellings}).join(dimension, key, "left_anti")
+    return amounts_as_doubles(missed).selectExpr(
+        f"{key} AS sent_id", "suggested_id", "candidates", "order_count", "total_profit"
+    )
+
+
 def reconciliation(raw: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """All order rows and their profit per year, by the step that drops them or else as `reported`.
 

@@ -30,8 +30,7 @@ def subtotals(enriched: DataFrame) -> DataFrame:
 
 def year_over_year(enriched: DataFrame) -> DataFrame:
     """Each year's customers by `movement` against the year before: `gained`, `lost`, `up`, `down` or `flat`."""
-    dated = enriched.where("order_year IS NOT NULL")
-    totals = dated.groupBy("customer_id", "order_year").agg(F.expr(_TOTAL_OR_ZERO))
+    totals = enriched.groupBy("customer_id", "order_year").agg(F.expr(_TOTAL_OR_ZERO))
     in_both_roles = totals.selectExpr(
         "customer_id", "stack(2, order_year, total_profit, NULL, order_year + 1, NULL, total_profit) AS (year, now, before)"
     )
@@ -49,7 +48,7 @@ def year_over_year(enriched: DataFrame) -> DataFrame:
     )
     # The first year has nothing to be compared with, and the year after the last has not happened.
     first, after_last = movements.agg(F.min("order_year"), F.max("order_year")).first()
-    return amounts_as_doubles(movements.where(~F.col("order_year").isin(first, after_last)))
+    return amounts_as_doubles(movements.where((F.col("order_year") > first) & (F.col("order_year") < after_last)))
 
 
 def best_and_worst(enriched: DataFrame, places: int = 10) -> DataFrame:

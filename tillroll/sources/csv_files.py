@@ -10,30 +10,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.records import FILE_ID, FILE_PATH, RECORD_NO, file_origin, other_columns
+from tillroll.sources.records import (
+    FILE_ID,
+    FILE_PATH,
+    RECORD_NO,
+    WHOLE_FILE_BYTES,
+    file_origin,
+    other_columns,
+    whole_files,
+)
 from tillroll.storage.scratch import materialize
 
-# Files up to this size are read whole, without a shuffle. Larger ones are split over tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 
 def read_csv(
     spark: SparkSession, path: str, sep: str = ",", quote: str = '"', whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Decode the CSV files at `path`, whatever their size."""
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    whole = spark.read.text(path, wholetext=True)
-    records = decode_csv(whole.where(is_small).select(*file_origin(), F.col("value").alias("content")), sep, quote)
-    if whole.where(~is_small).rdd.getNumPartitions() == 0:
+    records = decode_csv(whole_files(spark.read.text(path, wholetext=True).where(is_small)), sep, quote)
+    large = spark.read.text(path, lineSep="\n").where(~is_small)
+    if large.isEmpty():
         return records
-    lines = _numbered_lines(spark.read.text(path, lineSep="\n").where(~is_small))
+    lines = _numbered_lines(large)
     return records.unionByName(_as_records(lines.withColumn("_names", _fields("_header", sep, quote)), sep, quote))
 
 
 def decode_csv(files: DataFrame, sep: str = ",", quote: str = '"') -> DataFrame:
     """Each record's fields. Quotes are doubled inside quoted fields, and an empty field is null, quoted or not."""
     kept = other_columns(files)
-    lines = F.array_remove(F.split(F.ltrim("content", F.lit("﻿")), r"\r?\n|\r\z"), "")
+    lines = F.array_remove(F.split(F.ltrim("content", F.lit("\ufeff")), r"\r?\n|\r\z"), "")
     numbered = (
         files.select(*kept, lines.alias("_lines"))
         .withColumn("_names", _fields(F.get("_lines", 0), sep, quote))

@@ -1,11 +1,12 @@
 """JSON files that hold one array of objects, or one object, in any line layout and with any keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.sources.records import RECORD_NO, file_origin, other_columns
+from tillroll.operators.joins import lookup
+from tillroll.sources.json_split import split_into_documents
+from tillroll.sources.records import FILE_ID, FILE_PATH, RECORD_NO, WHOLE_FILE_BYTES, other_columns, whole_files
+from tillroll.storage.scratch import materialize
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -14,9 +15,12 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NESTING = 8
 
 
-def read_json(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Decode the JSON files at `path`, as a batch or as a stream."""
-    return decode_json(reader.text(path, wholetext=True).select(*file_origin(), F.col("value").alias("content")))
+def read_json(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Decode the JSON files at `path`, whatever their size."""
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    records = decode_json(whole_files(spark.read.text(path, wholetext=True).where(is_small)))
+    large = spark.read.text(path, lineSep="}").where(~is_small)
+    return records if large.isEmpty() else records.unionByName(_decode_in_parts(large))
 
 
 def decode_json(files: DataFrame) -> DataFrame:
@@ -53,6 +57,16 @@ def decode_json(files: DataFrame) -> DataFrame:
     )
 
 
+def _decode_in_parts(text: DataFrame) -> DataFrame:
+    """Decode large files record by record. One damaged record makes its whole file damaged."""
+    is_stand_in = F.expr(f"_before > 0 AND {RECORD_NO} <=> 1")
+    parts = materialize(decode_json(split_into_documents(text)).where(~is_stand_in))
+    damaged = materialize(parts.where("_damaged").select(FILE_ID, FILE_PATH, "_damaged").distinct())
+    flagged = lookup(parts, {FILE_PATH: damaged.selectExpr(FILE_PATH, "_damaged AS _spoilt")}, "left")
+    sound = flagged.where("_spoilt IS NULL").withColumn(RECORD_NO, F.when(F.isnotnull(RECORD_NO), F.col("_before") + 1))
+    return sound.drop("_before", "_spoilt").unionByName(damaged, allowMissingColumns=True)
+
+
 def _numbers_quoted(text: Column) -> Column:
     """Put quotes around the records' numbers, which Spark would otherwise respell: `1.50` as `1.5`."""
     nested = _STRING

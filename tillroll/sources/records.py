@@ -21,6 +21,14 @@ RECORD_NO = "_record_no"
 # Where a record came from. Bronze tables keep these columns, and their order is the order of arrival.
 ORIGIN = {FILE_ID: "bigint", FILE_PATH: "string", RECORD_NO: "bigint"}
 
+# Text files up to this size are read whole, which needs no shuffle. Larger ones are split over tasks.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+
+def whole_files(text: DataFrame) -> DataFrame:
+    """A scan with one row per text file, as a decoder takes it."""
+    return text.select(*file_origin(), F.col("value").alias("content"))
+
 
 def file_origin() -> list[Column]:
     """The id and path of the file that a scanned row is in. The id is the number that the file's name starts with."""

@@ -54,6 +54,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def last_match(spark: SparkSession, glob: str) -> str | None:
+    """The matching path that sorts last, found without bringing all matches into Python."""
+    system, target = _resolve(spark, glob)
+    matches = system.globStatus(target)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _resolve(spark, path)
     if not system.exists(target):

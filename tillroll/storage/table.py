@@ -68,17 +68,17 @@ class Table:
 
     def version(self) -> Version:
         """The current version; number 0 if the location is absent, empty or has only unfinished writes."""
-        published = [name for name in files.names_in(self.spark, self._versions) if name.endswith(".json")]
-        if not published:
+        latest = files.last_match(self.spark, f"{self._versions}/*.json")
+        if latest is None:
             if any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, self.location)):
                 raise UnreadableTable(f"{self.location} holds files that are not table {self.name}")
             return Version()
         try:
-            state = json.loads(files.read_text(self.spark, f"{self._versions}/{published[-1]}"))
+            state = json.loads(files.read_text(self.spark, latest))
             folders = tuple(Folder(*folder) for folder in state["folders"])
             return Version(state["number"], StructType.fromJson(state["schema"]), folders, state["notes"])
         except (KeyError, TypeError, ValueError) as error:
-            raise UnreadableTable(f"Version {published[-1]} of {self.name} is damaged") from error
+            raise UnreadableTable(f"The current version of {self.name} is damaged: {latest}") from error
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -93,6 +93,11 @@ class Table:
         rows = reader.load([self._path(folder) for folder in wanted], basePath=self.location)
         return rows.selectExpr(*map(quoted, version.schema.names))
 
+    def create(self, schema: StructType) -> None:
+        """Make the table, without rows, unless it exists."""
+        if not self.exists():
+            self._publish(Version(), schema, [], None)
+
     def overwrite(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
         """Replace the whole table, schema included. Partitions that `rows` lacks vanish."""
         self._publish(self.version(), rows.schema, self._write(rows), notes)
@@ -110,7 +115,7 @@ class Table:
         self._publish(before, schema, others + self._write(rows), notes)
 
     def optimize(self) -> None:
-        """Rewrite the same rows as files of about `rows_per_file` rows, laid out by `cluster_by`."""
+        """Rewrite the same rows as files of up to `rows_per_file` rows, laid out by `cluster_by`."""
         before = self.version()
         self._publish(before, before.schema, self._save(self._clustered(self.read())), None)
 
@@ -150,7 +155,7 @@ class Table:
     def _save(self, rows: DataFrame) -> list[Folder]:
         write = uuid.uuid4().hex
         path = f"{self.location}/{_WRITE}={write}"
-        writer = rows.write.format(self.format).option("maxRecordsPerFile", 2 * self.rows_per_file)
+        writer = rows.write.format(self.format).option("maxRecordsPerFile", self.rows_per_file)
         if self.partition_by is None:
             writer.save(path)
             return [Folder(write, None)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import quoted
 from tillroll.operators.dedup import require_unique
+from tillroll.operators.joins import narrowed_to
 from tillroll.storage.scratch import materialize
 from tillroll.storage.table import Table
 
@@ -18,31 +19,38 @@ def differs(new: Column, old: Column) -> Column:
     return new != old
 
 
-def upsert(table: Table, source: DataFrame, key: str, replaces: Replaces = differs) -> DataFrame:
+def upsert(
+    table: Table, source: DataFrame, key: str, replaces: Replaces = differs, check_key: bool = True
+) -> DataFrame:
     """Insert the source's new keys and replace the stored rows of its known ones; all other rows stay.
 
     `replaces` gets the new and the stored row as structs and says whether the new one wins, in which case it wins
     whole, nulls included. The first upsert creates the table, and new source columns widen it. Only partitions
     that gain or lose a row are rewritten, and nothing is when no row changes, so repeating an upsert is harmless.
-    A source with a null or repeated key is refused, and any failure leaves the table as it was.
+
+    A source with a null or repeated key is refused; turn `check_key` off only for one that was just grouped by
+    that key. Any failure leaves the table as it was.
 
     Returns each source key with its `action`: `inserted`, `updated` or `unchanged`.
     """
-    is_first_load = not table.exists()
-    stored = source.limit(0) if is_first_load else table.read()
+    if not table.exists():
+        if check_key:
+            source = materialize(source)
+            require_unique(source, key, f"The source of {table.name}")
+        table.overwrite(source)
+        return table.read().select(key, F.lit("inserted").alias("action"))
+
+    stored = table.read()
     if missing := set(stored.dtypes) - set(source.dtypes):
         raise ValueError(f"The source lacks these columns of {table.name}: {sorted(missing)}")
-    stored = stored.unionByName(source.limit(0), allowMissingColumns=True)
-    compared = materialize(_compare(source, stored, key, replaces, table.partition_by))
-    require_unique(compared, key, f"The source of {table.name}")
-
+    compared = materialize(_compare(source, narrowed_to(stored, source, [key]), key, replaces, table.partition_by))
+    if check_key:
+        require_unique(compared, key, f"The source of {table.name}")
     changed = compared.where("_action != 'unchanged'")
-    winners = changed.drop("_action", "_partitions")
-    if is_first_load:
-        table.overwrite(winners)
-    elif touched := {row[0] for row in changed.select(F.explode("_partitions")).distinct().collect()}:
-        untouched_rows = table.read(touched).join(winners, key, "left_anti")
-        table.append(winners.unionByName(untouched_rows, allowMissingColumns=True), replacing=touched)
+    if touched := {row[0] for row in changed.select(F.explode("_partitions")).distinct().collect()}:
+        winners = changed.drop("_action", "_partitions")
+        others = table.read(touched).join(winners, key, "left_anti")
+        table.append(winners.unionByName(others, allowMissingColumns=True), replacing=touched)
     return compared.select(key, F.col("_action").alias("action"))
 
 
@@ -53,12 +61,15 @@ def with_actions(table: Table, actions: DataFrame, key: str) -> DataFrame:
 
 def _compare(source: DataFrame, stored: DataFrame, key: str, replaces: Replaces, partition_by: str | None) -> DataFrame:
     """The source's rows with their action, and the partitions that they enter and leave."""
-    columns = [quoted(name) for name in stored.columns]
-    new, old = F.struct(*columns), F.col("_old")
-    action = F.when(old.isNull(), "inserted").when(replaces(new, old), "updated").otherwise("unchanged")
+    before = {name: quoted(f"_old_{name}") if name in stored.columns else "NULL" for name in source.columns}
+    new = F.struct(*map(quoted, source.columns))
+    old = F.struct(*(F.expr(f"{value} AS {quoted(name)}") for name, value in before.items()))
+    is_new = F.isnull(before[key])
+    action = F.when(is_new, "inserted").when(replaces(new, old), "updated").otherwise("unchanged")
     if partition_by:
-        partitions = F.array(partition_by, F.coalesce(old, new)[partition_by])
+        partitions = F.array(partition_by, F.when(is_new, new[partition_by]).otherwise(old[partition_by]))
     else:
         partitions = F.array(F.lit(None).cast("int"))
-    matched = source.join(stored.select(key, new.alias("_old")), key, "left")
-    return matched.select(*columns, action.alias("_action"), partitions.alias("_partitions"))
+    renamed = stored.toDF(*(f"_old_{name}" for name in stored.columns))
+    matched = source.join(renamed, F.col(key) == F.col(before[key]), "left")
+    return matched.select(*map(quoted, source.columns), action.alias("_action"), partitions.alias("_partitions"))

@@ -1,34 +1,26 @@
-"""Apply a stream to stored tables batch by batch, exactly once."""
+"""Apply a stream to stored tables batch by batch, exactly once.
+
+Jobs that must remember every key for ever keep that memory in their Parquet tables rather than in Spark's state
+store. There it costs a few bytes per key, and an executor that is lost takes none of it along.
+"""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.joins import narrowed_to, union_all, without_keys
 from tillroll.storage import files
 from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.table import Table
 
-# State that remembers every key must live on disk, not on the heap. A session's own choices come first.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a failure, Spark hands over the same rows under the same number again.
-
-    Stateful steps commit their state when `rows` is computed. That must happen once for every batch, even for one
-    whose results are stored already.
-    """
+    """One micro-batch. After a failure, Spark hands over the same rows under the same number again."""
 
     rows: DataFrame
     stream_id: str
@@ -43,14 +35,25 @@ class Batch:
         return table.version().notes.get(self.stream_id, -1) >= self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
-        if self.is_in(table):
-            rows.write.format("noop").mode("append").save()
-        else:
+        if not self.is_in(table):
             table.append(rows, self.note)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], *tables: Table) -> DataFrame:
+        """Those `rows`, derived from this batch, whose key none of the tables holds yet.
+
+        Only the key columns are read, and only from row groups that overlap the batch's range of keys.
+        """
+        stored = [table.read().select(*keys) for table in tables if table.exists()]
+        if not stored or not keys:
+            return rows
+        key = F.col(keys[0])
+        lowest, highest = self.rows.agg(F.min(key), F.max(key)).first()
+        in_range = union_all(stored).where(key.between(lowest, highest) | key.isNull())
+        return without_keys(rows, narrowed_to(in_range, self.rows, keys), keys)
+
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None, mode: str = "update"
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Start the stream. It runs at intervals of `every`, such as `1 minute`, or else stops once it has caught up."""
 
@@ -60,32 +63,4 @@ def for_each_batch(
             handle(Batch(rows, stream_id, number))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
-    with _state_settings(stream.sparkSession):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Pass on each key once, in the batch that first has it, with that batch's first row in `order_by`.
-
-    `dropDuplicates` would keep an arbitrary row of the batch and send all rows of a key to one task. This
-    aggregates before the shuffle instead. Keys never expire, as a repeat may come at any time. Use update mode.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    state = seen.agg(
-        F.min_by(F.struct(*stream.columns), F.struct(*order_by)).alias("_row"),
-        (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-    )
-    return state.where("_is_new").select("_row.*")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so these need to hold only for that moment."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -37,7 +37,7 @@ def upsert_newest(
     def apply(batch: Batch) -> None:
         ranked = batch.rows.withColumn("_recency", recency(F.struct("source_landed_at", "source_row_no")))
         newest = keep_last(ranked, ["customer_id"], ["_recency"]).drop("_recency")
-        upsert(dimension, newest, "customer_id", replaces=lambda new, old: recency(new) > recency(old))
+        upsert(dimension, newest, "customer_id", lambda new, old: recency(new) > recency(old), check_key=False)
 
     valid = apply_filters(customer_rows, rules_of(rules, "customers"))
     records = valid.selectExpr(*COLUMNS["customers"], "row_no AS source_row_no", "landed_at AS source_landed_at")

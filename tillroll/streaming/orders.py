@@ -1,32 +1,36 @@
 """Streaming jobs on the order feed. Each starts a query that can be stopped and restarted from its checkpoint."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import TOTAL
-from tillroll.operators.rules import Rule, apply_filters, key_of, rules_of
+from tillroll.operators.rules import Rule, key_of, rules_of
 from tillroll.plans.bronze import as_bronze
 from tillroll.plans.gold import GRAIN, sales_snapshot
-from tillroll.plans.silver import COLUMNS, enrich, enrich_keeping_orphans, with_order_date
+from tillroll.plans.silver import COLUMNS, cleanse_feed, enrich, enrich_keeping_orphans, with_order_date
 from tillroll.reports.feeds import feed_health
-from tillroll.sources.json_files import read_json
+from tillroll.sources.json_files import decode_json
 from tillroll.sources.reader import expected_columns
-from tillroll.sources.records import only_records
+from tillroll.sources.records import only_records, whole_files
 from tillroll.sources.spec import Source
-from tillroll.storage.scratch import cached, materialize
+from tillroll.storage.scratch import cached
 from tillroll.storage.table import Table
-from tillroll.streaming.batches import Batch, first_arrivals, for_each_batch
+from tillroll.streaming.batches import Batch, for_each_batch
 
 LINE_COLUMNS = ["row_no", *COLUMNS["orders"]]
 
 
 def load_files(source: Source, bronze: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append the expected columns of each JSON file that lands in the source's folder to its bronze table."""
-    records = only_records(read_json(bronze.spark.readStream, source.path))
+    """Append the expected columns of each JSON file that lands in the source's folder to its bronze table.
+
+    Every file is read whole. One that is too large for that belongs in the batch load, which splits it.
+    """
+    records = only_records(decode_json(whole_files(bronze.spark.readStream.text(source.path, wholetext=True))))
     rows = as_bronze(expected_columns(records, source), source)
+    bronze.create(rows.schema)
     return for_each_batch(rows, lambda batch: batch.append_once(bronze, batch.rows), checkpoint, every)
 
 
@@ -34,8 +38,11 @@ def append_cleansed(
     order_rows: DataFrame, rules: Sequence[Rule], table: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each order once, by the first of its rows to arrive, however late the others come."""
-    orders = _cleansed(order_rows, rules)
-    return for_each_batch(orders, lambda batch: batch.append_once(table, batch.rows), checkpoint, every)
+
+    def append(batch: Batch) -> None:
+        batch.append_once(table, _new_orders(batch, rules, table))
+
+    return for_each_batch(order_rows, append, checkpoint, every)
 
 
 def route_lines(
@@ -50,13 +57,13 @@ def route_lines(
     """Append each distinct row to `enriched` if both dimensions know it, and to `unmatched` otherwise."""
 
     def route(batch: Batch) -> None:
-        with cached(enrich_keeping_orphans(materialize(batch.rows), customers, products)) as lines:
+        new_rows = batch.unseen(batch.rows.distinct(), ["row_no"], enriched, unmatched)
+        with cached(enrich_keeping_orphans(with_order_date(new_rows), customers, products)) as lines:
             is_matched = F.col("customer_found") & F.col("product_found")
-            batch.append_once(enriched, lines.where(is_matched).drop("customer_found", "product_found"))
-            batch.append_once(unmatched, lines.where(~is_matched))
+            enriched.append(lines.where(is_matched).drop("customer_found", "product_found"))
+            unmatched.append(lines.where(~is_matched))
 
-    distinct = first_arrivals(order_rows.select(*LINE_COLUMNS), ["row_no"], ["row_no"])
-    return for_each_batch(with_order_date(distinct), route, checkpoint, every)
+    return for_each_batch(order_rows.select(*LINE_COLUMNS), route, checkpoint, every)
 
 
 def maintain_snapshot(
@@ -65,22 +72,23 @@ def maintain_snapshot(
     products: DataFrame,
     rules: Sequence[Rule],
     snapshot: Table,
+    counted: Table,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch's new orders to the sales snapshot, rewriting only the years that they belong to."""
+    """Add each batch's new orders to the sales snapshot, rewriting only the years that they belong to.
+
+    `counted` holds the keys of the orders seen so far. It is written last, so a batch that fails in between finds
+    the same new orders again.
+    """
 
     def add(batch: Batch) -> None:
-        orders = materialize(batch.rows)
-        if batch.is_in(snapshot):
-            return
-        with cached(sales_snapshot(enrich(orders, customers, products))) as added:
-            years = {row.order_year for row in added.select("order_year").distinct().collect()}
-            parts = added.unionByName(snapshot.read(years)) if snapshot.exists() else added
-            totals = parts.groupBy(*GRAIN).agg(F.sum("total_profit").cast(TOTAL).alias("total_profit"))
-            snapshot.append(totals, batch.note, replacing=years)
+        with cached(_new_orders(batch, rules, counted)) as orders:
+            if not batch.is_in(snapshot):
+                _add_totals(snapshot, sales_snapshot(enrich(orders, customers, products)), batch.note)
+            batch.append_once(counted, orders.select(*key_of(rules_of(rules, "orders"), orders) or ["order_id"]))
 
-    return for_each_batch(_cleansed(order_rows, rules), add, checkpoint, every)
+    return for_each_batch(order_rows, add, checkpoint, every)
 
 
 def watch_health(order_rows: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -88,9 +96,14 @@ def watch_health(order_rows: DataFrame, table: Table, checkpoint: str, every: st
     return for_each_batch(feed_health(order_rows), lambda batch: table.overwrite(batch.rows), checkpoint, every, "complete")
 
 
-def _cleansed(order_rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    rules = rules_of(rules, "orders")
-    key = key_of(rules, order_rows)
-    passing = apply_filters(order_rows, rules).select(*dict.fromkeys([*LINE_COLUMNS, *key]))
-    first = first_arrivals(passing, key, ["row_no"]) if key else passing
-    return with_order_date(first.select(*COLUMNS["orders"]))
+def _new_orders(batch: Batch, rules: Sequence[Rule], seen: Table) -> DataFrame:
+    key = key_of(rules_of(rules, "orders"), batch.rows)
+    return batch.unseen(cleanse_feed("orders", batch.rows, rules, ["row_no"], also=key), key, seen)
+
+
+def _add_totals(snapshot: Table, added: DataFrame, notes: Mapping[str, object]) -> None:
+    with cached(added):
+        years = {row.order_year for row in added.select("order_year").distinct().collect()}
+        parts = added.unionByName(snapshot.read(years)) if snapshot.exists() else added
+        totals = parts.groupBy(*GRAIN).agg(F.sum("total_profit").cast(TOTAL).alias("total_profit"))
+        snapshot.append(totals, notes, replacing=years)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,14 +31,21 @@ def replay(start: Callable[..., StreamingQuery], *feeds: DataFrame, order_by: st
         start(*streams).awaitTermination()
 
 
+def delivery_number(feed: DataFrame, order_by: str, deliveries: int = DELIVERIES) -> Column:
+    """Which delivery a row of the feed belongs to, from 0. Equal values of `order_by` stay together."""
+    position = F.col(order_by).cast("double")
+    shares = [number / deliveries for number in range(deliveries)]
+    (quantiles,) = feed.agg(F.percentile_approx(position, shares, 100)).first()
+    return sum(((position > cut).cast("int") for cut in (quantiles or [])[1:]), F.lit(0))
+
+
 def _stage(feed: DataFrame, order_by: str, deliveries: int) -> str:
-    folder = scratch_folder(feed.sparkSession, "replay")
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
-    cuts = feed.agg(F.percentile_approx(order_by, shares, 100)).scalar()
-    passed = sum((cuts[number] < F.col(order_by)).cast("int") for number in range(deliveries - 1))
-    feed.withColumn("delivery", F.coalesce(F.lit(passed), F.lit(0))).write.parquet(f"{folder}/staged", partitionBy="delivery")
-    files.make_folder(feed.sparkSession, f"{folder}/inbox")
-    if not files.exists(feed.sparkSession, f"{folder}/staged/delivery=0"):
+    spark = feed.sparkSession
+    folder = scratch_folder(spark, "replay")
+    numbered = feed.withColumn("delivery", delivery_number(feed, order_by, deliveries))
+    numbered.write.parquet(f"{folder}/staged", partitionBy="delivery")
+    files.make_folder(spark, f"{folder}/inbox")
+    if not files.exists(spark, f"{folder}/staged/delivery=0"):
         # An empty feed still gets one batch, in which the job creates its tables.
         feed.write.parquet(f"{folder}/staged/delivery=0")
     return folder
