@@ -34,7 +34,8 @@ COLUMNS = {
 ODD_IDS = [None, "", " ", "  ", "\U0001f600", "\uffee"]
 NAMES = [
     *("Ada Quill", "Bo", "Émile Žák", "Ωμέγα", "山田 太郎", "\U00010400\U00010428", "Ada Quill\n") * 3,
-    *(None, "", " ", "O'Neil", "Anne-Marie", "E\u0301mile", "Ada  Quill", " Ada", "Ada\u00a0Quill", "R2 D2", "???", "A\tB"),
+    *(None, "", " ", "O'Neil", "Anne-Marie", "E\u0301mile", "Ada  Quill", " Ada"),
+    *("Ada\u00a0Quill", "R2 D2", "???", "A\tB"),
 ]
 DATES = [
     *("1/2/2021", "01/2/2022", "21/8/2022", "5-8-2023", "2023/1/31", "2024-02-29", "20221231", "12/12/2023"),
@@ -48,6 +49,7 @@ HAND_TYPED = [
 ]
 CATEGORIES = ["Yard", "Yard", "Desk", "desk", "Café ", "", None]
 SUB_CATEGORIES = ["Pots", "Hoses", "Pens", "Pads, Books", "\U0001f600", "\uffee", " ", "", None]
+PRODUCT_NAMES = ['Clay Pot, 9"', "CLAY POT", "Back\\slash Pen", "Große Pads", "GROSSE PADS", "", None]
 PROFITS = [1.005, -1.005, 2.675, 0.004, -0.005, 0.0, 1e-7, 12345678.9951, 19.99, -7.5, 3.0, None]
 LIST_PRICES = [10.0, 10.01, 12.0, 14.0, 0.1, 0.0, -3.0, 1000.0, None]
 CUTOFFS = [datetime(2022, 1, 1, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 10, 1, tzinfo=UTC)]
@@ -130,13 +132,13 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             "product_id": an_id("P", 27),
             "category": pick(CATEGORIES),
             "sub_category": pick(SUB_CATEGORIES),
-            "product_name": pick(['Clay Pot, 9"', "CLAY POT", "Back\\slash Pen", "Große Pads", "GROSSE PADS", "", None]),
+            "product_name": pick(PRODUCT_NAMES),
             "price_per_product": pick(LIST_PRICES),
         }
 
     def archive(contents: list) -> list[dict]:
         numbered = enumerate(contents + contents[:1], 8)
-        return [{"file_id": n, "file_name": "a/b:c.gz", "landed_at": CUTOFFS[0], "content": text} for n, text in numbered]
+        return [dict(file_id=n, file_name="a/b:c.gz", landed_at=CUTOFFS[0], content=text) for n, text in numbered]
 
     return {
         "raw_orders": feed(900, order),
@@ -171,11 +173,13 @@ def _order_files(batches: list[list[dict]]) -> list[str]:
         json.dumps([{**row, "Gift Wrap": n % 2 == 0, "Promo-Code Used": None} for n, row in enumerate(sound[2])]),
         ' \n{"Order ID": 1.50, "Customer ID": true, "Product ID": 1E3, "Profit": "-2.5e1", "Quantty": 12345678.10}',
         '[{"Order ID": "a\\": 5, \\\\", "Quantity": 2.0, "Row ID": 9223372036854775808, "Price": "$4.20", "v1.x": ""},'
-        ' {}, {"Quantity": "-3", "Row ID": -0, "Price": " 4", "Discount": "NaN", "Profit": 1e999, "Ship Mode": "\\u00e9"}]',
+        ' {}, {"Quantity": "-3", "Row ID": -0, "Price": " 4", "Discount": "NaN",'
+        ' "Profit": 1e999, "Ship Mode": "\\u00e9"}]',
         json.dumps(sound[0], indent=2)[:-40],
         *("", " \n", "[]", "[\n]\n", "{}", "null", "7", '[{"Order ID": "x"}, 1]', '[{"Order ID": "x"}, null]'),
         *('[[{"Order ID": "x"}]]', '{"Order ID": "x"}\n{"Order ID": "y"}', '{"Order ID": "x"}, {"Order ID": "y"}'),
-        *('[{"Order ID": "x"}] end', '[{"Order ID": "x"}]]', "[{'Order ID': 'x'}]", '[{"Profit": NaN}]', '[{"Profit": 01}]'),
+        *('[{"Order ID": "x"}] end', '[{"Order ID": "x"}]]', "[{'Order ID': 'x'}]"),
+        *('[{"Profit": NaN}]', '[{"Profit": 01}]'),
         "",
     ]
 
@@ -190,7 +194,8 @@ def _product_files(batches: list[list[dict]]) -> list[str]:
     return [
         render(header, (row.values() for row in batches[0]), lineterminator="\n"),
         "\ufeff" + render(header[::-1], (reversed(row.values()) for row in batches[1]), quoting=csv.QUOTE_ALL),
-        'Product ID,Prodct Name,In-Stock,Pack,Price per product\n\nP-90,"a,""b"",",TRUE,6,"4,20"\r\n\r\nP-91\n \n,,,,,x\n"","""",false,-7,1e2',
+        "Product ID,Prodct Name,In-Stock,Pack,Price per product\n\n"
+        'P-90,"a,""b"",",TRUE,6,"4,20"\r\n\r\nP-91\n \n,,,,,x\n"","""",false,-7,1e2',
         "Product ID,In-Stock,Pack,Note\nP-92,1,99999999999999999999,\n",
         *("", "\ufeff", "Product ID,Category\n", "Product ID"),
     ]
@@ -198,7 +203,9 @@ def _product_files(batches: list[list[dict]]) -> list[str]:
 
 def _workbooks(customers: list[dict]) -> list[bytes]:
     header = ["Customer ID", "Customer Name", "email", "phone", "address", "Segment", "Country", "Region"]
-    sound = workbook({"Cover": rows_xml([["Customer ID"], ["C-99"]]), "Worksheet": rows_xml([header, *(row.values() for row in customers)])})
+    sheet = rows_xml([header, *(row.values() for row in customers)])
+    sound = workbook({"Cover": rows_xml([["Customer ID"], ["C-99"]]), "Worksheet": sheet})
+    drifted = [["Postal Code", "Cuntry", "Loyalty Tier-Code"], [2134, "Keth"], [], [None, "", 1.5]]
     shared = "<si><t>Customer Name</t></si><si><r><t>Ada </t></r><r><rPr><b/></rPr><t>Quill</t></r></si><si><t/></si>"
     with_shared = (
         '<row r="1"><c r="B1" t="s"><v>0</v></c></row><row r="2"><c r="B2" t="s"><v>2</v></c><c r="C2"/></row>'
@@ -206,7 +213,7 @@ def _workbooks(customers: list[dict]) -> list[bytes]:
     )
     return [
         sound,
-        workbook({"Worksheet": rows_xml([["Postal Code", "Cuntry", "Loyalty Tier-Code"], [2134, "Keth"], [], [None, "", 1.5]])}),
+        workbook({"Worksheet": rows_xml(drifted)}),
         workbook({"Worksheet": with_shared}, shared),
         workbook({"Worksheet": rows_xml([header])}),
         workbook({"Worksheet": ""}),

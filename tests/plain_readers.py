@@ -75,7 +75,10 @@ def _json_records(content: bytes) -> list[dict]:
     objects = document if isinstance(document, list) else [document]
     if not all(isinstance(item, dict) for item in objects):
         raise ValueError("Not an array of objects")
-    return [{key: json.dumps(value) if isinstance(value, bool) else value for key, value in item.items()} for item in objects]
+    return [
+        {key: json.dumps(value) if isinstance(value, bool) else value for key, value in item.items()}
+        for item in objects
+    ]
 
 
 def _csv_records(content: bytes) -> list[dict]:
@@ -96,7 +99,8 @@ def _sheet_records(content: bytes) -> list[dict]:
         plain = text(cell, "v") or text(cell, "t")
         return (shared[int(plain)] if cell.getAttribute("t") == "s" else plain) or None
 
-    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    relationships = tags("xl/_rels/workbook.xml.rels", "Relationship")
+    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in relationships}
     (sheet,) = (sheet for sheet in tags("xl/workbook.xml", "sheet") if sheet.getAttribute("name") == "Worksheet")
     shared = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     rows = [

@@ -34,7 +34,10 @@ HAND_TYPED = {
     "2021-01-09T23:40:00-09:00": date(2021, 1, 9),
     "2021-01-07T08:39:00Z": date(2021, 1, 7),
 }
-UNREADABLE = [None, "", " ", "n/a", "2023-02-29", "13/13/2022", "31 Apr 2022", "2022/1-5", "1/1/0000", "March 2021", "٢٠٢١-١-١"]
+UNREADABLE = [
+    *(None, "", " ", "n/a", "March 2021", "2022/1-5", "٢٠٢١-١-١"),
+    *("2023-02-29", "13/13/2022", "31 Apr 2022", "1/1/0000"),
+]
 
 
 def texts(spark, values):
@@ -73,11 +76,15 @@ def test_strict_mode_fails_only_on_text_that_is_there_and_unreadable(spark):
 
 
 def test_parsing_stays_in_the_jvm(spark):
-    assert "Python" not in plan_of(spark.range(1).selectExpr("string(id) AS text").select(parse_hand_typed_date("text")))
+    assert "Python" not in plan_of(texts(spark, ["1/2/21"]).select(parse_hand_typed_date("text")))
 
 
 def test_the_last_resort_reads_further_forms_without_using_the_clock(spark):
-    further = {"Sept 5 2021": date(2021, 9, 5), "Tue Mar 02 10:00:00 UTC 2021": date(2021, 3, 2), "2021 Jan 1": date(2021, 1, 1)}
+    further = {
+        "Sept 5 2021": date(2021, 9, 5),
+        "Tue Mar 02 10:00:00 UTC 2021": date(2021, 3, 2),
+        "2021 Jan 1": date(2021, 1, 1),
+    }
     expected = STANDARD | HAND_TYPED | further | dict.fromkeys([None, "", " ", "n/a", "March 2021", "5 March", "10:30"])
     rows = texts(spark, [*expected] * 2).selectExpr("text AS sent", "text")
     assert sorted(rows_of(parse_any_dates(rows, "text")), key=repr) == sorted([*expected.items()] * 2, key=repr)

@@ -15,7 +15,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             SELECT *, unnest([strftime(day, '%Y-%m'), strftime(day, '%Y'), 'all']) AS period
             FROM (SELECT *, {date_of("order_date")} AS day FROM raw_orders) WHERE day IS NOT NULL
         ) GROUP BY period ORDER BY period""")
-    for got, wanted in zip(sorted(rows_of(estimates.approx_active_customers(spark, data_dir))), exact.fetchall(), strict=True):
+    result = sorted(rows_of(estimates.approx_active_customers(spark, data_dir)))
+    for got, wanted in zip(result, exact.fetchall(), strict=True):
         assert got[:2] == wanted[:2]
         assert all(abs(estimate - count) <= max(2, 0.05 * count) for estimate, count in zip(got[2:], wanted[2:]))
 

@@ -38,7 +38,8 @@ def cleansed(data_dir, feed):
 def enriched(data_dir):
     orders, customers, products = (cleansed(data_dir, feed) for feed in FEEDS)
     connection = duck(data_dir)
-    connection.register("texts", pa.table({"text": pa.array([o.get("Order Date") for o in orders.values()], pa.string())}))
+    texts = pa.array([order.get("Order Date") for order in orders.values()], pa.string())
+    connection.register("texts", pa.table({"text": texts}))
     years = dict(connection.sql(f"SELECT text, year({date_of('text')}) FROM texts").fetchall())
     return [
         {
@@ -130,7 +131,8 @@ def test_audit_accounts_for_every_file(spark, data_dir):
         originals = {}
         for file in read_archive(data_dir, feed):
             status = "damaged" if file.damaged else "ok" if file.records else "empty"
-            wanted.append((feed, file.file_id, len(file.content), status, len(file.records), originals.get(file.content)))
+            copy_of = originals.get(file.content)
+            wanted.append((feed, file.file_id, len(file.content), status, len(file.records), copy_of))
             originals.setdefault(file.content, file.file_id)
     assert_rows(ingestion.audit_landed_files(spark, data_dir), wanted)
 
@@ -160,7 +162,8 @@ def test_full_refresh_gives_the_four_kpis(spark, data_dir):
     groups = defaultdict(list)
     for order in enriched(data_dir):
         for kpi in ("year", "category_year", "customer", "customer_year"):
-            groups[kpi, *(order[part] if part in kpi else None for part in ("category", "customer", "year"))].append(order)
+            parts = (order[part] if part in kpi else None for part in ("category", "customer", "year"))
+            groups[kpi, *parts].append(order)
     assert_rows(refresh.full_refresh(spark, data_dir), [(*group, total(orders)) for group, orders in groups.items()])
 
 

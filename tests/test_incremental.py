@@ -29,7 +29,8 @@ def apply(spark, warehouse):
     customers = spark.sql("SELECT 'Bo' AS customer_name, 'C' AS customer_id, 'Keth' AS country")
     products = spark.sql("SELECT 'P' AS product_id, 'Yard' AS category, 'Pots' AS sub_category")
     columns = ["row_no", "order_id", "order_date", "customer_id", "product_id", "profit"]
-    return lambda rows: apply_orders(warehouse, spark.createDataFrame(rows, columns), customers, products, load_rules(spark))
+    rules = load_rules(spark)
+    return lambda rows: apply_orders(warehouse, spark.createDataFrame(rows, columns), customers, products, rules)
 
 
 def totals(warehouse):

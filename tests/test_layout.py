@@ -25,7 +25,8 @@ def share_disjoint(ranges):
 
 def test_compaction_keeps_all_rows_in_files_with_disjoint_ranges(spark, data_dir):
     result = maintenance.compact_and_cluster(spark, data_dir)
-    assert_matches_sql(result.drop("data_file"), "SELECT row_no, order_id, customer_id, product_id, profit FROM raw_orders", data_dir)
+    expected = "SELECT row_no, order_id, customer_id, product_id, profit FROM raw_orders"
+    assert_matches_sql(result.drop("data_file"), expected, data_dir)
     ranges = ranges_by_file(result, "customer_id")
     assert all(lower[1] <= upper[0] for lower, upper in pairwise(ranges))
     assert result.isEmpty() or 4 <= len(ranges) <= 16
@@ -45,7 +46,8 @@ def test_z_order_keeps_all_orders_and_separates_both_columns(spark, data_dir):
 
 
 def test_z_order_weighs_columns_equally_whatever_their_values(spark):
-    grid = spark.range(256 * 256).selectExpr("format_string('c%03d', id % 256) AS text", "pow(1.1, id DIV 256) AS steep")
+    cells = spark.range(256 * 256)
+    grid = cells.selectExpr("format_string('c%03d', id % 256) AS text", "pow(1.1, id DIV 256) AS steep")
     laid_out = cluster(grid, ["text", "steep"], rows_per_file=1024).withColumn("data_file", F.spark_partition_id())
     text, steep = (share_disjoint(ranges_by_file(laid_out, column)) for column in ("text", "steep"))
     assert min(text, steep) > 0.5 and abs(text - steep) < 0.2
@@ -59,7 +61,8 @@ def test_identical_rows_of_a_hot_key_spread_over_several_writers(spark):
 
 def test_optimize_leaves_fewer_sorted_files_under_the_same_name(spark, warehouse):
     table = warehouse.table("t", "t", partition_by="year", cluster_by=("key",), rows_per_file=500)
-    table.unclustered().overwrite(spark.range(0, 2000, numPartitions=20).selectExpr("hash(id) AS key", "int(id % 2) AS year"))
+    scattered = spark.range(0, 2000, numPartitions=20).selectExpr("hash(id) AS key", "int(id % 2) AS year")
+    table.unclustered().overwrite(scattered)
     before = table.read()
     table.optimize()
     after = table.read().inputFiles()

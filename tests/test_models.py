@@ -53,7 +53,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, data_dir
 
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_each_of_a_few_distinct_customers_gets_a_segment(spark, kinds):
-    habits = [(f"same {n}", 1, 1.0, 0.1) for n in range(500)] + [(f"rare {n}", 1, 1 + 0.1**n, 0.1) for n in range(1, kinds)]
+    habits = [(f"same {n}", 1, 1.0, 0.1) for n in range(500)]
+    habits += [(f"rare {n}", 1, 1 + 0.1**n, 0.1) for n in range(1, kinds)]
     placed = set(rows_of(segment(spark.createDataFrame(habits, HABITS)).select("spend", "segment_no")))
     assert len(placed) == len({label for _, label in placed}) == kinds
 
@@ -66,15 +67,17 @@ def test_every_later_line_gets_a_probability(spark, data_dir):
 
 
 def test_loss_probabilities_halve_the_error_of_the_base_rate(spark, sample_dir):
-    ((rate,),) = duck(sample_dir).sql(f"{WITH_FEEDS} SELECT avg((profit < 0)::INT) FROM current_lines WHERE {IS_PAST}").fetchall()
+    base_rate = f"{WITH_FEEDS} SELECT avg((profit < 0)::INT) FROM current_lines WHERE {IS_PAST}"
+    ((rate,),) = duck(sample_dir).sql(base_rate).fetchall()
     _, losses, probabilities = map(np.array, zip(*rows_of(models.predict_loss_lines(spark, sample_dir).dropna())))
     assert ((probabilities - losses) ** 2).mean() <= 0.5 * ((rate - losses) ** 2).mean()
 
 
 def test_the_profit_of_scored_lines_does_not_leak_into_their_scores(spark, odd_dir):
     data, cutoff = DataFolder(spark, odd_dir), models.TRAINING_CUTOFF
-    flipped = data.raw("orders").withColumn("profit", F.when(F.col("landed_at") < cutoff, F.col("profit")).otherwise(-1.0))
-    first, second = (score_loss_risk(rows, data.raw("products"), cutoff).drop("is_loss") for rows in (data.raw("orders"), flipped))
+    orders, products = data.raw("orders"), data.raw("products")
+    flipped = orders.withColumn("profit", F.when(F.col("landed_at") < cutoff, F.col("profit")).otherwise(-1.0))
+    first, second = (score_loss_risk(rows, products, cutoff).drop("is_loss") for rows in (orders, flipped))
     assert_rows(first, rows_of(second))
 
 
@@ -82,13 +85,15 @@ def test_every_product_gets_a_learned_sub_category(spark, data_dir):
     result = models.fill_missing_categories(spark, data_dir)
     roles = f"""{WITH_FEEDS}
         SELECT product_id,
-               CASE WHEN coalesce(sub_category, '') = '' THEN 'missing' WHEN row_no % 5 = 0 THEN 'test' ELSE 'train' END AS role,
+               CASE WHEN coalesce(sub_category, '') = '' THEN 'missing'
+                    WHEN row_no % 5 = 0 THEN 'test' ELSE 'train' END AS role,
                sub_category
         FROM kept_products"""
     assert_matches_sql(result.drop("predicted_sub_category"), roles, data_dir)
     rows = rows_of(result)
     assert {row[3] for row in rows} <= {row[2] for row in rows if row[1] == "train"}
-    names = dict(duck(data_dir).sql(f"{WITH_FEEDS} SELECT product_id, coalesce(product_name, '') FROM kept_products").fetchall())
+    listed = duck(data_dir).sql(f"{WITH_FEEDS} SELECT product_id, coalesce(product_name, '') FROM kept_products")
+    names = dict(listed.fetchall())
     by_name = {(names[row[0]].casefold(), row[3]) for row in rows}
     assert len(by_name) == len(dict(by_name))
 
@@ -96,7 +101,8 @@ def test_every_product_gets_a_learned_sub_category(spark, data_dir):
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.6), ("sf0.1", 0.8)])
 def test_sub_categories_of_held_out_products_are_mostly_right(spark, scale, accuracy):
     result = models.fill_missing_categories(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
-    assert np.mean([actual == predicted for _, role, actual, predicted in rows_of(result) if role == "test"]) >= accuracy
+    is_right = [actual == predicted for _, role, actual, predicted in rows_of(result) if role == "test"]
+    assert np.mean(is_right) >= accuracy
 
 
 def test_forecast_equals_a_general_least_squares_fit(spark):
@@ -107,15 +113,18 @@ def test_forecast_equals_a_general_least_squares_fit(spark):
         return np.column_stack([numbers - months[0], np.eye(12)[numbers % 12]])
 
     expected = design(months[-12:] + 12) @ np.linalg.lstsq(design(months), profits)[0]
-    monthly = spark.createDataFrame(zip([None] * 31, months.tolist(), profits.tolist()), "category string, month int, total_profit double")
+    rows = [(None, month, profit) for month, profit in zip(months.tolist(), profits.tolist())]
+    monthly = spark.createDataFrame(rows, "category string, month int, total_profit double")
     assert [row[2] for row in sorted(rows_of(forecast_next_year(monthly)))] == pytest.approx(expected)
     assert forecast_next_year(monthly.where(F.col("month") < int(months[23]))).isEmpty()
 
 
 def orders_per_purchase(connection, condition="true"):
     """The listed products, and for each customer the number of orders with each of them."""
-    catalogue = {row[0] for row in connection.sql("SELECT product_id FROM raw_products WHERE product_id <> ''").fetchall()}
-    ordered = f"SELECT DISTINCT customer_id, product_id, order_id FROM raw_orders WHERE customer_id <> '' AND {condition}"
+    listed = connection.sql("SELECT product_id FROM raw_products WHERE product_id <> ''")
+    catalogue = {product for (product,) in listed.fetchall()}
+    ordered = f"""
+        SELECT DISTINCT customer_id, product_id, order_id FROM raw_orders WHERE customer_id <> '' AND {condition}"""
     purchases = defaultdict(Counter)
     for customer, product, _ in connection.sql(ordered).fetchall():
         purchases[customer].update({product} & catalogue)
@@ -128,14 +137,16 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark, d
     loyal = Counter(product for bought in purchases.values() for product in bought if bought[product] > 1)
     staples, votes = {}, defaultdict(Counter)
     for customer, bought in purchases.items():
-        if ties := [(n * loyal[product] / (buyers[product] + DOUBT), product) for product, n in bought.items() if loyal[product]]:
-            staples[customer] = max(ties)[1]
+        attachments = [(n * loyal[product] / (buyers[product] + DOUBT), product) for product, n in bought.items()]
+        if any(loyal[product] for product in bought):
+            staples[customer] = max(attachments)[1]
             votes[staples[customer]].update(bought.keys())
     readers, wanted = Counter(staples.values()), []
     for customer, bought in purchases.items():
         staple = staples.get(customer)
         scores = {
-            product: votes[staple][product] / (readers[staple] + DOUBT) + buyers[product] / len(purchases) * BEST_SELLER_WEIGHT
+            product: votes[staple][product] / (readers[staple] + DOUBT)
+            + buyers[product] / len(purchases) * BEST_SELLER_WEIGHT
             for product in catalogue
             if product not in bought
         }

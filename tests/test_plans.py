@@ -20,7 +20,8 @@ def test_cleansing_reads_few_columns_pushes_its_filters_and_reduces_before_the_s
 def test_the_snapshot_shuffles_orders_only_to_deduplicate_and_to_sum(spark, sample_dir):
     plan = plan_of(sales_snapshot(DataFolder(spark, sample_dir).enriched()))
     assert plan.count("BroadcastHashJoin") == 2
-    assert sorted(re.findall(r"hashpartitioning\((\w+)#", plan)) == ["category", "customer_id", "order_id", "product_id"]
+    shuffle_keys = re.findall(r"hashpartitioning\((\w+)#", plan)
+    assert sorted(shuffle_keys) == ["category", "customer_id", "order_id", "product_id"]
 
 
 def test_large_dimensions_are_joined_on_salted_keys(spark, sample_dir, no_broadcast):

@@ -26,6 +26,7 @@ ORDERS = [
     (None, "2025/01/01", "C1", "P1", 500),
 ]
 CUSTOMERS = [("C1", "Ada Quill", "Keth"), ("C1", "Bo", "Keth"), ("C2", "Émile", None), ("C3", "R2-D2", "Keth")]
+PRODUCTS = b'Product ID,Category,Sub-Category\nP1,Yard,Pots\nP2,Desk,"Pads, Books"\nP1,Desk,Pens\n'
 KPIS = [
     *(("year", None, None, year, profit) for year, profit in [(2025, 2.02), (2024, -0.13), (None, None)]),
     *(("category_year", "Yard", None, 2025, 2.02), ("category_year", "Desk", None, 2024, -0.13)),
@@ -38,10 +39,11 @@ KPIS = [
 
 def deliver(folder, orders=ORDERS, customers=CUSTOMERS, order_key="Order ID"):
     keys = (order_key, "Order Date", "Customer ID", "Product ID", "Profit")
+    header = ("Customer ID", "Customer Name", "Country")
     files = {
         "orders/Orders.json": json.dumps([dict(zip(keys, order)) for order in orders], indent=1).encode(),
-        "products/Products.csv": b'Product ID,Category,Sub-Category\nP1,Yard,Pots\nP2,Desk,"Pads, Books"\nP1,Desk,Pens\n',
-        "customers/Customers.xlsx": workbook({"Worksheet": rows_xml([("Customer ID", "Customer Name", "Country"), *customers])}),
+        "products/Products.csv": PRODUCTS,
+        "customers/Customers.xlsx": workbook({"Worksheet": rows_xml([header, *customers])}),
     }
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True)
@@ -58,7 +60,8 @@ def test_a_refresh_is_repeatable_and_a_new_delivery_replaces_facts_but_merges_di
     assert_rows(refresh_kpis(warehouse, landing=landing), KPIS)
 
     Refresh(warehouse, landing=deliver(tmp_path / "second", customers=[("C2", "Émile", "Vandorra")])).run()
-    assert_rows(warehouse.snapshot.read(), [("Desk", "Pads, Books", "C2", 2024, Decimal("-0.13")), ("Yard", "Pots", "C2", None, None)])
+    totals = [("Desk", "Pads, Books", "C2", 2024, Decimal("-0.13")), ("Yard", "Pots", "C2", None, None)]
+    assert_rows(warehouse.snapshot.read(), totals)
     assert_rows(warehouse.dimension("customers").read(), [("Ada Quill", "C1", "Keth"), ("Émile", "C2", "Vandorra")])
 
 
@@ -111,5 +114,5 @@ def test_the_command_line_refreshes_resumes_and_reports(spark, tmp_path, capsys,
     main(["kpi", "year", *place])
     main(["preview", "silver_customers", *place])
     printed = capsys.readouterr().out
-    assert f"Stages run: {', '.join(STAGES[3:])}" in printed
+    assert "Stages run: bronze_orders\n" in printed and f"Stages run: {', '.join(STAGES[1:])}\n" in printed
     assert "|2025      |2.02" in printed and "Ada Quill" in printed

@@ -36,9 +36,11 @@ def test_not_empty_works_on_numbers(spark):
 def test_filters_come_before_deduplication_and_cleansing_twice_changes_nothing(spark):
     # The names are made up.
     long_name = " ".join(["Ada"] * 20_000)
-    sent = [(1, "a", "R2 D2"), (2, "a", "Émile Žák"), (3, "a", "Bo"), (4, "", "Bo"), (5, None, "Bo"), (6, " ", long_name)]
+    sent = [(1, "a", "R2 D2"), (2, "a", "Émile Žák"), (3, "a", "Bo"), (4, "", "Bo"), (5, None, "Bo")]
+    sent.append((6, " ", long_name))
     rules = rules_of(load_rules(spark), "customers")
-    once = cleanse(spark.createDataFrame(sent * 2, "row_no int, customer_id string, customer_name string"), rules, ["row_no"])
+    rows = spark.createDataFrame(sent * 2, "row_no int, customer_id string, customer_name string")
+    once = cleanse(rows, rules, ["row_no"])
     assert_rows(once, [sent[1], sent[5]])
     assert_rows(cleanse(once, rules, ["row_no"]), [sent[1], sent[5]])
 
@@ -68,7 +70,8 @@ def test_mistakes_in_a_rule_file_fail_when_it_is_read(spark, tmp_path, parts, me
 
 
 def test_an_invalid_pattern_in_a_rule_table_fails_even_without_rows(spark):
-    rules = spark.createDataFrame([(1, "s", "t", "a", "regex:[")], ["rule_id", "rule_set", "table_name", "column_name", "rule_text"])
+    columns = ["rule_id", "rule_set", "table_name", "column_name", "rule_text"]
+    rules = spark.createDataFrame([(1, "s", "t", "a", "regex:[")], columns)
     with pytest.raises(ValueError, match="Invalid pattern"):
         violation_counts({"t": spark.createDataFrame([], "a string")}, rules)
 

@@ -15,7 +15,7 @@ from tillroll.operators.ordered import Slices, as_of_join, scan
 
 
 def largest_share(rows):
-    sizes = Counter(partition for partition, _ in rows_of(rows.select(F.spark_partition_id(), F.xxhash64(*rows.columns))))
+    sizes = Counter(row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*")))
     return max(sizes.values()) / sizes.total()
 
 
@@ -27,7 +27,8 @@ def wide_shuffles(settings):
 
 @pytest.fixture
 def facts(spark):
-    return spark.range(0, 30_000, numPartitions=20).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 900 END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 900 END AS key"
+    return spark.range(0, 30_000, numPartitions=20).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -46,7 +47,10 @@ def test_a_small_dimension_is_broadcast_without_a_shuffle(spark, facts):
 @pytest.mark.parametrize("key", ["key", None])
 def test_scan_equals_a_walk_through_each_group(spark, key):
     chance = random.Random(3)
-    sent = [(chance.choice(["hot", "hot", None, str(n % 40)]), n, n % 7 - 3, n if chance.random() < 0.02 else None) for n in range(3000)]
+    sent = [
+        (chance.choice(["hot", "hot", None, str(n % 40)]), n, n % 7 - 3, n if chance.random() < 0.02 else None)
+        for n in range(3000)
+    ]
     groups, expected = defaultdict(list), []
     for row in sent:
         groups[key and row[0]].append(row)
@@ -67,7 +71,8 @@ def test_scan_spreads_a_hot_group_over_tasks(facts, wide_shuffles):
 
 def test_as_of_join_finds_both_neighbours(spark):
     schema = "key string, at int, n int"
-    left = spark.createDataFrame([("a", 1, 1), ("a", 5, 2), ("a", 5, 2), ("a", 99, 3), ("b", 5, 4), (None, 5, 5)], schema)
+    probes = [("a", 1, 1), ("a", 5, 2), ("a", 5, 2), ("a", 99, 3), ("b", 5, 4), (None, 5, 5)]
+    left = spark.createDataFrame(probes, schema)
     right = spark.createDataFrame([("a", 5, 11), ("a", 5, 10), ("a", 2, 12), ("a", 9, 13), (None, 1, 14)], schema)
     assert_rows(
         as_of_join(left, right, "key", "at", "n").selectExpr("n", "earlier.n AS earlier", "later.n AS later"),
@@ -80,7 +85,8 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, finishing_edges):
     chain, star, ring = list(range(60)), list(range(100, 400)), [500, 501, 502]
     edges = [*zip(chain, chain[1:]), *((star[-1], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1]), (1, 0)]
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), finishing_edges)):
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), finishing_edges)
+    for node, component in rows_of(labels):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [chain, star, ring]
 
@@ -89,9 +95,11 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, finishing_edges):
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block):
     chance = random.Random(min_baskets)
     baskets = [sorted(chance.sample(range(40), size)) for size in [40, 30, 30, 20, 13, 12, 9, *[1, 2, 3, 4, 5] * 12]]
-    members = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    memberships = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    members = spark.createDataFrame(memberships, "basket int, item int")
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    assert_rows(pairs.frequent_pairs(members, min_baskets, block), [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
+    expected = [(*pair, n) for pair, n in counts.items() if n >= min_baskets]
+    assert_rows(pairs.frequent_pairs(members, min_baskets, block), expected)
 
 
 def test_two_catch_all_baskets_do_not_cost_their_billions_of_pairs(spark):

@@ -52,7 +52,8 @@ def test_csv_options_choose_the_separator_and_quote(warehouse, tmp_path):
 
 def test_a_large_csv_file_is_split_over_tasks_with_the_same_result(spark, tmp_path, settings):
     lines = "".join(f'"é, {n}",{n}\r\n' + "\n" * (n % 3) for n in range(3000))
-    landed(tmp_path, "csv", {"1.csv": f"\ufeffItem ID,Price\r\n{lines}", "2.csv": f"Price,Note\n{lines}", "3.csv": "Price\n1"})
+    large = {"1.csv": f"\ufeffItem ID,Price\r\n{lines}", "2.csv": f"Price,Note\n{lines}"}
+    landed(tmp_path, "csv", {**large, "3.csv": "Price\n1"})
     whole = rows_of(only_records(read_csv(spark, str(tmp_path))))
     with settings({"spark.sql.files.maxPartitionBytes": "4k"}):
         assert_rows(only_records(read_csv(spark, str(tmp_path), whole_file_bytes=100)), whole)
@@ -76,7 +77,11 @@ def test_large_json_files_are_split_over_tasks_with_the_same_result(spark, tmp_p
 @pytest.mark.parametrize(
     ("format", "content", "options"),
     [
-        ("csv", 'Item ID,Price,Pack\n"a ""b""\nc",2,6\n', {"header": True, "inferSchema": True, "escape": '"', "multiLine": True}),
+        (
+            "csv",
+            'Item ID,Price,Pack\n"a ""b""\nc",2,6\n',
+            {"header": True, "inferSchema": True, "escape": '"', "multiLine": True},
+        ),
         ("json", '[\n{"Item ID": "a \\"b\\"\\nc",\n"Price": 2, "Pack": 6}\n]', {"multiLine": True}),
     ],
 )
@@ -97,9 +102,12 @@ def test_write_modes(warehouse, tmp_path):
     source = landed(tmp_path, "csv", {"1.csv": "Item ID\na"})
 
     def load(mode, load_id=None):
-        return load_source(warehouse, replace(source, target=replace(source.target, mode=mode)), "drop", load_id).read().count()
+        in_mode = replace(source, target=replace(source.target, mode=mode))
+        return load_source(warehouse, in_mode, "drop", load_id).read().count()
 
-    assert [load("errorifexists"), load("append", "x"), load("append", "x"), load("ignore"), load("overwrite")] == [1, 2, 2, 2, 1]
+    assert load("errorifexists") == 1
+    assert load("append", "x") == load("append", "x") == load("ignore") == 2
+    assert load("overwrite") == 1
     with pytest.raises(FileExistsError):
         load("errorifexists")
     with pytest.raises(ValueError, match="Write mode"):
@@ -123,11 +131,21 @@ def test_workbook_cells_of_every_kind(spark):
         '<c t="b"><v>1</v></c><c t="e"><v>#VALUE!</v></c><c t="str"><f>A1</f><v>sum</v></c><c><v>02134.50</v></c>'
         '<c r="F2" t="s"><v>0</v></c><c t="inlineStr"><is><t>a_x000D_b_x005F_x0041_</t></is></c>'
     )
-    content = workbook({"Other": "", "Data": f"{rows_xml(['abcdefg'])}<row>{cells}</row>"}, "<si><t>東京</t><rPh><t>x</t></rPh></si>")
+    shared = "<si><t>東京</t><rPh><t>x</t></rPh></si>"
+    content = workbook({"Other": "", "Data": f"{rows_xml(['abcdefg'])}<row>{cells}</row>"}, shared)
     decoded = decode_workbooks(spark.createDataFrame([(1, content)], ["file_id", "content"]), "Data")
     assert decoded.first()["_values"] == ["TRUE", "#VALUE!", "sum", "02134.50", None, "東京", "a\rb_x0041_"]
 
 
+def test_no_damage_to_a_workbook_stops_the_job(spark):
+    # The damage is made up for the test: each byte in turn is overwritten.
+    sound = workbook({"Data": rows_xml([["n"], [1]])})
+    spoilt = [sound[:at] + bytes([value]) + sound[at + 1 :] for at in range(len(sound)) for value in (1, 12, 14, 255)]
+    decoded = decode_workbooks(spark.createDataFrame(enumerate(spoilt), ["file_id", "content"]), "Data")
+    outcomes = rows_of(decoded.select("_damaged", "_values"))
+    assert len(outcomes) == len(spoilt) and all(outcome in [(True, None), (False, ["1"])] for outcome in outcomes)
+
+
 def test_a_long_sheet_is_numbered_across_batches(spark):
     content = workbook({"Data": rows_xml([["n"], *([n] for n in range(1, 20_002))])})
     decoded = decode_workbooks(spark.createDataFrame([(1, content)], ["file_id", "content"]), "Data")
@@ -139,4 +157,5 @@ def test_landing_restores_files_byte_for_byte_and_can_be_repeated(spark, tmp_pat
     archive = spark.createDataFrame([(1, b"\x00\xff\n"), (-2, b"")], "file_id long, content binary")
     land_archive(archive, source)
     land_archive(archive, source)
-    assert {path.name: path.read_bytes() for path in (tmp_path / "drop zone").iterdir()} == {"1.xlsx": b"\x00\xff\n", "-2.xlsx": b""}
+    restored = {path.name: path.read_bytes() for path in (tmp_path / "drop zone").iterdir()}
+    assert restored == {"1.xlsx": b"\x00\xff\n", "-2.xlsx": b""}

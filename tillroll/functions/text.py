@@ -12,6 +12,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(value: str | int | None) -> str:
+    """A value as SQL text, for statements that take no parameters."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else str(value)
+
+
 def as_column(column: Column | str) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 

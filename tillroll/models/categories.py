@@ -18,7 +18,8 @@ _SMOOTHING = 0.1
 
 def predict_sub_categories(product_rows: DataFrame) -> DataFrame:
     """Every product with its `role` (`train`, `test` or `missing`) and the sub-category that its name suggests."""
-    role = F.when(~is_filled("sub_category"), "missing").when(F.col("row_no") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
+    is_held_out = F.col("row_no") % HOLD_OUT_EVERY == 0
+    role = F.when(~is_filled("sub_category"), "missing").when(is_held_out, "test").otherwise("train")
     # Going through both cases also equates spellings such as ß and SS. The empty word keeps every bag non-empty.
     folded = F.upper(F.lower(F.coalesce("product_name", F.lit(""))))
     words = F.array_union(F.regexp_extract_all(folded, F.lit(r"\p{L}+"), 0), F.lit([""]))

@@ -34,8 +34,8 @@ def score_loss_risk(order_rows: DataFrame, product_rows: DataFrame, cutoff: date
             F.struct("sub_category", terms.alias("terms")).alias("deal"),
         )
     )
-    history = cases.where("is_past").groupBy("deal").agg(F.count("is_loss").alias("lines"), F.count_if("is_loss").alias("losses"))
-    history = materialize(history)
+    past = cases.where("is_past").groupBy("deal")
+    history = materialize(past.agg(F.count("is_loss").alias("lines"), F.count_if("is_loss").alias("losses")))
     (overall,) = history.agg(_shrunk(F.sum("losses"), F.sum("lines"), F.lit(0.5))).first()
     by_terms = history.groupBy("deal.terms").agg(_shrunk(F.sum("losses"), F.sum("lines"), F.lit(overall)).alias("rate"))
     scored = lookup(cases.where("NOT is_past"), {"terms": by_terms, "deal": history}, "left")

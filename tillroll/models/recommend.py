@@ -70,10 +70,12 @@ def _charts_to_read(purchases: DataFrame, products: DataFrame) -> DataFrame:
 def _charts(votes: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Products with their `score` and `rank` in each chart. The chart of all customers ends with the unsold ones."""
     tallies = votes.where(F.col("chart") != _EVERYONE).groupBy("chart", "product_id").agg(F.count("*").alias("votes"))
-    entries = tallies.unionByName(products.select(F.lit(_EVERYONE).alias("chart"), "product_id", F.lit(0).alias("votes")))
+    best_sellers = products.select(F.lit(_EVERYONE).alias("chart"), "product_id", F.lit(0).alias("votes"))
     readers = customers.select(F.explode("charts").alias("chart")).groupBy("chart").agg(F.count("*").alias("readers"))
-    score = F.col("votes") / (F.col("readers") + DOUBT) + F.col("buyers") / max(customers.count(), 1) * BEST_SELLER_WEIGHT
-    scored = materialize(lookup(entries, {"chart": readers, "product_id": products}).select("chart", "product_id", score.alias("score")))
+    entries = lookup(tallies.unionByName(best_sellers), {"chart": readers, "product_id": products})
+    share_of_all = F.col("buyers") / max(customers.count(), 1)
+    score = F.col("votes") / (F.col("readers") + DOUBT) + share_of_all * BEST_SELLER_WEIGHT
+    scored = materialize(entries.select("chart", "product_id", score.alias("score")))
     ordered = scored.selectExpr("*", "-score AS position", "1 AS one")
     ranked = scan(ordered, Slices.of(ordered, "chart", ["position", "product_id"]), sums={"rank": "one"})
     return ranked.drop("position", "one")

@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     labels = _finish(edges)
     for merge in reversed(merges):
         later = materialize(labels).toDF("component", "final")
-        labels = lookup(merge, {"component": later}, "left").selectExpr("node", "coalesce(final, component) AS component")
+        followed = lookup(merge, {"component": later}, "left")
+        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 

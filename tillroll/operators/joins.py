@@ -40,7 +40,9 @@ def narrowed_to(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) ->
     An outer or anti join cannot broadcast the side that it keeps. Narrowing the other side first spares a large
     table from being shuffled for the sake of a small delivery.
     """
-    return stored.join(*_on_keys(arriving, keys), "left_semi") if _is_small(arriving) and not _is_small(stored) else stored
+    if _is_small(stored) or not _is_small(arriving):
+        return stored
+    return stored.join(*_on_keys(arriving, keys), "left_semi")
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,7 +60,8 @@ def _add_baskets_set_aside(counted: DataFrame, aside: DataFrame, in_large: DataF
     sides = {"item_a": aside.toDF("item_a", "a"), "item_b": aside.toDF("item_b", "b")}
     may_gain = F.isnotnull("a") & F.isnotnull("b")
     candidates = lookup(counted, sides, "left").where(may_gain | (F.col("together") >= min_baskets))
-    open_questions = materialize(candidates).withColumns({side: F.coalesce(side, F.array()) for side in "ab"}).selectExpr(
+    candidates = materialize(candidates).withColumns({side: F.coalesce(side, F.array()) for side in "ab"})
+    open_questions = candidates.selectExpr(
         "item_a",
         "item_b",
         "together + size(array_intersect(a, b)) AS certain",

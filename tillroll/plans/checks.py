@@ -48,7 +48,8 @@ def check_enriched(table: Table, key: Sequence[str]) -> None:
 
 def check_snapshot(table: Table, enriched: Table) -> None:
     """Each group appears once, and together they hold the enriched orders' profit to the cent."""
-    rows, groups, total = table.read().agg(F.count("*"), F.count_distinct(F.struct(*GRAIN)), F.sum("total_profit")).first()
+    snapshot = table.read()
+    rows, groups, total = snapshot.agg(F.count("*"), F.count_distinct(F.struct(*GRAIN)), F.sum("total_profit")).first()
     (expected,) = enriched.read().agg(F.sum("profit")).first()
     if rows != groups or total != expected:
         raise CheckFailed(f"{table.name} has {rows - groups} repeated groups and a profit of {total}, not {expected}")

@@ -16,10 +16,12 @@ from tillroll.storage.scratch import materialize
 from tillroll.storage.table import Table
 from tillroll.storage.upsert import upsert
 
+_LINE_COLUMNS = ["row_no", "order_id", "customer_id", "product_id", "quantity", "profit"]
+
 
 def upsert_lines(table: Table, order_rows: DataFrame) -> DataFrame:
     """Merge order rows into a table of lines by `row_id`, where the highest `row_no` wins. Returns the actions."""
-    lines = current_lines(order_rows, "row_no", "order_id", "customer_id", "product_id", "quantity", "profit", "order_date")
+    lines = current_lines(order_rows, *_LINE_COLUMNS, "order_date")
     dated = lines.withColumn("order_year", F.year(parse_date("order_date"))).drop("order_date")
     return upsert(table, dated, "row_id", replaces=lambda new, old: new["row_no"] > old["row_no"], check_key=False)
 

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tillroll.functions.text import sql_literal
 from tillroll.operators.layout import ROWS_PER_FILE
 from tillroll.sources.spec import Source
 from tillroll.storage import files
 from tillroll.storage.scratch import scratch_folder
-from tillroll.storage.table import Table, sql_literal
+from tillroll.storage.table import Table
 
 FEEDS = ("orders", "customers", "products")
 OWN_ID = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}

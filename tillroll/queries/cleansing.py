@@ -78,4 +78,5 @@ def resolve_ship_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose valid spellings for the names that the rules reject, so that those customers' orders need not be lost."""
     data = DataFolder(spark, data_dir)
-    return name_repairs(data.raw("customers"), passes_all(rule for rule in data.rules if rule.column == "customer_name"))
+    name_rules = [rule for rule in data.rules if rule.column == "customer_name"]
+    return name_repairs(data.raw("customers"), passes_all(name_rules))

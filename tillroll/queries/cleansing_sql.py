@@ -30,7 +30,7 @@ tests AS (
                WHEN 'dedup_key' THEN true
                WHEN 'not_null' THEN cell IS NOT NULL
                WHEN 'not_empty' THEN cell <> ''
-               ELSE regexp_matches(cell, regexp_replace(rule_text[7:], '[$]$', '(' || chr(13) || '?' || chr(10) || ')?$'))
+               ELSE regexp_matches(cell, regexp_replace(rule_text[7:], '[$]$', '(\r?\n)?$'))
            END, false) AS fails
     FROM applicable JOIN all_rows USING (table_name)
 )"""
@@ -89,7 +89,7 @@ tidied AS MATERIALIZED (
 ),
 readings AS (SELECT *, {date_of("raw_text")} AS standard, {date_of("tidy")} AS fallback FROM tidied)
 SELECT raw_text, row_count, coalesce(standard, fallback) AS parsed_date,
-       CASE WHEN standard IS NOT NULL THEN 'standard' WHEN fallback IS NOT NULL THEN 'fallback' ELSE 'none' END AS method
+       CASE WHEN standard IS NOT NULL THEN 'standard' WHEN fallback IS NULL THEN 'none' ELSE 'fallback' END AS method
 FROM readings
 """
 

@@ -88,5 +88,9 @@ class DataFolder:
     def warehouse_with(self, dimensions: Sequence[str] = DIMENSIONS) -> Warehouse:
         """A fresh warehouse whose dimensions start as writable copies of the stored ones."""
         warehouse = Warehouse.fresh(self.spark)
-        side_by_side(self.spark, lambda feed: warehouse.dimension(feed).unclustered().overwrite(self.stored(feed)), dimensions)
+
+        def copy(feed: str) -> None:
+            warehouse.dimension(feed).unclustered().overwrite(self.stored(feed))
+
+        side_by_side(self.spark, copy, dimensions)
         return warehouse

@@ -3,7 +3,10 @@
 # The last part lets one final line break pass, as `$` does in a Java pattern.
 VALID_NAME = r"regexp_full_match(customer_name, '\p{L}+( \p{L}+)*(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?')"
 
-MONTH = "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sep(?:tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
+MONTH = (
+    "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
+    "|sep(?:tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
+)
 
 LANDED_DAY = "make_timestamp(epoch_us(landed_at))::DATE"
 

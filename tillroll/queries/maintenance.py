@@ -30,7 +30,9 @@ def upsert_order_lines(spark: SparkSession, data_dir: str, first_load_until: dat
     return with_actions(table, upsert_lines(table, late).where("action != 'unchanged'"), "row_id")
 
 
-def snapshot_incremental_update(spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL) -> DataFrame:
+def snapshot_incremental_update(
+    spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL
+) -> DataFrame:
     """Build the enriched table and the snapshot from the early orders, then update both with the later ones."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
     customers, products = side_by_side(spark, lambda feed: materialize(data.cleansed(feed)), DIMENSIONS)
@@ -57,7 +59,7 @@ def compact_and_cluster(spark: SparkSession, data_dir: str, fewest_files: int =
     fragment_rows = max(1, table.rows_per_file // _FRAGMENTS_PER_FILE)
     replace(table.unclustered(), rows_per_file=fragment_rows).overwrite(orders)
     table.optimize()
-    return table.read().select("row_no", "order_id", "customer_id", "product_id", "profit", F.input_file_name().alias("data_file"))
+    return _with_file(table.read().select("row_no", "order_id", "customer_id", "product_id", "profit"))
 
 
 def zorder_within_years(spark: SparkSession, data_dir: str, fewest_files: int = 16) -> DataFrame:
@@ -69,9 +71,12 @@ def zorder_within_years(spark: SparkSession, data_dir: str, fewest_files: int =
     table.unclustered().overwrite(DataFolder(spark, data_dir).enriched())
     (largest_year,) = table.read().groupBy("order_year").count().agg(F.max("count")).first()
     _sized(table, largest_year or 0, fewest_files).optimize()
-    return amounts_as_doubles(table.read()).select(
-        "order_id", "customer_id", "category", "order_year", "profit", F.input_file_name().alias("data_file")
-    )
+    orders = table.read().select("order_id", "customer_id", "category", "order_year", "profit")
+    return _with_file(amounts_as_doubles(orders))
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("data_file", F.input_file_name())
 
 
 def _split(order_rows: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:

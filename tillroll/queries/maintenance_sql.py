@@ -9,7 +9,8 @@ first_load AS (
 )
 SELECT row_id, row_no, order_id, customer_id, product_id, quantity, profit,
        year({date_of("order_date")})::INT AS order_year,
-       CASE WHEN stored_row_no IS NULL THEN 'inserted' WHEN stored_row_no < row_no THEN 'updated' ELSE 'kept' END AS action
+       CASE WHEN stored_row_no IS NULL THEN 'inserted'
+            WHEN stored_row_no < row_no THEN 'updated' ELSE 'kept' END AS action
 FROM current_lines LEFT JOIN first_load USING (row_id)
 """
 

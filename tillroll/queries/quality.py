@@ -7,8 +7,9 @@ from tillroll.plans.silver import COLUMNS, DIMENSIONS
 from tillroll.plans.warehouse import OWN_ID
 from tillroll.queries.data import DataFolder
 from tillroll.reports.customers import linked_accounts
-from tillroll.reports.feeds import ambiguous_dates, price_mismatches
+from tillroll.reports.feeds import ambiguous_dates
 from tillroll.reports.losses import near_misses, orphans, reconciliation
+from tillroll.reports.prices import price_mismatches
 from tillroll.storage.scratch import materialize
 
 

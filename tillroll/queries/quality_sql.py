@@ -127,7 +127,9 @@ contacts AS (
     SELECT customer_id, lower(trim(email, ' ')) AS contact FROM accounts WHERE email LIKE '%@%'
     UNION SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM accounts WHERE length(digits) >= 7
 ),
-links AS (SELECT DISTINCT a.customer_id AS here, b.customer_id AS there FROM contacts a JOIN contacts b USING (contact)),
+links AS (
+    SELECT DISTINCT a.customer_id AS here, b.customer_id AS there FROM contacts a JOIN contacts b USING (contact)
+),
 reachable(customer_id, other) AS (
     SELECT customer_id, customer_id FROM accounts
     UNION SELECT customer_id, there FROM reachable JOIN links ON here = other

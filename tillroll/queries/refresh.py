@@ -23,7 +23,8 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = Refresh(warehouse, landing=landing)
     stopped.run(stop_after="silver_customers")
 
-    resumed = Refresh(Warehouse.open(spark, warehouse.location, warehouse.database), landing=landing, run_id=stopped.run_id)
+    reopened = Warehouse.open(spark, warehouse.location, warehouse.database)
+    resumed = Refresh(reopened, landing=landing, run_id=stopped.run_id)
     resumed.run()
     return stack_tables(
         {

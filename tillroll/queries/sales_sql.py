@@ -16,7 +16,8 @@ FROM (
 
 YEAR_OVER_YEAR = f"""{WITH_FEEDS},
 totals AS (
-    SELECT customer_id, order_year, sum(coalesce(profit, 0)) AS total FROM enriched WHERE order_year IS NOT NULL GROUP BY ALL
+    SELECT customer_id, order_year, sum(coalesce(profit, 0)) AS total
+    FROM enriched WHERE order_year IS NOT NULL GROUP BY ALL
 )
 SELECT order_year,
        CASE WHEN earlier IS NULL THEN 'gained' WHEN total IS NULL THEN 'lost'
@@ -24,13 +25,16 @@ SELECT order_year,
        count(*) AS customer_count, sum(coalesce(earlier, 0))::DOUBLE AS prior_profit,
        sum(coalesce(total, 0))::DOUBLE AS total_profit
 FROM totals
-FULL JOIN (SELECT customer_id, order_year + 1 AS order_year, total AS earlier FROM totals) USING (customer_id, order_year)
+FULL JOIN (SELECT customer_id, order_year + 1 AS order_year, total AS earlier FROM totals)
+USING (customer_id, order_year)
 WHERE order_year > (SELECT min(order_year) FROM totals) AND order_year <= (SELECT max(order_year) FROM totals)
 GROUP BY ALL
 """
 
 TOP_CUSTOMERS = f"""{WITH_FEEDS},
-totals AS (SELECT category, order_year, customer_id, sum(profit) AS total FROM enriched WHERE profit IS NOT NULL GROUP BY ALL)
+totals AS (
+    SELECT category, order_year, customer_id, sum(profit) AS total FROM enriched WHERE profit IS NOT NULL GROUP BY ALL
+)
 SELECT category, order_year, side, place::INT AS place, customer_id, total::DOUBLE AS total_profit
 FROM (
     SELECT *, 'best' AS side, rank() OVER (PARTITION BY category, order_year ORDER BY total DESC, customer_id) AS place
@@ -48,10 +52,14 @@ WINDOW w AS (ORDER BY total DESC, customer_id)
 """
 
 WITH_MONTHLY_PROFIT = f"""{WITH_FEEDS},
-dated AS (SELECT category, date_trunc('month', order_date)::DATE AS month_start, profit FROM enriched WHERE order_date IS NOT NULL),
+dated AS (
+    SELECT category, date_trunc('month', order_date)::DATE AS month_start, profit
+    FROM enriched WHERE order_date IS NOT NULL
+),
 calendar AS (
     SELECT category, unnest(generate_series(
-        (SELECT min(month_start) FROM dated), (SELECT max(month_start) FROM dated), INTERVAL 1 MONTH))::DATE AS month_start
+        (SELECT min(month_start) FROM dated), (SELECT max(month_start) FROM dated),
+        INTERVAL 1 MONTH))::DATE AS month_start
     FROM (SELECT DISTINCT category FROM dated)
 ),
 monthly AS (
@@ -97,9 +105,12 @@ FROM (
 """
 
 SHIPPING_DELAYS = f"""{WITH_FEEDS},
-shipments AS (SELECT ship_mode, {date_of("order_date")} AS ordered, {date_of("ship_date")} - ordered AS delay FROM current_lines)
+shipments AS (
+    SELECT ship_mode, {date_of("order_date")} AS ordered, {date_of("ship_date")} - ordered AS delay FROM current_lines
+)
 SELECT * EXCLUDE (delays), list_avg(delays) AS mean_days,
-       delays[(len(delays) * 50 + 99) // 100]::INT AS median_days, delays[(len(delays) * 95 + 99) // 100]::INT AS p95_days
+       delays[(len(delays) * 50 + 99) // 100]::INT AS median_days,
+       delays[(len(delays) * 95 + 99) // 100]::INT AS p95_days
 FROM (
     SELECT ship_mode, year(ordered)::INT AS order_year, count(*) AS line_count,
            count(*) FILTER (delay IS NULL) AS undated_count, count(*) FILTER (delay < 0) AS early_count,
@@ -125,7 +136,8 @@ FROM visits JOIN members USING (customer_id) GROUP BY cohort_month, visited, coh
 PRODUCT_PAIRS = """
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets
-    FROM (SELECT DISTINCT order_id, product_id FROM raw_orders WHERE trim(order_id, ' ') <> '' AND trim(product_id, ' ') <> '')
+    FROM (SELECT DISTINCT order_id, product_id FROM raw_orders)
+    WHERE trim(order_id, ' ') <> '' AND trim(product_id, ' ') <> ''
 )
 SELECT *, together::DOUBLE * (SELECT count(DISTINCT order_id) FROM members) / baskets_a / baskets_b AS lift
 FROM (

@@ -76,7 +76,7 @@ def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_with_merged_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich from the upserted dimensions, so that customers and products missing from this delivery keep their orders."""
+    """Enrich from the upserted dimensions, so that ids missing from this delivery keep their orders."""
     data = DataFolder(spark, data_dir)
     cleansed = {feed: data.cleansed(feed) for feed in FEEDS}
     return amounts_as_doubles(enrich_from_merged(cleansed, data.stored_dimensions()))

@@ -57,7 +57,8 @@ SELECT order_id, product_id, customer_id, year({date_of("order_date")})::INT AS
        {cents_of("profit")}::DOUBLE AS profit, c.row_no IS NOT NULL AS customer_found, customer_name, country,
        p.row_no IS NOT NULL AS product_found, category, sub_category
 FROM (
-    FROM raw_orders WHERE order_id <> '' QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY row_no) = 1
+    FROM raw_orders WHERE order_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY row_no) = 1
 ) LEFT JOIN kept_customers c USING (customer_id) LEFT JOIN kept_products p USING (product_id)
 """
 

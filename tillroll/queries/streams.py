@@ -35,7 +35,11 @@ def stream_cleanse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse orders as they arrive, passing on each order id once however late its other lines come."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
     table, checkpoint = warehouse.table("cleansed_orders", "silver/cleansed/orders"), warehouse.checkpoint("cleansing")
-    replay(lambda rows: orders.append_cleansed(rows, data.rules, table, checkpoint), data.raw("orders").select(*orders.LINE_COLUMNS), order_by="row_no")
+    replay(
+        lambda rows: orders.append_cleansed(rows, data.rules, table, checkpoint),
+        data.raw("orders").select(*orders.LINE_COLUMNS),
+        order_by="row_no",
+    )
     return table.read()
 
 

@@ -25,7 +25,8 @@ WITH first_records AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY landed_at, row_no) = 1
 )
 SELECT DISTINCT o.row_no, o.customer_id,
-       CASE WHEN c.row_no IS NULL THEN 'expired' WHEN c.landed_at <= o.landed_at THEN 'known' ELSE 'waited' END AS status,
+       CASE WHEN c.row_no IS NULL THEN 'expired'
+            WHEN c.landed_at <= o.landed_at THEN 'known' ELSE 'waited' END AS status,
        c.row_no AS customer_row_no, country
 FROM raw_orders o
 LEFT JOIN first_records c ON o.customer_id = c.customer_id AND c.landed_at <= o.landed_at + INTERVAL 720 HOUR

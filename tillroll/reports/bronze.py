@@ -12,7 +12,8 @@ from tillroll.sources.spec import Source
 def column_fill(bronze: DataFrame, source: Source) -> DataFrame:
     """Each column with its place among the expected ones, null if unexpected, and its number of values."""
     names = data_columns(bronze)
-    totals = bronze.agg(F.count("*").alias("row_count"), F.array(*(F.count(quoted(name)) for name in names)).alias("filled"))
+    filled = F.array(*(F.count(quoted(name)) for name in names))
+    totals = bronze.agg(F.count("*").alias("row_count"), filled.alias("filled"))
     return totals.select("row_count", F.posexplode("filled").alias("place", "filled_count")).select(
         F.get(F.lit(names), "place").alias("column_name"),
         F.when(F.col("place") < len(source.columns), F.col("place") + 1).alias("expected_position"),

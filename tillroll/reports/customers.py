@@ -32,14 +32,12 @@ def cohorts(order_rows: DataFrame) -> DataFrame:
 
 def as_known_on_landing(order_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
     """Each distinct order row with the country and segment of the customer record that was current when it landed."""
-    matched = as_of_join(
-        order_rows.select("row_no", "customer_id", "landed_at"),
-        customer_rows.where(is_filled("customer_id")).select("row_no", "customer_id", "landed_at", "country", "segment"),
-        key="customer_id",
-        on="landed_at",
-        tiebreak="row_no",
+    landing = ["row_no", "customer_id", "landed_at"]
+    records = customer_rows.where(is_filled("customer_id")).select(*landing, "country", "segment")
+    matched = as_of_join(order_rows.select(*landing), records, key="customer_id", on="landed_at", tiebreak="row_no")
+    return matched.selectExpr(
+        "row_no", "customer_id", "earlier.row_no AS customer_row_no", "earlier.country", "earlier.segment"
     )
-    return matched.selectExpr("row_no", "customer_id", "earlier.row_no AS customer_row_no", "earlier.country", "earlier.segment")
 
 
 def linked_accounts(customer_rows: DataFrame) -> DataFrame:
@@ -48,7 +46,8 @@ def linked_accounts(customer_rows: DataFrame) -> DataFrame:
     digits = F.regexp_replace("phone", "[^0-9]", "")
     # An e-mail holds an @ and a phone does not, so the two cannot be mistaken for each other.
     ways_to_reach = F.array(
-        F.when(F.col("email").contains("@"), F.lower(F.trim("email"))), F.when(F.length(digits) >= FEWEST_PHONE_DIGITS, digits)
+        F.when(F.col("email").contains("@"), F.lower(F.trim("email"))),
+        F.when(F.length(digits) >= FEWEST_PHONE_DIGITS, digits),
     )
     contacts = rows.select(F.col("customer_id").alias("a"), F.explode(ways_to_reach).alias("contact")).dropna()
     # Linking every holder of a contact to its lowest holder connects them with one edge each.
@@ -59,9 +58,7 @@ def linked_accounts(customer_rows: DataFrame) -> DataFrame:
     members = materialize(connected_components(edges))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup(members, {"component": groups}).withColumnRenamed("node", "customer_id")
-    return (
-        rows.select("customer_id")
-        .distinct()
-        .join(linked, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+    everyone = rows.select("customer_id").distinct().join(linked, "customer_id", "left")
+    return everyone.selectExpr(
+        "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

@@ -47,7 +47,9 @@ def activity(summaries: DataFrame) -> DataFrame:
     )
 
 
-def profit_quantiles(order_rows: DataFrame, product_rows: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def profit_quantiles(
+    order_rows: DataFrame, product_rows: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Percentiles of the rows' profit in each category. Every estimate is one of the category's own values."""
     profits = order_rows.where("profit IS NOT NULL").select("product_id", "profit")
     filed = lookup(profits, {"product_id": first_records(product_rows, "product_id", "category")})
@@ -70,9 +72,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
         F.count("*").alias("_rows"),
         *(F.expr(f"approx_top_k_accumulate({quoted(name)}, {_TRACKED_VALUES})").alias(name) for name in columns),
     )
-    tops = (
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({quoted(name)}, {_TRACKED_VALUES}), {most})") for name in columns
-    )
+    combined = (f"approx_top_k_combine({quoted(name)}, {_TRACKED_VALUES})" for name in columns)
+    tops = (F.expr(f"approx_top_k_estimate({sketch}, {most})") for sketch in combined)
     # Grouping by a constant gives no row for an empty table, where there would be no sketch to read.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("_rows").alias("total_rows"), F.map_from_arrays(F.lit(list(columns)), F.array(*tops)).alias("tops")

@@ -1,4 +1,4 @@
-"""Reports on doubtful values in the raw feeds: dates, names and prices."""
+"""Reports on doubtful values in the raw feeds: ids, dates and names."""
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -6,13 +6,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date, parse_day_first, parse_hand_typed_date, utc_day
 from tillroll.functions.text import is_filled, letters_and_spaces
-from tillroll.operators.joins import lookup
-from tillroll.operators.ordered import as_of_join
-from tillroll.plans.lines import current_lines
-from tillroll.storage.scratch import materialize
 
 LATE_AFTER_DAYS = 7
-PRICE_TOLERANCE = 0.01
 
 
 def feed_health(order_rows: DataFrame) -> DataFrame:
@@ -40,21 +35,19 @@ def date_readings(order_rows: DataFrame, strict: bool = False) -> DataFrame:
 
 def date_spellings(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct text of a date column, and whether the `standard` forms, the `fallback` or `none` read it."""
-    texts = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("raw_text")).agg(F.count("*").alias("row_count"))
+    texts = rows.groupBy(F.col(column).alias("raw_text")).agg(F.count("*").alias("row_count")).dropna()
     read = texts.withColumn("standard", parse_date("raw_text"))
-    return read.withColumn("parsed_date", F.coalesce("standard", parse_hand_typed_date("raw_text"))).selectExpr(
-        "raw_text",
-        "row_count",
-        "parsed_date",
-        "CASE WHEN standard IS NOT NULL THEN 'standard' WHEN parsed_date IS NULL THEN 'none' ELSE 'fallback' END AS method",
-    )
+    read = read.withColumn("parsed_date", F.coalesce("standard", parse_hand_typed_date("raw_text")))
+    method = F.when(F.isnotnull("standard"), "standard").when(F.isnotnull("parsed_date"), "fallback").otherwise("none")
+    return read.select("raw_text", "row_count", "parsed_date", method.alias("method"))
 
 
 def ambiguous_dates(order_rows: DataFrame) -> DataFrame:
     """Order dates that read both ways, and whether the day-first reading lies nearer to the day the row landed."""
     # Most dates fail this cheap test of their first two numbers, and are neither shuffled nor parsed.
     could_be_either = F.col("order_date").rlike(r"\A *0?([1-9]|1[0-2])[-/]0?(?!\1[-/])([1-9]|1[0-2])[-/]")
-    rows = order_rows.where(could_be_either).select("row_no", "order_date", utc_day("landed_at").alias("landed")).distinct()
+    landed = utc_day("landed_at").alias("landed")
+    rows = order_rows.where(could_be_either).select("row_no", "order_date", landed).distinct()
     readings = rows.withColumns({"month_first": parse_date("order_date"), "day_first": parse_day_first("order_date")})
     return readings.where("day_first IS NOT NULL").selectExpr(
         "row_no",
@@ -75,46 +68,3 @@ def name_repairs(customer_rows: DataFrame, is_valid_name: Column) -> DataFrame:
     rejected = customer_rows.where(F.isnotnull("customer_name") & ~is_valid_name)
     names = rejected.select("row_no", "customer_id", "customer_name").distinct()
     return names.withColumn("repaired_name", letters_and_spaces(composed("customer_name")))
-
-
-def price_mismatches(order_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
-    """Lines whose amount no list price of their product explains, with the list price that comes closest.
-
-    Lines are never paired with all of a product's prices. Its lowest and highest price clear nearly all lines, and
-    the rest look up the two list prices on either side of the unit price that they imply.
-    """
-    listed = product_rows.where(is_filled("product_id") & F.isnotnull("price_per_product"))
-    extremes = listed.groupBy("product_id").agg(F.min("price_per_product").alias("low"), F.max("price_per_product").alias("high"))
-    lines = lookup(current_lines(order_rows, "product_id", "price", "quantity", "discount").dropna(), {"product_id": extremes})
-    # Where nothing is charged for, all prices are equally far off and the lowest is the one to report.
-    unit_price = F.coalesce(F.expr("try_divide(price, quantity * (1 - discount))"), "low")
-    doubtful = lines.where((_gap(F.col("low")) > PRICE_TOLERANCE) & (_gap(F.col("high")) > PRICE_TOLERANCE))
-    placed = as_of_join(
-        materialize(doubtful.withColumn("unit_price", unit_price).drop("low", "high")),
-        listed.selectExpr("product_id", "price_per_product AS unit_price", "0L AS row_id"),
-        key="product_id",
-        on="unit_price",
-        tiebreak="row_id",
-    )
-    below, above = F.col("earlier.unit_price"), F.col("later.unit_price")
-    nearest = placed.withColumn("list_price", F.when(_gap(above) < _gap(below), above).otherwise(F.coalesce(below, above)))
-    list_price = F.col("list_price")
-    expected = F.coalesce(_exact_amount(list_price).cast("double"), _rough_amount(list_price))
-    return nearest.where(_gap(list_price) > PRICE_TOLERANCE).select(
-        "row_id", "product_id", "price", "list_price", expected.alias("expected_price")
-    )
-
-
-def _exact_amount(list_price: Column) -> Column:
-    """What the line should cost at that price, as a decimal; null if the figures are too large for one."""
-    units_charged = F.expr("try_cast(quantity * (1 - try_cast(discount AS decimal(16,8))) AS decimal(17,8))")
-    return list_price.try_cast("decimal(20,8)") * units_charged
-
-
-def _rough_amount(list_price: Column) -> Column:
-    return list_price * F.expr("quantity * (1 - discount)")
-
-
-def _gap(list_price: Column) -> Column:
-    exact = (_exact_amount(list_price) - F.expr("try_cast(price AS decimal(30,12))")).cast("double")
-    return F.abs(F.coalesce(exact, _rough_amount(list_price) - F.col("price")))

@@ -16,12 +16,12 @@ _BOOLEAN, _WHOLE, _FRACTIONAL, _TEXT = 1, 2, 4, 8
 
 def audit(archive: DataFrame, source: Source) -> DataFrame:
     """Each file's size, `status` (`ok`, `empty` or `damaged`), records, and the earlier file that it is a copy of."""
-    content = F.col("content").cast("binary")
-    prints = archive.select("file_id", F.length(content).cast("bigint").alias("byte_count"), F.sha2(content, 256).alias("digest"))
-    originals = prints.groupBy("digest").agg(F.min("file_id").alias("original"))
-    decoded = decode_archive(archive.select("file_id", "content"), source)
-    counted = decoded.groupBy("file_id").agg(F.count(RECORD_NO).alias("record_count"), F.max("_damaged").alias("damaged"))
-    return lookup(prints, {"digest": originals}).join(counted, "file_id").selectExpr(
+    prints = archive.selectExpr("file_id", "bigint(octet_length(content)) AS byte_count", "sha2(content, 256) AS sha")
+    originals = prints.groupBy("sha").agg(F.min("file_id").alias("original"))
+    decoded = decode_archive(archive.select("file_id", "content"), source).groupBy("file_id")
+    counted = decoded.agg(F.count(RECORD_NO).alias("record_count"), F.max("_damaged").alias("damaged"))
+    findings = lookup(prints, {"sha": originals}).join(counted, "file_id")
+    return findings.selectExpr(
         "file_id",
         "byte_count",
         "CASE WHEN damaged THEN 'damaged' WHEN record_count = 0 THEN 'empty' ELSE 'ok' END AS status",
@@ -33,12 +33,14 @@ def audit(archive: DataFrame, source: Source) -> DataFrame:
 def schema_drift(archive: DataFrame, source: Source) -> DataFrame:
     """For each file with records, the expected columns that it is `missing` and the `extra` ones that it brings."""
     records = only_records(decode_archive(archive.select("file_id", "content"), source))
-    expected = F.lit(list(source.columns))
-    present = F.array_compact(F.flatten(F.collect_set("_names")))
-    per_file = records.groupBy("file_id").agg(
+    # Every record counts once for each of its names, and once for the null name, which so counts the records.
+    mentions = records.select("file_id", F.explode(F.array_union("_names", F.lit([None]))).alias("name"))
+    expected, present = F.lit(list(source.columns)), F.collect_list("name")
+    names = mentions.groupBy("file_id", "name").count()
+    per_file = names.groupBy("file_id").agg(
         F.array_except(expected, present).alias("missing"),
         F.array_except(present, expected).alias("extra"),
-        F.count("*").alias("record_count"),
+        F.max("count").alias("record_count"),
     )
     drifts = per_file.unpivot(["file_id", "record_count"], ["missing", "extra"], "drift", "names")
     return drifts.select("file_id", F.explode_outer("names").alias("column_name"), "drift", "record_count").dropna()
@@ -47,7 +49,8 @@ def schema_drift(archive: DataFrame, source: Source) -> DataFrame:
 def column_types(archive: DataFrame, source: Source) -> DataFrame:
     """The narrowest type that fits every value of a column, in each file and over all files."""
     records = only_records(decode_archive(archive.select("file_id", "content"), source))
-    cells = records.select("file_id", F.inline(F.arrays_zip("_names", "_values"))).toDF("file_id", "column_name", "value")
+    cell = F.inline(F.arrays_zip("_names", "_values")).alias("column_name", "value")
+    cells = records.select("file_id", cell)
     kind = (
         F.when(F.isnull("value"), 0)
         .when(F.col("value").rlike(r"(?i)\A(true|false)\z"), _BOOLEAN)

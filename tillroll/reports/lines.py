@@ -47,15 +47,17 @@ def days_to_ship(order_rows: DataFrame) -> DataFrame:
     The percentiles are exact. They come from a count of lines per number of days, which the calendar keeps small.
     """
     lines = current_lines(order_rows, "ship_mode", "order_date", "ship_date")
-    dated = lines.select("ship_mode", parse_date("order_date").alias("ordered"), parse_date("ship_date").alias("shipped"))
+    dated = lines.withColumns({"ordered": parse_date("order_date"), "shipped": parse_date("ship_date")})
     histogram = (
-        dated.groupBy("ship_mode", F.year("ordered").alias("order_year"), F.datediff("shipped", "ordered").alias("days"))
+        dated.withColumns({"order_year": F.year("ordered"), "days": F.datediff("shipped", "ordered")})
+        .groupBy("ship_mode", "order_year", "days")
         .agg(F.count("ordered").alias("lines"))
         .where("lines > 0")
         .withColumn("delays", F.expr("IF(days >= 0, lines, NULL)"))
     )
     group = Window.partitionBy("ship_mode", "order_year")
-    shares = histogram.withColumns({"reached": F.sum("delays").over(group.orderBy("days")), "whole": F.sum("delays").over(group)})
+    delays = F.sum("delays")
+    shares = histogram.withColumns({"reached": delays.over(group.orderBy("days")), "whole": delays.over(group)})
     return shares.groupBy("ship_mode", "order_year").agg(
         F.sum("lines").alias("line_count"),
         F.expr("sum(IF(days IS NULL, lines, 0)) AS undated_count"),

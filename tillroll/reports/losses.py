@@ -20,7 +20,8 @@ def orphans(raw: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], rules
     A status is `ok`, `no_id`, `stored_only` (known only from earlier runs) or `unknown`. An id whose every row
     fails the rules is `bad_name` for a customer and `rejected` for a product.
     """
-    orders = cleanse(raw["orders"], rules_of(rules, "orders"), ["row_no"], ["order_id", "customer_id", "product_id", "profit"])
+    columns = ["order_id", "customer_id", "product_id", "profit"]
+    orders = cleanse(raw["orders"], rules_of(rules, "orders"), ["row_no"], columns)
     standings, statuses = {}, {}
     for feed, rejection in zip(DIMENSIONS, ("bad_name", "rejected")):
         key = OWN_ID[feed]
@@ -62,10 +63,10 @@ def reconciliation(raw: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataF
         F.when(has_id, "repeated_order_id").otherwise("no_order_id").alias("outcome"),
         F.lit(1).alias("sign"),
     )
-    known = {
-        OWN_ID[feed]: apply_filters(raw[feed], rules_of(rules, feed)).select(OWN_ID[feed], F.lit(True).alias(feed)).distinct()
-        for feed in DIMENSIONS
-    }
+    known = {}
+    for feed in DIMENSIONS:
+        valid = apply_filters(raw[feed], rules_of(rules, feed))
+        known[OWN_ID[feed]] = valid.select(OWN_ID[feed], F.lit(True).alias(feed)).distinct()
     fate = "CASE WHEN customers IS NULL THEN 'no_customer' WHEN products IS NULL THEN 'no_product' ELSE 'reported' END"
     moved = lookup(cleanse_feed("orders", raw["orders"], rules, ["row_no"]), known, "left").select(
         F.year("order_date").alias("order_year"),

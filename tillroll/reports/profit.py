@@ -15,11 +15,11 @@ _TOTAL_OR_ZERO = "coalesce(sum(profit), 0) AS total_profit"
 
 def subtotals(enriched: DataFrame) -> DataFrame:
     """Orders, buyers and profit by sub-category, by category and overall, for each year and for all years."""
-    levels = [["category", "sub_category"], ["category"], []]
-    groupings = [level + period for level in levels for period in (["order_year"], [])]
+    levels = {"sub_category": ["category", "sub_category"], "category": ["category"], "all": []}
+    groupings = [level + period for level in levels.values() for period in (["order_year"], [])]
     per_customer = sales_snapshot(enriched, F.count("*").alias("orders"))
     totals = per_customer.groupingSets(groupings, "category", "sub_category", "order_year").agg(
-        F.expr("elt(1 + grouping(category) + grouping(sub_category), 'sub_category', 'category', 'all') AS product_level"),
+        F.get(F.lit(list(levels)), F.grouping("category") + F.grouping("sub_category")).alias("product_level"),
         F.expr("grouping(order_year) = 1 AS all_years"),
         F.sum("orders").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
@@ -32,9 +32,12 @@ def year_over_year(enriched: DataFrame) -> DataFrame:
     """Each year's customers by `movement` against the year before: `gained`, `lost`, `up`, `down` or `flat`."""
     totals = enriched.groupBy("customer_id", "order_year").agg(F.expr(_TOTAL_OR_ZERO))
     in_both_roles = totals.selectExpr(
-        "customer_id", "stack(2, order_year, total_profit, NULL, order_year + 1, NULL, total_profit) AS (year, now, before)"
+        "customer_id",
+        "stack(2, order_year, total_profit, NULL, order_year + 1, NULL, total_profit) AS (year, now, before)",
+    )
+    compared = in_both_roles.groupBy("customer_id", "year").agg(
+        F.max("now").alias("now"), F.max("before").alias("before")
     )
-    compared = in_both_roles.groupBy("customer_id", "year").agg(F.max("now").alias("now"), F.max("before").alias("before"))
     movement = F.expr(
         "CASE WHEN before IS NULL THEN 'gained' WHEN now IS NULL THEN 'lost'"
         " WHEN now > before THEN 'up' WHEN now < before THEN 'down' ELSE 'flat' END AS movement"
@@ -77,7 +80,8 @@ def concentration(enriched: DataFrame) -> DataFrame:
 
 def monthly_profit(enriched: DataFrame) -> DataFrame:
     """Each category's `total_profit` in every `month` (a `month_number`) from the first dated order to the last."""
-    months = enriched.groupBy("category", month_number("order_date").alias("month")).agg(F.sum("profit").alias("profit"))
+    month = month_number("order_date").alias("month")
+    months = enriched.groupBy("category", month).agg(F.sum("profit").alias("profit"))
     dated = materialize(months).where("month IS NOT NULL")
     first, last = dated.agg(F.min("month"), F.max("month")).first()
     every_month = F.explode(F.sequence(F.lit(first or 0), F.lit(last or 0))).alias("month")
@@ -105,7 +109,8 @@ def restatement(enriched: DataFrame, stored_products: DataFrame) -> DataFrame:
     per_product = enriched.groupBy("product_id", "order_year", "category", "sub_category").agg(
         F.count("*").alias("orders"), F.sum("profit").alias("profit")
     )
-    moved = per_product.join(before, "product_id").where("NOT (category <=> old_category AND sub_category <=> old_sub_category)")
+    is_unchanged = F.expr("category <=> old_category AND sub_category <=> old_sub_category")
+    moved = per_product.join(before, "product_id").where(~is_unchanged)
     totals = moved.groupBy("order_year", "old_category", "old_sub_category", "category", "sub_category").agg(
         F.count("*").alias("product_count"), F.sum("orders").alias("order_count"), F.sum("profit").alias("moved_profit")
     )

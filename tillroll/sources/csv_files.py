@@ -21,6 +21,8 @@ from tillroll.sources.records import (
 )
 from tillroll.storage.scratch import materialize
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_csv(
     spark: SparkSession, path: str, sep: str = ",", quote: str = '"', whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -38,7 +40,7 @@ def read_csv(
 def decode_csv(files: DataFrame, sep: str = ",", quote: str = '"') -> DataFrame:
     """Each record's fields. Quotes are doubled inside quoted fields, and an empty field is null, quoted or not."""
     kept = other_columns(files)
-    lines = F.array_remove(F.split(F.ltrim("content", F.lit("\ufeff")), r"\r?\n|\r\z"), "")
+    lines = F.array_remove(F.split("content", rf"\A{_BYTE_ORDER_MARK}|\r?\n|\r\z"), "")
     numbered = (
         files.select(*kept, lines.alias("_lines"))
         .withColumn("_names", _fields(F.get("_lines", 0), sep, quote))

@@ -29,7 +29,7 @@ def decode_json(files: DataFrame) -> DataFrame:
     Numbers and booleans appear as written, and nested values as compact JSON.
     """
     kept = other_columns(files)
-    is_object = F.ltrim("content", F.lit(" \t\r\n")).startswith("{")
+    is_object = F.expr(r"TRIM(LEADING ' \t\r\n' FROM content)").startswith("{")
     # Spark stops reading after the first value. An empty array that has to follow it exposes any trailing text.
     framed = F.concat(
         F.when(is_object, "[[").otherwise("["),

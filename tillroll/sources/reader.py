@@ -16,7 +16,7 @@ MAX_EXTRA_COLUMNS = 1_000
 
 _READERS = {
     "csv": (read_csv, {"sep", "quote"}),
-    "json": (lambda spark, path: read_json(spark.read, path), set()),
+    "json": (read_json, set()),
     "xlsx": (read_workbooks, {"sheet"}),
 }
 

@@ -64,6 +64,8 @@ def decode_workbooks(files: DataFrame, sheet: str) -> DataFrame:
 
 def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if any(part.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) for part in archive.infolist()):
+            raise zipfile.BadZipFile("Workbooks use no other compression than deflate")
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): posixpath.join("/xl", link.get("Target", "")) for link in links}
         sheets = {
@@ -92,7 +94,8 @@ def _row_values(row: ElementTree.Element, namespace: str, shared: list[str]) ->
         column = 0
         for letter in cell.get("r", "").rstrip("0123456789")[:3]:
             column = column * 26 + ord(letter) - ord("A") + 1
-        values += [None] * (column - 1 - len(values))
+        column = column or len(values) + 1
+        values += [None] * (column - len(values))
         kind, value = cell.get("t"), cell.findtext(f"{namespace}v")
         if kind == "inlineStr":
             value = "".join(_text(item, namespace) for item in cell.findall(f"{namespace}is"))
@@ -100,7 +103,7 @@ def _row_values(row: ElementTree.Element, namespace: str, shared: list[str]) ->
             value = shared[int(value)]
         elif kind == "b" and value:
             value = "TRUE" if value == "1" else "FALSE"
-        values.append(value or None)
+        values[column - 1] = value or None
     return values
 
 

@@ -11,8 +11,8 @@ new ones, never a mix. Nothing is ever deleted; `superseded_folders` tells a ret
 """
 
 import json
-import re
 import uuid
+import zlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from tillroll.functions.text import quoted
+from tillroll.functions.text import quoted, sql_literal
 from tillroll.operators.layout import ROWS_PER_FILE, cluster
 from tillroll.storage import files
 from tillroll.storage.scratch import cached
@@ -176,31 +176,29 @@ class Table:
 
     def _register(self, version: Version) -> None:
         """Declare all writes as partitions of one external table, and the name as a view of the live ones."""
-        columns = _with_write(version.schema).toDDL()
-        backing = f"{self.name}_files_{uuid.uuid5(uuid.NAMESPACE_URL, self.location + self.format + columns).hex[:8]}"
         keys = [_WRITE, quoted(self.partition_by)] if self.partition_by else [_WRITE]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {backing} ({columns}) USING {self.format} "
+        definition = (
+            f"({_with_write(version.schema).toDDL()}) USING {self.format} "
             f"PARTITIONED BY ({', '.join(keys)}) LOCATION {sql_literal(self.location)}"
         )
-        specs = [list(zip(keys, map(sql_literal, folder))) for folder in version.folders]
-        if specs:
-            added = (f"PARTITION ({', '.join(f'{key} = {value}' for key, value in spec)})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(added)}")
-        live = ", ".join(sql_literal("/".join(str(part) for part in folder if part is not None)) for folder in version.folders)
+        # A changed definition gets a table of its own, so the view works until the moment it is switched.
+        backing = f"{self.name}_files_{zlib.crc32(definition.encode()):08x}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {backing} {definition}")
+
+        partitions, live = [], []
+        for folder in version.folders:
+            values = ", ".join(f"{key} = {sql_literal(value)}" for key, value in zip(keys, folder))
+            partitions.append(f"PARTITION ({values})")
+            live.append(sql_literal("/".join(str(value) for value in folder if value is not None)))
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(partitions)}")
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(
             f"{verb} VIEW {self.name} AS SELECT {', '.join(map(quoted, version.schema.names))} FROM {backing} "
-            f"WHERE concat_ws('/', {', '.join(keys)}) IN ({live or 'NULL'})"
+            f"WHERE concat_ws('/', {', '.join(keys)}) IN ({', '.join(live) or 'NULL'})"
         )
 
 
-def sql_literal(value: str | int | None) -> str:
-    if isinstance(value, str):
-        return "'" + re.sub(r"(['\\])", r"\\\1", value) + "'"
-    return "NULL" if value is None else str(value)
-
-
 def _with_write(schema: StructType) -> StructType:
     return StructType([*schema, StructField(_WRITE, StringType())])
 

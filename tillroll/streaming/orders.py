@@ -93,7 +93,8 @@ def maintain_snapshot(
 
 def watch_health(order_rows: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep the feed's counts per landing day current. The state is one row per day, so no row is ever too late."""
-    return for_each_batch(feed_health(order_rows), lambda batch: table.overwrite(batch.rows), checkpoint, every, "complete")
+    days = feed_health(order_rows)
+    return for_each_batch(days, lambda batch: table.overwrite(batch.rows), checkpoint, every, mode="complete")
 
 
 def _new_orders(batch: Batch, rules: Sequence[Rule], seen: Table) -> DataFrame:

@@ -13,7 +13,9 @@ from tillroll.storage.scratch import scratch_folder
 DELIVERIES = 3
 
 
-def replay(start: Callable[..., StreamingQuery], *feeds: DataFrame, order_by: str, deliveries: int = DELIVERIES) -> None:
+def replay(
+    start: Callable[..., StreamingQuery], *feeds: DataFrame, order_by: str, deliveries: int = DELIVERIES
+) -> None:
     """Deliver all rows of the feeds in `order_by` order, in parts of similar size.
 
     `start` gets one stream per feed and starts a job that stops once it has caught up. It is called after each
