@@ -67,6 +67,12 @@ def test_an_update_that_fails_between_its_tables_can_be_repeated(warehouse, appl
     assert_rows(totals(warehouse), TOTALS)
 
 
+def test_a_table_from_a_full_refresh_is_not_updated_as_if_it_had_a_ledger(spark, warehouse, apply):
+    warehouse.enriched.unclustered().overwrite(spark.sql("SELECT 'A' AS order_id, 2021 AS order_year"))
+    with pytest.raises(ValueError, match="without a ledger"):
+        apply(LATER)
+
+
 def test_a_backfill_without_orders_empties_its_year_only(warehouse, apply):
     apply(FIRST)
     untouched = warehouse.snapshot.read([2021, 2024]).inputFiles()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, duck, rows_of
+from tillroll.models.categories import predict_sub_categories
 from tillroll.models.forecast import forecast_next_year
 from tillroll.models.margins import score_loss_risk
 from tillroll.models.recommend import BEST_SELLER_WEIGHT, DOUBT, recommend
@@ -98,6 +99,13 @@ def test_every_product_gets_a_learned_sub_category(spark, data_dir):
     assert len(by_name) == len(dict(by_name))
 
 
+@pytest.mark.parametrize(("first_row_no", "predicted"), [(1, "Pens"), (5, None)])
+def test_one_training_product_or_none(spark, first_row_no, predicted):
+    rows = [(first_row_no, "A", "Pens", None), (7, "B", None, "Clay Pot")]
+    products = spark.createDataFrame(rows, "row_no long, product_id string, sub_category string, product_name string")
+    assert [row[3] for row in rows_of(predict_sub_categories(products))] == [predicted] * 2
+
+
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.6), ("sf0.1", 0.8)])
 def test_sub_categories_of_held_out_products_are_mostly_right(spark, scale, accuracy):
     result = models.fill_missing_categories(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))

@@ -77,12 +77,17 @@ def test_the_slower_of_two_writers_fails_rather_than_losing_the_others_rows(tabl
 
 def test_a_name_can_be_restored_from_the_files_and_prunes_partitions(spark, table):
     spark.sql(f"DROP DATABASE {table.name.partition('.')[0]} CASCADE")
-    renamed = Table(spark, "restored_facts", table.location, partition_by="year")
+    renamed = Table.at(spark, table.location, "restored_facts")
     renamed.register()
     assert_holds(renamed, FIRST)
     assert "InMemoryFileIndex(1 paths)" in plan_of(spark.table(renamed.name).where("year = 2022"))
 
 
+def test_files_are_not_read_under_another_layout_than_their_own(spark, table):
+    with pytest.raises(UnreadableTable, match="partitioned by year"):
+        Table(spark, "unpartitioned", table.location).read()
+
+
 def test_upsert_inserts_replaces_whole_rows_and_keeps_the_rest(table, rows):
     untouched = table.read([2023]).inputFiles()
     source = rows([("a", 2021, None), ("c", 2023, None), ("d", 2024, "x"), ("e", 2021, "y")])

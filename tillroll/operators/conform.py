@@ -36,6 +36,10 @@ def clean_column_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*map(clean_name, rows.columns))
 
 
+def lower_case_names(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
 def evolve_schema(rows: DataFrame, expected: Mapping[str, str], extras: Extras = "keep") -> DataFrame:
     """The `expected` columns, in their order and with their types, followed by the unexpected ones.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.conform import clean_name
+from tillroll.operators.conform import clean_name, lower_case_names
 from tillroll.plans.gold import GRAIN
 from tillroll.plans.silver import ENRICHED_COLUMNS
 from tillroll.sources.spec import Source
@@ -20,7 +20,7 @@ def check_bronze(table: Table, source: Source, own_id: str) -> None:
     """The expected columns lead, and the records have ids. Without any, cleansing would empty all later tables."""
     rows = table.read()
     _require_columns(table, rows, [clean_name(name) for name in source.columns])
-    records, identified = rows.agg(F.count("*"), F.count(own_id)).first()
+    records, identified = lower_case_names(rows).agg(F.count("*"), F.count(own_id)).first()
     if records and not identified:
         raise CheckFailed(f"None of the {records} records in {table.name} has a value for {own_id}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
 from tillroll.operators.joins import narrowed_to
-from tillroll.operators.rules import Rule
+from tillroll.operators.rules import Rule, key_of, rules_of
 from tillroll.plans.gold import sales_snapshot
 from tillroll.plans.lines import current_lines
 from tillroll.plans.silver import cleanse_feed, enrich
@@ -35,13 +35,16 @@ def apply_orders(
     still keep out the order's later lines. It is written last, so a run that fails earlier is simply repeated.
     New files are not clustered; `Table.optimize` does that now and then.
     """
+    if key_of(rules_of(rules, "orders"), order_rows) != ["order_id"]:
+        raise ValueError("Incremental updates need order_id alone as the key of orders")
     ledger = warehouse.table("order_ledger", "silver/order_ledger")
+    if warehouse.enriched.exists() and not ledger.exists():
+        raise ValueError(f"{warehouse.enriched.name} was built without a ledger, so it cannot be updated by row_no")
+    ledger.create(order_rows.select("order_id", "row_no").schema)
     orders = cleanse_feed("orders", order_rows, rules, ["row_no"], also=["row_no"])
-    if ledger.exists():
-        known = narrowed_to(ledger.read(), order_rows, ["order_id"]).toDF("known_id", "known_row_no")
-        orders = orders.join(known, F.expr("order_id = known_id AND known_row_no <= row_no"), "left_anti")
-    winners = materialize(orders)
-    if ledger.exists() and winners.isEmpty():
+    known = narrowed_to(ledger.read(), order_rows, ["order_id"]).toDF("known_id", "known_row_no")
+    winners = materialize(orders.join(known, F.expr("order_id = known_id AND known_row_no <= row_no"), "left_anti"))
+    if warehouse.snapshot.exists() and winners.isEmpty():
         return
     _replace_orders(warehouse.enriched.unclustered(), winners, enrich(winners.drop("row_no"), customers, products))
     refresh_changed_years(warehouse.enriched, warehouse.snapshot.unclustered())

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.conform import Extras
+from tillroll.operators.conform import Extras, lower_case_names
 from tillroll.operators.rules import Rule, load_rules, rules_of
 from tillroll.plans import checks
 from tillroll.plans.bronze import load_source
@@ -102,9 +102,8 @@ class Refresh:
         checks.check_bronze(table, source, OWN_ID[feed])
 
     def _cleansed(self, feed: str) -> DataFrame:
-        bronze = self.warehouse.bronze(self.sources[feed]).read()
-        lower_case = bronze.toDF(*(name.lower() for name in bronze.columns))
-        return cleanse_feed(feed, lower_case, self.rules, list(ORIGIN), strict_dates=self.strict_dates)
+        bronze = lower_case_names(self.warehouse.bronze(self.sources[feed]).read())
+        return cleanse_feed(feed, bronze, self.rules, list(ORIGIN), strict_dates=self.strict_dates)
 
     def _upsert(self, feed: str) -> None:
         table = self.warehouse.dimension(feed)

@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Lets adaptive execution size the partitions of a cached frame too, so that writing it makes no tiny files.
+ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # No result depends on these; the jobs also run in a session that was made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    ADAPT_CACHED_PLANS: "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96 encoding, this one has min/max statistics, so time filters skip row groups.

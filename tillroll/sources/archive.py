@@ -25,6 +25,10 @@ _DECODERS = {"csv": decode_csv, "json": decode_json, "xlsx": decode_workbooks}
 
 def decode_archive(archive: DataFrame, source: Source) -> DataFrame:
     """Decode the archived files where they are, to inspect a delivery without landing it."""
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() < cores:
+        # Spark sizes a scan by compressed bytes, which say little about the work of decoding them.
+        archive = archive.repartition(cores, "file_id")
     return _DECODERS[source.format](archive, **source.options)
 
 

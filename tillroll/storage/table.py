@@ -48,6 +48,17 @@ class Version:
     schema: StructType = field(default_factory=StructType)
     folders: tuple[Folder, ...] = ()
     notes: Mapping[str, object] = field(default_factory=dict)
+    partition_by: str | None = None
+    format: str | None = None
+
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        state = json.loads(text)
+        folders = tuple(Folder(*folder) for folder in state["folders"])
+        return cls(**{**state, "schema": StructType.fromJson(state["schema"]), "folders": folders})
 
 
 @dataclass(frozen=True)
@@ -66,6 +77,13 @@ class Table:
     rows_per_file: int = ROWS_PER_FILE
     format: str = "parquet"
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, name: str | None = None) -> "Table":
+        """The table that lies at `location`, partitioned and formatted as it was written."""
+        table = cls(spark, name or location.rstrip("/").rpartition("/")[2], location)
+        version = table.version()
+        return replace(table, partition_by=version.partition_by, format=version.format or table.format)
+
     def version(self) -> Version:
         """The current version; number 0 if the location is absent, empty or has only unfinished writes."""
         latest = files.last_match(self.spark, f"{self._versions}/*.json")
@@ -74,9 +92,7 @@ class Table:
                 raise UnreadableTable(f"{self.location} holds files that are not table {self.name}")
             return Version()
         try:
-            state = json.loads(files.read_text(self.spark, latest))
-            folders = tuple(Folder(*folder) for folder in state["folders"])
-            return Version(state["number"], StructType.fromJson(state["schema"]), folders, state["notes"])
+            return Version.from_json(files.read_text(self.spark, latest))
         except (KeyError, TypeError, ValueError) as error:
             raise UnreadableTable(f"The current version of {self.name} is damaged: {latest}") from error
 
@@ -85,7 +101,7 @@ class Table:
 
     def read(self, partitions: Collection[int | None] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the returned frame."""
-        version = self.version()
+        version = self._same_layout()
         if not version.number:
             raise FileNotFoundError(f"Table {self.name} has not been written to {self.location}")
         wanted = [folder for folder in version.folders if partitions is None or folder.partition in partitions]
@@ -109,7 +125,7 @@ class Table:
 
         New columns widen the table and are null in the older rows.
         """
-        before = self.version()
+        before = self._same_layout()
         schema = _widened(before.schema, rows.schema)
         others = [folder for folder in before.folders if folder.partition not in replacing]
         self._publish(before, schema, others + self._write(rows), notes)
@@ -125,7 +141,7 @@ class Table:
 
     def register(self) -> None:
         """Point the table's name at the current version, as a new session without a metastore has to."""
-        self._register(self.version())
+        self._register(self._same_layout())
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or failed writes that the current version does not use."""
@@ -137,6 +153,13 @@ class Table:
     def _versions(self) -> str:
         return f"{self.location}/_versions"
 
+    def _same_layout(self) -> Version:
+        """The current version, provided that its files are laid out as this table expects."""
+        version = self.version()
+        if version.number and (version.partition_by, version.format) != (self.partition_by, self.format):
+            raise UnreadableTable(f"{self.name} is stored as {version.format}, partitioned by {version.partition_by}")
+        return version
+
     def _path(self, folder: Folder) -> str:
         path = f"{self.location}/{_WRITE}={folder.write}"
         if self.partition_by is None:
@@ -169,9 +192,9 @@ class Table:
         self, before: Version, schema: StructType, folders: list[Folder], notes: Mapping[str, object] | None
     ) -> None:
         """Make the folders current. This fails if another writer has published since `before` was read."""
-        version = Version(before.number + 1, schema.toNullable(), tuple(folders), {**before.notes, **(notes or {})})
-        state = {**vars(version), "schema": version.schema.jsonValue()}
-        files.create_text(self.spark, f"{self._versions}/{version.number:010d}.json", json.dumps(state))
+        notes = {**before.notes, **(notes or {})}
+        version = Version(before.number + 1, schema.toNullable(), tuple(folders), notes, self.partition_by, self.format)
+        files.create_text(self.spark, f"{self._versions}/{version.number:010d}.json", version.to_json())
         self._register(version)
 
     def _register(self, version: Version) -> None:
