@@ -12,6 +12,7 @@ from tillroll.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone far from UTC exposes any result that leans on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",

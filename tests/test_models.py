@@ -14,6 +14,7 @@ from tillroll.models.forecast import forecast_next_year
 from tillroll.models.margins import score_loss_risk
 from tillroll.models.recommend import BEST_SELLER_WEIGHT, DOUBT, recommend
 from tillroll.models.segments import segment
+from tillroll.operators.profile import stack_tables
 from tillroll.queries import models
 from tillroll.queries.data import DataFolder
 from tillroll.queries.data_sql import WITH_FEEDS
@@ -163,6 +164,15 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark, d
     assert_rows(models.recommend_products(spark, data_dir), wanted)
 
 
+def test_an_account_that_has_nearly_everything_is_offered_the_rest(spark):
+    unbought = [0, 255, 256, 257, 700, 999]
+    products = spark.range(1000).selectExpr("id", "format_string('%03d', id) AS product_id")
+    lines = [products.where(~F.col("id").isin(unbought)), products.where(F.col("id").isin(unbought))]
+    orders = stack_tables(dict(zip(["counter", "other"], lines)), "customer_id").withColumn("order_id", F.lit("O"))
+    offers = recommend(orders, products).where("customer_id = 'counter'").selectExpr("place", "int(product_id)")
+    assert_rows(offers, enumerate(unbought, 1))
+
+
 def test_recommendations_foresee_more_purchases_than_best_sellers_do(spark):
     data = DataFolder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     (_, past), (_, later) = (orders_per_purchase(duck(data.path), period) for period in (IS_PAST, f"NOT {IS_PAST}"))

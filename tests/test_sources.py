@@ -7,6 +7,7 @@ from tests.odd_data import tables
 from tests.support import assert_rows, rows_of
 from tests.workbook_writer import rows_xml, workbook
 from tillroll.plans.bronze import data_columns, load_source
+from tillroll.sources import json_split
 from tillroll.sources.archive import land_archive
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.json_files import decode_json, read_json
@@ -60,7 +61,9 @@ def test_a_large_csv_file_is_split_over_tasks_with_the_same_result(spark, tmp_pa
     assert len(whole) == 6001
 
 
-def test_large_json_files_are_split_over_tasks_with_the_same_result(spark, tmp_path, settings):
+@pytest.mark.parametrize("braces", [1, 13, json_split.BRACES_PER_PIECE])
+def test_large_json_files_are_split_over_tasks_with_the_same_result(spark, tmp_path, settings, monkeypatch, braces):
+    monkeypatch.setattr(json_split, "BRACES_PER_PIECE", braces)
     notes = ['},{"a": 1}', "\\", '\\"}', "{{", "é}]", {"in": [{"x": "}"}, {"y": {}}]}, None]
     records = [{"Item ID": n, "Note": notes[n % len(notes)]} for n in range(700)]
     flat = json.dumps(records, separators=(",", ":"), ensure_ascii=False)

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -143,3 +144,9 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
         path = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert path.exists() and path.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not path.parent.exists() and path.parent.parent.exists()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -21,6 +21,7 @@ BEST_SELLER_WEIGHT = 0.5
 
 # The name of the chart of all customers. No staple can be empty.
 _EVERYONE = ""
+_PAGE = 256
 
 
 def recommend(order_rows: DataFrame, product_rows: DataFrame, count: int = 10) -> DataFrame:
@@ -28,6 +29,8 @@ def recommend(order_rows: DataFrame, product_rows: DataFrame, count: int = 10) -
 
     `staple` names the product whose buyers suggest it, and is null where it is simply a best seller.
     """
+    if count > _PAGE:
+        raise ValueError(f"At most {_PAGE} products can be recommended to a customer")
     catalogue = product_rows.where(is_filled("product_id")).select("product_id", F.lit(True).alias("listed")).distinct()
     purchases = materialize(lookup(_purchases(order_rows), {"product_id": catalogue}, "left"))
     products = materialize(
@@ -44,7 +47,8 @@ def recommend(order_rows: DataFrame, product_rows: DataFrame, count: int = 10) -
     free = materialize(_free_ranks(customers, owned, count)).withColumn("slot", F.struct("chart", "rank"))
     offers = lookup(free, {"slot": charts.select(F.struct("chart", "rank").alias("slot"), "product_id", "score")})
 
-    best = offers.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"), F.max("chart").alias("chart"))
+    per_product = offers.repartition("customer_id").groupBy("customer_id", "product_id")
+    best = per_product.agg(F.max("score").alias("score"), F.max("chart").alias("chart"))
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     staple = F.nullif("chart", F.lit(_EVERYONE))
     placed = best.select("customer_id", place.alias("place"), "product_id", staple.alias("staple"), "score")
@@ -82,13 +86,16 @@ def _charts(votes: DataFrame, customers: DataFrame, products: DataFrame) -> Data
 
 
 def _free_ranks(customers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """The first `count` ranks of each of a customer's charts that are not theirs already.
+    """Ranks that a customer does not own, among them the first `count` of each of their charts.
 
-    Each lies within `count` of the top or of a rank that they own, and no deeper than `count` plus all they own.
+    Those lie no deeper than `count` plus all that they own. Charts are searched page by page, so that an account
+    which has bought nearly everything needs no long list. Owning a rank near a page's end opens the next page.
     """
-    tops = customers.select("customer_id", F.explode("charts").alias("chart"), F.lit(0).cast("bigint").alias("rank"))
-    starts = tops.unionByName(owned.where(F.col("rank") <= F.col("bought") + count).select(*tops.columns))
-    stepped = starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-    reached = stepped.groupBy("customer_id", "chart", F.expr("rank + step AS rank")).agg(F.min("step").alias("step"))
-    order = F.row_number().over(Window.partitionBy("customer_id", "chart").orderBy("rank"))
-    return reached.where("step > 0").withColumn("step", order).where(F.col("step") <= count).drop("step")
+    tops = customers.select("customer_id", F.explode("charts").alias("chart"), F.lit(0).alias("page"))
+    near = owned.where(F.col("rank") <= F.col("bought") + count).select("customer_id", "chart", "rank")
+    pages = F.expr(f"sequence((rank - 1) DIV {_PAGE}, (rank - 1 + {count}) DIV {_PAGE})")
+    marks = union_all([tops, near.withColumn("page", F.explode(pages))])
+    taken = marks.groupBy("customer_id", "chart", "page").agg(F.collect_list("rank").alias("taken"))
+    from_top = F.expr(f"sequence(page * {_PAGE} + 1, page * {_PAGE} + least({_PAGE}, size(taken) + {count}))")
+    free = F.slice(F.array_except(from_top, "taken"), 1, count)
+    return taken.select("customer_id", "chart", F.explode(free).alias("rank"))

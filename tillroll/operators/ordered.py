@@ -35,6 +35,10 @@ class Slices:
         (cuts,) = sample_cuts(places, [F.struct(*columns)], count, places.count())
         return cls(key, tuple(order), cuts, places.schema)
 
+    @property
+    def keys(self) -> list[str]:
+        return [self.key] if self.key else []
+
     def number(self) -> Column:
         """A row's slice. It never falls along the sort order."""
         return cuts_below(F.struct(*self.cut_type.names), self.cuts, self.cut_type)
@@ -60,32 +64,11 @@ def scan(
     are the nearest non-null values strictly before and after it.
     """
     sums, previous, following = sums or {}, previous or {}, following or {}
-    keys = [slices.key] if slices.key else []
-    may_straddle = slices.may_straddle()
-    sliced = rows.withColumn("_slice", F.when(may_straddle, slices.number()))
-
-    def place_if_filled(source: str) -> Column:
-        return F.when(F.isnotnull(source), F.struct(*slices.order))
-
-    summary = (
-        sliced.where(may_straddle)
-        .groupBy(*keys, "_slice")
-        .agg(
-            *(F.sum(source).alias(name) for name, source in sums.items()),
-            *(F.max_by(source, place_if_filled(source)).alias(name) for name, source in previous.items()),
-            *(F.min_by(source, place_if_filled(source)).alias(name) for name, source in following.items()),
-        )
-    )
-    before, after = _both_ways(keys, ["_slice"])
-    from_other_slices = F.struct(
-        *(F.sum(name).over(before).alias(name) for name in sums),
-        *(F.last(name, ignorenulls=True).over(before).alias(name) for name in previous),
-        *(F.last(name, ignorenulls=True).over(after).alias(name) for name in following),
-    )
-    piece = F.struct(*keys, "_slice")
-    carried = summary.select(piece.alias("_piece"), from_other_slices.alias("_carried"))
+    sliced = rows.withColumn("_slice", F.when(slices.may_straddle(), slices.number()))
+    carried = _from_other_slices(sliced, slices, sums, previous, following)
+    piece = F.when(F.isnotnull("_slice"), F.struct(*slices.keys, "_slice"))
 
-    before, after = _both_ways([*keys, "_slice"], slices.order)
+    before, after = _both_ways([*slices.keys, "_slice"], slices.order)
     added = {}
     for name, source in sums.items():
         so_far = F.sum(source).over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -93,7 +76,7 @@ def scan(
     for window, wanted in ((before, previous), (after, following)):
         for name, source in wanted.items():
             added[name] = F.coalesce(F.last(source, ignorenulls=True).over(window), f"_carried.{name}")
-    joined = sliced.join(F.broadcast(carried), F.when(F.isnotnull("_slice"), piece) == F.col("_piece"), "left")
+    joined = sliced.join(F.broadcast(carried), piece == F.col("_piece"), "left")
     return joined.withColumns(added).drop("_slice", "_piece", "_carried")
 
 
@@ -118,6 +101,33 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, on: str, tiebreak: s
     return scanned.where("_side = 1").select("_left.*", "earlier", "later")
 
 
+def _from_other_slices(
+    sliced: DataFrame,
+    slices: Slices,
+    sums: Mapping[str, str],
+    previous: Mapping[str, str],
+    following: Mapping[str, str],
+) -> DataFrame:
+    """For each slice of a straddling group, what its other slices contribute. These windows see one row per slice."""
+
+    def place_if_filled(source: str) -> Column:
+        return F.when(F.isnotnull(source), F.struct(*slices.order))
+
+    pieces = sliced.where(slices.may_straddle()).groupBy(*slices.keys, "_slice")
+    summary = pieces.agg(
+        *(F.sum(source).alias(name) for name, source in sums.items()),
+        *(F.max_by(source, place_if_filled(source)).alias(name) for name, source in previous.items()),
+        *(F.min_by(source, place_if_filled(source)).alias(name) for name, source in following.items()),
+    )
+    before, after = _both_ways(slices.keys, ["_slice"])
+    carried = F.struct(
+        *(F.sum(name).over(before).alias(name) for name in sums),
+        *(F.last(name, ignorenulls=True).over(before).alias(name) for name in previous),
+        *(F.last(name, ignorenulls=True).over(after).alias(name) for name in following),
+    )
+    return summary.select(F.struct(*slices.keys, "_slice").alias("_piece"), carried.alias("_carried"))
+
+
 def _both_ways(group: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     """Frames of the rows before and after. The latter is a reversed sort, as a shrinking frame is quadratic."""
     earlier_rows = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import as_column, is_filled, quoted
@@ -50,9 +50,11 @@ def key_conflicts(rows: DataFrame, key: str, compared: Sequence[str]) -> DataFra
         .groupBy(as_column(key).alias("own_id"), *map(quoted, compared))
         .agg(F.count("*").alias("_rows"), F.min("row_no").alias("_first"))
     )
-    # Inside a struct, null is a value like any other.
-    values = {name: F.struct(quoted(name)) for name in sorted(compared)}
-    differing = (F.when(F.min(value) != F.max(value), name) for name, value in values.items())
+
+    def varies(name: str) -> Column:
+        return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
+
+    differing = (F.when(varies(quoted(name)), name) for name in sorted(compared))
     per_id = variants.groupBy("own_id").agg(
         F.sum("_rows").alias("row_count"),
         F.count("*").alias("variant_count"),
@@ -84,7 +86,7 @@ def _count_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     flags = {rule: f"fails_{number}" for number, rule in enumerate(rules)}
     tested = rows.select(*((~rule.passes()).cast("int").alias(flag) for rule, flag in flags.items()))
 
-    def counts(rule: Rule):
+    def counts(rule: Rule) -> Column:
         failures_in_set = " + ".join(flag for other, flag in flags.items() if other.rule_set == rule.rule_set)
         return F.struct(
             F.lit(rule.rule_id).cast("bigint").alias("rule_id"),

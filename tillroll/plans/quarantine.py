@@ -36,7 +36,8 @@ def _judge(feed: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     valid_key = F.when(fault.isNull(), F.struct(*key)).alias("_key")
     survivors = rows.groupBy(valid_key).agg(F.min("row_no").alias("kept_row_no"))
     matched = lookup(rows.select("*", valid_key), {"_key": survivors}, "left")
-    return matched.groupBy(*rows.columns, "kept_row_no").agg(F.count("*").alias("_copies")).select(
+    distinct = matched.groupBy(*rows.columns, "kept_row_no").agg(F.count("*").alias("_copies"))
+    return distinct.select(
         *rows.columns,
         F.coalesce(fault, F.lit("duplicate")).alias("reason"),
         "kept_row_no",

@@ -93,5 +93,5 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
             (F.sum("lines").over(so_far) - F.col("lines") - F.col("first._serial")).alias("_shift"),
         )
     )
-    numbered = lookup(lines, {"_block": blocks}).withColumn(RECORD_NO, F.col("_serial") + F.col("_shift"))
+    numbered = lookup(lines, {"_block": materialize(blocks)}).withColumn(RECORD_NO, F.expr("_serial + _shift"))
     return numbered.where(F.col(RECORD_NO) > 0).select(FILE_ID, FILE_PATH, RECORD_NO, "_header", "_line")

@@ -1,10 +1,10 @@
 """JSON files that hold one array of objects, or one object, in any line layout and with any keys."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.sources.json_split import split_into_documents
+from tillroll.sources.json_split import split_into_parts
 from tillroll.sources.records import FILE_ID, FILE_PATH, RECORD_NO, WHOLE_FILE_BYTES, other_columns, whole_files
 from tillroll.storage.scratch import materialize
 
@@ -58,13 +58,22 @@ def decode_json(files: DataFrame) -> DataFrame:
 
 
 def _decode_in_parts(text: DataFrame) -> DataFrame:
-    """Decode large files record by record. One damaged record makes its whole file damaged."""
-    is_stand_in = F.expr(f"_before > 0 AND {RECORD_NO} <=> 1")
-    parts = materialize(decode_json(split_into_documents(text)).where(~is_stand_in))
-    damaged = materialize(parts.where("_damaged").select(FILE_ID, FILE_PATH, "_damaged").distinct())
-    flagged = lookup(parts, {FILE_PATH: damaged.selectExpr(FILE_PATH, "_damaged AS _spoilt")}, "left")
-    sound = flagged.where("_spoilt IS NULL").withColumn(RECORD_NO, F.when(F.isnotnull(RECORD_NO), F.col("_before") + 1))
-    return sound.drop("_before", "_spoilt").unionByName(damaged, allowMissingColumns=True)
+    """Decode large files part by part, and number their records through. One damaged part damages its whole file."""
+    in_part = F.expr(f"{RECORD_NO} - int(_part > 0)")
+    decoded = decode_json(split_into_parts(text)).withColumn(RECORD_NO, in_part).where(f"NOT {RECORD_NO} <=> 0")
+    records = materialize(decoded.withColumn("_part", F.struct(FILE_PATH, "_part")))
+
+    whole_file = Window.partitionBy(f"_part.{FILE_PATH}")
+    counted = records.groupBy("_part").agg(F.count(RECORD_NO).alias("records"), F.max("_damaged").alias("damaged"))
+    parts = counted.select(
+        "_part",
+        (F.sum("records").over(whole_file.orderBy("_part")) - F.col("records")).alias("_before"),
+        F.max("damaged").over(whole_file).alias("_spoilt"),
+    )
+    sound = lookup(records, {"_part": materialize(parts.where("NOT _spoilt"))})
+    numbered = sound.withColumn(RECORD_NO, F.col(RECORD_NO) + F.col("_before")).drop("_part", "_before", "_spoilt")
+    damaged = records.where("_damaged").select(FILE_ID, FILE_PATH, "_damaged").distinct()
+    return numbered.unionByName(damaged, allowMissingColumns=True)
 
 
 def _numbers_quoted(text: Column) -> Column:

@@ -1,78 +1,90 @@
-"""Cut a JSON array that is too large for one task into its records.
+"""Cut a JSON array that is too large for one task into arrays of about a thousand records.
 
 The file is read in pieces that end at a closing brace, which Spark can do in parallel for any line layout. Whether
 such a brace ends a record, or stands inside a string or a nested value, follows from running totals of the quotes
-and braces before it. Only those counts are sorted; the text is joined back once.
+and braces before it. Only those counts, one row per piece, are put in order; the text is joined back to them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordered import Slices, scan
 from tillroll.sources.records import FILE_ID, FILE_PATH, file_origin
 from tillroll.storage.scratch import materialize
 
-# A stray quote or brace would make the rest of a file one record. A record beyond this size marks it as damaged.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+# This is a prime, so that pieces often end with a record even if every record has the same number of braces.
+BRACES_PER_PIECE = 1009
+# A stray quote or brace would make the rest of a file one part. A part beyond this size marks the file as damaged.
+MAX_PART_BYTES = 512 * 1024 * 1024
 
 
-def split_into_documents(text: DataFrame) -> DataFrame:
-    """One small document per record, from a text scan whose line separator is the closing brace.
+def split_into_parts(text: DataFrame) -> DataFrame:
+    """Small documents in `content`, numbered in `_part`, from a text scan whose line separator is the closing brace.
 
-    `_before` counts the file's earlier records. If there are any, an empty object stands in for them, so that the
-    file is sound exactly if every `content` is.
+    In every part but the first, an empty object stands in for the earlier records. That way the file is sound
+    exactly if all of its parts are.
     """
-    pieces = materialize(
-        text.select(
-            *file_origin(),
-            "_metadata.file_size",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-        )
+    pieces = materialize(_pieces(text))
+    placed = pieces.select("serial", FILE_ID, FILE_PATH, "file_size", "text").join(_place(pieces), "serial")
+    restored = F.expr("IF(end > file_size, text, text || '}')")
+    parts = placed.groupBy(FILE_ID, FILE_PATH, "_part").agg(
+        _joined(restored, "end", "").alias("text"), F.max(F.col("end") >= F.col("file_size")).alias("is_last")
     )
-    placed = pieces.join(_place_pieces(pieces), "serial")
-    restored = F.expr("IF(end > file_size, value, value || '}')")
-    records = placed.groupBy(FILE_ID, FILE_PATH, "_before").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", restored.alias("text"))))["text"], "").alias("text"),
-        F.max(F.col("end") >= F.col("file_size")).alias("is_last"),
-    )
-    return records.selectExpr(
-        FILE_ID, FILE_PATH, "_before", "IF(_before > 0, '[{}', '') || text || IF(is_last, '', ']') AS content"
+    return parts.selectExpr(
+        FILE_ID, FILE_PATH, "_part", "IF(_part > 0, '[{}', '') || text || IF(is_last, '', ']') AS content"
     )
 
 
-def _place_pieces(pieces: DataFrame) -> DataFrame:
-    """For each piece, the byte at which it ends and the number of records before the one that it belongs to."""
-    unescaped = F.regexp_replace("value", r"\\.", "")
-    measured = materialize(
-        pieces.select(
-            FILE_PATH,
-            "file_block_start",
-            "serial",
-            (F.octet_length("value") + 1).alias("bytes"),
-            F.regexp_count(unescaped, F.lit('"')).alias("quotes"),
-            _depth_change(unescaped).alias("from_outside"),
-            _depth_change(F.concat(F.lit('"'), unescaped)).alias("from_inside"),
-            F.col("value").rlike(r"\A\s*,").alias("has_comma"),
-        )
+def _pieces(text: DataFrame) -> DataFrame:
+    """Runs of consecutive lines, each with a `skeleton` of its braces and of the quotes that could hide them."""
+    lines = text.select(
+        *file_origin(),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    runs = lines.groupBy(F.expr(f"line DIV {BRACES_PER_PIECE}"), FILE_ID, FILE_PATH, "file_size", "file_block_start")
+    pieces = runs.agg(F.min("line").alias("serial"), _joined(F.col("value"), "line", "}").alias("text"))
+    return pieces.withColumns(
+        {
+            "bytes": F.octet_length("text") + 1,
+            "has_comma": F.col("text").rlike(r"\A\s*,"),
+            "skeleton": F.regexp_replace("text", r'(?:[^"{}\\]++|\\.|"[^"{}\\]*+")++', ""),
+        }
     )
-    slices = Slices.of(measured, FILE_PATH, ["file_block_start", "serial"])
 
-    is_outside = F.expr("(all_quotes - quotes) % 2 = 0")
-    quoted = scan(measured, slices, sums={"end": "bytes", "all_quotes": "quotes"})
-    quoted = quoted.withColumn("change", F.when(is_outside, F.col("from_outside")).otherwise(F.col("from_inside")))
 
-    opens_record = is_outside & F.expr("has_comma AND depth = change AND end > bytes")
-    nested = scan(materialize(quoted), slices, sums={"depth": "change"})
-    nested = nested.withColumns({"opens": opens_record.cast("int"), "start": F.when(opens_record, F.col("end"))})
+def _place(pieces: DataFrame) -> DataFrame:
+    """For each piece, the byte at which it ends and the part that it belongs to."""
+    in_order = Window.partitionBy(FILE_PATH).orderBy("file_block_start", "serial")
 
-    numbered = scan(materialize(nested), slices, sums={"_before": "opens"}, previous={"last_start": "start"})
-    is_in_bounds = F.expr("end - coalesce(start, last_start, 0)") <= MAX_RECORD_BYTES
-    return numbered.where(is_in_bounds).select("serial", "end", "_before")
+    def before(name: str) -> Column:
+        return F.sum(name).over(in_order) - F.col(name)
 
+    counts = pieces.withColumns(
+        {
+            "quotes": F.regexp_count("skeleton", F.lit('"')),
+            "from_outside": _depth_change(F.col("skeleton")),
+            "from_inside": _depth_change(F.concat(F.lit('"'), "skeleton")),
+        }
+    )
+    opens_part = (before("change") == 0) & F.expr("is_outside AND has_comma AND end > bytes")
+    return (
+        counts.withColumns({"end": F.sum("bytes").over(in_order), "is_outside": before("quotes") % 2 == 0})
+        .withColumn("change", F.expr("IF(is_outside, from_outside, from_inside)"))
+        .withColumn("opens", opens_part)
+        .withColumn("_part", F.count_if("opens").over(in_order))
+        .withColumn("part_start", F.max(F.expr("IF(opens, end - bytes, 0)")).over(in_order))
+        .where(F.expr("end - bytes - part_start") <= MAX_PART_BYTES)
+        .select("serial", "end", "_part")
+    )
 
-def _depth_change(text: Column) -> Column:
+
+def _depth_change(skeleton: Column) -> Column:
     """Opening less closing braces outside strings, in text that starts outside one and is followed by a brace."""
-    outside = F.regexp_replace(F.concat(text, F.lit("}")), r'"[^"]*+(?:"|\z)', "")
-    return F.regexp_count(outside, F.lit(r"\{")) - outside.endswith("}").cast("int")
+    outside = F.regexp_replace(F.concat(skeleton, F.lit("}")), r'"[^"]*+(?:"|\z)', "")
+    return F.regexp_count(outside, F.lit(r"\{")) - F.regexp_count(outside, F.lit(r"\}"))
+
+
+def _joined(text: Column, order_by: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order_by, text.alias("text"))))["text"], separator)

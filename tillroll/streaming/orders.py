@@ -54,7 +54,10 @@ def route_lines(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct row to `enriched` if both dimensions know it, and to `unmatched` otherwise."""
+    """Append each distinct row to `enriched` if both dimensions know it, and to `unmatched` otherwise.
+
+    Rows that either table holds already are skipped, which covers both late copies and replayed batches.
+    """
 
     def route(batch: Batch) -> None:
         new_rows = batch.unseen(batch.rows.distinct(), ["row_no"], enriched, unmatched)
@@ -81,12 +84,14 @@ def maintain_snapshot(
     `counted` holds the keys of the orders seen so far. It is written last, so a batch that fails in between finds
     the same new orders again.
     """
+    key = key_of(rules_of(rules, "orders"), order_rows)
 
     def add(batch: Batch) -> None:
         with cached(_new_orders(batch, rules, counted)) as orders:
             if not batch.is_in(snapshot):
                 _add_totals(snapshot, sales_snapshot(enrich(orders, customers, products)), batch.note)
-            batch.append_once(counted, orders.select(*key_of(rules_of(rules, "orders"), orders) or ["order_id"]))
+            if key:
+                batch.append_once(counted, orders.select(*key))
 
     return for_each_batch(order_rows, add, checkpoint, every)
 
