@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out rows or against brute force."""
+"""Learned models, measured on held-out rows or against brute force."""
 
 import os
 from collections import Counter, defaultdict

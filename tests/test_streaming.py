@@ -1,5 +1,7 @@
 """Streams that crash midway and restart still give the results that SQL states."""
 
+import json
+import os
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -11,7 +13,7 @@ from tillroll.queries import streams
 from tillroll.sources.spec import load_sources
 from tillroll.storage.table import Table
 from tillroll.streaming.customers import WaitingRoom
-from tillroll.streaming.orders import load_files
+from tillroll.streaming.landing import load_files
 from tillroll.streaming.replay import replay
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -97,3 +99,16 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path
             assert spark.table(bronze.name).count() == number
     finally:
         running.stop()
+
+
+def test_large_files_and_files_with_old_timestamps_are_loaded_too(spark, warehouse, tmp_path):
+    (source,) = load_sources(spark, ["orders"], landing=str(tmp_path))
+    (tmp_path / "orders").mkdir()
+    bronze = warehouse.bronze(source)
+    for file_id, records, modified in [(1, 1, 1_700_000_000), (2, 50, 1_000_000_000)]:
+        path = tmp_path / "orders" / f"{file_id} tills.json"
+        path.write_text(json.dumps([{"Row ID": n} for n in range(records)]))
+        os.utime(path, (modified, modified))
+        load_files(source, bronze, warehouse.checkpoint("files"), whole_file_bytes=100).awaitTermination()
+    expected = [(1, 1, 0), *((2, n + 1, n) for n in range(50))]
+    assert_rows(bronze.read().select("_file_id", "_record_no", "Row_ID"), expected)

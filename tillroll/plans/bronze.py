@@ -11,6 +11,7 @@ from tillroll.session import side_by_side
 from tillroll.sources.reader import read_source
 from tillroll.sources.records import ORIGIN
 from tillroll.sources.spec import Source
+from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.table import Table
 
 
@@ -31,9 +32,10 @@ def load_source(warehouse: Warehouse, source: Source, extras: Extras = "keep", l
             return table
         if mode == "errorifexists":
             raise FileExistsError(f"Table {table.name} exists already")
-    rows = as_bronze(read_source(warehouse.spark, source, with_extras=extras != "drop"), source, extras)
     write = table.append if mode == "append" else table.overwrite
-    write(rows, {"load_id": load_id})
+    with scratch_scope():
+        rows = read_source(warehouse.spark, source, with_extras=extras != "drop")
+        write(as_bronze(rows, source, extras), {"load_id": load_id})
     return table
 
 

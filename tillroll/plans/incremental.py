@@ -12,7 +12,7 @@ from tillroll.plans.gold import sales_snapshot
 from tillroll.plans.lines import current_lines
 from tillroll.plans.silver import cleanse_feed, enrich
 from tillroll.plans.warehouse import Warehouse
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.storage.table import Table
 from tillroll.storage.upsert import upsert
 
@@ -26,6 +26,7 @@ def upsert_lines(table: Table, order_rows: DataFrame) -> DataFrame:
     return upsert(table, dated, "row_id", replaces=lambda new, old: new["row_no"] > old["row_no"], check_key=False)
 
 
+@scratch_scope()
 def apply_orders(
     warehouse: Warehouse, order_rows: DataFrame, customers: DataFrame, products: DataFrame, rules: Sequence[Rule]
 ) -> None:

@@ -22,13 +22,13 @@ def quarantine_feed(warehouse: Warehouse, feed: str, rows: DataFrame, rules: Seq
     """
     accepted = warehouse.table(f"accepted_{feed}", f"silver/accepted/{feed}")
     quarantine = warehouse.table(f"quarantine_{feed}", f"silver/quarantine/{feed}")
-    with cached(_judge(feed, rows, rules_of(rules, feed))) as judged:
-        accepted.overwrite(judged.where("row_no = kept_row_no").select(*rows.columns))
-        quarantine.overwrite(judged.where("dropped > 0"))
+    with cached(_with_verdicts(feed, rows, rules_of(rules, feed))) as sorted_out:
+        accepted.overwrite(sorted_out.where("row_no = kept_row_no").select(*rows.columns))
+        quarantine.overwrite(sorted_out.where("dropped > 0"))
     return accepted, quarantine
 
 
-def _judge(feed: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_verdicts(feed: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     key = key_of(rules, rows)
     if not key:
         raise ValueError(f"The rules of {feed} need a dedup_key to tell survivors from duplicates")

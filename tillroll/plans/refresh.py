@@ -17,6 +17,7 @@ from tillroll.session import side_by_side
 from tillroll.sources.records import ORIGIN
 from tillroll.sources.spec import Source, load_sources
 from tillroll.storage import files
+from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.table import Table
 from tillroll.storage.upsert import upsert
 
@@ -93,7 +94,8 @@ class Refresh:
             "enriched": self._enrich,
             "sales_snapshot": self._aggregate,
         }
-        work[stage]()
+        with scratch_scope():
+            work[stage]()
         files.create_text(self.warehouse.spark, f"{self._journal}/{stage}", "")
 
     def _load(self, feed: str) -> None:

@@ -15,6 +15,7 @@ from tillroll.sources.spec import load_sources
 from tillroll.storage.scratch import materialize, scratch_folder
 from tillroll.streaming import orders
 from tillroll.streaming.customers import WaitingRoom, upsert_newest
+from tillroll.streaming.landing import load_files
 from tillroll.streaming.replay import DELIVERIES, delivery_number, replay
 
 
@@ -26,7 +27,7 @@ def stream_load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = delivery_number(archive, "landed_at")
     for number in range(DELIVERIES):
         land_archive(archive.where(delivery == number), source)
-        orders.load_files(source, bronze, warehouse.checkpoint("order_files")).awaitTermination()
+        load_files(source, bronze, warehouse.checkpoint("order_files")).awaitTermination()
     records = numbered_records(bronze.read())
     return records.select("file_id", "record_no", "order_id", "order_date", "customer_id", "product_id", "profit")
 

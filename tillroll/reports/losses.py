@@ -30,8 +30,8 @@ def orphans(raw: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], rules
         standings[key] = sightings.groupBy(key).agg(F.min("standing").alias(feed))
         status = F.coalesce(F.get(F.lit(["ok", rejection, "stored_only"]), feed), F.lit("unknown"))
         statuses[key.replace("_id", "_status")] = F.when(is_filled(key), status).otherwise("no_id")
-    judged = lookup(orders, standings, "left").withColumns(statuses)
-    return judged.where("customer_status != 'ok' OR product_status != 'ok'").select(*orders.columns, *statuses)
+    traced = lookup(orders, standings, "left").withColumns(statuses)
+    return traced.where("customer_status != 'ok' OR product_status != 'ok'").select(*orders.columns, *statuses)
 
 
 def near_misses(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NESTING = 8
 
 
-def read_json(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_json(spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Decode the JSON files at `path`, whatever their size."""
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     records = decode_json(whole_files(spark.read.text(path, wholetext=True).where(is_small)))

@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str, temporary: bool = True) -> s
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the temporary folders that this thread makes within the block, as a job that never exits has to."""
+    """Remove the temporary folders that this thread makes within the block, or decorated function, at its end."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield

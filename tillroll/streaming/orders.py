@@ -8,14 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import TOTAL
 from tillroll.operators.rules import Rule, key_of, rules_of
-from tillroll.plans.bronze import as_bronze
 from tillroll.plans.gold import GRAIN, sales_snapshot
 from tillroll.plans.silver import COLUMNS, cleanse_feed, enrich, enrich_keeping_orphans, with_order_date
 from tillroll.reports.feeds import feed_health
-from tillroll.sources.json_files import decode_json
-from tillroll.sources.reader import expected_columns
-from tillroll.sources.records import only_records, whole_files
-from tillroll.sources.spec import Source
 from tillroll.storage.scratch import cached
 from tillroll.storage.table import Table
 from tillroll.streaming.batches import Batch, for_each_batch
@@ -23,17 +18,6 @@ from tillroll.streaming.batches import Batch, for_each_batch
 LINE_COLUMNS = ["row_no", *COLUMNS["orders"]]
 
 
-def load_files(source: Source, bronze: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append the expected columns of each JSON file that lands in the source's folder to its bronze table.
-
-    Every file is read whole. One that is too large for that belongs in the batch load, which splits it.
-    """
-    records = only_records(decode_json(whole_files(bronze.spark.readStream.text(source.path, wholetext=True))))
-    rows = as_bronze(expected_columns(records, source), source)
-    bronze.create(rows.schema)
-    return for_each_batch(rows, lambda batch: batch.append_once(bronze, batch.rows), checkpoint, every)
-
-
 def append_cleansed(
     order_rows: DataFrame, rules: Sequence[Rule], table: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
