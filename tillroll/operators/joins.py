@@ -19,15 +19,17 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to each dimension on the column that it is listed under. Null keys match nothing.
 
-    A dimension has one row per key, and `how` is `inner` or `left`. While Spark's size estimate of either side is
-    within `spark.sql.autoBroadcastJoinThreshold`, this is a plain join that Spark broadcasts. Beyond it, both
-    sides are shuffled, and the keys that dominate the facts are salted so that none falls to a single task.
+    A dimension has one row per key, and `how` is `inner` or `left`. It is broadcast only while Spark's estimate
+    of its size is within `spark.sql.autoBroadcastJoinThreshold`. If both sides are beyond that, they are shuffled,
+    and the keys that dominate the facts are salted so that none falls to a single task.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     joined = facts
     for key, dimension in dimensions.items():
-        if _is_small(dimension) or _is_small(facts):
+        if _is_small(dimension):
+            joined = joined.join(F.broadcast(dimension), key, how)
+        elif _is_small(facts):
             joined = joined.join(dimension, key, how)
         else:
             joined = _salted_join(joined, dimension, key, how, _hot_keys(facts, key, rows_per_salt))

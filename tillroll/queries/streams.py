@@ -9,7 +9,7 @@ from tillroll.plans.silver import DIMENSIONS
 from tillroll.plans.warehouse import Warehouse
 from tillroll.queries.data import DataFolder
 from tillroll.queries.ingestion import numbered_records
-from tillroll.session import side_by_side
+from tillroll.session import LISTING_TASKS, recommended, side_by_side
 from tillroll.sources.archive import land_archive
 from tillroll.sources.spec import load_sources
 from tillroll.storage.scratch import materialize, scratch_folder
@@ -25,9 +25,10 @@ def stream_load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     (source,) = load_sources(spark, ["orders"], landing=scratch_folder(spark, "landing"))
     bronze = warehouse.bronze(source)
     delivery = delivery_number(archive, "landed_at")
-    for number in range(DELIVERIES):
-        land_archive(archive.where(delivery == number), source)
-        load_files(source, bronze, warehouse.checkpoint("order_files")).awaitTermination()
+    with recommended(spark, LISTING_TASKS):
+        for number in range(DELIVERIES):
+            land_archive(archive.where(delivery == number), source)
+            load_files(source, bronze, warehouse.checkpoint("order_files")).awaitTermination()
     records = numbered_records(bronze.read())
     return records.select("file_id", "record_no", "order_id", "order_date", "customer_id", "product_id", "profit")
 

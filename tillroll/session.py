@@ -1,7 +1,8 @@
 """Session settings that suit the jobs, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ Result = TypeVar("Result")
 
 # Lets adaptive execution size the partitions of a cached frame too, so that writing it makes no tiny files.
 ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Without a limit, a file stream looks up every new file in a task of its own.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # No result depends on these; the jobs also run in a session that was made elsewhere.
 SETTINGS = {
@@ -19,6 +22,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     ADAPT_CACHED_PLANS: "true",
+    LISTING_TASKS: "64",
     # Beyond 2,000 partitions Spark reports average block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96 encoding, this one has min/max statistics, so time filters skip row groups.
@@ -37,6 +41,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def recommended(spark: SparkSession, name: str) -> Iterator[None]:
+    """Apply one of the `SETTINGS` for the length of a block, unless the session has chosen a value of its own."""
+    with ExitStack() as block:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, SETTINGS[name])
+            block.callback(spark.conf.unset, name)
+        yield
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for each of a few items at once, so that one job's last tasks do not idle the cluster."""
     with ThreadPoolExecutor() as pool:

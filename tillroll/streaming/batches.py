@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.joins import narrowed_to, union_all, without_keys
-from tillroll.session import ADAPT_CACHED_PLANS
+from tillroll.session import ADAPT_CACHED_PLANS, recommended
 from tillroll.storage import files
 from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.table import Table
@@ -59,11 +59,11 @@ def for_each_batch(
     """Start the stream. It runs at intervals of `every`, such as `1 minute`, or else stops once it has caught up."""
 
     def apply(rows: DataFrame, number: int) -> None:
-        # This is the stream's own copy of the session; the caller's settings stay as they are.
-        rows.sparkSession.conf.set(ADAPT_CACHED_PLANS, "true")
         stream_id = json.loads(files.read_text(rows.sparkSession, f"{checkpoint}/metadata"))["id"]
         with scratch_scope():
             handle(Batch(rows, stream_id, number))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    # The batches run in a copy of the session, which is taken when the stream starts.
+    with recommended(stream.sparkSession, ADAPT_CACHED_PLANS):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
