@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_rows, rows_of
 from tests.workbook_writer import rows_xml, workbook
 from tillroll.__main__ import main
+from tillroll.config import read_config
 from tillroll.plans import checks
 from tillroll.plans.refresh import STAGES, Refresh, refresh_kpis
 from tillroll.plans.warehouse import Warehouse
@@ -86,6 +87,23 @@ def test_a_crashed_refresh_resumes_from_its_files_alone(spark, warehouse, tmp_pa
     assert [spark.table(table.name).count() for table in resumed.tables().values()] == [9, 4, 3, 2, 2, 4, 3]
 
 
+def test_a_refresh_follows_the_given_source_config_and_rule_file(spark, warehouse, tmp_path):
+    deliver(tmp_path)
+    sources, rules = (read_config(spark, None, name) for name in ("sources.json", "rules.json"))
+    sources["Tills"] = {**sources.pop("orders"), "target": {"table": "tills", "path": str(tmp_path / "elsewhere")}}
+    rules["orders"] = {"filters": {"Order_ID": ["not_empty"]}, "dedup_key": ["Order_ID", "Product_ID"]}
+    paths = []
+    for name, document in [("sources", sources), ("rules", rules), ("misspelt", {"order": rules["orders"]})]:
+        (tmp_path / f"{name}.json").write_text(json.dumps(document))
+        paths.append(str(tmp_path / f"{name}.json"))
+
+    kpis = refresh_kpis(warehouse, paths[0], paths[1], source_names=["Tills", "customers", "products"])
+    assert ("customer", None, "C2", None, 499.87) in rows_of(kpis)
+    assert Table.at(spark, str(tmp_path / "elsewhere")).read().count() == len(ORDERS)
+    with pytest.raises(ValueError, match="unknown tables"):
+        Refresh(warehouse, rule_file=paths[2])
+
+
 def test_a_delivery_without_ids_stops_before_silver(warehouse, tmp_path):
     refresh = Refresh(warehouse, landing=deliver(tmp_path, order_key="Order No"))
     with pytest.raises(checks.CheckFailed, match="order_id"):

@@ -105,8 +105,9 @@ def test_upsert_inserts_replaces_whole_rows_and_keeps_the_rest(table, rows):
     assert table.read([2023]).inputFiles() == untouched
 
     merged = table.version()
+    table.spark.sql(f"DROP VIEW {table.name}")
     assert {action for _, action in rows_of(upsert(table, source, "key"))} == {"unchanged"}
-    assert table.version() == merged
+    assert table.version() == merged and table.spark.table(table.name).count() == 5
 
 
 @pytest.mark.parametrize("keys", [["e", "e"], ["a", "a"], [None]])

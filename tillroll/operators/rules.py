@@ -100,6 +100,12 @@ def require_valid_patterns(spark: SparkSession, rules: Iterable[Rule]) -> None:
                 raise ValueError(f"Invalid pattern on {rule.table}.{rule.column}: {rule.pattern!r}") from error
 
 
+def require_known_tables(rules: Iterable[Rule], tables: Iterable[str]) -> None:
+    """Fail on a misspelt table name, which would otherwise let that table pass uncleansed."""
+    if unknown := {rule.table for rule in rules}.difference(tables):
+        raise ValueError(f"Rules name unknown tables: {sorted(unknown)}")
+
+
 def rules_of(rules: Iterable[Rule], table: str) -> list[Rule]:
     return [rule for rule in rules if rule.table == table]
 
@@ -142,8 +148,7 @@ def cleanse_tables(
     columns: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, DataFrame]:
     """Cleanse each table by its own rules. A table without rules passes whole; a rule without a table fails."""
-    if unknown := {rule.table for rule in rules} - tables.keys():
-        raise ValueError(f"Rules name unknown tables: {sorted(unknown)}")
+    require_known_tables(rules, tables)
     return {
         name: cleanse(rows, rules_of(rules, name), order_by, (columns or {}).get(name)) for name, rows in tables.items()
     }

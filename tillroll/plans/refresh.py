@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillroll.operators.conform import Extras, lower_case_names
-from tillroll.operators.rules import Rule, load_rules, rules_of
+from tillroll.operators.rules import Rule, load_rules, require_known_tables, rules_of
 from tillroll.plans import checks
 from tillroll.plans.bronze import load_source
 from tillroll.plans.gold import all_kpis, build_gold
@@ -54,6 +54,7 @@ class Refresh:
         self.warehouse = warehouse
         self.sources: Mapping[str, Source] = dict(zip(FEEDS, sources, strict=True))
         self.rules: Sequence[Rule] = load_rules(warehouse.spark, rule_file)
+        require_known_tables(self.rules, FEEDS)
         self.run_id = run_id or uuid.uuid4().hex
         self.extras = extras
         self.strict_dates = strict_dates

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_date
 from tillroll.functions.money import cents
 from tillroll.operators.joins import lookup
-from tillroll.operators.rules import Rule, cleanse, rules_of
+from tillroll.operators.rules import Rule, cleanse, require_known_tables, rules_of
 from tillroll.plans.warehouse import FEEDS, OWN_ID, Warehouse
 from tillroll.session import side_by_side
 from tillroll.storage.scratch import materialize
@@ -57,8 +57,7 @@ def cleanse_feed(
     Of rows with the same key, the first in `arrival` order survives. Order dates are read after that, so only
     survivors are parsed; an unreadable one becomes null unless `strict_dates` makes it fail the job.
     """
-    if unknown := {rule.table for rule in rules} - set(FEEDS):
-        raise ValueError(f"Rules name unknown tables: {sorted(unknown)}")
+    require_known_tables(rules, FEEDS)
     cleansed = cleanse(rows, rules_of(rules, feed), arrival, list(dict.fromkeys([*COLUMNS[feed], *also])))
     return with_order_date(cleansed, strict_dates) if feed == "orders" else cleansed
 

@@ -51,6 +51,8 @@ def upsert(
         winners = changed.drop("_action", "_partitions")
         others = table.read(touched).join(winners, key, "left_anti")
         table.append(winners.unionByName(others, allowMissingColumns=True), replacing=touched)
+    else:
+        table.register()
     return compared.select(key, F.col("_action").alias("action"))
 
 
