@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # Without a limit, a file stream looks up every new file in a task of its own.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Removes a query's shuffle files when it ends. That suits a step whose result is stored, but not a whole session.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # No result depends on these; the jobs also run in a session that was made elsewhere.
 SETTINGS = {
@@ -33,6 +35,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_BLOCK_SETTINGS = {**SETTINGS, RELEASE_SHUFFLES: "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,10 +46,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def recommended(spark: SparkSession, name: str) -> Iterator[None]:
-    """Apply one of the `SETTINGS` for the length of a block, unless the session has chosen a value of its own."""
+    """Apply a recommended setting for the length of a block, unless the session has chosen a value of its own."""
     with ExitStack() as block:
         if spark.conf.get(name, None) is None:
-            spark.conf.set(name, SETTINGS[name])
+            spark.conf.set(name, _BLOCK_SETTINGS[name])
             block.callback(spark.conf.unset, name)
         yield
 

@@ -73,12 +73,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears complete or not at all. An existing file is never replaced."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, target = _resolve(spark, draft)
     stream = system.create(target, False)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)
