@@ -33,8 +33,7 @@ _END_HASH = 0
 _START, _FIRST_WORD = 0, 2
 _BATCH_BYTES = 6 << 20
 _MANIFEST = "model.json"
-_ROWS = "name string, shard int, block binary, summary array<long>"
-_ARROW_ROWS = pa.schema({"name": "string", "shard": "int32", "block": "binary", "summary": pa.list_(pa.int64())})
+_ROWS = pa.schema({"name": "string", "shard": "int32", "block": "binary", "summary": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -173,7 +172,7 @@ def _summed(keys: np.ndarray, labels: Sequence[np.ndarray], counts: Sequence[np.
 
 def _dealt(name: str, keys: np.ndarray, columns: Sequence[np.ndarray], shards: int) -> pa.RecordBatch:
     rows = [{"name": name, "shard": shard, "block": block} for shard, block in blocks.deal(keys, columns, shards)]
-    return pa.RecordBatch.from_pylist(rows, _ARROW_ROWS)
+    return pa.RecordBatch.from_pylist(rows, _ROWS)
 
 
 def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +204,7 @@ def _store(folder: str, shards: int, group: pa.Table) -> pa.Table:
         (keys, columns), passed_on = _summed(keys.view(np.uint64), [], columns), []
     write_shard(f"{_table_folder(folder, name)}/part", shard, keys, columns)
     summary = [len(keys), columns[0].sum(), *(np.count_nonzero(columns[0] == count) for count in (1, 2, 3, 4))]
-    report = pa.RecordBatch.from_pylist([{"name": name, "shard": shard, "summary": summary}], _ARROW_ROWS)
+    report = pa.RecordBatch.from_pylist([{"name": name, "shard": shard, "summary": summary}], _ROWS)
     return pa.Table.from_batches([report, *passed_on])
 
 

@@ -46,9 +46,7 @@ class _Piece(NamedTuple):
     token_ids: bytes
 
 
-_PLACED = pa.schema(
-    {**dict.fromkeys([*_Piece._fields, "sequence_id", "offset"], pa.int64()), "token_ids": pa.binary()},
-)
+_PLACED = pa.schema(dict.fromkeys([*_Piece._fields, "sequence_id", "offset"], "int64") | {"token_ids": "binary"})
 
 
 def pack_examples(
@@ -67,8 +65,7 @@ def pack_examples(
     examples = docs.select(F.col("doc_id").cast("long"), runtime.whole_text().alias("text"), prompts.alias("prompt"))
     # In a fixed order, a retried task builds the same sequences as its first attempt.
     ordered = examples.sortWithinPartitions("doc_id", "text", "prompt")
-    schema = ", ".join(f"{name} {'binary' if name == 'token_ids' else 'long'}" for name in _PLACED.names)
-    return runtime.map_batches(ordered, partial(_pack, tokenizer_file, end_id, limits), schema)
+    return runtime.map_batches(ordered, partial(_pack, tokenizer_file, end_id, limits), _PLACED)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -5,14 +5,22 @@ and digests that are easy to audit; the operators themselves return the texts, s
 """
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.capture_index import CaptureIndex
+from tillroll.llm.decontamination import find_benchmark_items
+from tillroll.llm.factorisation import score_quality, train_quality_model
+from tillroll.llm.identifiers import KINDS
 from tillroll.llm.kneser_ney import score_documents, train_language_model
+from tillroll.llm.near_duplicates import duplicate_classes
 from tillroll.llm.packing import pack_examples
 from tillroll.llm.quality_rules import apply_rules, learn_rules
 from tillroll.llm.repeats import remove_repeats
+from tillroll.llm.sanitisation import sanitise
+from tillroll.llm.warc import read_records, write_archives
 from tillroll.llm.words import words_of
 from tillroll.storage import files
 from tillroll.storage.scratch import scratch_folder
@@ -34,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.under(data_dir, f"{name}.parquet"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id among its exact and near copies: five-word shingles, similarity 0.8."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules learned from the quality labels keep it."""
     docs = read_table(spark, data_dir, "documents")
@@ -42,6 +55,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, as they are or with other values, and which."""
+    found = find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct("matches.item_id"))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size(items).cast("long").alias("n_items"),
+        F.array_join(items.cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids."""
     return pack_for_training(read_table(spark, data_dir, "documents")).drop("token_ids")
@@ -54,6 +80,23 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *place, "token_ids")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their places, and all spans that sanitising changes."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop)), ",")
+
+    return sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a model of nine tenths of them, and under their word frequencies alone."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(10) == 0
@@ -77,6 +120,23 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each text is of good quality, learned from the labels of two thirds of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, then look each one up in the index and report the record that it leads to."""
+    pages = read_table(spark, data_dir, "pages")
+    captures = write_archives(pages, scratch_folder(spark, "archives"), datetime.now(UTC))
+    index = CaptureIndex.build(captures, scratch_folder(spark, "capture-index"))
+    records = read_records(index.find(pages, match="capture"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, which depends on nothing but its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds

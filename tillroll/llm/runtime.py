@@ -1,6 +1,7 @@
 """What the corpus operators need from Spark: Arrow tasks, stored steps and files in the shared folder."""
 
 import io
+import itertools
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
 from tillroll.llm.arrays import chunks
 from tillroll.session import RELEASE_SHUFFLES, recommended
@@ -25,6 +28,7 @@ BYTES_PER_SHARD = 8 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHIPPED = WeakSet()
+_ROWS_AT_ONCE = 512
 
 
 def whole_text(name: str = "text") -> Column:
@@ -51,16 +55,31 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(spark.sparkContext)
 
 
-def map_batches(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, task: Callable, schema: pa.Schema | str) -> DataFrame:
     """`mapInArrow` for a task that uses this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(task, _spark_schema(schema))
 
 
-def map_groups(rows: DataFrame, keys: list[str], task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """`applyInArrow` for a task that uses this library. The caller bounds the size of the groups."""
+def map_groups(rows: DataFrame, keys: list[str], task: Callable, schema: pa.Schema | str) -> DataFrame:
+    """`applyInArrow` for a task from table to table that uses this library. The caller bounds the groups' size."""
     ship_library(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: task(group), schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: task(group), _spark_schema(schema))
+
+
+def _spark_schema(schema: pa.Schema | str) -> DataType | str:
+    return schema if isinstance(schema, str) else from_arrow_schema(schema)
+
+
+def batch_function(spark: SparkSession, task: Callable[..., list], result_type: str) -> Callable[..., Column]:
+    """A column function from a task that takes Arrow arrays and returns a list with one value per row."""
+    ship_library(spark)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        return pa.array(task(*columns), arrow_type)
+
+    return F.arrow_udf(evaluate, result_type)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -71,6 +90,17 @@ def text_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple
             yield part, part["text"].to_pylist()
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
+def batches_of(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(itertools.islice(rows, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

@@ -17,8 +17,7 @@ from tillroll.llm.arrays import run_starts, window_hashes
 from tillroll.llm.words import Words, exact_words
 
 _BATCH_BYTES = 6 << 20
-_ROWS = "shard int, batch long, is_layout boolean, block binary"
-_ARROW_ROWS = pa.schema({"shard": "int32", "batch": "int64", "is_layout": "bool", "block": "binary"})
+_ROWS = pa.schema({"shard": "int32", "batch": "int64", "is_layout": "bool", "block": "binary"})
 
 
 def route_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -56,7 +55,7 @@ def _ask(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         dealt = blocks.deal(distinct, [distinct, first, shared, np.arange(len(distinct))], shards)
         rows = [{"shard": shard, "batch": name, "is_layout": False, "block": block} for shard, block in dealt]
         rows.append({"shard": int(distinct[0]) % shards, "batch": name, "is_layout": True, "block": layout})
-        yield pa.RecordBatch.from_pylist(rows, _ARROW_ROWS)
+        yield pa.RecordBatch.from_pylist(rows, _ROWS)
 
 
 def _first_and_shared(slots: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +80,7 @@ def _answer(group: pa.Table) -> pa.Table:
         for row, start, stop in zip(questions, bounds, bounds[1:]):
             hits = start + np.flatnonzero(shared[slots[start:stop]])
             row["block"] = blocks.pack([numbers[hits], owners[slots[hits]]])
-    return pa.Table.from_pylist(rows, _ARROW_ROWS)
+    return pa.Table.from_pylist(rows, _ROWS)
 
 
 def _runs(group: pa.Table) -> pa.Table:
