@@ -26,18 +26,19 @@ from tillroll.storage import files
 
 BLOCK_LINES = 3000
 
-_URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?P<host>[^/?#]*?)(?::(?P<port>\d*))?(?=[/?#]|$)([^?#]*)\??([^#]*)")
+# After the scheme and the user, the host, port, path and query.
+_URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(?::(\d*))?(?=[/?#]|$)([^?#]*)\??([^#]*)")
 _MANIFEST = "shards.json"
 _LINES = pa.schema({"line": "string"})
 _SHARDS = pa.schema({"name": "string", "first": "string", "last": "string"})
 _RANGES = pa.schema({"shard": "string", "low": "string", "high": "string", "url": "string"})
 _FOUND = pa.schema(
-    {"url": "string", "url_key": "string", "page_id": "int64", "offset": "int64", "length": "int64", "archive": "string"}
+    dict(url="string", url_key="string", page_id="int64", offset="int64", length="int64", archive="string"),
 )
 
 
 def url_key(url: str | None) -> str:
-    """`https://www.Example.com:443/a?y=2&x=1#top` has the key `com,example)/a?x=1&y=2`, so a site's pages sort together.
+    """The key by which a site's pages sort together: `com,example)/a?x=1&y=2` for `http://example.com/a?y=2&x=1`.
 
     Case, the scheme, a user, `www.`, a default port and the fragment are dropped. Any text has a key, URL or not.
     """
@@ -115,7 +116,8 @@ def _write_shard(folder: str, block_lines: int, batches: Iterator[pa.RecordBatch
 
 def _overlapping(directory: list[dict], low: str, high: str) -> range:
     """The entries, shards or blocks, that can hold lines from `low` up to but excluding `high`."""
-    return range(bisect_left(directory, low, key=itemgetter("last")), bisect_left(directory, high, key=itemgetter("first")))
+    start = bisect_left(directory, low, key=itemgetter("last"))
+    return range(start, bisect_left(directory, high, key=itemgetter("first")))
 
 
 def _beginnings(request: dict, match: str) -> list[str]:
@@ -159,5 +161,5 @@ def _search_shard(prefix: str, requests: Iterator[dict]) -> Iterator[dict]:
             for lines in map(block, _overlapping(directory, request["low"], request["high"])):
                 for line in lines[bisect_left(lines, request["low"]) : bisect_left(lines, request["high"])]:
                     key, page_id, offset, length, archive = line.split(" ", 4)
-                    values = request["url"], key, None if page_id == "-" else int(page_id), int(offset), int(length), archive
-                    yield dict(zip(_FOUND.names, values))
+                    numbers = (None if number == "-" else int(number) for number in (page_id, offset, length))
+                    yield dict(zip(_FOUND.names, (request["url"], key, *numbers, archive)))

@@ -20,7 +20,9 @@ _TURN = r"(?s)<\|im_start\|>([^\n]*+\n.*?)<\|im_end\|>\n"
 _TURNS = "array<struct<role: string, text: string>>"
 
 
-def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_per_part: int | None = None) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, loss_role: str = "assistant", turns_per_part: int | None = None
+) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, one row per `conv_id` and `part`.
 
     It has the `formatted` text, `n_turns`, the number `n_escaped` of turns that needed escaping, and `loss_spans`: the

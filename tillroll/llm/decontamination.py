@@ -17,7 +17,7 @@ from tillroll.llm.templates import Evidence, ItemIndex
 BLOCK_CHARS = 8 << 20
 
 _BATCH_BYTES = 1 << 19
-_MATCHES = "array<struct<item_id: long, start: int, stop: int, coverage: double, consistency: double, changed_slots: int>>"
+_MATCHES = "array<struct<item_id long, start int, stop int, coverage double, consistency double, changed_slots int>>"
 
 
 def find_benchmark_items(
@@ -25,8 +25,8 @@ def find_benchmark_items(
 ) -> DataFrame:
     """The rows with their `matches` among the benchmark's `item_id` and `text` (see `templates.Match`).
 
-    Case and punctuation do not matter. Each row is searched alone and whole, whatever its id. Null and empty texts match
-    nothing, nor does an item with fewer than `evidence.literal_words` words. A repeated item counts once.
+    Case and punctuation do not matter. Each row is searched alone and whole, whatever its id. Null and empty texts
+    match nothing, nor does an item with fewer than `evidence.literal_words` words. A repeated item counts once.
     """
     found = docs.withColumn("matches", F.array().cast(_MATCHES))
     for number, index in enumerate(_indexes(benchmark, evidence, block_chars)):

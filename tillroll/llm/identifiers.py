@@ -34,7 +34,8 @@ def find_identifiers(text: str) -> list[Span]:
     checks = ("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
     for stretch in _FIGURES.finditer(text):
         for kind, pattern, is_valid in checks:
-            spans += (Span(kind, *match.span()) for match in pattern.finditer(text, *stretch.span()) if is_valid(match[0]))
+            matches = pattern.finditer(text, *stretch.span())
+            spans += (Span(kind, *match.span()) for match in matches if is_valid(match[0]))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

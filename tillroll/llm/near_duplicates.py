@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,16 +23,16 @@ from pyspark.sql import functions as F
 from tillroll.llm import runtime
 from tillroll.llm.bag_minhash import band_keys, shingle_bags, signatures
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import lookup
 
 _BATCH_BYTES = 1 << 20
 # Absorbs rounding where a product of the threshold is compared with a whole number.
 _SLACK = 1e-7
+_DIVIDED = "min(class_id) != max(class_id) AS divided"
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """With the defaults, a pair right at the threshold shares no band once in 20,000 times; at 0.85, once in 2 million."""
+    """With the defaults, one in 20,000 pairs right at the threshold shares no band, and one in 2 million at 0.85."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -56,19 +57,16 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     first_of_id = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
     sketches = runtime.stored(sketches.withColumn("number", first_of_id).where("number = 1").drop("number"))
 
-    copied = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    originals = runtime.stored(copied.where("copies > 1").drop("copies"))
-    sketches = lookup(sketches, {"digest": originals}, "left").withColumn("original", F.coalesce("original", "doc_id"))
-
-    classes = _classes(sketches.where("doc_id = original"), texts, similarity).toDF("original", "class_id")
-    placed = lookup(sketches.select("doc_id", "original"), {"original": classes}, "left")
-    return placed.select("doc_id", F.coalesce("class_id", "original").alias("class_id"))
+    of_first_copy = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+    originals = runtime.stored(sketches.groupBy("digest").agg(*of_first_copy))
+    classes = _with_class(originals.select("doc_id", "digest"), _classes(originals, texts, similarity))
+    return sketches.select("doc_id", "digest").join(classes.drop("doc_id"), "digest").drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, that with the smallest id, with its columns unchanged. Rows without an id all stay."""
-    firsts = runtime.stored(duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
+    firsts = duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
+    rows = runtime.attach(docs.select("doc_id", F.struct("*").alias("row")), firsts, "doc_id", "left_semi")
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
     return numbered.where("number = 1").select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
@@ -76,18 +74,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id` and `class_id` of the distinct texts that are similar to any other."""
     members = runtime.stored(_shared_buckets(sketches))
-    involved = runtime.stored(sketches.join(members, "doc_id", "left_semi").select("doc_id", "digest"))
-    units = runtime.map_batches(texts.join(involved, "doc_id"), partial(_units, similarity), "doc_id long, units array<long>")
-    bags = runtime.stored(units)
+    involved = texts.join(sketches.select("doc_id", "digest").join(members, "doc_id", "left_semi"), "doc_id")
+    bags = runtime.stored(runtime.map_batches(involved, partial(_units, similarity), "doc_id long, units array<long>"))
 
     spokes = members.where("doc_id != centre")
-    links = _verified(spokes.select("doc_id", "centre"), bags, similarity.threshold)
-    classes = _linked(links)
+    classes = _linked(_verified(spokes.select("doc_id", "centre"), bags, similarity.threshold))
 
-    spokes = _with_class(spokes, classes).select("bucket", "doc_id", "class_id")
-    divided = spokes.groupBy("bucket").agg(F.expr("min(class_id) != max(class_id) AS divided")).where("divided")
-    unsettled = lookup(spokes, {"bucket": runtime.stored(divided)}).select("doc_id", "class_id").distinct()
-    candidates = _prefix_candidates(bags.join(runtime.stored(unsettled), "doc_id"), similarity.threshold)
+    spokes = _with_class(spokes, classes)
+    divided = spokes.groupBy("bucket").agg(F.expr(_DIVIDED)).where("divided")
+    unsettled = runtime.attach(spokes, divided, "bucket").select("doc_id", "class_id").distinct()
+    candidates = prefix_candidates(runtime.attach(bags, unsettled, "doc_id"), similarity.threshold)
     further = _verified(candidates, bags, similarity.threshold)
     return classes if further.isEmpty() else _linked(further.union(classes))
 
@@ -95,19 +91,17 @@ def _classes(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of buckets that have several, each with its bucket's `centre`: the member with most bucket mates."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = runtime.stored(entries.groupBy("bucket").agg((F.count("*") - 1).alias("mates")).where("mates > 0"))
-    members = lookup(entries, {"bucket": sizes}).withColumn("mates", F.sum("mates").over(Window.partitionBy("doc_id")))
-    members = runtime.stored(members)
+    sizes = entries.groupBy("bucket").agg((F.count("*") - 1).alias("mates")).where("mates > 0")
+    all_mates = F.sum("mates").over(Window.partitionBy("doc_id"))
+    members = runtime.stored(runtime.attach(entries, sizes, "bucket").withColumn("mates", all_mates))
     centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("mates"), "doc_id")).doc_id.alias("centre"))
-    return lookup(members.drop("mates"), {"bucket": centres})
+    return runtime.attach(members.drop("mates"), centres, "bucket")
 
 
 def _verified(candidates: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """Those pairs of ids, as `a` and `b`, whose bags really overlap enough."""
-    pairs = runtime.stored(candidates.toDF("a", "b").distinct())
-    if pairs.isEmpty():
-        return pairs
-    both = lookup(pairs, {end: bags.toDF(end, f"units_{end}") for end in "ab"})
+    pairs = candidates.toDF("a", "b").distinct()
+    both = pairs.join(bags.toDF("a", "units_a"), "a").join(bags.toDF("b", "units_b"), "b")
     overlap, sizes = F.size(F.array_intersect("units_a", "units_b")), F.size("units_a") + F.size("units_b")
     return runtime.stored(both.where(overlap * (1 + threshold) >= sizes * threshold - _SLACK).select("a", "b"))
 
@@ -115,37 +109,39 @@ def _verified(candidates: DataFrame, bags: DataFrame, threshold: float) -> DataF
 def _linked(links: DataFrame) -> DataFrame:
     components = runtime.stored(connected_components(links))
     smallest = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    return runtime.stored(lookup(components, {"component": smallest}).selectExpr("node AS doc_id", "class_id"))
+    return runtime.stored(runtime.attach(components, smallest, "component").selectExpr("node AS doc_id", "class_id"))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _prefix_candidates(bags: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different classes that include every similar one.
+def prefix_candidates(bags: DataFrame, threshold: float) -> DataFrame:
+    """Of rows with `doc_id`, `class_id` and `units`, pairs from different classes that include every similar one.
 
     Take the rarest unit that two bags share. Their overlap is at most the number of either's units that are no rarer,
     and from that number follows the `reach`: the largest size that the other bag can have. Boilerplate, being common,
     gives a reach too short for any partner unless a text has little else, so it pairs up nothing.
     """
     units = bags.select("doc_id", "class_id", F.size("units").alias("size"), F.explode("units").alias("unit"))
-    spread = units.groupBy("unit").agg(F.count("*").alias("holders"), F.expr("min(class_id) != max(class_id) AS across"))
-    shared = lookup(units, {"unit": runtime.stored(spread.where("across").drop("across"))})
+    spread = units.groupBy("unit").agg(F.count("*").alias("holders"), F.expr(_DIVIDED))
+    shared = runtime.attach(units, spread.where("divided").drop("divided"), "unit")
     no_rarer = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "unit"))
     prefixes = shared.withColumn("most", no_rarer).where(F.col("most") >= F.col("size") * threshold - _SLACK)
     reach = F.floor(F.col("most") * (1 + threshold) / threshold + _SLACK) - F.col("size")
     prefixes = runtime.stored(prefixes.select("unit", "doc_id", "class_id", "size", reach.alias("reach")))
 
     # Every pair has a member outside the unit's largest class, so that class is never joined to itself.
-    limits = prefixes.groupBy("unit", "class_id").agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))
-    limits = limits.groupBy("unit").agg(
-        F.max(F.struct("n", "class_id")).class_id.alias("largest"),
+    per_class = prefixes.groupBy("unit", "class_id").agg(
+        F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
+    )
+    limits = per_class.groupBy("unit").agg(
+        F.max(F.struct("members", "class_id")).class_id.alias("largest"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.count("*").alias("classes"),
+        F.expr(_DIVIDED),
     )
-    viable = lookup(prefixes, {"unit": runtime.stored(limits.where("classes > 1"))})
+    viable = runtime.attach(prefixes, limits.where("divided"), "unit")
     viable = viable.where("reach >= least_size AND size <= most_reach")
     pairs = viable.where("class_id != largest").alias("x").join(viable.alias("y"), "unit")
     once = "y.class_id = y.largest OR x.class_id < y.class_id"

@@ -71,9 +71,10 @@ def pack_examples(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its unpadded `token_ids`, and its `segments` for building attention and loss masks."""
     segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start").alias("segment")
-    sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(segment, "token_ids"))).alias("p"))
-    token_ids = F.aggregate("p.token_ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids))
-    return sequences.select("sequence_id", token_ids.alias("token_ids"), F.col("p.segment").alias("segments"))
+    in_order = F.sort_array(F.collect_list(F.struct(segment, "token_ids"))).alias("pieces")
+    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids))
+    sequences = pieces.groupBy("sequence_id").agg(in_order)
+    return sequences.select("sequence_id", token_ids.alias("token_ids"), F.col("pieces.segment").alias("segments"))
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
@@ -81,7 +82,7 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
 
     Dimensions are scaled to the capacity and weighted by their mean demand, so the scarcest counts most.
     """
-    alone = (demands == capacity).any(axis=1) & (demands.min() > 0)
+    alone = (demands + demands.min(axis=0) > capacity).any(axis=1)
     yield from ([item] for item in np.flatnonzero(alone).tolist())
     items = np.flatnonzero(~alone)
     waiting = np.array(demands[items].T, float, order="C")

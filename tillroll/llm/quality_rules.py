@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.examples import MAX_EXAMPLES, labelled_sample
 from tillroll.llm.text_statistics import text_statistics
 
-# What rules may test, in terms of `text_statistics`. Only texts that pass `BASE_FAILURE` get here, so none divides by 0.
+# What rules may test, in terms of `text_statistics`. Rules see only texts with words, so none divides by 0.
 FEATURES = (
     "n_words",
     "word_chars / n_words",

@@ -124,8 +124,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each text is of good quality, learned from the labels of two thirds of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,6 @@ from tillroll.llm.arrays import chunks, ranges, run_starts
 from tillroll.llm.fm_index import GAP, FMIndex
 from tillroll.llm.window_routes import route_windows
 from tillroll.llm.words import Words, exact_words, words_of
-from tillroll.operators.joins import lookup
 
 # Beyond so many streamed words, and four times its own, an owner is copied to a further shard.
 WORDS_PER_COPY = 20_000
@@ -62,7 +61,7 @@ def _spread(routes: DataFrame, window: int, words_per_copy: int) -> DataFrame:
     is_own, words = F.col("doc_id") == F.col("owner"), F.col("windows") + window - 1
     capacity = F.greatest(4 * F.sum(F.when(is_own, words)), F.lit(words_per_copy))
     needs = routes.groupBy("owner").agg(F.ceil(F.sum(F.when(~is_own, words)) / capacity).alias("copies"))
-    counted = lookup(routes, {"owner": runtime.stored(needs.where("copies > 1"))}, "left")
+    counted = runtime.attach(routes, needs.where("copies > 1"), "owner", "left")
     copies = F.coalesce("copies", F.lit(1))
     one_copy = F.array(F.pmod(F.xxhash64("doc_id", "start"), copies))
     return counted.withColumn("copy", F.explode(F.when(is_own, F.sequence(F.lit(0), copies - 1)).otherwise(one_copy)))
@@ -131,8 +130,8 @@ def _found(
 
 def _later_copies(windows: DataFrame) -> DataFrame:
     holders = windows.groupBy("unmatched").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    repeated = runtime.stored(holders.where("first_id < last_id").drop("last_id"))
-    return lookup(windows, {"unmatched": repeated}).where("doc_id > first_id").select(*_KEY, "start", "stop")
+    repeated = runtime.attach(windows, holders.where("first_id < last_id"), "unmatched")
+    return repeated.where("doc_id > first_id").select(*_KEY, "start", "stop")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,6 +112,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which any share may have one key, to a table that is stored first.
+
+    Spark then knows the table's size, and broadcasts it only if it is small. Otherwise adaptive execution splits the
+    hot keys over several tasks, which it cannot do in a join that follows directly on an aggregation.
+    """
+    return rows.join(stored(table), key, how)
+
+
 def shard_count(rows: DataFrame) -> int:
     """One shard per `BYTES_PER_SHARD` of the tables behind `rows`, and at least one per shuffle partition."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -21,7 +21,6 @@ from tillroll.llm import blocks, runtime
 from tillroll.llm.arrays import run_starts
 from tillroll.llm.identifiers import KINDS, canonical, find_identifiers
 from tillroll.llm.words import Words, caseless_terms
-from tillroll.operators.joins import lookup
 
 _BATCH_BYTES = 6 << 20
 # No identifier can do without one of these. Texts that have none are neither shuffled nor sent to Python for masking.
@@ -77,8 +76,7 @@ def disclosures(docs: DataFrame, neighbours: DataFrame, contexts: int) -> DataFr
     pairs = pairs.agg(holders.alias("with_both"), F.count_distinct("context").alias("contexts"))
     pairs = runtime.stored(pairs.where(F.col("contexts") >= contexts))
 
-    terms = runtime.stored(_document_frequencies(docs, pairs.select("term").distinct()))
-    counted = lookup(pairs, {"entity": entities, "term": terms})
+    counted = runtime.attach(runtime.attach(pairs, entities, "entity"), _document_frequencies(docs, pairs), "term")
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
     revealed = information + F.log(F.col("with_both") / F.col("with_term"))
     return counted.select("entity", "term", F.try_divide(revealed, information).alias("disclosure"))
@@ -88,15 +86,15 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """In how many of all rows each wanted term occurs. A wanted term joins the counts as a marked count of 0."""
     shards, schema = runtime.shard_count(docs), "shard int, block binary"
     counts = runtime.map_batches(docs.select(runtime.whole_text().alias("text")), partial(_count_terms, shards), schema)
-    marks = runtime.map_batches(runtime.stored(wanted), partial(_mark_terms, shards), schema)
+    marks = runtime.map_batches(wanted.select("term"), partial(_mark_terms, shards), schema)
     return runtime.map_groups(counts.union(marks), ["shard"], _sum_marked, "term long, with_term long")
 
 
 def _flagged_terms(suspects: DataFrame, neighbours: DataFrame, risky: DataFrame) -> DataFrame:
     """By `version`, the `terms` of a text that disclose an entity which it mentions."""
-    exposed = lookup(neighbours.where("term IS NULL"), {"entity": risky.select("entity").distinct()})
-    mentions = runtime.stored(exposed.groupBy("version").agg(F.collect_set("entity").alias("entities")))
-    texts = suspects.select("version", "text").join(mentions, "version")
+    exposed = neighbours.where("term IS NULL").join(risky, "entity", "left_semi")
+    mentions = exposed.groupBy("version").agg(F.collect_set("entity").alias("entities"))
+    texts = runtime.attach(suspects.select("version", "text"), mentions, "version")
     own = runtime.map_batches(texts, _own_terms, "version long, entities array<long>, terms array<long>")
     telling = own.select("version", "entities", F.explode("terms").alias("term")).join(risky, "term", "left_semi")
     flagged = telling.select("version", "term", F.explode("entities").alias("entity")).join(risky, ["entity", "term"])
@@ -130,13 +128,14 @@ def _count_terms(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _mark_terms(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _term_blocks(np.sort(batch["term"].to_numpy().view(np.uint64)), np.zeros(len(batch), np.int64), shards)
+        terms = np.unique(batch["term"].to_numpy().view(np.uint64))
+        yield _term_blocks(terms, np.zeros(len(terms), np.int64), shards)
 
 
 def _sum_marked(group: pa.Table) -> pa.Table:
     terms, counts = blocks.unpack_all(group["block"])
     distinct, slots = np.unique(terms, return_inverse=True)
-    marked = slots[counts == 0]
+    marked = np.unique(slots[counts == 0])
     return pa.table({"term": distinct[marked], "with_term": np.bincount(slots, counts)[marked].astype(np.int64)})
 
 

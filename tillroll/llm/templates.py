@@ -20,13 +20,13 @@ NUMBER_WORDS = """
 UNIT_WORDS = """
     mm cm km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers kilometre
     kilometres inch inches foot feet ft yard yards mile miles mph acre acres mg kg gram grams kilogram kilograms ounce
-    ounces oz pound pounds lb lbs ton tons ml liter liters litre litres cup cups pint pints gallon gallons second seconds
-    minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros yen rupee
-    rupees degree degrees percent watt watts volt volts joule joules calorie calories"""
+    ounces oz pound pounds lb lbs ton tons ml liter liters litre litres cup cups pint pints gallon gallons second
+    seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros
+    yen rupee rupees degree degrees percent watt watts volt volts joule joules calorie calories"""
 FUNCTION_WORDS = """
-    a after all an and are as at before but by can did do does each every for from he her his how i if in is it its my no
-    not of on or our she so that the their then there these they this those to was we were what when where which while
-    who why will with you your"""
+    a after all an and are as at before but by can did do does each every for from he her his how i if in is it its my
+    no not of on or our she so that the their then there these they this those to was we were what when where which
+    while who why will with you your"""
 
 _FILTER_BITS = 24
 
@@ -75,7 +75,8 @@ def views(words: Words) -> tuple[Template, Template]:
     count = len(words.hashes)
     verbatim = Template(np.zeros(count, np.uint8), words.hashes, words.hashes, np.arange(count + 1), words.text_numbers)
 
-    kinds = np.where(np.strings.isupper(words.initials) & np.strings.islower(words.finals), NAME, LITERAL).astype(np.uint8)
+    kinds = np.full(count, LITERAL, np.uint8)
+    kinds[np.strings.isupper(words.initials) & np.strings.islower(words.finals)] = NAME
     kinds[np.strings.isdigit(words.initials)] = NUMBER
     listed, listed_kinds, maybe_listed = _word_lists()
     suspects = np.flatnonzero(maybe_listed[words.hashes >> 48])

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import runtime
-from tillroll.operators.joins import lookup
 
 # The customary size at which an archive is closed and the next begun.
 ARCHIVE_BYTES = 1 << 30
@@ -66,10 +65,10 @@ def write_archives(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
 
     eligible = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes)).drop("payload")
-    groups = eligible.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    originals = runtime.stored(groups.where("n > 1").drop("n"))
+    last_copy = F.max(F.struct("page_id", "url")).alias("original")
+    originals = eligible.groupBy("content").agg(last_copy, F.count("*").alias("copies")).where("copies > 1")
     # In a fixed order, a retried task writes the same files as its first attempt.
-    ordered = lookup(rows, {"content": originals}, "left").sortWithinPartitions("page_id", "url", "content")
+    ordered = runtime.attach(rows, originals, "content", "left").sortWithinPartitions("page_id", "url", "content")
 
     write = partial(_write, folder, f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
     return runtime.stored(runtime.map_batches(ordered, write, _CAPTURES))

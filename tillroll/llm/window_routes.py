@@ -30,7 +30,8 @@ def route_windows(texts: DataFrame, window: int) -> DataFrame:
     ordered = texts.select("doc_id", "version", "text").sortWithinPartitions("doc_id", "version")
     questions = runtime.map_batches(ordered, partial(_ask, window, runtime.shard_count(texts)), _ROWS)
     answers = runtime.map_groups(questions, ["shard"], _answer, _ROWS)
-    return runtime.map_groups(answers, ["batch"], _runs, "doc_id long, version long, start int, windows int, owner long")
+    schema = "doc_id long, version long, start int, windows int, owner long"
+    return runtime.map_groups(answers, ["batch"], _runs, schema)
 
 
 def _ask(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
