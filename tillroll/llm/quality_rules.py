@@ -33,6 +33,8 @@ FEATURES = (
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 # By so many standard deviations a rule must beat a coin toss on the examples that it was not grown on.
 _SIGNIFICANCE = 1.64
+# Cuts with this share of the best gain count as equally good.
+_NEARLY_BEST = 0.9
 
 
 @dataclass(frozen=True)
@@ -125,34 +127,36 @@ def _covered(rule: Sequence[Threshold], features: Features) -> np.ndarray:
 
 
 def _grow(features: Features, bad: np.ndarray) -> Rule:
-    """Add the threshold with the best information gain until the rule covers no good example."""
+    """Add thresholds until the rule covers no good example, or none gains anything."""
     rule = []
-    while not bad.all():
-        offers = [offer for name, values in features.items() for offer in _best_thresholds(name, values, bad)]
-        gain, _, threshold = max(offers, key=lambda offer: offer[:2], default=(0, 0, None))
-        if gain <= 0:
-            break
+    while not bad.all() and (threshold := _best_threshold(features, bad)):
         rule.append(threshold)
         inside = _covered([threshold], features)
         features, bad = _subset(features, inside), bad[inside]
     return tuple(rule)
 
 
-def _best_thresholds(name: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[float, float, Threshold]]:
-    """A feature's best cut in either direction, with its FOIL gain and, to settle ties, the width of its gap."""
-    levels, slots = np.unique(values, return_inverse=True)
-    if len(levels) < 2:
-        return []
-    all_below, bad_below = (np.cumsum(np.bincount(slots, weights))[:-1] for weights in (None, bad))
+def _best_threshold(features: Features, bad: np.ndarray) -> Threshold | None:
+    """Of the cuts with nearly the best FOIL gain, the one in the widest gap between examples.
+
+    The very best cut tends to hug the good examples for the sake of one more bad one, and then rejects unseen ones.
+    """
     offers = []
-    for above, hits, total in ((False, bad_below, all_below), (True, bad.sum() - bad_below, len(bad) - all_below)):
-        gains = hits * np.log2(np.maximum(hits, 1) / total / bad.mean())
-        low, high = levels[gains.argmax() :][:2].tolist()
-        digits = 1 - math.floor(math.log10(high - low))
-        middle = round((low + high) / 2, digits)
-        threshold = Threshold(name, above, middle if low <= middle < high else low)
-        offers.append((gains.max(), (high - low) / values.std(), threshold))
-    return offers
+    for name, values in features.items():
+        levels, slots = np.unique(values, return_inverse=True)
+        all_below, bad_below = (np.cumsum(np.bincount(slots, weights))[:-1] for weights in (None, bad))
+        for above, hits, total in ((False, bad_below, all_below), (True, bad.sum() - bad_below, len(bad) - all_below)):
+            offers.append((name, above, levels, hits * np.log2(np.maximum(hits, 1) / total / bad.mean())))
+    best_gain = max(gains.max(initial=0) for *_, gains in offers)
+    if best_gain <= 0:
+        return None
+    _, name, above, low, high = max(
+        ((levels[at + 1] - levels[at]) / features[name].std(), name, above, *levels[at : at + 2].tolist())
+        for name, above, levels, gains in offers
+        for at in np.flatnonzero(gains >= _NEARLY_BEST * best_gain)
+    )
+    middle = round((low + high) / 2, 1 - math.floor(math.log10(high - low)))
+    return Threshold(name, above, middle if low <= middle < high else low)
 
 
 def _prune(rule: Rule, features: Features, bad: np.ndarray) -> Rule:

@@ -53,8 +53,9 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
-       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i : i + 4])::INT + 1] FOR i IN range(1, 160, 5)],
-                       '') AS payload_digest,
+       array_to_string(
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i : i + 4])::INT + 1] FOR i IN range(1, 160, 5)], ''
+       ) AS payload_digest,
        if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
 FROM payloads
 """
