@@ -1,9 +1,9 @@
-import os
 from contextlib import contextmanager
 
 import pytest
 
 from tests import odd_data
+from tests.support import sample_folder
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import build_session
 
@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

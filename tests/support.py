@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample data folder {scale}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.support import rows_of
-from tillroll.operators.conform import clean_column_names, conform, evolve_schema
+from tillroll.operators.conform import clean_column_names, conform, evolve_schema, own_name
 
 EXPECTED = {"Product ID": "string", "Sub-Category": "string", "Price per product": "double"}
 
@@ -47,7 +47,15 @@ def test_spaces_and_hyphens_in_one_name_are_both_replaced(spark):
     assert clean_column_names(one_row(spark, {"Pack Size-Units": 1, "ok": 2})).columns == ["Pack_Size_Units", "ok"]
 
 
-@pytest.mark.parametrize("other", ["Sub Category", "sub_category"])
-def test_names_that_would_collide_are_refused(spark, other):
+def test_names_that_become_equal_are_refused_or_on_request_told_apart(spark):
+    sent = one_row(spark, {"Sub Category": "b", "Sub-Category": "a"})
     with pytest.raises(ValueError, match="collide"):
-        clean_column_names(one_row(spark, {"Sub-Category": 1, other: 2}))
+        clean_column_names(sent)
+    assert rows_of(conform(sent, EXPECTED, collisions="rename")) == [(None, "a", None, "b")]
+
+
+def test_names_that_differ_only_in_case_are_separate_columns(spark):
+    conformed = conform(one_row(spark, {"sub category": "b", "Sub-Category": "a", "SUB-CATEGORY": "c"}), EXPECTED)
+    assert rows_of(conformed) == [(None, "a", None, "b", "c")]
+    assert [own_name(column) for column in conformed.schema[3:]] == ["sub_category", "SUB_CATEGORY"]
+    assert len({name.lower() for name in conformed.columns}) == 5

@@ -1,14 +1,11 @@
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_matches_sql, duck, plan_of, rows_of
-from tillroll.functions.dates import parse_date, parse_hand_typed_date
-from tillroll.operators.free_dates import parse_any_dates
-from tillroll.queries.cleansing import resolve_ship_dates
-from tillroll.queries.cleansing_sql import SHIP_DATE_SPELLINGS
+from tests.support import plan_of, rows_of
+from tillroll.functions.dates import parse_date, parse_free_form_date, parse_hand_typed_date, parse_utc_timestamp
 
 STANDARD = {
     "2025/01/01": date(2025, 1, 1),
@@ -76,23 +73,23 @@ def test_strict_mode_fails_only_on_text_that_is_there_and_unreadable(spark):
 
 
 def test_parsing_stays_in_the_jvm(spark):
-    assert "Python" not in plan_of(texts(spark, ["1/2/21"]).select(parse_hand_typed_date("text")))
-
-
-def test_the_last_resort_reads_further_forms_without_using_the_clock(spark):
-    further = {
-        "Sept 5 2021": date(2021, 9, 5),
-        "Tue Mar 02 10:00:00 UTC 2021": date(2021, 3, 2),
-        "2021 Jan 1": date(2021, 1, 1),
-    }
-    expected = STANDARD | HAND_TYPED | further | dict.fromkeys([None, "", " ", "n/a", "March 2021", "5 March", "10:30"])
-    rows = texts(spark, [*expected] * 2).selectExpr("text AS sent", "text")
-    assert sorted(rows_of(parse_any_dates(rows, "text")), key=repr) == sorted([*expected.items()] * 2, key=repr)
-
-
-def test_resolving_ship_dates_keeps_every_row_and_every_known_reading(spark, data_dir):
-    result = resolve_ship_dates(spark, data_dir)
-    sent = "SELECT DISTINCT row_no, ship_date AS raw_text FROM raw_orders"
-    assert_matches_sql(result.drop("ship_date"), sent, data_dir)
-    known = duck(data_dir).sql(f"SELECT raw_text, parsed_date FROM ({SHIP_DATE_SPELLINGS}) WHERE method <> 'none'")
-    assert set(known.fetchall()) <= set(rows_of(result.drop("row_no")))
+    assert "Python" not in plan_of(texts(spark, ["1/2/21"]).select(parse_free_form_date("text")))
+
+
+def test_loose_dates_are_read_with_two_digit_years_in_this_century_and_none_is_invented(spark):
+    fifth_of_march = [
+        *("Mar-05-21", "5/Mar/2021", " 5.  March 2021", "2021 March 5th", "05MAR2021", "5Mar21", "2021 3 5"),
+        *("3 5 2021", "Mon, March 5, 2021 at 2:30 PM", "2021-03-05 23:30:07.250 -0800", "3/5/2021T0:00utc"),
+    ]
+    loose = dict.fromkeys(fifth_of_march, date(2021, 3, 5)) | {"21 8 2022": date(2022, 8, 21)}
+    loose |= {f"Sept 5 {year}": date(2000 + year, 9, 5) for year in (21, 76, 77, 99)}
+    partial = ["Sept 5", "today", "10:30", "1 2 3", "32/1/21", "Sept 31 2021", "Mar 5 0000", "2021 3-5", "Marc 5 21"]
+    expected = STANDARD | HAND_TYPED | loose | dict.fromkeys([*UNREADABLE, *partial])
+    assert readings(spark, parse_free_form_date, expected) == expected
+
+
+def test_timestamps_without_a_zone_are_in_utc(spark):
+    noon = dict.fromkeys(["2021-03-05 12:00", "2021-03-05T12:00:00.0", "2021-03-05 14:00:00+02:00"], 12)
+    expected = {text: datetime(2021, 3, 5, hour, tzinfo=UTC) for text, hour in (noon | {"2021-03-05": 0}).items()}
+    expected |= dict.fromkeys(["12:00", "now", "44260.5"])
+    assert readings(spark, parse_utc_timestamp, expected) == expected

@@ -1,3 +1,4 @@
+import gzip
 import json
 from dataclasses import replace
 
@@ -6,6 +7,7 @@ import pytest
 from tests.odd_data import tables
 from tests.support import assert_rows, rows_of
 from tests.workbook_writer import rows_xml, workbook
+from tillroll.operators.conform import own_name
 from tillroll.plans.bronze import data_columns, load_source
 from tillroll.sources import json_split
 from tillroll.sources.archive import land_archive
@@ -48,7 +50,7 @@ def test_csv_options_choose_the_separator_and_quote(warehouse, tmp_path):
     source = landed(tmp_path, "csv", {"a.csv": "Price|Item ID\n1|'a|''b'''\n"}, options={"sep": "|", "quote": "'"})
     assert data_rows(load_source(warehouse, source)) == [("a|'b'", 1.0)]
     with pytest.raises(ValueError, match="uniform"):
-        load_source(warehouse, replace(source, options={"encoding": "latin1"}))
+        load_source(warehouse, replace(source, options={"comment": "#"}))
 
 
 def test_a_large_csv_file_is_split_over_tasks_with_the_same_result(spark, tmp_path, settings):
@@ -77,6 +79,35 @@ def test_large_json_files_are_split_over_tasks_with_the_same_result(spark, tmp_p
     assert only_records(whole).where("_file_id < 7").count() == 1400
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**40])
+def test_compressed_json_and_huge_records_are_read_on_either_side_of_the_size_switch(spark, tmp_path, whole_file_bytes):
+    documents = [[{"n": n} for n in range(5000)], [{"n": "}" * 3000 + "x" * 2**22}, {"n": 1}], {"n": "é"}]
+    files = {f"{number}.json.gz": gzip.compress(json.dumps(found).encode()) for number, found in enumerate(documents)}
+    # The damage is made up for the test.
+    files |= {"3.json.gz": gzip.compress(b'{"n": 1'), "4.json.gz": gzip.compress(b"[{}]}"), "5.json": "\ufeff[{}]"}
+    landed(tmp_path, "json", files)
+    records = read_json(spark, str(tmp_path), whole_file_bytes)
+    expected = [*((0, n + 1, len(str(n))) for n in range(5000)), (1, 1, 3000 + 2**22), (1, 2, 1), (2, 1, 1)]
+    expected += [(3, None, None), (4, None, None), (5, 1, None)]
+    assert_rows(records.selectExpr("_file_id", "_record_no", "length(get(_values, 0))"), expected)
+
+
+def test_a_record_too_large_to_hold_fails_the_job_and_names_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_split, "LONGEST_TEXT", 100)
+    landed(tmp_path, "json", {"large.json": json.dumps([{"n": "x" * 200}])})
+    with pytest.raises(Exception, match="large.json are too large"):
+        read_json(spark, str(tmp_path), whole_file_bytes=0).collect()
+
+
+@pytest.mark.parametrize("encoding", ["ISO-8859-1", "UTF-16", "UTF-16LE"])
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**40])
+def test_csv_files_in_other_encodings_keep_their_own_headers(spark, tmp_path, encoding, whole_file_bytes):
+    first, second = (text.encode(encoding) for text in ("Größe;Name\r\n1;Émile\r\n", 'Name\n"a;ÿ"'))
+    landed(tmp_path, "csv", {"1.csv": first, "2.csv.gz": gzip.compress(second)})
+    records = read_csv(spark, str(tmp_path), ";", encoding=encoding, whole_file_bytes=whole_file_bytes)
+    assert_rows(records.select("_names", "_values"), [(["Größe", "Name"], ["1", "Émile"]), (["Name"], ["a;ÿ"])])
+
+
 @pytest.mark.parametrize(
     ("format", "content", "options"),
     [
@@ -123,10 +154,45 @@ def test_columns_of_different_files_that_would_collide_fail_the_load(spark, tmp_
         read_source(spark, source)
 
 
-def test_json_numbers_stay_as_written_and_nested_values_stay_json(spark):
-    content = '{"a": 1.50, "b": {"c": [1, {"d": 2}], "e": "}: 3"}, "f": [{"g": 4}], "h": "x: 5", "i": -1E+2}'
-    decoded = decode_json(spark.createDataFrame([(1, content)], ["file_id", "content"]))
-    assert decoded.first()["_values"] == ["1.50", '{"c":[1,{"d":2}],"e":"}: 3"}', '[{"g":4}]', "x: 5", "-1E+2"]
+@pytest.mark.parametrize(("extras", "values"), [("keep", ["a", "b"]), ("null", [None, None])])
+def test_an_appended_name_that_differs_only_in_case_gets_a_column_of_its_own(warehouse, tmp_path, extras, values):
+    for name, content in [("first", "Note\na"), ("second", "note,Note\nb,")]:
+        source = landed(tmp_path / name, "csv", {"1.csv": content})
+        rows = load_source(warehouse, replace(source, target=replace(source.target, mode="append")), extras).read()
+    added = rows.select(*data_columns(rows)[len(COLUMNS) :])
+    assert list(map(own_name, added.schema)) == ["Note", "note"]
+    assert_rows(added, [(values[0], None), (None, values[1])])
+
+
+def test_json_values_other_than_strings_stay_exactly_as_written(spark):
+    values = [
+        *("1.50", "-1E+2", "true", "{}", "[ ]", "9" * 2000),
+        '{"rate": 1.50,\n\t"big": 12345678901234567890.123, "e": 1E3, "s": "}: 3 \\u00e9 \\" ]"}',
+        '{"n": ' * 20 + "1" + "}" * 20,
+        "[" * 1500 + "]" * 1500,
+    ]
+    record = "{" + ", ".join(f'"k{n}:[" : {value} ' for n, value in enumerate(values)) + ', "text": "x: [5"}'
+    files = spark.createDataFrame([(1, record), (2, f"[{record},\n{record}]")], ["file_id", "content"])
+    assert rows_of(decode_json(files).select("_values")) == [([*values, "x: [5"],)] * 3
+
+
+@pytest.mark.parametrize(
+    ("from_1904", "days"),
+    [(False, ["2021-03-05", "1900-02-28", None]), (True, ["2025-03-06", "1904-02-29", "1904-03-01"])],
+)
+def test_typed_cells_are_dates_only_where_their_format_says_so(spark, from_1904, days):
+    codes = ["d/m/yy h:mm", "0.0 &quot;days&quot;;[Red]\\d", "[h]:mm"]
+    styles = "".join(f'<numFmt numFmtId="{n}" formatCode="{code}"/>' for n, code in enumerate(codes, 164))
+    uses = "".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, 164, 165, 166))
+    cells = [(1, 44260), (1, 59), (1, 60), (2, 44260.999988426), (3, 44260), (4, 1.5), (0, "1.2E3"), (1, 1e9)]
+    row = "".join(f'<c s="{style}"><v>{value}</v></c>' for style, value in cells)
+    content = workbook(
+        {"Data": f"{rows_xml(['abcdefgh'])}<row>{row}</row>"},
+        styles=f"<numFmts>{styles}</numFmts><cellXfs>{uses}</cellXfs>",
+        from_1904=from_1904,
+    )
+    decoded = decode_workbooks(spark.createDataFrame([(1, content)], ["file_id", "content"]), "Data", typed=True)
+    assert decoded.first()["_values"] == [*days, f"{days[0]} 23:59:59", "44260", "1.5", "1200", None]
 
 
 def test_workbook_cells_of_every_kind(spark):

@@ -110,6 +110,21 @@ def test_upsert_inserts_replaces_whole_rows_and_keeps_the_rest(table, rows):
     assert table.version() == merged and table.spark.table(table.name).count() == 5
 
 
+def test_an_upsert_that_changes_no_row_still_compacts_and_clusters_once(spark, warehouse):
+    table, keys = warehouse.table("keys", "keys", cluster_by=("id",)), spark.range(120, numPartitions=12)
+    table.unclustered().overwrite(keys)
+    upsert(table, keys, "id")
+    assert len(table.read().inputFiles()) == 1 and rows_of(table.read()) == rows_of(keys)
+    clustered = table.version()
+    upsert(table, keys, "id")
+    assert table.version() == clustered
+
+
+def test_a_replaced_partition_is_superseded_even_while_the_rest_of_its_write_is_in_use(table, rows):
+    table.append(rows([]), replacing=[2022])
+    assert [folder.rpartition("/")[2] for folder in table.superseded_folders() if "year" in folder] == ["year=2022"]
+
+
 @pytest.mark.parametrize("keys", [["e", "e"], ["a", "a"], [None]])
 def test_upsert_refuses_null_and_repeated_keys(table, rows, keys):
     with pytest.raises(ValueError, match="null or repeated"):

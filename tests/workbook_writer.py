@@ -23,7 +23,9 @@ def rows_xml(rows) -> str:
     )
 
 
-def workbook(sheets: dict[str, str], shared_strings: str | None = None) -> bytes:
+def workbook(
+    sheets: dict[str, str], shared_strings: str | None = None, styles: str | None = None, from_1904: bool = False
+) -> bytes:
     """A workbook from each sheet's rows as XML."""
     entries = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(sheets, 1))
     links = "".join(
@@ -35,7 +37,11 @@ def workbook(sheets: dict[str, str], shared_strings: str | None = None) -> bytes
         if shared_strings is not None:
             links += f'<Relationship Id="text" Type="{OFFICE}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
             archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{shared_strings}</sst>')
-        book = f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}"><sheets>{entries}</sheets></workbook>'
+        if styles is not None:
+            links += f'<Relationship Id="look" Type="{OFFICE}/styles" Target="styles.xml"/>'
+            archive.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>')
+        system = '<workbookPr date1904="1"/>' * from_1904
+        book = f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}">{system}<sheets>{entries}</sheets></workbook>'
         archive.writestr("xl/workbook.xml", book)
         archive.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>')
         for n, rows in enumerate(sheets.values(), 1):

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.binding import let
 from tillroll.functions.text import as_column
 
 MONTHS = "january february march april may june july august september october november december".split()
@@ -48,6 +49,22 @@ _HAND_TYPED = [
     (r"\A((?:\d\d?[-/ ]\w+[-/ ]|[a-z]+ \d\d?, ))(\d\d)(?: 0:00)?\z", r"$1\20$2"),
 ]
 
+_GAP = r"(?:[,.]? |[-/])"
+_LOOSE_DAY = rf"{_NUMBER}(?:st|nd|rd|th)?"
+_LOOSE_MONTH = rf"(?=([a-z]{{3}}))(?:sept|{_MONTH})"
+_ANY_YEAR = r"(\d{4}|\d\d)"
+_LOOSE_TIME = r"(?: at | |T)\d\d?:\d\d(?::\d\d(?:\.\d++)?)?(?: ?[AP]M)?(?: ?(?:Z|UTC|GMT|[+-]\d\d:?\d\d))?"
+
+# Each loose form is a pattern and its rewrite as a standard form, but for the century.
+_LOOSE = [
+    (rf"{_LOOSE_MONTH}{_GAP}{_LOOSE_DAY}{_GAP}{_ANY_YEAR}", "$2 $1 $3"),
+    (rf"{_LOOSE_DAY}{_GAP}{_LOOSE_MONTH}{_GAP}{_ANY_YEAR}", "$1 $2 $3"),
+    (rf"{_YEAR}{_GAP}{_LOOSE_MONTH}{_GAP}{_LOOSE_DAY}", "$3 $2 $1"),
+    (rf"{_NUMBER}{_LOOSE_MONTH}{_ANY_YEAR}", "$1 $2 $3"),
+    (rf"{_YEAR}([-/ ]){_NUMBER}\2{_NUMBER}", "$1-$3-$4"),
+    (rf"{_NUMBER}([-/ ]){_NUMBER}\2{_YEAR}", "$1-$3-$4"),
+]
+
 
 def _match(text: Column, form: tuple[str, str]) -> tuple[Column, Column]:
     """Whether the text has that form, and its rewrite if so."""
@@ -67,8 +84,11 @@ def parse_date(text: Column | str, strict: bool = False) -> Column:
     month = F.find_in_set(F.lower(F.substring(named, 6, 3)), F.lit(",".join(name[:3] for name in MONTHS)))
     rewrites = [F.when(*_match(text, form)) for form in _ALL_NUMERIC]
     date = F.coalesce(*rewrites, F.when(is_named, F.overlay(named, month.cast("string"), 6, 3))).try_cast("date")
-    if not strict:
-        return date
+    return or_fail(date, text) if strict else date
+
+
+def or_fail(date: Column, text: Column) -> Column:
+    """The date that was read from a text. If there is none although the text is not empty, the job fails."""
     return F.coalesce(date, F.when(text != "", F.raise_error(F.format_string("Unreadable date: '%s'", text))))
 
 
@@ -81,8 +101,35 @@ def parse_hand_typed_date(text: Column | str) -> Column:
     text = F.trim(as_column(text))
     for pattern, replacement in _HAND_TYPED:
         text = F.regexp_replace(text, f"(?i){pattern}", replacement)
-    # Binding the rewritten text to a lambda variable evaluates the rewrites once rather than at every use.
-    return F.transform(F.array(text), lambda rewritten: parse_date(rewritten))[0]
+    return let(text, parse_date)
+
+
+def parse_loose_date(text: Column | str) -> Column:
+    """Read dates such as `Sept 5 21`, `Mar-05-21`, `5. March 2021`, `2021 March 5th`, `05MAR2021` or `21 8 2022`.
+
+    A weekday may lead and a time, with fraction and zone, may follow; neither counts. Two-digit years are always 20YY.
+    """
+
+    def standard_form(tidy: Column) -> Column:
+        rewrites = []
+        for form, rewrite in _LOOSE:
+            pattern = rf"(?i)\A(?:{_full_or_short(WEEKDAYS)},? )?{form}(?:{_LOOSE_TIME})?\z"
+            rewrites.append(F.when(tidy.rlike(pattern), F.regexp_replace(tidy, pattern, rewrite)))
+        return F.regexp_replace(F.coalesce(*rewrites), r" (\d\d)\z", " 20$1")
+
+    return let(let(F.regexp_replace(F.trim(as_column(text)), " +", " "), standard_form), parse_date)
+
+
+def parse_free_form_date(text: Column | str) -> Column:
+    """Read a standard, a hand-typed or a loose date. Each way is tried only if those before it fail."""
+    return F.coalesce(parse_date(text), parse_hand_typed_date(text), parse_loose_date(text))
+
+
+def parse_utc_timestamp(text: Column | str) -> Column:
+    """Read an ISO date with an optional time, which is in UTC unless it names a zone; other text gives null."""
+    text = F.regexp_replace(F.trim(as_column(text)), r"\A(\d{4}-\d\d?-\d\d?)\z", "$1 0:00:00")
+    zoned = F.regexp_replace(F.regexp_replace(text, r"([ T]\d\d?:\d\d)\z", "$1:00"), r"([ T][\d:.]+)\z", "$1Z")
+    return F.when(text.rlike(r"\A\d{4}-\d\d?-\d\d?[ T]"), zoned.try_cast("timestamp"))
 
 
 def parse_day_first(text: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Amounts as decimals, so that neither row order nor partitioning can change a total.
 
 Spark casts a double by its shortest decimal form, so 1.005 lies exactly between two cents and becomes 1.01.
+A single amount must lie below 1e26. A larger one fails the job rather than lose digits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,12 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions.text import as_column, quoted
 
-TOTAL = "decimal(28,2)"
+TOTAL = "decimal(38,2)"
 
 
 def cents(amount: Column | str) -> Column:
     """The amount in whole cents, with halves going away from zero."""
-    return as_column(amount).cast("decimal(18,2)")
+    return as_column(amount).cast("decimal(28,2)")
 
 
 def exact(amount: Column | str) -> Column:

@@ -1,19 +1,30 @@
 """Bring a table whose columns have drifted into the shape that later steps expect."""
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tillroll.functions.dates import parse_date
+from tillroll.functions.dates import parse_date, parse_utc_timestamp
 from tillroll.functions.text import as_column, parse_number, parse_whole_number
 
 Extras = Literal["keep", "null", "drop"]
+Collisions = Literal["fail", "rename"]
 
-_TEXT_PARSERS = {"bigint": parse_whole_number, "double": parse_number, "date": parse_date}
+# In the metadata of an unexpected column, its name as the files spell it.
+SENT_AS = "sent_as"
+
+_TEXT_PARSERS = {
+    "bigint": parse_whole_number,
+    "double": parse_number,
+    "date": parse_date,
+    "timestamp": parse_utc_timestamp,
+}
 
 
 def clean_name(name: str) -> str:
@@ -21,19 +32,32 @@ def clean_name(name: str) -> str:
     return re.sub("[ -]", "_", name)
 
 
-def require_distinct_names(names: Iterable[str]) -> None:
-    """Fail if two names would become one column once cleaned. Catalogs ignore case, so this does too."""
-    spellings = defaultdict(list)
-    for name in names:
-        spellings[clean_name(name).lower()].append(name)
-    colliding = [group for group in spellings.values() if len(group) > 1]
-    if colliding:
+def storage_names(names: Iterable[str], collisions: Collisions = "fail") -> dict[str, str]:
+    """Each name cleaned, and made distinct from the ones before it even to a catalog, which ignores case.
+
+    Of `State` and `state`, the later gets a suffix. `Order ID` and `Order_ID` collide outright, which fails, unless
+    `collisions` is `rename` and they are treated in the same way.
+    """
+    stored, spellings, taken = {}, defaultdict(list), {""}
+    for name in dict.fromkeys(names):
+        cleaned = clean_name(name)
+        spellings[cleaned].append(name)
+        while cleaned.casefold() in taken:
+            cleaned += f"_{zlib.crc32(name.encode()):08x}"
+        stored[name] = cleaned
+        taken.add(cleaned.casefold())
+    if collisions != "rename" and (colliding := [group for group in spellings.values() if len(group) > 1]):
         raise ValueError(f"Column names collide: {colliding}")
+    return stored
+
+
+def own_name(column: StructField) -> str:
+    """A stored column's cleaned name, without any suffix that it needed for storage."""
+    return clean_name(column.metadata.get(SENT_AS, column.name))
 
 
 def clean_column_names(rows: DataFrame) -> DataFrame:
-    require_distinct_names(rows.columns)
-    return rows.toDF(*map(clean_name, rows.columns))
+    return rows.toDF(*storage_names(rows.columns).values())
 
 
 def lower_case_names(rows: DataFrame) -> DataFrame:
@@ -57,9 +81,17 @@ def evolve_schema(rows: DataFrame, expected: Mapping[str, str], extras: Extras =
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def conform(rows: DataFrame, expected: Mapping[str, str], extras: Extras = "keep") -> DataFrame:
-    """Evolve the schema by the source's own names, then clean the names."""
-    return clean_column_names(evolve_schema(rows, expected, extras))
+def conform(
+    rows: DataFrame, expected: Mapping[str, str], extras: Extras = "keep", collisions: Collisions = "fail"
+) -> DataFrame:
+    """Evolve the schema by the source's own names, under their `storage_names`."""
+    names = storage_names([*expected, *rows.columns], "rename" if extras == "drop" else collisions)
+    renamed = rows.toDF(*(names[name] for name in rows.columns))
+    evolved = evolve_schema(renamed, {names[name]: kind for name, kind in expected.items()}, extras)
+    for sent, name in names.items():
+        if name != clean_name(sent) and name in evolved.columns:
+            evolved = evolved.withMetadata(name, {SENT_AS: sent})
+    return evolved
 
 
 def _typed(name: str, found: str | None, wanted: str) -> Column:

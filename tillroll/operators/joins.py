@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.storage.scratch import is_shuffled, materialize
+
 # A key with more facts than this is spread over several tasks.
 ROWS_PER_SALT = 10_000
 # The bound on the broadcast list of hot keys. Any further key holds under 0.01% of the facts and joins unsalted.
@@ -21,18 +23,21 @@ def lookup(
 
     A dimension has one row per key, and `how` is `inner` or `left`. It is broadcast only while Spark's estimate
     of its size is within `spark.sql.autoBroadcastJoinThreshold`. If both sides are beyond that, they are shuffled,
-    and the keys that dominate the facts are salted so that none falls to a single task.
+    and the keys that dominate the facts are salted so that none falls to a single task. Finding those keys takes a
+    further pass, so facts that come out of a shuffle are stored first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
-    joined = facts
+    large = [key for key, dimension in dimensions.items() if not _is_small(dimension)]
+    needs_salts = large and not _is_small(facts)
+    joined = facts = materialize(facts) if needs_salts and is_shuffled(facts) else facts
     for key, dimension in dimensions.items():
-        if _is_small(dimension):
+        if key not in large:
             joined = joined.join(F.broadcast(dimension), key, how)
-        elif _is_small(facts):
-            joined = joined.join(dimension, key, how)
-        else:
+        elif needs_salts:
             joined = _salted_join(joined, dimension, key, how, _hot_keys(facts, key, rows_per_salt))
+        else:
+            joined = joined.join(dimension, key, how)
     return joined
 
 
@@ -47,11 +52,6 @@ def narrowed_to(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) ->
     return stored.join(*_on_keys(arriving, keys), "left_semi")
 
 
-def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among the known ones. Nulls are equal to each other."""
-    return rows.join(*_on_keys(known, keys), "left_anti")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

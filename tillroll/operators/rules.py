@@ -19,9 +19,6 @@ from tillroll.config import read_config
 from tillroll.functions.text import as_column, is_filled, quoted
 from tillroll.operators.dedup import keep_first
 
-# Rules become expressions of one plan. A rule table longer than this is a mistake, not a configuration.
-MAX_RULES = 10_000
-
 _REGEX = "regex:"
 
 
@@ -84,10 +81,8 @@ def load_rules(spark: SparkSession, path: str | None = None) -> list[Rule]:
 
 def rules_from_table(rule_rows: DataFrame) -> list[Rule]:
     """Read rules that arrive as rows of `table_name`, `column_name`, `rule_text`, `rule_set` and `rule_id`."""
-    found = rule_rows.select("table_name", "column_name", "rule_text", "rule_set", "rule_id").take(MAX_RULES + 1)
-    if len(found) > MAX_RULES:
-        raise ValueError(f"The rule table has more than {MAX_RULES} rules")
-    return [Rule(*row) for row in found]
+    columns = "table_name", "column_name", "rule_text", "rule_set", "rule_id"
+    return [Rule(*row) for row in rule_rows.select(*columns).collect()]
 
 
 def require_valid_patterns(spark: SparkSession, rules: Iterable[Rule]) -> None:

@@ -3,27 +3,39 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.text import quoted
-from tillroll.operators.conform import Extras, conform
+from tillroll.operators.conform import SENT_AS, Collisions, Extras, conform
+from tillroll.operators.profile import stack_tables
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import side_by_side
-from tillroll.sources.reader import read_source
+from tillroll.sources import reader
 from tillroll.sources.records import ORIGIN
 from tillroll.sources.spec import Source
 from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.table import Table
 
+_BOOKKEEPING = (*ORIGIN, reader.EXTRA_NAMES)
+
 
 def load_bronze(warehouse: Warehouse, sources: Sequence[Source], extras: Extras = "keep") -> list[Table]:
     """Load each source into its bronze table, side by side."""
     return side_by_side(warehouse.spark, lambda source: load_source(warehouse, source, extras), sources)
 
 
-def load_source(warehouse: Warehouse, source: Source, extras: Extras = "keep", load_id: str | None = None) -> Table:
+@scratch_scope()
+def load_source(
+    warehouse: Warehouse,
+    source: Source,
+    extras: Extras = "keep",
+    load_id: str | None = None,
+    collisions: Collisions = "fail",
+) -> Table:
     """Read a source, conform it and write it in the mode that its target asks for.
 
-    `load_id` is stored with the rows, so that repeating an interrupted load cannot append them twice.
+    `load_id` is stored with the rows, so that repeating an interrupted load cannot append them twice. `collisions`
+    says what happens to an unexpected column whose cleaned name is taken (see `storage_names`).
     """
     table, mode = warehouse.bronze(source), source.target.mode
     if mode != "overwrite" and table.exists():
@@ -32,19 +44,40 @@ def load_source(warehouse: Warehouse, source: Source, extras: Extras = "keep", l
             return table
         if mode == "errorifexists":
             raise FileExistsError(f"Table {table.name} exists already")
-    write = table.append if mode == "append" else table.overwrite
-    with scratch_scope():
-        rows = read_source(warehouse.spark, source, with_extras=extras != "drop")
-        write(as_bronze(rows, source, extras), {"load_id": load_id})
+    write, stored = (table.append, table.version().schema) if mode == "append" else (table.overwrite, [])
+    known = [column.metadata[SENT_AS] for column in stored if SENT_AS in column.metadata]
+
+    def empty_extras(written: DataFrame) -> StructType:
+        names = reader.extra_columns(written, source, collisions, known)
+        return StructType([StructField(name, StringType(), metadata={SENT_AS: sent}) for sent, name in names.items()])
+
+    if extras == "null" and reader.is_read_by_file(source):
+        # Columns without values need no place in the files, so the records are written before their names are known.
+        rows = reader.expected_columns(reader.read_records(warehouse.spark, source), source, reader.EXTRA_NAMES)
+        write(as_bronze(rows, source), {"load_id": load_id}, null_columns=empty_extras)
+    else:
+        rows = reader.read_source(warehouse.spark, source, extras != "drop", collisions, known)
+        write(as_bronze(rows, source, extras, collisions), {"load_id": load_id})
+    return table
+
+
+@scratch_scope()
+def load_together(warehouse: Warehouse, sources: Sequence[Source]) -> Table:
+    """Overwrite the one bronze table that several sources share with their expected columns, led by `source`."""
+    if len({source.target for source in sources}) != 1 or sources[0].target.mode != "overwrite":
+        raise ValueError(f"Sources {[source.name for source in sources]} must all overwrite the same table")
+    parts = {source.name: as_bronze(reader.read_source(warehouse.spark, source, False), source) for source in sources}
+    table = warehouse.bronze(sources[0])
+    table.overwrite(stack_tables(parts, "source"))
     return table
 
 
-def as_bronze(rows: DataFrame, source: Source, extras: Extras = "keep") -> DataFrame:
+def as_bronze(rows: DataFrame, source: Source, extras: Extras = "keep", collisions: Collisions = "fail") -> DataFrame:
     """The typed expected columns, then the unexpected ones, then each record's origin."""
-    conformed = conform(rows, {**source.columns, **ORIGIN}, extras)
-    return conformed.selectExpr(*map(quoted, data_columns(conformed)), *ORIGIN)
+    conformed = conform(rows, {**source.columns, **ORIGIN}, extras, collisions)
+    return conformed.selectExpr(*map(quoted, sorted(conformed.columns, key=_BOOKKEEPING.__contains__)))
 
 
 def data_columns(bronze: DataFrame) -> list[str]:
     """The columns of a bronze table that came from its files."""
-    return [name for name in bronze.columns if name not in ORIGIN]
+    return [name for name in bronze.columns if name not in _BOOKKEEPING]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.free_dates import parse_any_dates
+from tillroll.functions.dates import parse_free_form_date
 from tillroll.operators.profile import stack_tables
 from tillroll.operators.rules import cleanse_tables, passes_all, require_valid_patterns, rules_from_table
 from tillroll.plans.quarantine import quarantine_feed
@@ -70,9 +70,9 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_ship_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each distinct order row its ship date by every means, with a general date parser as the last resort."""
-    rows = DataFolder(spark, data_dir).raw("orders").selectExpr("row_no", "ship_date AS raw_text", "ship_date")
-    return parse_any_dates(rows, "ship_date").distinct()
+    """Give each distinct order row its ship date, whether that is in a standard, a hand-typed or a loose form."""
+    rows = DataFolder(spark, data_dir).raw("orders").selectExpr("row_no", "ship_date AS raw_text").distinct()
+    return rows.withColumn("ship_date", parse_free_form_date("raw_text"))
 
 
 def repair_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:

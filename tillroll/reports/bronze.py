@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import as_column, quoted
+from tillroll.operators.conform import own_name
 from tillroll.plans.bronze import data_columns
 from tillroll.sources.records import FILE_ID, RECORD_NO
 from tillroll.sources.spec import Source
@@ -15,7 +16,7 @@ def column_fill(bronze: DataFrame, source: Source) -> DataFrame:
     filled = F.array(*(F.count(quoted(name)) for name in names))
     totals = bronze.agg(F.count("*").alias("row_count"), filled.alias("filled"))
     return totals.select("row_count", F.posexplode("filled").alias("place", "filled_count")).select(
-        F.get(F.lit(names), "place").alias("column_name"),
+        F.get(F.lit([own_name(bronze.schema[name]) for name in names]), "place").alias("column_name"),
         F.when(F.col("place") < len(source.columns), F.col("place") + 1).alias("expected_position"),
         "row_count",
         "filled_count",
@@ -24,8 +25,8 @@ def column_fill(bronze: DataFrame, source: Source) -> DataFrame:
 
 def extra_values(bronze: DataFrame, source: Source) -> DataFrame:
     """Every value in an unexpected column, as text, with the file and record that it came from."""
-    extras = data_columns(bronze)[len(source.columns) :]
-    entries = (part for name in extras for part in (F.lit(name), as_column(name).cast("string")))
+    extras = [bronze.schema[name] for name in data_columns(bronze)[len(source.columns) :]]
+    entries = (part for extra in extras for part in (F.lit(own_name(extra)), as_column(extra.name).cast("string")))
     cells = F.explode(F.create_map(*entries).cast("map<string,string>")).alias("column_name", "value_text")
     located = bronze.select(F.col(FILE_ID).alias("file_id"), F.col(RECORD_NO).alias("record_no"), cells)
     return located.where("value_text IS NOT NULL")

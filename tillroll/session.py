@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ Result = TypeVar("Result")
 ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # Without a limit, a file stream looks up every new file in a task of its own.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Streams remember every key that they have seen. RocksDB keeps those off the heap, and stores only a batch's changes.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # Removes a query's shuffle files when it ends. That suits a step whose result is stored, but not a whole session.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,6 +29,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     ADAPT_CACHED_PLANS: "true",
     LISTING_TASKS: "64",
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_CHANGELOG: "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96 encoding, this one has min/max statistics, so time filters skip row groups.
@@ -45,17 +51,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def recommended(spark: SparkSession, name: str) -> Iterator[None]:
-    """Apply a recommended setting for the length of a block, unless the session has chosen a value of its own."""
+def recommended(spark: SparkSession, *names: str) -> Iterator[None]:
+    """Apply recommended settings for the length of a block, unless the session has chosen values of its own."""
     with ExitStack() as block:
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, _BLOCK_SETTINGS[name])
-            block.callback(spark.conf.unset, name)
+        for name in names:
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, _BLOCK_SETTINGS[name])
+                block.callback(spark.conf.unset, name)
         yield
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `job` for each of a few items at once, so that one job's last tasks do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -32,13 +32,13 @@ def decode_archive(archive: DataFrame, source: Source) -> DataFrame:
     return _DECODERS[source.format](archive, **source.options)
 
 
-def land_archive(archive: DataFrame, source: Source) -> None:
-    """Restore the files, byte for byte, to the source's landing folder as `<file_id>.<format>`.
+def land_archive(archive: DataFrame, source: Source, gzipped: bool = False) -> None:
+    """Restore the files, byte for byte, to the source's landing folder as `<file_id>.<format>`, or as gzip files.
 
     The executors write them, each under a hidden name first, so a watching stream never sees part of a file and a
     retried task does no harm.
     """
-    spark, extension = archive.sparkSession, source.format
+    spark, extension = archive.sparkSession, f"{source.format}.gz" if gzipped else source.format
     files.make_folder(spark, source.path)
     uri = re.sub(r"\As3[an]:", "s3:", quote(files.qualified(spark, source.path), safe="/:@"))
 
@@ -47,7 +47,7 @@ def land_archive(archive: DataFrame, source: Source) -> None:
         draft = f"{folder}/.draft-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for file_id, content in zip(*batch.columns):
-                with system.open_output_stream(draft) as stream:
+                with system.open_output_stream(draft, compression="gzip" if gzipped else None) as stream:
                     stream.write(content.as_buffer())
                 system.move(draft, f"{folder}/{file_id.as_py()}.{extension}")
             yield batch.select(["file_id"])

@@ -11,39 +11,48 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.sources.records import (
+    BYTE_ORDER_MARK,
     FILE_ID,
     FILE_PATH,
     RECORD_NO,
     WHOLE_FILE_BYTES,
     file_origin,
+    is_small_file,
     other_columns,
     whole_files,
 )
 from tillroll.storage.scratch import materialize
 
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def read_csv(
-    spark: SparkSession, path: str, sep: str = ",", quote: str = '"', whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    quote: str = '"',
+    encoding: str = "UTF-8",
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Decode the CSV files at `path`, whatever their size."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = decode_csv(whole_files(spark.read.text(path, wholetext=True).where(is_small)), sep, quote)
+    """Decode the CSV files at `path`, plain or compressed, whatever their size.
+
+    `encoding` is UTF-8, ISO-8859-1, US-ASCII, UTF-16, UTF-16BE, UTF-16LE or UTF-32. In the last four, a line break
+    cannot be told from a byte of another character, so each file is read whole and may have 2 GB at most.
+    """
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    is_small = is_small_file(whole_file_bytes) | encoding.upper().startswith(("UTF-16", "UTF-32"))
+    records = decode_csv(whole_files(spark.read.text(path, wholetext=True).where(is_small), text), sep, quote)
     large = spark.read.text(path, lineSep="\n").where(~is_small)
     if large.isEmpty():
         return records
-    lines = _numbered_lines(large)
-    return records.unionByName(_as_records(lines.withColumn("_names", _fields("_header", sep, quote)), sep, quote))
+    lines = _numbered_lines(large, text)
+    return records.unionByName(_as_records(lines.withColumn("_names", fields_of("_header", sep, quote)), sep, quote))
 
 
 def decode_csv(files: DataFrame, sep: str = ",", quote: str = '"') -> DataFrame:
     """Each record's fields. Quotes are doubled inside quoted fields, and an empty field is null, quoted or not."""
     kept = other_columns(files)
-    lines = F.array_remove(F.split("content", rf"\A{_BYTE_ORDER_MARK}|\r?\n|\r\z"), "")
     numbered = (
-        files.select(*kept, lines.alias("_lines"))
-        .withColumn("_names", _fields(F.get("_lines", 0), sep, quote))
+        files.select(*kept, lines_of("content").alias("_lines"))
+        .withColumn("_names", fields_of(F.get("_lines", 0), sep, quote))
         .selectExpr(*kept, "_names", "posexplode_outer(slice(_lines, 2, size(_lines))) AS (_place, _line)")
         .selectExpr(*kept, f"_place + 1L AS {RECORD_NO}", "_names", "_line")
     )
@@ -51,11 +60,17 @@ def decode_csv(files: DataFrame, sep: str = ",", quote: str = '"') -> DataFrame:
 
 
 def _as_records(lines: DataFrame, sep: str, quote: str) -> DataFrame:
-    values = {"_values": _fields("_line", sep, quote), "_damaged": F.lit(False)}
+    values = {"_values": fields_of("_line", sep, quote), "_damaged": F.lit(False)}
     return lines.withColumns(values).drop("_header", "_line")
 
 
-def _fields(line: Column | str, sep: str, quote: str) -> Column:
+def lines_of(content: Column | str) -> Column:
+    """The lines of a file that are not empty."""
+    return F.array_remove(F.split(content, rf"\A{BYTE_ORDER_MARK}|\r?\n|\r\z"), "")
+
+
+def fields_of(line: Column | str, sep: str = ",", quote: str = '"') -> Column:
+    """The fields of a line without their quotes, and null where they are empty."""
     if len(sep) != 1 or len(quote) != 1:
         raise ValueError("The CSV separator and quote must be single characters")
     comma, mark = re.escape(sep), re.escape(quote)
@@ -69,16 +84,16 @@ def _fields(line: Column | str, sep: str, quote: str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(one_field), 1), unquote)
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
+def _numbered_lines(scan: DataFrame, text: Column) -> DataFrame:
     """Give the lines of split files their header and position, from a count of the lines in each block.
 
     The lines are stored first, because a second scan need not cut the files into the same blocks.
     """
     lines = materialize(
-        text.select(
+        scan.select(
             *file_origin(),
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block"),
-            F.regexp_replace("value", r"\r\z", "").alias("_line"),
+            F.regexp_replace(text, r"\r\z", "").alias("_line"),
         )
         .where("_line != ''")
         .withColumn("_serial", F.monotonically_increasing_id())

@@ -1,48 +1,72 @@
 """JSON files that hold one array of objects, or one object, in any line layout and with any keys."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.binding import let
 from tillroll.operators.joins import lookup
-from tillroll.sources.json_split import split_into_parts
-from tillroll.sources.records import FILE_ID, FILE_PATH, RECORD_NO, WHOLE_FILE_BYTES, other_columns, whole_files
+from tillroll.sources.json_split import LONGEST_TEXT, split_into_parts
+from tillroll.sources.records import (
+    BYTE_ORDER_MARK,
+    FILE_ID,
+    FILE_PATH,
+    RECORD_NO,
+    WHOLE_FILE_BYTES,
+    is_small_file,
+    other_columns,
+    whole_files,
+)
 from tillroll.storage.scratch import materialize
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Plain JSON only, and none of the parser's own limits, beyond which a sound file would count as damaged.
+_STRICT = {
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(LONGEST_TEXT)),
+}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-# Nested values up to this depth are passed over whole. In deeper ones, some numbers may end up quoted.
-_NESTING = 8
+# Spark stops reading after the first value. A key that must follow it, and that no file knows, exposes trailing text.
+_END_KEY = uuid.uuid4().hex
 
 
 def read_json(spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Decode the JSON files at `path`, whatever their size."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    """Decode the JSON files at `path`, plain or compressed, whatever their size."""
+    is_small = is_small_file(whole_file_bytes)
+
+    def scan_large(separator: str) -> DataFrame:
+        return spark.read.text(path, lineSep=separator).where(~is_small)
+
     records = decode_json(whole_files(spark.read.text(path, wholetext=True).where(is_small)))
-    large = spark.read.text(path, lineSep="}").where(~is_small)
-    return records if large.isEmpty() else records.unionByName(_decode_in_parts(large))
+    return records if scan_large("}").isEmpty() else records.unionByName(_decode_in_parts(scan_large))
 
 
 def decode_json(files: DataFrame) -> DataFrame:
     """Each object's keys and values. Any other content, such as a cut-off file, is damaged and gives no records.
 
-    Numbers and booleans appear as written, and nested values as compact JSON.
+    Values other than strings appear exactly as written, nested ones at any depth. A byte-order mark is ignored.
     """
     kept = other_columns(files)
+    files = files.withColumn("content", F.expr(f"IF(content LIKE '{BYTE_ORDER_MARK}%', substr(content, 2), content)"))
     is_object = F.expr(r"TRIM(LEADING ' \t\r\n' FROM content)").startswith("{")
-    # Spark stops reading after the first value. An empty array that has to follow it exposes any trailing text.
     framed = F.concat(
         F.when(is_object, "[[").otherwise("["),
-        _numbers_quoted(F.col("content")),
-        F.when(is_object, "],[]]").otherwise(",[]]"),
+        "content",
+        F.when(is_object, "]").otherwise(""),
+        F.lit(f',[{{"{_END_KEY}":""}}]]'),
     )
+    flat = _numbers_quoted(let(framed, _nested_quoted))
     parsed = files.select(
         *kept,
         (F.col("content") != "").alias("_has_text"),
         is_object.alias("_is_object"),
-        F.from_json(framed, "array<array<map<string,string>>>", _STRICT).alias("_frame"),
+        F.from_json(flat, "array<array<map<string,string>>>", _STRICT).alias("_frame"),
     )
-    is_sound = "size(_frame) = 2 AND forall(_frame[0], x -> x IS NOT NULL) AND (size(_frame[0]) = 1 OR NOT _is_object)"
+    is_sound = f"""
+        size(_frame) = 2 AND map_contains_key(get(_frame[1], 0), '{_END_KEY}')
+        AND forall(_frame[0], x -> x IS NOT NULL) AND (size(_frame[0]) = 1 OR NOT _is_object)"""
     objects = parsed.selectExpr(*kept, "_has_text", f"IF({is_sound}, _frame[0], NULL) AS _objects")
     return (
         objects.withColumn("_damaged", F.expr("_has_text AND _objects IS NULL"))
@@ -57,10 +81,10 @@ def decode_json(files: DataFrame) -> DataFrame:
     )
 
 
-def _decode_in_parts(text: DataFrame) -> DataFrame:
+def _decode_in_parts(scan: Callable[[str], DataFrame]) -> DataFrame:
     """Decode large files part by part, and number their records through. One damaged part damages its whole file."""
     in_part = F.expr(f"{RECORD_NO} - int(_part > 0)")
-    decoded = decode_json(split_into_parts(text)).withColumn(RECORD_NO, in_part).where(f"NOT {RECORD_NO} <=> 0")
+    decoded = decode_json(split_into_parts(scan)).withColumn(RECORD_NO, in_part).where(f"NOT {RECORD_NO} <=> 0")
     records = materialize(decoded.withColumn("_part", F.struct(FILE_PATH, "_part")))
 
     whole_file = Window.partitionBy(f"_part.{FILE_PATH}")
@@ -78,8 +102,43 @@ def _decode_in_parts(text: DataFrame) -> DataFrame:
 
 def _numbers_quoted(text: Column) -> Column:
     """Put quotes around the records' numbers, which Spark would otherwise respell: `1.50` as `1.5`."""
-    nested = _STRING
-    for _ in range(_NESTING):
-        nested = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{nested})*+[\]}}]'
-    skipped = rf'(?:[^":]++|{_STRING}|:\s*+(?![-\d])(?:{nested})?+)*+'
+    skipped = rf'(?:[^":]++|{_STRING}|:\s*+(?![-\d]))*+'
     return F.regexp_replace(text, rf"\G({skipped}:\s*+)({_NUMBER})", '$1"$2"')
+
+
+def _nested_quoted(framed: Column) -> Column:
+    """Turn each sound nested value of the framed records into a string, which Spark then returns as it stands.
+
+    The text is cut into tokens that end in a bracket. If the k-th opening bracket is token p, counting from 0, then
+    p - k closing ones came before it and it opens at depth 2k - p. So depths need no pass from left to right.
+    """
+    record_depth = 3
+
+    def rewrite(tokens: Column) -> Column:
+        def places(brackets: str) -> Column:
+            marked = F.transform(tokens, lambda token, at: F.when(F.substring(token, -1, 1).isin(*brackets), at))
+            return F.array_compact(marked)
+
+        def joined(after: Column, last: Column) -> Column:
+            return F.concat_ws("", F.slice(tokens, after + 2, F.greatest(last - after, F.lit(0))))
+
+        def pieces(closings: Column) -> Column:
+            def up_to_end_of_value(opening: Column, number: Column) -> Column:
+                lead = joined(F.get(closings, number), opening)
+                value = F.concat(F.substring(tokens[opening], -1, 1), joined(opening, F.get(closings, number + 1)))
+                return F.concat(let(lead, lambda text: F.left(text, F.length(text) - 1)), let(value, _as_string))
+
+            openings = F.filter(places("[{"), lambda at, k: 2 * k - at == record_depth)
+            rest = joined(F.element_at(closings, -1), F.size(tokens) - 1)
+            return F.concat_ws("", F.transform(openings, up_to_end_of_value), rest)
+
+        return let(F.array_prepend(F.filter(places("]}"), lambda at, k: at - 2 * k - 1 == record_depth), -1), pieces)
+
+    tokens = F.regexp_extract_all(framed, F.lit(rf'\G(?:[^\[\]{{}}"]++|{_STRING})*+[\[\]{{}}]'), 0)
+    return F.when(framed.rlike(r":\s*+[\[{]"), let(tokens, rewrite)).otherwise(framed)
+
+
+def _as_string(value: Column) -> Column:
+    """JSON text as a JSON string. Unsound text stays as it is, and so still spoils its file."""
+    is_sound = F.from_json(F.concat(F.lit('{"value":'), value, F.lit(',"end":true}')), "end boolean", _STRICT)["end"]
+    return F.when(is_sound, F.btrim(F.to_json(F.array(value)), F.lit("[]"))).otherwise(value)

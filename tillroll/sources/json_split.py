@@ -5,6 +5,8 @@ such a brace ends a record, or stands inside a string or a nested value, follows
 and braces before it. Only those counts, one row per piece, are put in order; the text is joined back to them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,37 +15,35 @@ from tillroll.storage.scratch import materialize
 
 # This is a prime, so that pieces often end with a record even if every record has the same number of braces.
 BRACES_PER_PIECE = 1009
-# A stray quote or brace would make the rest of a file one part. A part beyond this size marks the file as damaged.
-MAX_PART_BYTES = 512 * 1024 * 1024
+# The longest text that Spark can hold in one value. Records that need more fail the job; none is ever left out.
+LONGEST_TEXT = 2**31 - 64
 
 
-def split_into_parts(text: DataFrame) -> DataFrame:
-    """Small documents in `content`, numbered in `_part`, from a text scan whose line separator is the closing brace.
+def split_into_parts(scan: Callable[[str], DataFrame]) -> DataFrame:
+    """Small documents in `content`, numbered in `_part`. `scan` reads the files as text with a given line separator.
 
     In every part but the first, an empty object stands in for the earlier records. That way the file is sound
-    exactly if all of its parts are.
+    exactly if all of its parts are. A file whose quotes or braces do not pair up is damaged whatever else it holds,
+    so it is not put together again: its only part is a lone bracket.
     """
-    pieces = materialize(_pieces(text))
-    placed = pieces.select("serial", FILE_ID, FILE_PATH, "file_size", "text").join(_place(pieces), "serial")
-    restored = F.expr("IF(end > file_size, text, text || '}')")
+    pieces = materialize(_pieces(scan("}")))
+    places = materialize(_place(pieces.join(_bytes_by_opening_braces(scan("{")), FILE_PATH)))
+    placed = pieces.select("serial", "text").join(places.where("is_balanced"), "serial")
+    restored = F.expr("IF(has_brace, text || '}', text)")
     parts = placed.groupBy(FILE_ID, FILE_PATH, "_part").agg(
-        _joined(restored, "end", "").alias("text"), F.max(F.col("end") >= F.col("file_size")).alias("is_last")
-    )
-    return parts.selectExpr(
-        FILE_ID, FILE_PATH, "_part", "IF(_part > 0, '[{}', '') || text || IF(is_last, '', ']') AS content"
+        _joined(restored, "end", "").alias("text"), F.max("is_last").alias("is_last")
     )
+    unbalanced = places.where("is_last AND NOT is_balanced").selectExpr(FILE_ID, FILE_PATH, "0L", "'['")
+    content = "IF(_part > 0, '[{}', '') || text || IF(is_last, '', ']') AS content"
+    return parts.selectExpr(FILE_ID, FILE_PATH, "_part", content).union(unbalanced)
 
 
 def _pieces(text: DataFrame) -> DataFrame:
     """Runs of consecutive lines, each with a `skeleton` of its braces and of the quotes that could hide them."""
     lines = text.select(
-        *file_origin(),
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-        "value",
+        *file_origin(), "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
     )
-    runs = lines.groupBy(F.expr(f"line DIV {BRACES_PER_PIECE}"), FILE_ID, FILE_PATH, "file_size", "file_block_start")
+    runs = lines.groupBy(F.expr(f"line DIV {BRACES_PER_PIECE}").alias("run"), FILE_ID, FILE_PATH, "file_block_start")
     pieces = runs.agg(F.min("line").alias("serial"), _joined(F.col("value"), "line", "}").alias("text"))
     return pieces.withColumns(
         {
@@ -54,9 +54,20 @@ def _pieces(text: DataFrame) -> DataFrame:
     )
 
 
+def _bytes_by_opening_braces(text: DataFrame) -> DataFrame:
+    """Each file's length if a separator followed its every line.
+
+    A scan does not tell whether one followed the last, and the size of a compressed file says nothing of its text.
+    But a file ends in a closing brace exactly if this length exceeds the one that its pieces add up to.
+    """
+    lengths = text.select(*file_origin(), (F.octet_length("value") + 1).alias("bytes"))
+    return lengths.groupBy(FILE_PATH).agg(F.sum("bytes").alias("other_length"))
+
+
 def _place(pieces: DataFrame) -> DataFrame:
-    """For each piece, the byte at which it ends and the part that it belongs to."""
-    in_order = Window.partitionBy(FILE_PATH).orderBy("file_block_start", "serial")
+    """For each piece, the byte at which it ends, the part that it belongs to, and whether its file is balanced."""
+    whole_file = Window.partitionBy(FILE_PATH)
+    in_order = whole_file.orderBy("file_block_start", "serial")
 
     def before(name: str) -> Column:
         return F.sum(name).over(in_order) - F.col(name)
@@ -69,14 +80,19 @@ def _place(pieces: DataFrame) -> DataFrame:
         }
     )
     opens_part = (before("change") == 0) & F.expr("is_outside AND has_comma AND end > bytes")
+    is_balanced = (F.sum("change").over(whole_file) == 0) & (F.sum("quotes").over(whole_file) % 2 == 0)
+    fits = F.expr("end - part_start") <= LONGEST_TEXT
+    failure = F.raise_error(F.format_string("The records of %s are too large to be held", FILE_PATH))
     return (
         counts.withColumns({"end": F.sum("bytes").over(in_order), "is_outside": before("quotes") % 2 == 0})
-        .withColumn("change", F.expr("IF(is_outside, from_outside, from_inside)"))
-        .withColumn("opens", opens_part)
-        .withColumn("_part", F.count_if("opens").over(in_order))
+        .withColumn("is_last", F.lead("serial").over(in_order).isNull())
+        .withColumn("has_brace", F.expr("NOT is_last OR end < other_length"))
+        .withColumn("change", F.expr("IF(is_outside, from_outside, from_inside) + int(NOT has_brace)"))
+        .withColumns({"opens": opens_part, "is_balanced": is_balanced})
         .withColumn("part_start", F.max(F.expr("IF(opens, end - bytes, 0)")).over(in_order))
-        .where(F.expr("end - bytes - part_start") <= MAX_PART_BYTES)
-        .select("serial", "end", "_part")
+        .withColumn("_part", F.count_if("opens").over(in_order))
+        .withColumn("_part", F.when(fits | ~F.col("is_balanced"), F.col("_part")).otherwise(failure))
+        .select(FILE_ID, FILE_PATH, "serial", "end", "_part", "is_last", "has_brace", "is_balanced")
     )
 
 

@@ -1,9 +1,11 @@
-"""Read a configured source into a DataFrame that still has the source's own column names."""
+"""Read a configured source into a DataFrame that still has the source's own names for the expected columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.conform import require_distinct_names
+from tillroll.operators.conform import SENT_AS, Collisions, storage_names
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.json_files import read_json
 from tillroll.sources.records import ORIGIN, RECORD_NO, field, file_origin, only_records
@@ -11,48 +13,67 @@ from tillroll.sources.spec import Source
 from tillroll.sources.workbooks import read_workbooks
 from tillroll.storage.scratch import materialize
 
-# More unexpected columns than this mean that data has ended up in the names. Such a load fails.
-MAX_EXTRA_COLUMNS = 1_000
+# The names of a record's unexpected columns.
+EXTRA_NAMES = "_extra_names"
 
 _READERS = {
-    "csv": (read_csv, {"sep", "quote"}),
+    "csv": (read_csv, {"sep", "quote", "encoding"}),
     "json": (read_json, set()),
-    "xlsx": (read_workbooks, {"sheet"}),
+    "xlsx": (read_workbooks, {"sheet", "typed"}),
 }
 
 
-def read_source(spark: SparkSession, source: Source, with_extras: bool = True) -> DataFrame:
-    """The source's records with their origin. Leaving the unexpected columns out saves the pass that finds them."""
-    if source.uniform or source.format not in _READERS:
+def is_read_by_file(source: Source) -> bool:
+    """Whether each file may have columns of its own, so that the unexpected ones are known only after a whole pass."""
+    return not source.uniform and source.format in _READERS
+
+
+def read_source(
+    spark: SparkSession,
+    source: Source,
+    with_extras: bool = True,
+    collisions: Collisions = "fail",
+    known_extras: Sequence[str] = (),
+) -> DataFrame:
+    """The source's records with their origin. Leaving the unexpected columns out saves the pass that finds them.
+
+    There may be any number of those; see `extra_columns` for their names.
+    """
+    if not is_read_by_file(source):
         rows = spark.read.format(source.format).options(**source.options).load(source.path)
         return rows.select("*", *file_origin(), (F.monotonically_increasing_id() + 1).alias(RECORD_NO))
+    records = read_records(spark, source)
+    if not with_extras:
+        return expected_columns(records, source)
+    # The records are stored so that they are decoded once, although their names must be known before their values.
+    values = F.expr(f"transform({EXTRA_NAMES}, name -> get(_values, int(array_position(_names, name)) - 1)) AS _values")
+    staged = materialize(expected_columns(records, source, EXTRA_NAMES, values))
+    extras = extra_columns(staged, source, collisions, known_extras)
+    spread = (field(sent, EXTRA_NAMES).alias(name, metadata={SENT_AS: sent}) for sent, name in extras.items())
+    return staged.select("*", *spread).drop(EXTRA_NAMES, "_values")
+
+
+def read_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The decoded records of a source that is read file by file, each with its `EXTRA_NAMES`."""
     read, understood = _READERS[source.format]
     if unknown := source.options.keys() - understood:
         raise ValueError(f"Source {source.name} must be `uniform` to use the options {sorted(unknown)}")
-    records = only_records(read(spark, source.path, **source.options))
-    return _with_extra_columns(records, source) if with_extras else expected_columns(records, source)
+    unexpected = F.array_except("_names", F.array(*map(F.lit, [*source.columns, None])))
+    return only_records(read(spark, source.path, **source.options)).withColumn(EXTRA_NAMES, unexpected)
 
 
-def expected_columns(records: DataFrame, source: Source) -> DataFrame:
+def expected_columns(records: DataFrame, source: Source, *also: Column | str) -> DataFrame:
     """Decoded records as the source's expected columns, all text, and their origin."""
-    return records.select(*(field(name).alias(name) for name in source.columns), *ORIGIN)
+    return records.select(*(field(name).alias(name) for name in source.columns), *ORIGIN, *also)
 
 
-def _with_extra_columns(records: DataFrame, source: Source) -> DataFrame:
-    """The extra names are known only once every file is decoded, so the records are stored to decode them once."""
-    unexpected = F.array_except("_names", F.array(*map(F.lit, [*source.columns, None])))
-    staged = materialize(
-        records.withColumn("_unexpected", unexpected).select(
-            F.struct(*(field(name).alias(name) for name in source.columns)).alias("_expected"),
-            *ORIGIN,
-            F.col("_unexpected").alias("_names"),
-            F.expr("transform(_unexpected, name -> get(_values, int(array_position(_names, name)) - 1)) AS _values"),
-        )
-    )
-    sightings = staged.select(*ORIGIN, F.posexplode("_names").alias("place", "name"))
+def extra_columns(records: DataFrame, source: Source, collisions: Collisions, known: Sequence[str]) -> dict[str, str]:
+    """The records' unexpected names in order of first appearance, each with the name to store it under.
+
+    `known` are those of earlier loads into the same table, which keep the names that they have.
+    """
+    sightings = records.select(*ORIGIN, F.posexplode(EXTRA_NAMES).alias("place", "name"))
     first_seen = sightings.groupBy("name").agg(F.min(F.struct(*ORIGIN, "place")).alias("seen"))
-    extras = [row.name for row in first_seen.orderBy("seen").take(MAX_EXTRA_COLUMNS + 1)]
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"Source {source.name} has more than {MAX_EXTRA_COLUMNS} unexpected columns")
-    require_distinct_names([*source.columns, *extras, *ORIGIN])
-    return staged.select("_expected.*", *(field(name).alias(name) for name in extras), *ORIGIN)
+    (sent,) = first_seen.agg(F.sort_array(F.collect_list(F.struct("seen", "name")))["name"]).first()
+    names = storage_names([*source.columns, *ORIGIN, EXTRA_NAMES, "_values", *known, *sent], collisions)
+    return {name: names[name] for name in sent}

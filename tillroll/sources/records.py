@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 FILE_ID = "_file_id"
 FILE_PATH = "_file_path"
 RECORD_NO = "_record_no"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Where a record came from. Bronze tables keep these columns, and their order is the order of arrival.
 ORIGIN = {FILE_ID: "bigint", FILE_PATH: "string", RECORD_NO: "bigint"}
@@ -24,10 +25,24 @@ ORIGIN = {FILE_ID: "bigint", FILE_PATH: "string", RECORD_NO: "bigint"}
 # Text files up to this size are read whole, which needs no shuffle. Larger ones are split over tasks.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+# The endings by which Spark knows a compressed file, and how much larger its text is taken to be.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_EXPANSION = 16
 
-def whole_files(text: DataFrame) -> DataFrame:
-    """A scan with one row per text file, as a decoder takes it."""
-    return text.select(*file_origin(), F.col("value").alias("content"))
+
+def is_compressed() -> Column:
+    """Whether a scanned row is from a compressed file."""
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def is_small_file(whole_file_bytes: int) -> Column:
+    """Whether a scanned row is from a file to be read whole. Either way gives the same records."""
+    return F.col("_metadata.file_size") * F.when(is_compressed(), _EXPANSION).otherwise(1) <= whole_file_bytes
+
+
+def whole_files(scan: DataFrame, text: Column | None = None) -> DataFrame:
+    """A scan with one row per text file, as a decoder takes it. `text` decodes the `value` if that is not UTF-8."""
+    return scan.select(*file_origin(), (F.col("value") if text is None else text).alias("content"))
 
 
 def file_origin() -> list[Column]:
@@ -36,9 +51,9 @@ def file_origin() -> list[Column]:
     return [number.try_cast("bigint").alias(FILE_ID), F.col("_metadata.file_path").alias(FILE_PATH)]
 
 
-def field(name: str) -> Column:
+def field(name: str, names: str = "_names") -> Column:
     """A record's value under exactly that name, or null."""
-    return F.get("_values", F.array_position("_names", name).cast("int") - 1)
+    return F.get("_values", F.array_position(names, name).cast("int") - 1)
 
 
 def only_records(decoded: DataFrame) -> DataFrame:

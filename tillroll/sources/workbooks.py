@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.cell_formats import CellFormats
 from tillroll.sources.records import RECORD_NO, file_origin, other_columns
 
 # Executors get this module's code with the task, so they need not have the package installed.
@@ -24,16 +25,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 _ROWS_PER_BATCH = 10_000
+_ESCAPE = re.compile("_x(?!D[89A-F])([0-9A-F]{4})_")
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet: str) -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, sheet: str, typed: bool = False) -> DataFrame:
     """Decode one sheet of each workbook at `path`."""
-    return decode_workbooks(spark.read.format("binaryFile").load(path).select(*file_origin(), "content"), sheet)
+    return decode_workbooks(spark.read.format("binaryFile").load(path).select(*file_origin(), "content"), sheet, typed)
 
 
-def decode_workbooks(files: DataFrame, sheet: str) -> DataFrame:
-    """The rows below the sheet's header that have any value. Numbers appear as their stored digits.
+def decode_workbooks(files: DataFrame, sheet: str, typed: bool = False) -> DataFrame:
+    """The rows below the sheet's header that have any value.
 
+    Numbers appear as their stored digits or, if `typed`, as their format says (see `CellFormats.text`).
     A workbook that cannot be opened or lacks the sheet is damaged.
     """
     kept = other_columns(files)
@@ -44,7 +47,7 @@ def decode_workbooks(files: DataFrame, sheet: str) -> DataFrame:
             for index, cell in enumerate(batch.column("content")):
                 content = cell.as_py()
                 try:
-                    rows, damaged = _sheet_rows(content, sheet) if content else [], False
+                    rows, damaged = _sheet_rows(content, sheet, typed) if content else [], False
                 except _DAMAGE:
                     rows, damaged = [], True
                 for first in range(1, max(len(rows), 2), _ROWS_PER_BATCH):
@@ -62,33 +65,40 @@ def decode_workbooks(files: DataFrame, sheet: str) -> DataFrame:
     return files.mapInArrow(decode, f"{files.select(*kept).schema.toNullable().toDDL()}, {added}")
 
 
-def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
+def _sheet_rows(content: bytes, sheet: str, typed: bool) -> list[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if any(part.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) for part in archive.infolist()):
             raise zipfile.BadZipFile("Workbooks use no other compression than deflate")
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-        parts = {link.get("Id"): posixpath.join("/xl", link.get("Target", "")) for link in links}
+        parts = {link.get("Id"): _part_name(link.get("Target", "")) for link in links}
+        book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         sheets = {
             entry.get("name"): link
-            for entry in ElementTree.fromstring(archive.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
+            for entry in book.iterfind("{*}sheets/{*}sheet")
             for attribute, link in entry.items()
             if attribute.endswith("}id")
         }
 
         def elements(link: str, tag: str) -> Iterator[tuple[ElementTree.Element, str]]:
-            with archive.open(posixpath.normpath(parts[link])[1:]) as part:
+            with archive.open(parts[link]) as part:
                 for _, element in ElementTree.iterparse(part):
                     if element.tag.endswith(tag):
                         yield element, element.tag[: 1 - len(tag)]
                         element.clear()
 
-        string_parts = [link.get("Id") for link in links if link.get("Type", "").endswith("/sharedStrings")]
-        shared = [_text(*item) for link in string_parts for item in elements(link, "}si")]
-        rows = (_row_values(row, namespace, shared) for row, namespace in elements(sheets[sheet], "}row"))
+        def of_kind(kind: str) -> list[str]:
+            return [link.get("Id") for link in links if link.get("Type", "").endswith(f"/{kind}")]
+
+        shared = [_text(*item) for link in of_kind("sharedStrings") for item in elements(link, "}si")]
+        styles = (ElementTree.fromstring(archive.read(parts[link])) for link in of_kind("styles"))
+        formats = CellFormats(book, next(styles, None)) if typed else None
+        rows = (_row_values(row, namespace, shared, formats) for row, namespace in elements(sheets[sheet], "}row"))
         return [values for values in rows if any(values)]
 
 
-def _row_values(row: ElementTree.Element, namespace: str, shared: list[str]) -> list[str | None]:
+def _row_values(
+    row: ElementTree.Element, namespace: str, shared: list[str], formats: CellFormats | None
+) -> list[str | None]:
     values = []
     for cell in row.iterfind(f"{namespace}c"):
         column = 0
@@ -103,11 +113,17 @@ def _row_values(row: ElementTree.Element, namespace: str, shared: list[str]) ->
             value = shared[int(value)]
         elif kind == "b" and value:
             value = "TRUE" if value == "1" else "FALSE"
+        elif kind in (None, "n") and value and formats:
+            value = formats.text(value, cell.get("s", "0"))
         values[column - 1] = value or None
     return values
 
 
+def _part_name(target: str) -> str:
+    return posixpath.normpath(posixpath.join("/xl", target))[1:]
+
+
 def _text(item: ElementTree.Element, namespace: str) -> str:
     """The characters of plain or rich text, without phonetic guides. Excel writes control codes as `_x000D_`."""
     text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
-    return re.sub("_x(00[0-7][0-9A-F])_", lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
+    return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text

@@ -1,9 +1,14 @@
 """Small file operations on whichever Hadoop file system a path belongs to."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# The folders whose unique names this application has chosen, and which therefore hold only what it wrote.
+_OWN_FOLDERS: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -54,11 +59,32 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
-def last_match(spark: SparkSession, glob: str) -> str | None:
-    """The matching path that sorts last, found without bringing all matches into Python."""
-    system, target = _resolve(spark, glob)
-    matches = system.globStatus(target)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def own_folder(prefix: str) -> str:
+    """A new path that starts with `prefix` and ends in a random id, for this application to write a folder to."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if it, or the one that it lies in, is from `own_folder`; and tell whether it was."""
+    if path not in _OWN_FOLDERS and path.rpartition("/")[0] not in _OWN_FOLDERS:
+        return False
+    system, target = _resolve(spark, path)
+    return system.delete(target, True)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """Among files numbered from 1 without gaps, the last one's number, or 0. It is found without listing them all."""
+    low, high = 0, 1
+    while exists(spark, path_of(high)):
+        low, high = high, 2 * high
+    return low + bisect_left(range(low + 1, high), True, key=lambda number: not exists(spark, path_of(number)))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,6 @@
 """Intermediate results, kept where losing an executor cannot lose them."""
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.storage import files
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_WIDE_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Join|Window) ", re.MULTILINE)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +38,7 @@ def scratch_folder(spark: SparkSession, label: str, temporary: bool = True) -> s
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the temporary folders that this thread makes within the block, or decorated function, at its end."""
+    """Remove the temporary folders that are made within the block, or decorated function, at its end."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
@@ -54,6 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether each use of `rows` would run an aggregation, join or window again."""
+    return bool(_WIDE_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor memory or disk for the length of a block. Lost parts are recomputed."""

@@ -7,13 +7,13 @@ goes to a new folder, and only then does a small numbered file say which folders
     <location>/_versions/0000000002.json
 
 The table's name is a catalog view over those folders. Readers by name and by location see the old rows or the
-new ones, never a mix. Nothing is ever deleted; `superseded_folders` tells a retention job what may go.
+new ones, never a mix. A write deletes nothing; `superseded_folders` tells a retention job what may go.
 """
 
 import json
-import uuid
 import zlib
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -25,6 +25,12 @@ from tillroll.operators.layout import ROWS_PER_FILE, cluster
 from tillroll.storage import files
 from tillroll.storage.scratch import cached
 
+# Appending streams merge a partition's smallest folders once it has this many.
+MAX_FOLDERS = 8
+
+# Given the rows that a write has just saved, further columns to declare, which are null in all of them.
+NullColumns = Callable[[DataFrame], StructType]
+
 _WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,6 +56,8 @@ class Version:
     notes: Mapping[str, object] = field(default_factory=dict)
     partition_by: str | None = None
     format: str | None = None
+    # The columns by which every partition is laid out as a whole, if there are any.
+    clustered_by: Sequence[str] = ()
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
@@ -76,6 +84,8 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     rows_per_file: int = ROWS_PER_FILE
     format: str = "parquet"
+    # The folders that this object has told the catalog of, so that a stream's batch declares only its own.
+    _declared: dict[str, set[Folder]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, name: str | None = None) -> "Table":
@@ -86,15 +96,15 @@ class Table:
 
     def version(self) -> Version:
         """The current version; number 0 if the location is absent, empty or has only unfinished writes."""
-        latest = files.last_match(self.spark, f"{self._versions}/*.json")
-        if latest is None:
+        number = files.last_number(self.spark, self._version_file)
+        if not number:
             if any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, self.location)):
                 raise UnreadableTable(f"{self.location} holds files that are not table {self.name}")
             return Version()
         try:
-            return Version.from_json(files.read_text(self.spark, latest))
+            return Version.from_json(files.read_text(self.spark, self._version_file(number)))
         except (KeyError, TypeError, ValueError) as error:
-            raise UnreadableTable(f"The current version of {self.name} is damaged: {latest}") from error
+            raise UnreadableTable(f"Version {number} of {self.name}, the current one, is damaged") from error
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -105,35 +115,66 @@ class Table:
         if not version.number:
             raise FileNotFoundError(f"Table {self.name} has not been written to {self.location}")
         wanted = [folder for folder in version.folders if partitions is None or folder.partition in partitions]
-        reader = self.spark.read.format(self.format).schema(_with_write(version.schema))
-        rows = reader.load([self._path(folder) for folder in wanted], basePath=self.location)
-        return rows.selectExpr(*map(quoted, version.schema.names))
+        return self._load(wanted, version.schema)
+
+    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
+        """The rows in some of the current version's folders, such as those added since a job last looked."""
+        return self._load(folders, self._same_layout().schema)
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         if not self.exists():
             self._publish(Version(), schema, [], None)
 
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
-        """Replace the whole table, schema included. Partitions that `rows` lacks vanish."""
-        self._publish(self.version(), rows.schema, self._write(rows), notes)
+    def overwrite(
+        self, rows: DataFrame, notes: Mapping[str, object] | None = None, null_columns: NullColumns | None = None
+    ) -> None:
+        """Replace the whole table, schema and notes included. Partitions that `rows` lacks vanish."""
+        self._add(Version(self.version().number), rows, notes, null_columns)
 
     def append(
-        self, rows: DataFrame, notes: Mapping[str, object] | None = None, replacing: Collection[int | None] = ()
+        self,
+        rows: DataFrame,
+        notes: Mapping[str, object] | None = None,
+        replacing: Collection[int | None] = (),
+        null_columns: NullColumns | None = None,
     ) -> None:
         """Add rows, and in the same step drop the old rows of the partitions in `replacing`.
 
         New columns widen the table and are null in the older rows.
         """
         before = self._same_layout()
-        schema = _widened(before.schema, rows.schema)
-        others = [folder for folder in before.folders if folder.partition not in replacing]
-        self._publish(before, schema, others + self._write(rows), notes)
+        others = tuple(folder for folder in before.folders if folder.partition not in replacing)
+        self._add(replace(before, folders=others), rows, notes, null_columns)
 
-    def optimize(self) -> None:
-        """Rewrite the same rows as files of up to `rows_per_file` rows, laid out by `cluster_by`."""
+    def optimize(self, folders: Collection[Folder] | None = None) -> None:
+        """Rewrite all folders, or some, as files of up to `rows_per_file` rows, laid out by `cluster_by`."""
         before = self.version()
-        self._publish(before, before.schema, self._save(self._clustered(self.read())), None)
+        rewritten = self._save(self._clustered(self.read() if folders is None else self.read_folders(folders)))
+        others = [] if folders is None else [folder for folder in before.folders if folder not in folders]
+        self._publish(before, before.schema, others + rewritten, None)
+
+    def is_clustered(self) -> bool:
+        """Whether the files are as `cluster_by` asks, so that `optimize` would gain nothing."""
+        return not self.cluster_by or tuple(self.version().clustered_by) == self.cluster_by
+
+    def merge_small_folders(self) -> None:
+        """In each partition with `MAX_FOLDERS`, merge the smaller half and any further folder that they outweigh.
+
+        A large folder is thus rewritten only together with as many bytes of newer rows.
+        """
+        by_partition, merged = defaultdict(list), set()
+        for folder in self.version().folders:
+            by_partition[folder.partition].append(folder)
+        for folders in by_partition.values():
+            if len(folders) >= MAX_FOLDERS:
+                sizes, total = {folder: files.size_of(self.spark, self._path(folder)) for folder in folders}, 0
+                for place, folder in enumerate(sorted(folders, key=sizes.get)):
+                    if place < len(folders) // 2 or sizes[folder] <= total:
+                        merged.add(folder)
+                        total += sizes[folder]
+        if merged:
+            self.optimize(merged)
 
     def unclustered(self) -> "Table":
         """The same table for writes that skip the clustering shuffle, as when it will be rewritten or read once."""
@@ -145,13 +186,18 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or failed writes that the current version does not use."""
-        live = {f"{_WRITE}={folder.write}" for folder in self.version().folders}
-        names = files.names_in(self.spark, self.location)
-        return [f"{self.location}/{name}" for name in names if name.startswith(f"{_WRITE}=") and name not in live]
+        live = {self._path(folder) for folder in self.version().folders}
+        partly_live = {path.rpartition("/")[0] for path in live}
+
+        def unused(folder: str) -> list[str]:
+            paths = [f"{folder}/{name}" for name in files.names_in(self.spark, folder) if "=" in name]
+            inner = (unused(path) if path in partly_live else [path] for path in paths if path not in live)
+            return [path for paths in inner for path in paths]
 
-    @property
-    def _versions(self) -> str:
-        return f"{self.location}/_versions"
+        return [path for path in unused(self.location) if path.startswith(f"{self.location}/{_WRITE}=")]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:010d}.json"
 
     def _same_layout(self) -> Version:
         """The current version, provided that its files are laid out as this table expects."""
@@ -166,6 +212,20 @@ class Table:
             return path
         return f"{path}/{self.partition_by}={_NULL_PARTITION if folder.partition is None else folder.partition}"
 
+    def _load(self, folders: Collection[Folder], schema: StructType) -> DataFrame:
+        reader = self.spark.read.format(self.format).schema(_with_write(schema))
+        rows = reader.load([self._path(folder) for folder in folders], basePath=self.location)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _add(
+        self, before: Version, rows: DataFrame, notes: Mapping[str, object] | None, null_columns: NullColumns | None
+    ) -> None:
+        schema = _widened(before.schema, rows.schema)
+        written = self._write(rows)
+        if null_columns:
+            schema = _widened(schema, null_columns(self._load(written, rows.schema)))
+        self._publish(before, schema, [*before.folders, *written], notes)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return cluster(rows, self.cluster_by, self.partition_by, self.rows_per_file)
 
@@ -176,8 +236,8 @@ class Table:
             return self._save(self._clustered(rows))
 
     def _save(self, rows: DataFrame) -> list[Folder]:
-        write = uuid.uuid4().hex
-        path = f"{self.location}/{_WRITE}={write}"
+        path = files.own_folder(f"{self.location}/{_WRITE}=")
+        write = path.rpartition("=")[2]
         writer = rows.write.format(self.format).option("maxRecordsPerFile", self.rows_per_file)
         if self.partition_by is None:
             writer.save(path)
@@ -193,8 +253,11 @@ class Table:
     ) -> None:
         """Make the folders current. This fails if another writer has published since `before` was read."""
         notes = {**before.notes, **(notes or {})}
-        version = Version(before.number + 1, schema.toNullable(), tuple(folders), notes, self.partition_by, self.format)
-        files.create_text(self.spark, f"{self._versions}/{version.number:010d}.json", version.to_json())
+        keeps_order = set(folders).isdisjoint(before.folders) or tuple(before.clustered_by) == self.cluster_by
+        is_whole = len({folder.partition for folder in folders}) == len(folders)
+        layout = self.partition_by, self.format, list(self.cluster_by) if keeps_order and is_whole else []
+        version = Version(before.number + 1, schema.toNullable(), tuple(folders), notes, *layout)
+        files.create_text(self.spark, self._version_file(version.number), version.to_json())
         self._register(version)
 
     def _register(self, version: Version) -> None:
@@ -206,15 +269,19 @@ class Table:
         )
         # A changed definition gets a table of its own, so the view works until the moment it is switched.
         backing = f"{self.name}_files_{zlib.crc32(definition.encode()):08x}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {backing} {definition}")
+        if not self.spark.catalog.tableExists(backing):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {backing} {definition}")
+            self._declared.pop(backing, None)
 
         partitions, live = [], []
         for folder in version.folders:
-            values = ", ".join(f"{key} = {sql_literal(value)}" for key, value in zip(keys, folder))
-            partitions.append(f"PARTITION ({values})")
+            if folder not in self._declared.get(backing, ()):
+                values = ", ".join(f"{key} = {sql_literal(value)}" for key, value in zip(keys, folder))
+                partitions.append(f"PARTITION ({values})")
             live.append(sql_literal("/".join(str(value) for value in folder if value is not None)))
         if partitions:
             self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self._declared[backing] = set(version.folders)
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(
             f"{verb} VIEW {self.name} AS SELECT {', '.join(map(quoted, version.schema.names))} FROM {backing} "

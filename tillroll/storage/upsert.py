@@ -27,6 +27,7 @@ def upsert(
     `replaces` gets the new and the stored row as structs and says whether the new one wins, in which case it wins
     whole, nulls included. The first upsert creates the table, and new source columns widen it. Only partitions
     that gain or lose a row are rewritten, and nothing is when no row changes, so repeating an upsert is harmless.
+    A table with `cluster_by` is compacted and clustered afterwards, unless it is so already.
 
     A source with a null or repeated key is refused; turn `check_key` off only for one that was just grouped by
     that key. Any failure leaves the table as it was.
@@ -53,6 +54,8 @@ def upsert(
         table.append(winners.unionByName(others, allowMissingColumns=True), replacing=touched)
     else:
         table.register()
+    if not table.is_clustered():
+        table.optimize()
     return compared.select(key, F.col("_action").alias("action"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.plans.bronze import as_bronze
 from tillroll.sources.json_files import decode_json, read_json
 from tillroll.sources.reader import expected_columns
-from tillroll.sources.records import WHOLE_FILE_BYTES, file_origin, only_records
+from tillroll.sources.records import WHOLE_FILE_BYTES, file_origin, is_compressed, only_records
 from tillroll.sources.spec import Source
 from tillroll.storage.table import Table
 from tillroll.streaming.batches import Batch, for_each_batch
@@ -24,14 +24,14 @@ def load_files(
 ) -> StreamingQuery:
     """Append the expected columns of each JSON file in the source's folder to its bronze table, exactly once.
 
-    The stream carries the content of ordinary files. Of a large one it carries only the path, and the batch then
-    reads that file split over many tasks.
+    The stream carries the content of ordinary files. Of a large or compressed one it carries only the path, and the
+    batch then reads that file as a batch load would.
     """
     if source.format != "json":
         raise ValueError(f"Source {source.name} is {source.format}, but only JSON files can be streamed")
     reader = bronze.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     landed = reader.load(source.path, maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=_ANY_AGE)
-    is_small = F.col("length") <= whole_file_bytes
+    is_small = (F.col("length") <= whole_file_bytes) & ~is_compressed()
     small = landed.where(is_small).select(*file_origin(), F.col("content").cast("string"))
     large = landed.where(~is_small).select("path")
 
