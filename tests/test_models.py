@@ -1,6 +1,5 @@
 """Learned models, measured on held-out rows or against brute force."""
 
-import os
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -8,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, duck, rows_of
+from tests.support import assert_matches_sql, assert_rows, duck, rows_of, sample_folder
 from tillroll.models.categories import predict_sub_categories
 from tillroll.models.forecast import forecast_next_year
 from tillroll.models.margins import score_loss_risk
@@ -109,11 +108,23 @@ def test_one_training_product_or_none(spark, first_row_no, predicted):
 
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.6), ("sf0.1", 0.8)])
 def test_sub_categories_of_held_out_products_are_mostly_right(spark, scale, accuracy):
-    result = models.fill_missing_categories(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    result = models.fill_missing_categories(spark, sample_folder(scale))
     is_right = [actual == predicted for _, role, actual, predicted in rows_of(result) if role == "test"]
     assert np.mean(is_right) >= accuracy
 
 
+def test_every_word_of_a_huge_vocabulary_counts(spark):
+    words = 70_000
+    products = spark.range(2 * words).selectExpr(
+        f"id * 5 + int(id < {words}) AS row_no",
+        "string(id) AS product_id",
+        f"string(id % {words} % 7) AS sub_category",
+        f"translate(string(id % {words}), '0123456789', 'abcdefghij') AS product_name",
+    )
+    tested = predict_sub_categories(products).where("role = 'test' AND predicted_sub_category = sub_category")
+    assert tested.count() == words
+
+
 def test_forecast_equals_a_general_least_squares_fit(spark):
     months = np.arange(24_255, 24_255 + 31)
     profits = np.random.default_rng(1).normal(100, 30, len(months))
@@ -174,7 +185,7 @@ def test_an_account_that_has_nearly_everything_is_offered_the_rest(spark):
 
 
 def test_recommendations_foresee_more_purchases_than_best_sellers_do(spark):
-    data = DataFolder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    data = DataFolder(spark, sample_folder("sf0.1"))
     (_, past), (_, later) = (orders_per_purchase(duck(data.path), period) for period in (IS_PAST, f"NOT {IS_PAST}"))
     best_sellers = Counter(product for bought in past.values() for product in bought).most_common()
     plain_offers = [

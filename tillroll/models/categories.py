@@ -1,40 +1,58 @@
-"""Sub-categories learned from product names, by naive Bayes on their words."""
+"""Sub-categories learned from product names, by naive Bayes on their words.
+
+The model is a table of counts by word and sub-category. It has every word, and never leaves the executors.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_filled
+from tillroll.operators.joins import lookup
 from tillroll.plans.lines import first_records
 from tillroll.storage.scratch import materialize
 
 # One in this many filed products is held out of training, so that the model's accuracy can be measured.
 HOLD_OUT_EVERY = 5
 
-_VOCABULARY = 1 << 16
 _SMOOTHING = 0.1
 
 
 def predict_sub_categories(product_rows: DataFrame) -> DataFrame:
-    """Every product with its `role` (`train`, `test` or `missing`) and the sub-category that its name suggests."""
+    """Every product with its `role` (`train`, `test` or `missing`) and the sub-category that its name suggests.
+
+    That is the likeliest of those that share a word with the name, or else the most frequent one.
+    """
     is_held_out = F.col("row_no") % HOLD_OUT_EVERY == 0
     role = F.when(~is_filled("sub_category"), "missing").when(is_held_out, "test").otherwise("train")
-    # Going through both cases also equates spellings such as ß and SS. The empty word keeps every bag non-empty.
+    # Going through both cases also equates spellings such as ß and SS.
     folded = F.upper(F.lower(F.coalesce("product_name", F.lit(""))))
-    words = F.array_union(F.regexp_extract_all(folded, F.lit(r"\p{L}+"), 0), F.lit([""]))
+    words = F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit(r"\p{L}+"), 0)))
     products = materialize(
-        first_records(product_rows, "product_id", "row_no", "sub_category", "product_name").select(
-            "product_id", role.alias("role"), "sub_category", words.alias("words")
-        )
+        first_records(product_rows, "product_id", "row_no", "sub_category", "product_name")
+        .select("product_id", role.alias("role"), "sub_category", words.alias("words"))
+        .withColumn("bag", F.unhex(F.md5(F.concat_ws(" ", "words"))))
     )
-    training = products.where("role = 'train'")
-    if training.isEmpty():
-        return products.drop("words").withColumn("predicted_sub_category", F.lit(None).cast("string"))
-
-    bags = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY).fit(training)
-    labels = StringIndexer(inputCol="sub_category", outputCol="label").fit(training)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(labels.transform(bags.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_sub_category", labels=labels.labels)
-    predicted = names.transform(model.transform(bags.transform(products)))
-    return predicted.select("product_id", "role", "sub_category", "predicted_sub_category")
+    training = products.where("role = 'train'").withColumnRenamed("sub_category", "label")
+    totals = F.count("*").alias("products"), F.sum(F.size("words")).alias("mentions")
+    labels = materialize(training.groupBy("label").agg(*totals))
+    (most_frequent,) = labels.agg(F.max(F.struct("products", "label"))["label"]).first()
+
+    likeliest = _likeliest_labels(products.select("bag", "words").distinct(), training, labels)
+    predicted = F.coalesce("label", F.lit(most_frequent)).alias("predicted_sub_category")
+    return lookup(products, {"bag": materialize(likeliest)}, "left").select(*products.columns[:3], predicted)
+
+
+def _likeliest_labels(bags: DataFrame, training: DataFrame, labels: DataFrame) -> DataFrame:
+    """A score starts as if the label had none of the bag's known words, and gains for each that it has."""
+    counts = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    gain = F.struct("label", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))
+    vocabulary = materialize(counts.groupBy("word").agg(F.collect_list(gain).alias("gains")))
+
+    known = lookup(bags.select("bag", F.explode("words").alias("word")), {"word": vocabulary})
+    gathered = known.groupBy("bag").agg(F.count("*").alias("known"), F.flatten(F.collect_list("gains")).alias("gains"))
+    offers = gathered.select("bag", "known", F.inline("gains")).groupBy("bag", "known", "label")
+    unseen = F.log(_SMOOTHING / (F.col("mentions") + _SMOOTHING * vocabulary.count()))
+    # Rounding keeps the order in which the gains were added from deciding a tie.
+    score = F.round(F.log("products") + F.col("known") * unseen + F.col("gain"), 9)
+    scored = lookup(offers.agg(F.sum("gain").alias("gain")), {"label": labels})
+    return scored.groupBy("bag").agg(F.max(F.struct(score, "label"))["label"].alias("label"))

@@ -1,5 +1,8 @@
 """The amounts charged, checked against the price list."""
 
+import decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,39 +31,47 @@ def price_mismatches(order_rows: DataFrame, product_rows: DataFrame) -> DataFram
         on="unit_price",
         tiebreak="row_id",
     )
-    below, above = F.col("earlier.unit_price"), F.col("later.unit_price")
-    nearest = F.when(_gap(above) < _gap(below), above).otherwise(F.coalesce(below, above))
-    list_price = F.col("list_price")
-    expected = F.coalesce(_exact_amount(list_price).cast("double"), _rough_amount(list_price))
-    return (
-        placed.withColumn("list_price", nearest)
-        .where(_gap(list_price) > TOLERANCE)
-        .select("row_id", "product_id", "price", "list_price", expected.alias("expected_price"))
-    )
+    neighbours = F.array_compact(F.array("earlier.unit_price", "later.unit_price"))
+    judged = placed.withColumn("nearest", _nearest_mismatch(neighbours))
+    return judged.where("nearest IS NOT NULL").select("row_id", "product_id", "price", "nearest.*")
 
 
 def _doubtful(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """The lines that neither the lowest nor the highest list price plainly explains, with their `unit_price`."""
     extremes = prices.groupBy("product_id").agg(F.min("unit_price").alias("low"), F.max("unit_price").alias("high"))
-    rough_gap = F.least(*(F.abs(_rough_amount(F.col(end)) - F.col("price")) for end in ("low", "high")))
-    # Doubles are good enough to clear a line that is well within the tolerance. The others get exact decimals.
-    is_doubtful = rough_gap + F.abs("price") * 1e-12 > 0.9 * TOLERANCE
+    is_doubtful = F.least(*(_gap_at_most(F.col(end)) for end in ("low", "high"))) > 0.9 * TOLERANCE
     # Where nothing is charged for, all prices are equally far off and the lowest is the one to report.
     unit_price = F.coalesce(F.expr("try_divide(price, quantity * (1 - discount))"), "low")
     doubtful = lookup(lines, {"product_id": extremes}).where(is_doubtful)
     return doubtful.select(*lines.columns, unit_price.alias("unit_price"))
 
 
-def _exact_amount(list_price: Column) -> Column:
-    """What the line should cost at that price, as a decimal; null if the figures are too large for one."""
-    units_charged = F.expr("try_cast(quantity * (1 - try_cast(discount AS decimal(16,8))) AS decimal(17,8))")
-    return list_price.try_cast("decimal(20,8)") * units_charged
+def _gap_at_most(list_price: Column) -> Column:
+    """The distance in doubles plus all that rounding can have hidden. That is good enough to clear most lines."""
+    undiscounted = list_price * F.col("quantity")
+    magnitude = F.abs("price") + F.abs(undiscounted) * (1 + F.abs("discount"))
+    return F.abs(undiscounted * (1 - F.col("discount")) - F.col("price")) + magnitude * 1e-14
+
+
+def _nearest_mismatch(list_prices: Column) -> Column:
+    """The nearest `list_price` and its `expected_price`, or null if that is within the tolerance.
+
+    A product of two doubles and a quantity can need more than Spark's 38 digits, so Python's decimals work it out.
+    """
 
+    def exact(number: float) -> decimal.Decimal:
+        return decimal.Decimal(repr(number))
 
-def _rough_amount(list_price: Column) -> Column:
-    return list_price * F.expr("quantity * (1 - discount)")
+    def judge(offers: list[float], price: float, quantity: int, discount: float) -> tuple[float, float] | None:
+        units = quantity * (1 - exact(discount))
+        gap, nearest = min((abs(exact(offer) * units - exact(price)), offer) for offer in offers)
+        return (nearest, float(exact(nearest) * units) + 0.0) if gap > exact(TOLERANCE) else None
 
+    @F.arrow_udf("list_price double, expected_price double")
+    def judge_all(*columns: pa.Array) -> pa.Array:
+        with decimal.localcontext(prec=decimal.MAX_PREC):
+            verdicts = list(map(judge, *(column.to_pylist() for column in columns)))
+        return pa.array(verdicts, pa.struct({"list_price": pa.float64(), "expected_price": pa.float64()}))
 
-def _gap(list_price: Column) -> Column:
-    exact = (_exact_amount(list_price) - F.expr("try_cast(price AS decimal(30,12))")).cast("double")
-    return F.abs(F.coalesce(exact, _rough_amount(list_price) - F.col("price")))
+    # Otherwise Spark would run the function once to filter and once more to select.
+    return judge_all.asNondeterministic()(list_prices, "price", "quantity", "discount")
