@@ -16,9 +16,12 @@ import pyarrow.parquet as pq
 from tests.workbook_writer import rows_xml, workbook
 
 _TYPES = {"long": pa.int64(), "double": pa.float64(), "time": pa.timestamp("us", "UTC"), "binary": pa.binary()}
+_ORDER_COLUMNS = """
+    row_no:long row_id:long order_id order_date ship_date ship_mode customer_id product_id quantity:long price:double
+    discount:double profit:double landed_at:time"""
 COLUMNS = {
-    "raw_orders": "row_no:long row_id:long order_id order_date ship_date ship_mode customer_id product_id "
-    "quantity:long price:double discount:double profit:double landed_at:time",
+    "raw_orders": _ORDER_COLUMNS,
+    "manual_orders": _ORDER_COLUMNS,
     "raw_customers": "row_no:long customer_id customer_name email phone address segment country city state "
     "postal_code region landed_at:time",
     "raw_products": "row_no:long product_id category sub_category product_name state price_per_product:double "
@@ -47,6 +50,10 @@ HAND_TYPED = [
     *("Fri 5 Mar 2021", "5th of March 2021", "Friday, April 14, 2023", "Apr. 12th, 21", "1-Apr-22", "21.8.22"),
     *("2021.01.12", "1/1/2024 2:11 PM", "2021-01-09T20:40:00+09:00", "2021-01-07T08:39:00Z", "March 2021", "30.2.23"),
 ]
+LOOSE = [
+    *("Sept 5 99", "Mar-05-21", " 5.  March 2021", "2021 March 5th", "05MAR2021", "21 8 2022", "1/1/1903", "1/1/1904"),
+    *("Sun, 2021-03-05 23:30:07.250 -0800", "March 5, 2021 at 2:30 PM", "Sept 5", "1 2 3", "32/1/21", "Sept 31 2021"),
+]
 CATEGORIES = ["Yard", "Yard", "Desk", "desk", "Café ", "", None]
 SUB_CATEGORIES = ["Pots", "Hoses", "Pens", "Pads, Books", "\U0001f600", "\uffee", " ", "", None]
 PRODUCT_NAMES = ['Clay Pot, 9"', "CLAY POT", "Back\\slash Pen", "Große Pads", "GROSSE PADS", "", None]
@@ -114,6 +121,10 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             "profit": pick(PROFITS),
         }
 
+    def typed_in() -> dict:
+        order_id = pick([an_id("M", 900), an_id("M", 900), "a\r\n\x00_x000D_ <&>"])
+        return {**order(), "order_id": order_id, "order_date": pick(DATES + HAND_TYPED + LOOSE * 2)}
+
     def customer() -> dict:
         mailbox, line = chance.randrange(90), chance.randrange(90)
         return {
@@ -159,6 +170,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             dict(zip(("rule_id", "rule_set", "table_name", "column_name", "rule_text"), (number, *rule)))
             for number, rule in enumerate(RULES)
         ],
+        "manual_orders": feed(700, typed_in),
     }
 
 
@@ -179,7 +191,9 @@ def _order_files(batches: list[list[dict]]) -> list[str]:
         *("", " \n", "[]", "[\n]\n", "{}", "null", "7", '[{"Order ID": "x"}, 1]', '[{"Order ID": "x"}, null]'),
         *('[[{"Order ID": "x"}]]', '{"Order ID": "x"}\n{"Order ID": "y"}', '{"Order ID": "x"}, {"Order ID": "y"}'),
         *('[{"Order ID": "x"}] end', '[{"Order ID": "x"}]]', "[{'Order ID': 'x'}]"),
-        *('[{"Profit": NaN}]', '[{"Profit": 01}]'),
+        *('[{"Profit": NaN}]', '[{"Profit": 01}]', '[{"Order ID": "x"}],[]] junk', '{"Order ID": "x"}],[]] junk'),
+        *('{"Order ID": "x"', '{"Order ID": "x"}}', '[{"Order ID": "x"}]{', '[{"Order ID": {"a": [1,]}}]'),
+        '[{"Order ID": "cased", "profit": 1, "PROFIT": "2", "": 3}]',
         "",
     ]
 

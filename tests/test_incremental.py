@@ -4,8 +4,9 @@ import pytest
 
 from tests.support import assert_rows
 from tillroll.operators.rules import load_rules
-from tillroll.plans.gold import backfill_year
+from tillroll.plans.gold import backfill_year, build_gold
 from tillroll.plans.incremental import apply_orders
+from tillroll.plans.silver import build_silver, cleanse_feed
 from tillroll.storage.table import Table
 
 FIRST = [
@@ -25,12 +26,20 @@ TOTALS = [(2021, Decimal(1), 1), (2023, Decimal(16), 1), (2024, Decimal(264), 2)
 
 
 @pytest.fixture
-def apply(spark, warehouse):
-    customers = spark.sql("SELECT 'Bo' AS customer_name, 'C' AS customer_id, 'Keth' AS country")
-    products = spark.sql("SELECT 'P' AS product_id, 'Yard' AS category, 'Pots' AS sub_category")
-    columns = ["row_no", "order_id", "order_date", "customer_id", "product_id", "profit"]
-    rules = load_rules(spark)
-    return lambda rows: apply_orders(warehouse, spark.createDataFrame(rows, columns), customers, products, rules)
+def dimensions(spark):
+    return {
+        "customers": spark.sql("SELECT 'Bo' AS customer_name, 'C' AS customer_id, 'Keth' AS country"),
+        "products": spark.sql("SELECT 'P' AS product_id, 'Yard' AS category, 'Pots' AS sub_category"),
+    }
+
+
+@pytest.fixture
+def apply(spark, warehouse, dimensions):
+    return lambda rows: apply_orders(warehouse, order_rows(spark, rows), *dimensions.values(), load_rules(spark))
+
+
+def order_rows(spark, rows):
+    return spark.createDataFrame(rows, ["row_no", "order_id", "order_date", "customer_id", "product_id", "profit"])
 
 
 def totals(warehouse):
@@ -50,7 +59,7 @@ def test_an_earlier_row_that_lands_late_moves_its_order_and_other_years_stay_unt
     assert [table.version() for table in tables] == versions
 
 
-@pytest.mark.parametrize("failing", ["sales_snapshot", "order_ledger"])
+@pytest.mark.parametrize("failing", ["sales_snapshot", "enriched", "order_ledger"])
 def test_an_update_that_fails_between_its_tables_can_be_repeated(warehouse, apply, monkeypatch, failing):
     publish = Table._publish
 
@@ -67,14 +76,45 @@ def test_an_update_that_fails_between_its_tables_can_be_repeated(warehouse, appl
     assert_rows(totals(warehouse), TOTALS)
 
 
-def test_a_table_from_a_full_refresh_is_not_updated_as_if_it_had_a_ledger(spark, warehouse, apply):
+def test_increments_follow_full_builds_in_any_order(spark, warehouse, dimensions, apply):
+    def build_in_full(rows):
+        bronze = {feed: table.selectExpr("*", "1L AS row_no") for feed, table in dimensions.items()}
+        build_silver(warehouse, {**bronze, "orders": order_rows(spark, rows)}, load_rules(spark), ["row_no"])
+        build_gold(warehouse)
+
+    build_in_full(FIRST[1:3])
+    apply(FIRST[3:] + LATER[2:3])
+    build_in_full(FIRST + LATER[2:4])
+    apply(LATER)
+    assert_rows(warehouse.snapshot.read().select("order_year", "total_profit"), [total[:2] for total in TOTALS])
+
+
+def test_new_orders_are_added_without_reading_stored_enriched_rows(warehouse, apply, monkeypatch):
+    apply(FIRST)
+    load, stored, read = Table._load, warehouse.enriched.version().folders, set()
+
+    def recording(table, folders, schema):
+        read.update(folders)
+        return load(table, folders, schema)
+
+    monkeypatch.setattr(Table, "_load", recording)
+    apply(LATER[1:])
+    assert read.isdisjoint(stored)
+    assert_rows(totals(warehouse), [TOTALS[0], (2022, Decimal(2), 1), TOTALS[2]])
+
+
+@pytest.mark.parametrize("had_a_ledger", [False, True])
+def test_a_table_that_was_overwritten_behind_the_ledgers_back_is_not_updated(spark, warehouse, apply, had_a_ledger):
+    if had_a_ledger:
+        apply(FIRST)
     warehouse.enriched.unclustered().overwrite(spark.sql("SELECT 'A' AS order_id, 2021 AS order_year"))
     with pytest.raises(ValueError, match="without a ledger"):
         apply(LATER)
 
 
-def test_a_backfill_without_orders_empties_its_year_only(warehouse, apply):
+def test_a_backfill_without_orders_empties_its_year_only(spark, warehouse, dimensions, apply):
     apply(FIRST)
     untouched = warehouse.snapshot.read([2021, 2024]).inputFiles()
-    backfill_year(warehouse.snapshot, warehouse.enriched.read([2021]), 2022)
+    orders = cleanse_feed("orders", order_rows(spark, FIRST[:1]), load_rules(spark), ["row_no"])
+    backfill_year(warehouse.snapshot, orders, *dimensions.values(), 2022)
     assert sorted(warehouse.snapshot.read().inputFiles()) == sorted(untouched)

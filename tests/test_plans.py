@@ -4,10 +4,13 @@ import re
 from collections import Counter
 
 from tests.support import duck, plan_of, rows_of
-from tillroll.plans.gold import sales_snapshot
+from tillroll.plans.gold import backfill_year, sales_snapshot
+from tillroll.plans.silver import DIMENSIONS
 from tillroll.plans.warehouse import OWN_ID
 from tillroll.queries import cleansing, quality, sales
 from tillroll.queries.data import DataFolder
+from tillroll.storage.scratch import materialize
+from tillroll.storage.table import Table
 
 
 def test_cleansing_reads_few_columns_pushes_its_filters_and_reduces_before_the_shuffle(spark, sample_dir):
@@ -27,6 +30,15 @@ def test_the_snapshot_shuffles_orders_only_to_deduplicate_and_to_sum(spark, samp
 def test_large_dimensions_are_joined_on_salted_keys(spark, sample_dir, no_broadcast):
     plan = plan_of(DataFolder(spark, sample_dir).enriched())
     assert sorted(re.findall(r"SortMergeJoin \[_salt#\d+L, (\w+)#", plan)) == ["customer_id", "product_id"]
+    assert "raw_orders" not in plan and "hashpartitioning(order_id" not in plan, "the orders are deduplicated once"
+
+
+def test_a_backfill_filters_its_year_in_the_scan(spark, sample_dir, warehouse, no_broadcast, monkeypatch):
+    data, plans = DataFolder(spark, sample_dir), []
+    monkeypatch.setattr(Table, "append", lambda table, rows, replacing: plans.append(plan_of(rows)))
+    backfill_year(warehouse.snapshot, materialize(data.cleansed("orders")), *map(data.stored, DIMENSIONS), 2023)
+    scans = [line for line in plans[0].splitlines() if "FileScan" in line and "stored_" not in line]
+    assert scans and all("year(order_date" in scan for scan in scans)
 
 
 def test_top_customers_are_limited_before_the_shuffle(spark, sample_dir):

@@ -14,6 +14,8 @@ from tillroll.queries import (
     models_sql,
     quality,
     quality_sql,
+    refresh,
+    refresh_sql,
     sales,
     sales_sql,
     silver,
@@ -23,6 +25,7 @@ from tillroll.queries import (
 )
 
 EXPECTED = {
+    refresh.refresh_hand_typed_orders: refresh_sql.HAND_TYPED_SNAPSHOT,
     cleansing.cleanse_customers: cleansing_sql.CLEANSED_CUSTOMERS,
     cleansing.cleanse_products: cleansing_sql.CLEANSED_PRODUCTS,
     cleansing.cleanse_orders: cleansing_sql.CLEANSED_ORDERS,
@@ -30,6 +33,7 @@ EXPECTED = {
     cleansing.quarantine_rejected_rows: cleansing_sql.REJECTED_ROWS,
     cleansing.normalize_order_dates: cleansing_sql.ORDER_DATES,
     cleansing.parse_free_form_dates: cleansing_sql.SHIP_DATE_SPELLINGS,
+    cleansing.resolve_ship_dates: cleansing_sql.RESOLVED_SHIP_DATES,
     cleansing.repair_customer_names: cleansing_sql.REPAIRED_NAMES,
     quality.profile_raw_columns: quality_sql.COLUMN_PROFILES,
     quality.rule_violation_counts: quality_sql.RULE_VIOLATIONS,
@@ -56,6 +60,8 @@ EXPECTED = {
     maintenance.upsert_order_lines: maintenance_sql.UPSERTED_LINES,
     maintenance.snapshot_incremental_update: maintenance_sql.SNAPSHOT_WITH_ORDER_COUNTS,
     maintenance.backfill_one_year: maintenance_sql.BACKFILLED_SNAPSHOT,
+    maintenance.publish_snapshot_changes: maintenance_sql.SNAPSHOT_CHANGES,
+    maintenance.erase_inactive_customers: maintenance_sql.TOTALS_AFTER_ERASURE,
     sales.profit_subtotals: sales_sql.PROFIT_SUBTOTALS,
     sales.profit_year_over_year: sales_sql.YEAR_OVER_YEAR,
     sales.top_customers: sales_sql.TOP_CUSTOMERS,

@@ -10,7 +10,9 @@ from tests.support import assert_rows, rows_of
 from tests.workbook_writer import rows_xml, workbook
 from tillroll.__main__ import main
 from tillroll.config import read_config
+from tillroll.operators.conform import own_name
 from tillroll.plans import checks
+from tillroll.plans.gold import all_kpis
 from tillroll.plans.refresh import STAGES, Refresh, refresh_kpis
 from tillroll.plans.warehouse import Warehouse
 from tillroll.storage.table import Table
@@ -38,11 +40,12 @@ KPIS = [
 ]
 
 
-def deliver(folder, orders=ORDERS, customers=CUSTOMERS, order_key="Order ID"):
+def deliver(folder, orders=ORDERS, customers=CUSTOMERS, order_key="Order ID", stray=None):
     keys = (order_key, "Order Date", "Customer ID", "Product ID", "Profit")
     header = ("Customer ID", "Customer Name", "Country")
     files = {
         "orders/Orders.json": json.dumps([dict(zip(keys, order)) for order in orders], indent=1).encode(),
+        "orders/Stray.json": json.dumps(stray or []).encode(),
         "products/Products.csv": PRODUCTS,
         "customers/Customers.xlsx": workbook({"Worksheet": rows_xml([header, *customers])}),
     }
@@ -104,6 +107,25 @@ def test_a_refresh_follows_the_given_source_config_and_rule_file(spark, warehous
         Refresh(warehouse, rule_file=paths[2])
 
 
+def test_misspelt_and_stray_columns_stop_no_refresh_not_even_a_restarted_one(warehouse, tmp_path):
+    stray = {"profit": 500, "Order_ID": "O7", "_file_id": 1, **{f"key {n}": n for n in range(1001)}}
+    landing = deliver(tmp_path, stray=stray)
+    (tmp_path / "products" / "More.csv").write_text("Product ID,Sub Category\nP3,Hoses\n")
+    Refresh(warehouse, landing=landing, run_id="one").run(stop_after="silver_customers")
+    resumed = Refresh(warehouse, landing=landing, run_id="one")
+    resumed.run()
+    assert_rows(all_kpis(warehouse.snapshot.read()), KPIS)
+    bronze = resumed.tables()["bronze_orders"].read()
+    kept = list(zip(map(own_name, bronze.schema), bronze.where("key_1000 = '1000'").first()))
+    assert ("profit", "500") in kept and ("Order_ID", "O7") in kept and ("Profit", None) in kept
+
+
+def test_free_form_dates_are_read_on_request_and_huge_profits_are_kept(warehouse, tmp_path):
+    landing = deliver(tmp_path, [("O1", "Fri 5 Mar 2021", "C1", "P1", 1e16), ("O2", "3/5/2021", "C1", "P1", 0.01)])
+    Refresh(warehouse, landing=landing, free_form_dates=True).run()
+    assert rows_of(warehouse.snapshot.read()) == [("Yard", "Pots", "C1", 2021, Decimal("10000000000000000.01"), 2, 1)]
+
+
 def test_a_delivery_without_ids_stops_before_silver(warehouse, tmp_path):
     refresh = Refresh(warehouse, landing=deliver(tmp_path, order_key="Order No"))
     with pytest.raises(checks.CheckFailed, match="order_id"):

@@ -1,5 +1,6 @@
 """Streams that crash midway and restart still give the results that SQL states."""
 
+import gzip
 import json
 import os
 from datetime import UTC, datetime, timedelta
@@ -9,10 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_rows
 from tests.test_queries_match_sql import EXPECTED
+from tillroll.operators.rules import load_rules
 from tillroll.queries import streams
 from tillroll.sources.spec import load_sources
-from tillroll.storage.table import Table
-from tillroll.streaming.customers import WaitingRoom
+from tillroll.storage.buckets import Buckets
+from tillroll.storage.table import MAX_FOLDERS, Table
+from tillroll.streaming import orders
+from tillroll.streaming.customers import WaitingRoom, upsert_newest
 from tillroll.streaming.landing import load_files
 from tillroll.streaming.replay import replay
 
@@ -61,8 +65,8 @@ def test_order_rows_wait_for_a_lagging_feed_and_for_ties_cut_by_a_batch(spark, w
     schema = "row_no long, customer_id string, landed_at timestamp, country string"
     room = WaitingRoom(warehouse)
 
-    def deliver(orders, customers):
-        for feed, rows in (("orders", orders), ("customers", customers)):
+    def deliver(order_rows, customers):
+        for feed, rows in (("orders", order_rows), ("customers", customers)):
             dated = [(row_no, key, START + timedelta(days=day), f"country {row_no}") for row_no, key, day in rows]
             spark.createDataFrame(dated, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / feed))
         sources = (spark.readStream.schema(schema).parquet(str(tmp_path / feed)) for feed in ("orders", "customers"))
@@ -112,3 +116,67 @@ def test_large_files_and_files_with_old_timestamps_are_loaded_too(spark, warehou
         load_files(source, bronze, warehouse.checkpoint("files"), whole_file_bytes=100).awaitTermination()
     expected = [(1, 1, 0), *((2, n + 1, n) for n in range(50))]
     assert_rows(bronze.read().select("_file_id", "_record_no", "Row_ID"), expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**40])
+def test_compressed_files_are_loaded_on_either_side_of_the_size_switch(spark, warehouse, tmp_path, whole_file_bytes):
+    (source,) = load_sources(spark, ["orders"], landing=str(tmp_path))
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "1.json.gz").write_bytes(gzip.compress(b'[{"Row ID": 7}, {"Row ID": 8}]'))
+    bronze = warehouse.bronze(source)
+    load_files(source, bronze, warehouse.checkpoint("files"), whole_file_bytes=whole_file_bytes).awaitTermination()
+    assert_rows(bronze.read().select("_record_no", "Row_ID"), [(1, 7), (2, 8)])
+
+
+def feed_rows(spark, start, stop):
+    """Rows that serve as orders and as customer records, with one customer for each order."""
+    return spark.range(start, stop, numPartitions=1).selectExpr(
+        *("id AS row_no", "md5(string(id)) AS order_id", "'1/1/2024' AS order_date", "string(id) AS customer_id"),
+        *("'P' AS product_id", "1D AS profit", "'Bo' AS customer_name", "'Keth' AS country"),
+        "timestamp_seconds(id) AS landed_at",
+    )
+
+
+def trickle(spark, folder, start, table, batches):
+    """Run a stream on a large batch and then on single rows. Returns the table's folders after each batch."""
+    folder.mkdir()
+    rows, history = feed_rows(spark, 0, 5000), []
+    running = start(spark.readStream.schema(rows.schema).parquet(str(folder)))
+    try:
+        for number in range(5000, 5001 + batches):
+            rows.write.mode("append").parquet(str(folder))
+            running.processAllAvailable()
+            history.append(set(table.version().folders))
+            rows = feed_rows(spark, number, number + 1)
+    finally:
+        running.stop()
+    return history
+
+
+def test_small_batches_keep_the_folders_few_and_leave_large_ones_unread(spark, warehouse, tmp_path, monkeypatch):
+    table, load, read = warehouse.table("orders", "orders"), Table._load, set()
+    monkeypatch.setattr(Table, "_load", lambda self, some, schema: read.update(some) or load(self, some, schema))
+
+    def start(rows):
+        return orders.append_cleansed(rows, load_rules(spark), table, warehouse.checkpoint("it"), "50 milliseconds")
+
+    history = trickle(spark, tmp_path / "inbox", start, table, batches=20)
+    assert max(map(len, history)) < MAX_FOLDERS and history[0] < history[-1] and read.isdisjoint(history[0])
+    assert spark.table(table.name).count() == 5020
+
+
+@pytest.mark.parametrize("job", ["snapshot", "dimension"])
+def test_a_batch_of_one_row_rewrites_one_bucket(spark, warehouse, tmp_path, job):
+    buckets = Buckets.of(warehouse.table(job, job), "customer_id", 6, "order_year" if job == "snapshot" else None)
+    customers = feed_rows(spark, 0, 6000).select("customer_name", "customer_id", "country")
+    products = spark.sql("SELECT 'P' AS product_id, 'Yard' AS category, 'Pots' AS sub_category")
+    settings = load_rules(spark), buckets, warehouse.checkpoint(job), "50 milliseconds"
+
+    def start(rows):
+        if job == "snapshot":
+            return orders.maintain_snapshot(rows, customers, products, *settings)
+        return upsert_newest(rows, *settings)
+
+    history = trickle(spark, tmp_path / "inbox", start, buckets.table, batches=3)
+    assert all(len(after) == 6 and len(after - before) == 1 for before, after in zip(history, history[1:]))
+    assert buckets.table.read().count() == 5003

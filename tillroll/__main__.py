@@ -24,6 +24,7 @@ def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
         run_id=arguments.run_id,
         extras=arguments.extras,
         strict_dates=arguments.strict_dates,
+        free_form_dates=arguments.free_form_dates,
     )
     print(f"Run {refresh.run_id}; pass it as --run-id to resume.", flush=True)
     print("Stages run:", ", ".join(refresh.run(arguments.stop_after)) or "none")
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     refresh.add_argument("--extras", choices=("keep", "null", "drop"), default="keep", help="for unexpected columns")
     refresh.add_argument("--strict-dates", action="store_true", help="fail on an unreadable order date")
+    refresh.add_argument("--free-form-dates", action="store_true", help="also read hand-typed order dates")
     refresh.set_defaults(command=_refresh)
 
     report = commands.add_parser("kpi", parents=[located], help="report profit from the sales snapshot")

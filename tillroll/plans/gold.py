@@ -1,14 +1,20 @@
 """Gold: the sales snapshot, and the profit KPIs that are answered from it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL
 from tillroll.operators.joins import union_all
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.silver import RECOVERED, enrich
+from tillroll.plans.warehouse import BUILT_FROM, Warehouse
+from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.storage.table import Table
 
 GRAIN = ["category", "sub_category", "customer_id", "order_year"]
+# What a snapshot may count in each group, besides totalling its profit.
+COUNTS = {"order_count": "count(*)", "recovered_count": f"count_if({RECOVERED})"}
 
 # Each KPI is total profit by these columns.
 KPIS = {
@@ -19,19 +25,57 @@ KPIS = {
 }
 
 
-def sales_snapshot(enriched: DataFrame, *measures: Column) -> DataFrame:
-    """Total profit, and any further `measures`, by category, sub-category, customer and year."""
-    return enriched.groupBy(*GRAIN).agg(F.sum("profit").cast(TOTAL).alias("total_profit"), *measures)
+def sales_snapshot(enriched: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """Total profit, and any of the `COUNTS`, by category, sub-category, customer and year."""
+    counted = (F.expr(COUNTS[name]).alias(name) for name in counts)
+    return enriched.groupBy(*GRAIN).agg(F.sum("profit").cast(TOTAL).alias("total_profit"), *counted)
+
+
+def add_up(*snapshots: DataFrame) -> DataFrame:
+    """The snapshot of the orders of several snapshots together."""
+    parts = union_all(snapshots)
+    return parts.groupBy(*GRAIN).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in GRAIN))
 
 
 def build_gold(warehouse: Warehouse) -> None:
-    """Overwrite the snapshot from the stored enriched orders."""
-    warehouse.snapshot.overwrite(sales_snapshot(warehouse.enriched.read()))
+    """Overwrite the snapshot from the stored enriched orders. Where dates were recovered, it tells how many."""
+    enriched = warehouse.enriched.read()
+    totals = sales_snapshot(enriched, list(COUNTS) if RECOVERED in enriched.columns else ())
+    warehouse.snapshot.overwrite(totals, {BUILT_FROM: warehouse.enriched.version().folders})
+
+
+def backfill_year(snapshot: Table, orders: DataFrame, customers: DataFrame, products: DataFrame, year: int) -> None:
+    """Rebuild one year of the snapshot, joining only that year's orders. Other years stay as they were reported."""
+    enriched = enrich(orders.where(F.year("order_date") == year), customers, products)
+    snapshot.append(sales_snapshot(enriched, counts_of(snapshot)), replacing=[year])
+
+
+def counts_of(snapshot: Table) -> list[str]:
+    """Those of the `COUNTS` that a stored snapshot has."""
+    return [name for name in snapshot.version().schema.names if name in COUNTS]
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each group that differs, with its `change` (`insert`, `update` or `delete`), `old_profit` and `new_profit`."""
+    sides = union_all(
+        rows.selectExpr(*GRAIN, f"total_profit AS {side}_profit", f"true AS in_{side}")
+        for side, rows in (("old", old), ("new", new))
+    )
+    paired = sides.groupBy(*GRAIN).agg(*(F.max(name).alias(name) for name in sides.columns if name not in GRAIN))
+    change = "CASE WHEN in_old IS NULL THEN 'insert' WHEN in_new IS NULL THEN 'delete' ELSE 'update' END AS change"
+    differing = paired.where("NOT (in_old <=> in_new AND old_profit <=> new_profit)")
+    return differing.selectExpr(*GRAIN, change, "old_profit", "new_profit")
+
 
+@scratch_scope()
+def replace_and_publish(snapshot: Table, totals: DataFrame, changes: Table) -> None:
+    """Overwrite the snapshot with `totals`, and `changes` with what turns a copy of the old one into the new one.
 
-def backfill_year(snapshot: Table, enriched: DataFrame, year: int) -> None:
-    """Rebuild one year of the snapshot from `enriched`. The other years stay as they were reported."""
-    snapshot.append(sales_snapshot(enriched.where(F.col("order_year") == year)), replacing=[year])
+    The changes are written first, so a run that fails in between finds the same ones again.
+    """
+    totals = materialize(totals)
+    changes.overwrite(snapshot_changes(snapshot.read() if snapshot.exists() else totals.limit(0), totals))
+    snapshot.overwrite(totals)
 
 
 def kpi(snapshot: DataFrame, name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Bring stored facts up to date with newly landed order rows, without reading the old ones again."""
+"""Bring stored facts up to date with newly landed order rows, without reading the old ones again.
+
+The ledger feeds the enriched table, and that feeds the snapshot. Each notes in `BUILT_FROM` which folders of the one
+before it has taken in, so it catches up from the new folders alone, and a run that fails is simply repeated.
+"""
 
 from collections.abc import Sequence
 
@@ -6,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
+from tillroll.operators.dedup import keep_first
 from tillroll.operators.joins import narrowed_to
 from tillroll.operators.rules import Rule, key_of, rules_of
-from tillroll.plans.gold import sales_snapshot
+from tillroll.plans.gold import add_up, counts_of, sales_snapshot
 from tillroll.plans.lines import current_lines
-from tillroll.plans.silver import cleanse_feed, enrich
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.silver import RECOVERED, enrich_ledger, ledger_entries, store_enriched
+from tillroll.plans.warehouse import BUILT_FROM, Warehouse
 from tillroll.storage.scratch import materialize, scratch_scope
-from tillroll.storage.table import Table
+from tillroll.storage.table import Folder, Table
 from tillroll.storage.upsert import upsert
 
 _LINE_COLUMNS = ["row_no", "order_id", "customer_id", "product_id", "quantity", "profit"]
@@ -28,46 +33,66 @@ def upsert_lines(table: Table, order_rows: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def apply_orders(
-    warehouse: Warehouse, order_rows: DataFrame, customers: DataFrame, products: DataFrame, rules: Sequence[Rule]
+    warehouse: Warehouse,
+    order_rows: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    rules: Sequence[Rule],
+    arrival: Sequence[str] = ("row_no",),
 ) -> None:
     """Update the enriched table and the snapshot so that they equal a build from all rows applied so far.
 
-    A ledger remembers the lowest `row_no` of every order, also of those that the joins dropped, since these must
-    still keep out the order's later lines. It is written last, so a run that fails earlier is simply repeated.
+    The tables may be absent, or come from a full build by the same `arrival` columns. New orders are appended and
+    their totals added. Only a year in which an order gives way to an earlier row of its own is read and rewritten.
     New files are not clustered; `Table.optimize` does that now and then.
     """
     if key_of(rules_of(rules, "orders"), order_rows) != ["order_id"]:
         raise ValueError("Incremental updates need order_id alone as the key of orders")
-    ledger = warehouse.table("order_ledger", "silver/order_ledger")
-    if warehouse.enriched.exists() and not ledger.exists():
-        raise ValueError(f"{warehouse.enriched.name} was built without a ledger, so it cannot be updated by row_no")
-    ledger.create(order_rows.select("order_id", "row_no").schema)
-    orders = cleanse_feed("orders", order_rows, rules, ["row_no"], also=["row_no"])
-    known = narrowed_to(ledger.read(), order_rows, ["order_id"]).toDF("known_id", "known_row_no")
-    winners = materialize(orders.join(known, F.expr("order_id = known_id AND known_row_no <= row_no"), "left_anti"))
-    if warehouse.snapshot.exists() and winners.isEmpty():
-        return
-    _replace_orders(warehouse.enriched.unclustered(), winners, enrich(winners.drop("row_no"), customers, products))
-    refresh_changed_years(warehouse.enriched, warehouse.snapshot.unclustered())
-    ledger.append(winners.select("order_id", "row_no"))
-
-
-def refresh_changed_years(enriched: Table, snapshot: Table) -> None:
-    """Recompute the snapshot, with its `order_count`, for the years whose enriched files changed since last time."""
-    folders = enriched.version().folders
-    built_from = {tuple(folder) for folder in snapshot.version().notes.get("built_from", [])}
-    years = {year for _, year in built_from.symmetric_difference(folders)}
-    if years or not snapshot.exists():
-        totals = sales_snapshot(enriched.read(years), F.count("*").alias("order_count"))
-        snapshot.append(totals, {"built_from": folders}, replacing=years)
-
-
-def _replace_orders(table: Table, winners: DataFrame, enriched: DataFrame) -> None:
-    """Add the winners' enriched rows. Only a year that holds an earlier row of one of them is rewritten."""
-    if not table.exists():
-        table.overwrite(enriched)
-        return
-    displaced = table.read().join(winners.select("order_id"), "order_id")
-    years = {row.order_year for row in displaced.select("order_year").distinct().collect()}
-    remaining = table.read(years).join(winners, "order_id", "left_anti")
-    table.append(enriched.unionByName(remaining), replacing=years)
+    ledger, enriched = warehouse.ledger, warehouse.enriched.unclustered()
+    entries = ledger_entries(order_rows, rules, arrival, free_form_dates=RECOVERED in ledger.version().schema.names)
+    if enriched.exists():
+        _catch_up(ledger, enriched, customers, products)
+        winners = materialize(_winners(entries, narrowed_to(ledger.read(), order_rows, ["order_id"])))
+        if not winners.isEmpty():
+            ledger.append(winners)
+            _catch_up(ledger, enriched, customers, products)
+    else:
+        ledger.overwrite(entries)
+        store_enriched(ledger, enriched, customers, products)
+    update_snapshot(enriched, warehouse.snapshot.unclustered())
+
+
+def update_snapshot(enriched: Table, snapshot: Table) -> None:
+    """Add the totals of new enriched folders, and recompute the years that lost one. A new snapshot counts orders."""
+    folders, taken_in, stored = enriched.version().folders, _taken_in(snapshot), snapshot.version()
+    counts = counts_of(snapshot) if stored.number else ["order_count"]
+    if BUILT_FROM not in stored.notes:
+        snapshot.overwrite(sales_snapshot(enriched.read(), counts), {BUILT_FROM: folders})
+    elif years := {folder.partition for folder in taken_in.symmetric_difference(folders)}:
+        recomputed = {folder.partition for folder in taken_in.difference(folders)}
+        unread = [folder for folder in folders if folder not in taken_in or folder.partition in recomputed]
+        totals = add_up(snapshot.read(years - recomputed), sales_snapshot(enriched.read_folders(unread), counts))
+        snapshot.append(totals, {BUILT_FROM: folders}, replacing=years)
+
+
+def _taken_in(table: Table) -> set[Folder]:
+    return {Folder(*folder) for folder in table.version().notes.get(BUILT_FROM, [])}
+
+
+def _winners(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries that are new or earlier than their order's present one, with the year in which that one lies."""
+    years = ledger.select("order_id", "arrival", F.array(F.year("order_date")).alias("displaced_in"))
+    present = keep_first(years, ["order_id"], ["arrival"]).withColumnRenamed("arrival", "present")
+    return entries.join(present, "order_id", "left").where("present IS NULL OR arrival < present").drop("present")
+
+
+def _catch_up(ledger: Table, enriched: Table, customers: DataFrame, products: DataFrame) -> None:
+    folders, taken_in = ledger.version().folders, _taken_in(enriched)
+    if not taken_in or not taken_in.issubset(folders):
+        raise ValueError(f"{enriched.name} was built without a ledger, or from another one; build it in full again")
+    if unread := [folder for folder in folders if folder not in taken_in]:
+        entries = ledger.read_folders(unread)
+        years = {year for (year,) in entries.select(F.explode("displaced_in")).distinct().collect()}
+        remaining = enriched.read(years).join(entries.where("displaced_in IS NOT NULL"), "order_id", "left_anti")
+        added = enrich_ledger(entries, customers, products)
+        enriched.append(added.unionByName(remaining), {BUILT_FROM: folders}, replacing=years)

@@ -11,17 +11,16 @@ from tillroll.operators.rules import Rule, load_rules, require_known_tables, rul
 from tillroll.plans import checks
 from tillroll.plans.bronze import load_source
 from tillroll.plans.gold import all_kpis, build_gold
-from tillroll.plans.silver import DIMENSIONS, cleanse_feed, enrich
+from tillroll.plans.silver import DIMENSIONS, cleanse_feed, ledger_entries, store_enriched, upsert_dimension
 from tillroll.plans.warehouse import FEEDS, OWN_ID, Warehouse
 from tillroll.session import side_by_side
 from tillroll.sources.records import ORIGIN
 from tillroll.sources.spec import Source, load_sources
 from tillroll.storage import files
-from tillroll.storage.scratch import scratch_scope
+from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.storage.table import Table
-from tillroll.storage.upsert import upsert
 
-# Each stage is named after the one table that it writes. Stages in one step run side by side.
+# Each stage is named after the table that it delivers. Stages in one step run side by side.
 STEPS = (
     ("bronze_orders", "bronze_customers", "bronze_products"),
     ("silver_customers", "silver_products", "enriched"),
@@ -36,6 +35,9 @@ class Refresh:
     Finished stages are recorded in the warehouse under `run_id`. A refresh with the same id, in this session or
     any other, skips them; one with a new id does everything again. `source_names` are the config's names for
     the sources of orders, customers and products, in that order.
+
+    No unexpected column stops a refresh: one whose name is taken is stored with a suffix. `free_form_dates` also
+    reads hand-typed order dates, and `strict_dates` fails on unreadable ones.
     """
 
     def __init__(
@@ -49,6 +51,7 @@ class Refresh:
         run_id: str | None = None,
         extras: Extras = "keep",
         strict_dates: bool = False,
+        free_form_dates: bool = False,
     ) -> None:
         sources = load_sources(warehouse.spark, source_names, source_config, landing)
         self.warehouse = warehouse
@@ -57,7 +60,8 @@ class Refresh:
         require_known_tables(self.rules, FEEDS)
         self.run_id = run_id or uuid.uuid4().hex
         self.extras = extras
-        self.strict_dates = strict_dates
+        self._dates = {"strict_dates": strict_dates, "free_form_dates": free_form_dates}
+        self._dimensions: dict[str, DataFrame] = {}
 
     def run(self, stop_after: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to and including `stop_after`, and return their names."""
@@ -68,7 +72,7 @@ class Refresh:
             self.tables()[stage].register()
         pending = [stage for stage in STAGES[: STAGES.index(stop_after) + 1] if stage not in finished]
         for step in STEPS:
-            side_by_side(self.warehouse.spark, self._run_stage, [stage for stage in step if stage in pending])
+            self._run_step([stage for stage in step if stage in pending])
         return pending
 
     def finished(self) -> list[str]:
@@ -88,6 +92,13 @@ class Refresh:
     def _journal(self) -> str:
         return f"{self.warehouse.location}/_runs/{self.run_id}"
 
+    @scratch_scope()
+    def _run_step(self, stages: Sequence[str]) -> None:
+        """Each feed is cleansed once, however many of the stages need it."""
+        feeds = [feed for feed in FEEDS if "enriched" in stages or f"silver_{feed}" in stages]
+        side_by_side(self.warehouse.spark, self._cleanse, feeds)
+        side_by_side(self.warehouse.spark, self._run_stage, stages)
+
     def _run_stage(self, stage: str) -> None:
         work: dict[str, Callable[[], None]] = {
             **{f"bronze_{feed}": partial(self._load, feed) for feed in FEEDS},
@@ -95,26 +106,27 @@ class Refresh:
             "enriched": self._enrich,
             "sales_snapshot": self._aggregate,
         }
-        with scratch_scope():
-            work[stage]()
+        work[stage]()
         files.create_text(self.warehouse.spark, f"{self._journal}/{stage}", "")
 
     def _load(self, feed: str) -> None:
         source = self.sources[feed]
-        table = load_source(self.warehouse, source, self.extras, load_id=self.run_id)
+        table = load_source(self.warehouse, source, self.extras, load_id=self.run_id, collisions="rename")
         checks.check_bronze(table, source, OWN_ID[feed])
 
-    def _cleansed(self, feed: str) -> DataFrame:
+    def _cleanse(self, feed: str) -> None:
         bronze = lower_case_names(self.warehouse.bronze(self.sources[feed]).read())
-        return cleanse_feed(feed, bronze, self.rules, list(ORIGIN), strict_dates=self.strict_dates)
+        if feed == "orders":
+            self.warehouse.ledger.overwrite(ledger_entries(bronze, self.rules, list(ORIGIN), **self._dates))
+        else:
+            self._dimensions[feed] = materialize(cleanse_feed(feed, bronze, self.rules, list(ORIGIN)))
 
     def _upsert(self, feed: str) -> None:
-        table = self.warehouse.dimension(feed)
-        upsert(table, self._cleansed(feed), OWN_ID[feed])
-        checks.check_dimension(table, OWN_ID[feed])
+        upsert_dimension(self.warehouse, feed, self._dimensions[feed], self.rules)
+        checks.check_dimension(self.warehouse.dimension(feed), OWN_ID[feed])
 
     def _enrich(self) -> None:
-        self.warehouse.enriched.overwrite(enrich(*map(self._cleansed, FEEDS)))
+        store_enriched(self.warehouse.ledger, self.warehouse.enriched, *map(self._dimensions.get, DIMENSIONS))
         key = [rule.column.lower() for rule in rules_of(self.rules, "orders") if rule.is_key]
         checks.check_enriched(self.warehouse.enriched, key)
 

@@ -6,13 +6,14 @@ from operator import call
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_date
+from tillroll.functions.dates import or_fail, parse_date, parse_free_form_date
 from tillroll.functions.money import cents
 from tillroll.operators.joins import lookup
-from tillroll.operators.rules import Rule, cleanse, require_known_tables, rules_of
-from tillroll.plans.warehouse import FEEDS, OWN_ID, Warehouse
+from tillroll.operators.rules import Rule, cleanse, key_of, require_known_tables, rules_of
+from tillroll.plans.warehouse import BUILT_FROM, FEEDS, OWN_ID, Warehouse
 from tillroll.session import side_by_side
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_scope
+from tillroll.storage.table import Table
 from tillroll.storage.upsert import upsert
 
 DIMENSIONS = ("customers", "products")
@@ -24,24 +25,53 @@ COLUMNS = {
     "products": ["product_id", "category", "sub_category"],
 }
 ENRICHED_COLUMNS = [*COLUMNS["customers"], "order_id", "order_date", "profit", *COLUMNS["products"], "order_year"]
+# Where free-form dates are read, a further column says whether an order owes its date to that.
+RECOVERED = "date_recovered"
 
 
+@scratch_scope()
 def build_silver(
     warehouse: Warehouse, bronze: Mapping[str, DataFrame], rules: Sequence[Rule], arrival: Sequence[str]
 ) -> None:
-    """Upsert both dimensions and overwrite the enriched table.
+    """Upsert both dimensions and overwrite the ledger and the enriched table.
 
     Orders are matched against this delivery's customers and products, not against rows that earlier runs left.
     """
-    spark = warehouse.spark
-    cleansed = {feed: cleanse_feed(feed, bronze[feed], rules, arrival) for feed in FEEDS}
-    customers, products = side_by_side(spark, materialize, [cleansed[feed] for feed in DIMENSIONS])
+
+    def store_cleansed(feed: str) -> DataFrame | None:
+        if feed == "orders":
+            return warehouse.ledger.overwrite(ledger_entries(bronze[feed], rules, arrival))
+        return materialize(cleanse_feed(feed, bronze[feed], rules, arrival))
+
+    _, customers, products = side_by_side(warehouse.spark, store_cleansed, FEEDS)
     writes = [
-        lambda: upsert(warehouse.dimension("customers"), customers, "customer_id"),
-        lambda: upsert(warehouse.dimension("products"), products, "product_id"),
-        lambda: warehouse.enriched.overwrite(enrich(cleansed["orders"], customers, products)),
+        lambda: upsert_dimension(warehouse, "customers", customers, rules),
+        lambda: upsert_dimension(warehouse, "products", products, rules),
+        lambda: store_enriched(warehouse.ledger, warehouse.enriched, customers, products),
     ]
-    side_by_side(spark, call, writes)
+    side_by_side(warehouse.spark, call, writes)
+
+
+def upsert_dimension(warehouse: Warehouse, feed: str, cleansed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Upsert a feed as the rules have cleansed it. Its ids are checked unless those rules make them a primary key."""
+    key, own = OWN_ID[feed], rules_of(rules, feed)
+    is_primary = key_of(own, cleansed) == [key] and any(rule.column.lower() == key for rule in own if not rule.is_key)
+    return upsert(warehouse.dimension(feed), cleansed, key, check_key=not is_primary)
+
+
+def ledger_entries(order_rows: DataFrame, rules: Sequence[Rule], arrival: Sequence[str], **dates: bool) -> DataFrame:
+    """The cleansed orders, each with its `arrival` as one value. `dates` are the options of `cleanse_feed`."""
+    orders = cleanse_feed("orders", order_rows, rules, arrival, also=arrival, **dates)
+    return orders.withColumn("arrival", F.struct(*arrival)).drop(*set(arrival).difference(COLUMNS["orders"]))
+
+
+def enrich_ledger(entries: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    return enrich(entries.drop("arrival", "displaced_in"), customers, products)
+
+
+def store_enriched(ledger: Table, enriched: Table, customers: DataFrame, products: DataFrame) -> None:
+    """Overwrite the enriched table from the whole ledger, and tie it to that ledger for later increments."""
+    enriched.overwrite(enrich_ledger(ledger.read(), customers, products), {BUILT_FROM: ledger.version().folders})
 
 
 def cleanse_feed(
@@ -51,20 +81,29 @@ def cleanse_feed(
     arrival: Sequence[str],
     also: Sequence[str] = (),
     strict_dates: bool = False,
+    free_form_dates: bool = False,
 ) -> DataFrame:
     """The silver columns, and those in `also`, of the feed's rows that its rules keep.
 
     Of rows with the same key, the first in `arrival` order survives. Order dates are read after that, so only
-    survivors are parsed; an unreadable one becomes null unless `strict_dates` makes it fail the job.
+    survivors are parsed (see `with_order_date`).
     """
     require_known_tables(rules, FEEDS)
     cleansed = cleanse(rows, rules_of(rules, feed), arrival, list(dict.fromkeys([*COLUMNS[feed], *also])))
-    return with_order_date(cleansed, strict_dates) if feed == "orders" else cleansed
+    return with_order_date(cleansed, strict_dates, free_form_dates) if feed == "orders" else cleansed
+
 
+def with_order_date(orders: DataFrame, strict: bool = False, free_form: bool = False) -> DataFrame:
+    """Turn the text in `order_date` into a date. An unreadable one becomes null, or fails the job if `strict`.
 
-def with_order_date(orders: DataFrame, strict: bool = False) -> DataFrame:
-    """Turn the text in `order_date` into a date."""
-    return orders.withColumn("order_date", parse_date("order_date", strict))
+    With `free_form`, hand-typed and loose dates are read too, and flagged in `RECOVERED`.
+    """
+    text = F.col("order_date")
+    if not free_form:
+        return orders.withColumn("order_date", parse_date(text, strict))
+    date = parse_free_form_date(text)
+    dated = orders.withColumns({"order_date": or_fail(date, text) if strict else date, RECOVERED: parse_date(text)})
+    return dated.withColumn(RECOVERED, F.isnull(RECOVERED) & F.isnotnull("order_date"))
 
 
 def enrich(orders: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:

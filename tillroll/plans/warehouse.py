@@ -14,6 +14,8 @@ from tillroll.storage.table import Table
 
 FEEDS = ("orders", "customers", "products")
 OWN_ID = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
+# In a table's notes, the folders of the table before it that it has taken in.
+BUILT_FROM = "built_from"
 
 _BY_YEAR = {"partition_by": "order_year", "cluster_by": ("customer_id", "category")}
 
@@ -55,6 +57,11 @@ class Warehouse:
         """The silver `customers` or `products`, clustered by their id."""
         return self.table(f"silver_{feed}", f"silver/{feed}", cluster_by=(OWN_ID[feed],))
 
+    @property
+    def ledger(self) -> Table:
+        """The cleansed orders with their place in the order of arrival, including those that no dimension knows."""
+        return self.table("order_ledger", "silver/order_ledger")
+
     @property
     def enriched(self) -> Table:
         """Orders with their customer and product."""

@@ -1,6 +1,6 @@
 """The results of `cleansing`, stated in DuckDB SQL."""
 
-from tillroll.queries.data_sql import MONTH, VALID_NAME, WITH_FEEDS, date_of
+from tillroll.queries.data_sql import VALID_NAME, WITH_FEEDS, date_of, free_form_dates, hand_typed_text
 
 CLEANSED_CUSTOMERS = f"{WITH_FEEDS} SELECT customer_name, customer_id, country FROM kept_customers"
 
@@ -72,27 +72,22 @@ SELECT row_no, raw_text, {date_of("raw_text")} AS order_date, year(order_date)::
 FROM (SELECT DISTINCT row_no, order_date AS raw_text FROM raw_orders)
 """
 
-SHIP_DATE_SPELLINGS = rf"""
+SHIP_DATE_SPELLINGS = f"""
 WITH texts AS (
     SELECT ship_date AS raw_text, count(*) AS row_count FROM raw_orders WHERE ship_date IS NOT NULL GROUP BY ALL
 ),
-tidied AS MATERIALIZED (
-    SELECT *, lower(trim(raw_text, ' '))
-        .regexp_replace('^(mon(day)?|tue(sday)?|wed(nesday)?|thu(rsday)?|fri(day)?|sat(urday)?|sun(day)?)(, *| +)', '')
-        .regexp_replace('(:\d\d)( ?[ap]m)?( ?(z|[-+]\d\d(:?\d\d)?))?$', '\1')
-        .regexp_replace('(\d)(st|nd|rd|th)\b', '\1', 'g')
-        .replace(' of ', ' ')
-        .regexp_replace('\b({MONTH})\.', '\1')
-        .replace('.', '/')
-        .regexp_replace('^(\d\d?\W\w+\W|\pL+ \d\d?, )(\d\d)([ t]\d\d?:\d\d(:\d\d)?)?$', '\120\2') AS tidy
-    FROM texts
-),
+tidied AS MATERIALIZED (SELECT *, {hand_typed_text("raw_text")} AS tidy FROM texts),
 readings AS (SELECT *, {date_of("raw_text")} AS standard, {date_of("tidy")} AS fallback FROM tidied)
 SELECT raw_text, row_count, coalesce(standard, fallback) AS parsed_date,
        CASE WHEN standard IS NOT NULL THEN 'standard' WHEN fallback IS NULL THEN 'none' ELSE 'fallback' END AS method
 FROM readings
 """
 
+RESOLVED_SHIP_DATES = f"""
+SELECT DISTINCT row_no, o.ship_date AS raw_text, day AS ship_date
+FROM raw_orders o LEFT JOIN ({free_form_dates("raw_orders", "ship_date")}) d ON d.raw_text = o.ship_date
+"""
+
 REPAIRED_NAMES = rf"""
 SELECT DISTINCT row_no, customer_id, customer_name,
        nullif(nfc_normalize(customer_name)

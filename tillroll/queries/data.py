@@ -14,12 +14,14 @@ from tillroll.sources.spec import Source, load_sources
 from tillroll.storage import files
 from tillroll.storage.scratch import scratch_folder
 
+_ORDER_ROWS = """
+    row_no bigint, row_id bigint, order_id string, order_date string, ship_date string, ship_mode string,
+    customer_id string, product_id string, quantity bigint, price double, discount double, profit double,
+    landed_at timestamp"""
+
 SCHEMAS = {
     # The feeds as loaded. `row_no` is the position in the feed, and rows that share it are exact copies.
-    "raw_orders": """
-        row_no bigint, row_id bigint, order_id string, order_date string, ship_date string, ship_mode string,
-        customer_id string, product_id string, quantity bigint, price double, discount double, profit double,
-        landed_at timestamp""",
+    "raw_orders": _ORDER_ROWS,
     "raw_customers": """
         row_no bigint, customer_id string, customer_name string, email string, phone string, address string,
         segment string, country string, city string, state string, postal_code string, region string,
@@ -27,6 +29,8 @@ SCHEMAS = {
     "raw_products": """
         row_no bigint, product_id string, category string, sub_category string, product_name string, state string,
         price_per_product double, landed_at timestamp""",
+    # A second order feed, typed in by clerks, whose dates are often free-form.
+    "manual_orders": _ORDER_ROWS,
     # The dimensions as earlier runs left them.
     "stored_customers": "customer_id string, customer_name string, country string",
     "stored_products": "product_id string, category string, sub_category string",

@@ -7,6 +7,7 @@ MONTH = (
     "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
     "|sep(?:tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
 )
+WEEKDAY = "(?:mon(?:day)?|tue(?:sday)?|wed(?:nesday)?|thu(?:rsday)?|fri(?:day)?|sat(?:urday)?|sun(?:day)?)"
 
 LANDED_DAY = "make_timestamp(epoch_us(landed_at))::DATE"
 
@@ -31,6 +32,46 @@ def date_of(text: str) -> str:
     END)::DATE"""
 
 
+def hand_typed_text(text: str) -> str:
+    """A hand-typed date rewritten in a standard form."""
+    return rf"""lower(trim({text}, ' '))
+        .regexp_replace('^{WEEKDAY}(, *| +)', '')
+        .regexp_replace('(:\d\d)( ?[ap]m)?( ?(z|[-+]\d\d(:?\d\d)?))?$', '\1')
+        .regexp_replace('(\d)(st|nd|rd|th)\b', '\1', 'g')
+        .replace(' of ', ' ')
+        .regexp_replace('\b({MONTH})\.', '\1')
+        .replace('.', '/')
+        .regexp_replace('^(\d\d?\W\w+\W|\pL+ \d\d?, )(\d\d)([ t]\d\d?:\d\d(:\d\d)?)?$', '\120\2')"""
+
+
+def loose_text(text: str) -> str:
+    """A loose date rewritten in a standard form."""
+    gap, day, year = "(?:[,.]? |[-/])", r"(\d\d?)(?:st|nd|rd|th)?", r"(\d\d\d\d|\d\d)"
+    return rf"""lower(trim({text}, ' '))
+        .regexp_replace(' +', ' ', 'g')
+        .regexp_replace('^{WEEKDAY},? ', '')
+        .regexp_replace('( at | |t)\d\d?:\d\d(:\d\d(\.\d+)?)?( ?[ap]m)?( ?(z|utc|gmt|[-+]\d\d:?\d\d))?$', '')
+        .regexp_replace('sept([^e])', 'sep\1')
+        .regexp_replace('^({MONTH}){gap}{day}{gap}{year}$', '\2 \1 \3')
+        .regexp_replace('^{day}{gap}({MONTH}){gap}{year}$', '\1 \2 \3')
+        .regexp_replace('^(\d\d\d\d){gap}({MONTH}){gap}{day}$', '\3 \2 \1')
+        .regexp_replace('^(\d\d?)({MONTH}){year}$', '\1 \2 \3')
+        .regexp_replace('^(\d+ \pL+ )(\d\d)$', '\120\2')
+        .regexp_replace('^(\d+) (\d+) (\d+)$', '\1-\2-\3')"""
+
+
+def free_form_dates(table: str, column: str) -> str:
+    """Each distinct `raw_text` of a column, with its `standard_day` and its `day` by any means."""
+    return f"""
+    WITH rewritten AS MATERIALIZED (
+        SELECT raw_text, {hand_typed_text("raw_text")} AS tidy, {loose_text("raw_text")} AS loose
+        FROM (SELECT DISTINCT {column} AS raw_text FROM {table})
+    )
+    SELECT raw_text, {date_of("raw_text")} AS standard_day,
+           coalesce(standard_day, {date_of("tidy")}, {date_of("loose")}) AS day
+    FROM rewritten"""
+
+
 def decimal_of(amount: str, scale: int = 12) -> str:
     """A double by its shortest decimal form."""
     return f"{amount}::VARCHAR::DECIMAL(38, {scale})"

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import amounts_as_doubles
-from tillroll.plans.gold import backfill_year, sales_snapshot
+from tillroll.operators.profile import stack_tables
+from tillroll.plans.gold import backfill_year, build_gold, replace_and_publish, sales_snapshot
 from tillroll.plans.incremental import apply_orders, upsert_lines
-from tillroll.plans.silver import DIMENSIONS, enrich
+from tillroll.plans.retention import erase_inactive, tables_with_customers
+from tillroll.plans.silver import DIMENSIONS, build_silver, cleanse_feed, enrich
 from tillroll.plans.warehouse import Warehouse
 from tillroll.queries.data import DataFolder
+from tillroll.queries.refresh import table_totals
 from tillroll.session import side_by_side
 from tillroll.storage.scratch import materialize
 from tillroll.storage.table import Table
 from tillroll.storage.upsert import with_actions
 
 FIRST_LOAD_UNTIL = datetime(2024, 10, 1, tzinfo=UTC)
+ACTIVE_SINCE = datetime(2024, 1, 1, tzinfo=UTC)
 
 _FRAGMENTS_PER_FILE = 5
 
@@ -47,10 +51,34 @@ def backfill_one_year(spark: SparkSession, data_dir: str, year: int = 2023) -> D
     snapshot = Warehouse.fresh(spark).snapshot
     orders = materialize(data.cleansed("orders"))
     snapshot.unclustered().overwrite(sales_snapshot(enrich(orders, *map(data.stored, DIMENSIONS))))
-    backfill_year(snapshot, enrich(orders, *map(data.cleansed, DIMENSIONS)), year)
+    backfill_year(snapshot, orders, *map(data.cleansed, DIMENSIONS), year)
     return amounts_as_doubles(snapshot.read())
 
 
+def publish_snapshot_changes(
+    spark: SparkSession, data_dir: str, first_load_until: datetime = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """Store the snapshot of the early orders, replace it by that of all, and list what a copy of it must change."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
+    early = cleanse_feed("orders", _split(data.raw("orders"), first_load_until)[0], data.rules, ["row_no"])
+    warehouse.snapshot.unclustered().overwrite(sales_snapshot(enrich(early, *map(data.stored, DIMENSIONS))))
+    changes = warehouse.table("snapshot_changes", "gold/snapshot_changes")
+    replace_and_publish(warehouse.snapshot, sales_snapshot(data.enriched()), changes)
+    return amounts_as_doubles(changes.read())
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, active_since: datetime = ACTIVE_SINCE) -> DataFrame:
+    """Store all three layers, erase the customers not heard of since the cut-off, and total up what each has left."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse_with()
+    tables = tables_with_customers(warehouse)
+    side_by_side(spark, lambda feed: tables[f"bronze_{feed}"].overwrite(data.raw(feed)), ["orders", "customers"])
+    build_silver(warehouse, data.raw_feeds(), data.rules, ["row_no"])
+    build_gold(warehouse)
+    erase_inactive(warehouse, active_since)
+    return stack_tables({name: table_totals(name, table.read(), "customer_id") for name, table in tables.items()})
+
+
 def compact_and_cluster(spark: SparkSession, data_dir: str, fewest_files: int = 6) -> DataFrame:
     """Store the order feed as many small files, rewrite it by customer, and name the file that holds each row."""
     orders = DataFolder(spark, data_dir).raw("orders")

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import amounts_as_doubles
 from tillroll.operators.profile import stack_tables
+from tillroll.plans.gold import COUNTS, GRAIN, build_gold
 from tillroll.plans.refresh import Refresh, refresh_kpis
+from tillroll.plans.silver import DIMENSIONS, ledger_entries, store_enriched
 from tillroll.plans.warehouse import Warehouse
 from tillroll.queries.data import DataFolder
 
@@ -26,12 +29,20 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     reopened = Warehouse.open(spark, warehouse.location, warehouse.database)
     resumed = Refresh(reopened, landing=landing, run_id=stopped.run_id)
     resumed.run()
-    return stack_tables(
-        {
-            name: table.read().agg(
-                F.count("*").alias("row_count"),
-                F.sum(_PROFIT_COLUMNS.get(name, F.lit(None))).cast("double").alias("total_profit"),
-            )
-            for name, table in resumed.tables().items()
-        }
-    )
+    return stack_tables({name: table_totals(name, table.read()) for name, table in resumed.tables().items()})
+
+
+def refresh_hand_typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the clerks' orders through silver and gold with free-form dates read, so that each reaches its own year."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
+    orders = ledger_entries(data.table("manual_orders"), data.rules, ["row_no"], free_form_dates=True)
+    warehouse.ledger.overwrite(orders)
+    store_enriched(warehouse.ledger, warehouse.enriched, *map(data.cleansed, DIMENSIONS))
+    build_gold(warehouse)
+    return amounts_as_doubles(warehouse.snapshot.read().select(*GRAIN, *COUNTS, "total_profit"))
+
+
+def table_totals(name: str, rows: DataFrame, *by: str) -> DataFrame:
+    """The `row_count` of a stage's table and, where it holds profit in cents, its `total_profit`."""
+    profit = F.sum(_PROFIT_COLUMNS.get(name, F.lit(None))).cast("double")
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), profit.alias("total_profit"))

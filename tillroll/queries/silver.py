@@ -9,7 +9,13 @@ from tillroll.functions.money import amounts_as_doubles
 from tillroll.functions.text import is_filled
 from tillroll.operators.history import version_history
 from tillroll.operators.rules import Rule
-from tillroll.plans.silver import build_silver, cleanse_feed, enrich_from_merged, enrich_keeping_orphans
+from tillroll.plans.silver import (
+    build_silver,
+    cleanse_feed,
+    enrich_from_merged,
+    enrich_keeping_orphans,
+    upsert_dimension,
+)
 from tillroll.plans.warehouse import FEEDS, OWN_ID, Warehouse
 from tillroll.queries.data import DataFolder
 from tillroll.reports.customers import as_known_on_landing
@@ -83,5 +89,6 @@ def enrich_with_merged_dimensions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _upsert_dimension(data: DataFolder, feed: str) -> DataFrame:
-    table = data.warehouse_with([feed]).dimension(feed)
-    return with_actions(table, upsert(table, data.cleansed(feed), OWN_ID[feed]), OWN_ID[feed])
+    warehouse = data.warehouse_with([feed])
+    actions = upsert_dimension(warehouse, feed, data.cleansed(feed), data.rules)
+    return with_actions(warehouse.dimension(feed), actions, OWN_ID[feed])

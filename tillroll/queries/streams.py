@@ -12,12 +12,16 @@ from tillroll.queries.ingestion import numbered_records
 from tillroll.session import LISTING_TASKS, recommended, side_by_side
 from tillroll.sources.archive import land_archive
 from tillroll.sources.spec import load_sources
+from tillroll.storage.buckets import BUCKET, Buckets
 from tillroll.storage.scratch import materialize, scratch_folder
 from tillroll.streaming import orders
 from tillroll.streaming.customers import WaitingRoom, upsert_newest
 from tillroll.streaming.landing import load_files
 from tillroll.streaming.replay import DELIVERIES, delivery_number, replay
 
+_ROWS_PER_BUCKET = 250_000
+_FEWEST_BUCKETS = 4
+
 
 def stream_load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON order files into bronze as they land, each once, also those that land while the job is stopped."""
@@ -68,27 +72,27 @@ def stream_sales_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sales snapshot current as orders stream in, late ones included."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
     dimensions = side_by_side(spark, lambda feed: materialize(data.cleansed(feed)), DIMENSIONS)
-    snapshot, counted = warehouse.snapshot.unclustered(), warehouse.table("counted_orders", "gold/counted_orders")
+    snapshot = Buckets.of(warehouse.snapshot, "customer_id", _bucket_count(dimensions[0]), within="order_year")
     checkpoint = warehouse.checkpoint("snapshot")
     replay(
-        lambda rows: orders.maintain_snapshot(rows, *dimensions, data.rules, snapshot, counted, checkpoint),
+        lambda rows: orders.maintain_snapshot(rows, *dimensions, data.rules, snapshot, checkpoint),
         data.raw("orders").select(*orders.LINE_COLUMNS),
         order_by="row_no",
     )
-    return amounts_as_doubles(snapshot.read())
+    return amounts_as_doubles(snapshot.table.read().drop(BUCKET))
 
 
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of customer records to the stored dimension, so that each customer's newest valid record wins."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
-    dimension = warehouse.dimension("customers").unclustered()
+    dimension = Buckets.of(warehouse.dimension("customers"), "customer_id", _bucket_count(data.stored("customers")))
     dimension.overwrite(data.stored("customers").withColumn("source_row_no", F.lit(None).cast("bigint")))
     replay(
         lambda rows: upsert_newest(rows, data.rules, dimension, warehouse.checkpoint("customers")),
         data.raw("customers").select("row_no", "customer_id", "customer_name", "country", "landed_at"),
         order_by="row_no",
     )
-    return dimension.read().select("customer_id", "customer_name", "country", "source_row_no")
+    return dimension.table.read().select("customer_id", "customer_name", "country", "source_row_no")
 
 
 def stream_orders_await_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +118,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
         order_by="row_no",
     )
     return table.read()
+
+
+def _bucket_count(customers: DataFrame) -> int:
+    return max(_FEWEST_BUCKETS, customers.count() // _ROWS_PER_BUCKET)

@@ -1,21 +1,20 @@
 """Apply a stream to stored tables batch by batch, exactly once.
 
-Jobs that must remember every key for ever keep that memory in their Parquet tables rather than in Spark's state
-store. There it costs a few bytes per key, and an executor that is lost takes none of it along.
+What a job must remember about every key lies in Spark's RocksDB state store, so a batch looks up its own keys and
+scans no stored table for them.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.joins import narrowed_to, union_all, without_keys
-from tillroll.session import ADAPT_CACHED_PLANS, recommended
+from tillroll.session import ADAPT_CACHED_PLANS, STATE_CHANGELOG, STATE_STORE, recommended
 from tillroll.storage import files
-from tillroll.storage.scratch import scratch_scope
+from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.storage.table import Table
 
 
@@ -36,27 +35,22 @@ class Batch:
         return table.version().notes.get(self.stream_id, -1) >= self.number
 
     def append_once(self, table: Table, rows: DataFrame) -> None:
+        """Append the rows unless this batch has done so before, and keep the table's number of folders bounded."""
         if not self.is_in(table):
             table.append(rows, self.note)
+        table.merge_small_folders()
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], *tables: Table) -> DataFrame:
-        """Those `rows`, derived from this batch, whose key none of the tables holds yet.
 
-        Only the key columns are read, and only from row groups that overlap the batch's range of keys.
-        """
-        stored = [table.read().select(*keys) for table in tables if table.exists()]
-        if not stored or not keys:
-            return rows
-        key = F.col(keys[0])
-        lowest, highest = self.rows.agg(F.min(key), F.max(key)).first()
-        in_range = union_all(stored).where(key.between(lowest, highest) | key.isNull())
-        return without_keys(rows, narrowed_to(in_range, self.rows, keys), keys)
+Handler = Callable[[Batch], None]
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None, mode: str = "append"
+    stream: DataFrame, handle: Handler, checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Start the stream. It runs at intervals of `every`, such as `1 minute`, or else stops once it has caught up."""
+    """Start the stream. It runs at intervals of `every`, such as `1 minute`, or else stops once it has caught up.
+
+    If the stream keeps state, `handle` must compute the batch's rows exactly once, also when the batch is replayed.
+    """
 
     def apply(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(files.read_text(rows.sparkSession, f"{checkpoint}/metadata"))["id"]
@@ -65,5 +59,27 @@ def for_each_batch(
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     # The batches run in a copy of the session, which is taken when the stream starts.
-    with recommended(stream.sparkSession, ADAPT_CACHED_PLANS):
+    with recommended(stream.sparkSession, ADAPT_CACHED_PLANS, STATE_STORE, STATE_CHANGELOG):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def for_first_rows(
+    stream: DataFrame, keys: Sequence[str], order_by: str, handle: Handler, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Like `for_each_batch`, but a batch has only the keys that are new in it, each by its first row in `order_by`.
+
+    The state is a count of rows per key, and a key is new if this batch accounts for all of them. Unlike Spark's
+    streaming deduplication, counting is summed within each task first, so a hot key costs one row per task.
+    """
+    if not keys:
+        return for_each_batch(stream, handle, checkpoint, every)
+    so_far = stream.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    arriving = stream.select(*keys, F.lit(-1).alias("_rows"), F.struct("*").alias("_row"))
+
+    def handle_new(batch: Batch) -> None:
+        first = F.min_by("_row", f"_row.{order_by}").alias("_row")
+        keyed = batch.rows.groupBy(*keys).agg(F.sum("_rows").alias("_earlier"), first)
+        handle(replace(batch, rows=materialize(keyed.where("_earlier = 0").select("_row.*"))))
+
+    both = so_far.unionByName(arriving, allowMissingColumns=True)
+    return for_each_batch(both, handle_new, checkpoint, every, mode="update")

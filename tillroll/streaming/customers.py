@@ -3,41 +3,42 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.text import is_filled
-from tillroll.operators.dedup import keep_first, keep_last
+from tillroll.operators.dedup import keep_last
 from tillroll.operators.joins import lookup, union_all
 from tillroll.operators.rules import Rule, apply_filters, rules_of
 from tillroll.plans.silver import COLUMNS
 from tillroll.plans.warehouse import Warehouse
-from tillroll.storage.scratch import cached
+from tillroll.storage.buckets import BUCKET, Buckets
+from tillroll.storage.scratch import cached, materialize
 from tillroll.storage.table import Table
-from tillroll.storage.upsert import upsert
 from tillroll.streaming.batches import Batch, for_each_batch
 
 _NEVER = -(2**63)
 
 
 def upsert_newest(
-    customer_rows: DataFrame, rules: Sequence[Rule], dimension: Table, checkpoint: str, every: str | None = None
+    customer_rows: DataFrame, rules: Sequence[Rule], dimension: Buckets, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each customer at their valid record that landed last, on ties the one with the lowest `row_no`.
 
     The dimension gains `source_row_no` and `source_landed_at`. Comparing with them makes the order of arrival
-    irrelevant, and a replayed batch harmless.
+    irrelevant. A batch reads and rewrites only the buckets of its own customers.
     """
-
-    def recency(row: Column) -> Column:
-        return F.struct(row["source_landed_at"].alias("at"), F.bitwise_not(row["source_row_no"]).alias("tie"))
+    recency = F.struct("source_landed_at", F.bitwise_not("source_row_no"))
 
     def apply(batch: Batch) -> None:
-        ranked = batch.rows.withColumn("_recency", recency(F.struct("source_landed_at", "source_row_no")))
-        newest = keep_last(ranked, ["customer_id"], ["_recency"]).drop("_recency")
-        upsert(dimension, newest, "customer_id", lambda new, old: recency(new) > recency(old), check_key=False)
+        if not batch.is_in(dimension.table):
+            touched = dimension.touched_by(batch.rows)
+            stored = [dimension.table.read(touched).drop(BUCKET)] if dimension.table.exists() else []
+            ranked = union_all([*stored, batch.rows]).withColumn("_recency", recency)
+            dimension.replace(touched, keep_last(ranked, ["customer_id"], ["_recency"]).drop("_recency"), batch.note)
 
     valid = apply_filters(customer_rows, rules_of(rules, "customers"))
     records = valid.selectExpr(*COLUMNS["customers"], "row_no AS source_row_no", "landed_at AS source_landed_at")
@@ -53,83 +54,72 @@ class WaitingRoom:
     `expired` otherwise.
 
     A watermarked stream join would forget customers who landed long ago, and would hold all rows of a busy account
-    in one task. So the state is kept in two tables: every customer's first record, and the rows still waiting.
+    in one task. So the state store holds just every customer's first record, and a table the rows still waiting.
     """
 
     warehouse: Warehouse
     patience: timedelta = timedelta(days=30)
 
-    @property
+    @cached_property
     def settled(self) -> Table:
         return self.warehouse.table("settled_orders", "silver/settled_orders")
 
-    @property
+    @cached_property
     def waiting(self) -> Table:
         return self.warehouse.table("waiting_orders", "silver/waiting_orders")
 
-    @property
-    def first_records(self) -> Table:
-        return self.warehouse.table("first_customer_records", "silver/first_customer_records")
-
     def start(self, order_rows: DataFrame, customer_rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        record = "struct(landed_at, row_no, country) AS record"
         both = union_all(
             [
                 order_rows.selectExpr("'orders' AS feed", "row_no", "customer_id", "landed_at"),
-                customer_rows.selectExpr("'customers' AS feed", "row_no", "customer_id", "landed_at", "country"),
+                customer_rows.selectExpr("'customers' AS feed", "customer_id", "landed_at", record),
             ]
         )
-        return for_each_batch(both, self._admit, self.warehouse.checkpoint("waiting_room"), every)
+        # In update mode this yields the first record of each customer whom a batch mentions, in either feed.
+        first_records = both.where(is_filled("customer_id")).groupBy("customer_id").agg(F.min("record").alias("record"))
+        stream = union_all([both.drop("record"), first_records])
+        return for_each_batch(stream, self._admit, self.warehouse.checkpoint("waiting_room"), every, mode="update")
 
     def close(self) -> None:
         """Settle the rows that are still waiting, once both feeds have ended."""
-        last = Batch(self.waiting.read(), "closing", self.waiting.version().number)
-        last.append_once(self.settled, self._outcomes(self._matched(last.rows)))
-        self.waiting.overwrite(last.rows.limit(0))
+        version = self.waiting.version()
+        last = Batch(self.waiting.read(), "closing", version.number)
+        last.append_once(self.settled, self._outcomes(last.rows))
+        self.waiting.overwrite(last.rows.limit(0), version.notes)
 
     def _admit(self, batch: Batch) -> None:
         """The waiting rows are written last, so a batch that fails midway starts again from the same ones."""
+        arrived = materialize(batch.rows)
         if batch.is_in(self.waiting):
             return
         clocks = self.waiting.version().notes.get("clocks", {"orders": _NEVER, "customers": _NEVER})
-        for feed, latest in batch.rows.groupBy("feed").agg(F.max(F.unix_micros("landed_at"))).collect():
+        landed = F.unix_micros("landed_at")
+        for feed, latest in arrived.where("feed IS NOT NULL").groupBy("feed").agg(F.max(landed)).collect():
             clocks[feed] = max(clocks[feed], latest)
-        self._record_customers(batch)
 
-        rows = batch.rows.where("feed = 'orders'").select("row_no", "customer_id", "landed_at")
+        rows = arrived.where("feed = 'orders'").select("row_no", "customer_id", "landed_at", "record")
         if self.waiting.exists():
             rows = rows.unionByName(self.waiting.read())
+        mentioned = arrived.where("record IS NOT NULL").selectExpr("customer_id", "record AS first_record")
+        matched = lookup(rows, {"customer_id": mentioned}, "left")
+        matched = matched.withColumn("record", F.coalesce("first_record", "record")).drop("first_record").distinct()
         # A feed's latest instant may continue in its next batch, with a copy of a row or a lower `row_no`.
-        landed = F.unix_micros("landed_at")
-        decided_at = F.least(F.unix_micros("customer_landed_at"), landed + self._patience_micros)
+        decided_at = F.least(F.unix_micros("record.landed_at"), landed + self._patience_micros)
         is_final = (landed < clocks["orders"]) & (decided_at < clocks["customers"])
-        with cached(self._matched(rows.distinct())) as matched:
+        with cached(matched):
             batch.append_once(self.settled, self._outcomes(matched.where(is_final)))
-            self.waiting.overwrite(matched.where(~is_final).select(*rows.columns), {**batch.note, "clocks": clocks})
-
-    def _record_customers(self, batch: Batch) -> None:
-        if batch.is_in(self.first_records):
-            return
-        records = batch.rows.where((F.col("feed") == "customers") & is_filled("customer_id")).selectExpr(
-            "customer_id", "row_no AS customer_row_no", "landed_at AS customer_landed_at", "country"
-        )
-        if self.first_records.exists():
-            if records.isEmpty():
-                return
-            records = records.unionByName(self.first_records.read())
-        first = keep_first(records, ["customer_id"], ["customer_landed_at", "customer_row_no"])
-        self.first_records.overwrite(first, batch.note)
-
-    def _matched(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, {"customer_id": self.first_records.read()}, "left")
+            self.waiting.overwrite(matched.where(~is_final), {**batch.note, "clocks": clocks})
 
     def _outcomes(self, matched: DataFrame) -> DataFrame:
-        wait = F.unix_micros("customer_landed_at") - F.unix_micros("landed_at")
+        wait = F.unix_micros("record.landed_at") - F.unix_micros("landed_at")
         in_time = wait <= self._patience_micros
         return matched.select(
             "row_no",
             "customer_id",
             F.when(wait <= 0, "known").when(in_time, "waited").otherwise("expired").alias("status"),
-            *(F.when(in_time, F.col(name)).alias(name) for name in ("customer_row_no", "country")),
+            F.when(in_time, F.col("record.row_no")).alias("customer_row_no"),
+            F.when(in_time, F.col("record.country")).alias("country"),
         )
 
     @property

@@ -1,19 +1,19 @@
 """Streaming jobs on the order feed. Each starts a query that can be stopped and restarted from its checkpoint."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import TOTAL
-from tillroll.operators.rules import Rule, key_of, rules_of
-from tillroll.plans.gold import GRAIN, sales_snapshot
-from tillroll.plans.silver import COLUMNS, cleanse_feed, enrich, enrich_keeping_orphans, with_order_date
+from tillroll.operators.rules import Rule, apply_filters, key_of, rules_of
+from tillroll.plans.gold import add_up, sales_snapshot
+from tillroll.plans.silver import COLUMNS, enrich, enrich_keeping_orphans, with_order_date
 from tillroll.reports.feeds import feed_health
+from tillroll.storage.buckets import BUCKET, Buckets
 from tillroll.storage.scratch import cached
 from tillroll.storage.table import Table
-from tillroll.streaming.batches import Batch, for_each_batch
+from tillroll.streaming.batches import Batch, Handler, for_each_batch, for_first_rows
 
 LINE_COLUMNS = ["row_no", *COLUMNS["orders"]]
 
@@ -24,9 +24,9 @@ def append_cleansed(
     """Append each order once, by the first of its rows to arrive, however late the others come."""
 
     def append(batch: Batch) -> None:
-        batch.append_once(table, _new_orders(batch, rules, table))
+        batch.append_once(table, with_order_date(batch.rows.drop("row_no")))
 
-    return for_each_batch(order_rows, append, checkpoint, every)
+    return _for_new_orders(order_rows, rules, append, checkpoint, every)
 
 
 def route_lines(
@@ -38,19 +38,15 @@ def route_lines(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct row to `enriched` if both dimensions know it, and to `unmatched` otherwise.
-
-    Rows that either table holds already are skipped, which covers both late copies and replayed batches.
-    """
+    """Append each distinct row to `enriched` if both dimensions know it, and to `unmatched` otherwise."""
 
     def route(batch: Batch) -> None:
-        new_rows = batch.unseen(batch.rows.distinct(), ["row_no"], enriched, unmatched)
-        with cached(enrich_keeping_orphans(with_order_date(new_rows), customers, products)) as lines:
+        with cached(enrich_keeping_orphans(with_order_date(batch.rows), customers, products)) as lines:
             is_matched = F.col("customer_found") & F.col("product_found")
-            enriched.append(lines.where(is_matched).drop("customer_found", "product_found"))
-            unmatched.append(lines.where(~is_matched))
+            batch.append_once(enriched, lines.where(is_matched).drop("customer_found", "product_found"))
+            batch.append_once(unmatched, lines.where(~is_matched))
 
-    return for_each_batch(order_rows.select(*LINE_COLUMNS), route, checkpoint, every)
+    return for_first_rows(order_rows.select(*LINE_COLUMNS), ["row_no"], "row_no", route, checkpoint, every)
 
 
 def maintain_snapshot(
@@ -58,26 +54,23 @@ def maintain_snapshot(
     customers: DataFrame,
     products: DataFrame,
     rules: Sequence[Rule],
-    snapshot: Table,
-    counted: Table,
+    snapshot: Buckets,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch's new orders to the sales snapshot, rewriting only the years that they belong to.
+    """Add each batch's new orders to the sales snapshot, reading and rewriting only the buckets that they fall into.
 
-    `counted` holds the keys of the orders seen so far. It is written last, so a batch that fails in between finds
-    the same new orders again.
+    With buckets of customers within each year, one late order touches one bucket of its year.
     """
-    key = key_of(rules_of(rules, "orders"), order_rows)
 
     def add(batch: Batch) -> None:
-        with cached(_new_orders(batch, rules, counted)) as orders:
-            if not batch.is_in(snapshot):
-                _add_totals(snapshot, sales_snapshot(enrich(orders, customers, products)), batch.note)
-            if key:
-                batch.append_once(counted, orders.select(*key))
+        if not batch.is_in(snapshot.table):
+            with cached(sales_snapshot(enrich(with_order_date(batch.rows), customers, products))) as added:
+                touched = snapshot.touched_by(added)
+                stored = [snapshot.table.read(touched).drop(BUCKET)] if snapshot.table.exists() else []
+                snapshot.replace(touched, add_up(added, *stored), batch.note)
 
-    return for_each_batch(order_rows, add, checkpoint, every)
+    return _for_new_orders(order_rows, rules, add, checkpoint, every)
 
 
 def watch_health(order_rows: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -86,14 +79,10 @@ def watch_health(order_rows: DataFrame, table: Table, checkpoint: str, every: st
     return for_each_batch(days, lambda batch: table.overwrite(batch.rows), checkpoint, every, mode="complete")
 
 
-def _new_orders(batch: Batch, rules: Sequence[Rule], seen: Table) -> DataFrame:
-    key = key_of(rules_of(rules, "orders"), batch.rows)
-    return batch.unseen(cleanse_feed("orders", batch.rows, rules, ["row_no"], also=key), key, seen)
-
-
-def _add_totals(snapshot: Table, added: DataFrame, notes: Mapping[str, object]) -> None:
-    with cached(added):
-        years = {row.order_year for row in added.select("order_year").distinct().collect()}
-        parts = added.unionByName(snapshot.read(years)) if snapshot.exists() else added
-        totals = parts.groupBy(*GRAIN).agg(F.sum("total_profit").cast(TOTAL).alias("total_profit"))
-        snapshot.append(totals, notes, replacing=years)
+def _for_new_orders(
+    order_rows: DataFrame, rules: Sequence[Rule], handle: Handler, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    own = rules_of(rules, "orders")
+    key = key_of(own, order_rows)
+    passing = apply_filters(order_rows, own).select(*dict.fromkeys([*LINE_COLUMNS, *key]))
+    return for_first_rows(passing, key, "row_no", handle, checkpoint, every)
