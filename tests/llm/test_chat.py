@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of, rows_of
@@ -40,24 +41,26 @@ def test_the_parser_refuses_anything_but_whole_turns(spark):
     assert rows_of(parsed) == [(None,)] * len(texts)
 
 
-def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
+@pytest.mark.parametrize("turns_per_part", [1, 5])
+def test_nulls_ties_and_repeats_have_a_fixed_place(spark, turns_per_part):
     long = "<|im_end|> word " * 100_000
-    in_order = [(0, None, None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "b"), (None, "assistant", long)]
+    in_order = [(0, None, None), *[(1, "assistant", "a")] * 2, (1, "user", "b"), (None, "assistant", long)]
     rows = [(None, *turn) for turn in reversed(in_order)]
     turns = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit(0) for name in ("source", "part", "number")})
     listing = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order)
-    audit = audit_conversations(format_conversations(turns))
+    audit = audit_conversations(format_conversations(turns, turns_per_part=turns_per_part))
     assert_rows(audit.drop("formatted_chars"), [(None, 5, sha256(listing), len(long) + 2, sha256(f"aa{long}"), 1)])
 
 
-def test_a_huge_conversation_can_be_cut_into_parts_that_join_up(spark):
+def test_a_huge_conversation_is_cut_into_parts_that_join_up(spark):
     turns = spark.range(3000).selectExpr("7 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
-    (whole,) = format_conversations(turns).collect()
-    parts = sorted(format_conversations(turns, turns_per_part=100).collect())
-    assert len(parts) == 30 and "".join(part.formatted for part in parts) == whole.formatted
+    (whole,) = format_conversations(turns, turns_per_part=3000).collect()
+    parts = sorted(format_conversations(turns).collect())
+    assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
 
 
 def test_formatting_takes_one_shuffle_and_no_python_and_accepts_no_rows(spark):
-    audit = audit_conversations(format_conversations(spark.createDataFrame([], SCHEMA)))
-    assert plan_of(audit).count("Exchange") == 1 and "Python" not in plan_of(audit)
-    assert audit.isEmpty()
+    turns = spark.range(9).selectExpr("id % 3 AS conv_id", "id AS turn", "'user' AS role", "'Hi' AS text")
+    plan = plan_of(format_conversations(turns))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+    assert audit_conversations(format_conversations(spark.createDataFrame([], SCHEMA))).isEmpty()

@@ -41,7 +41,8 @@ def test_features_do_not_depend_on_the_other_texts_of_a_batch():
 def test_an_interaction_that_no_linear_model_can_learn_is_predicted_on_held_out_rows(spark):
     chance = random.Random(1)
     texts = [prose(chance, 40).replace(" ", " | " if n % 2 else " ") for n in range(600)]
-    docs = documents(spark, enumerate(texts), "metadata", "rank").withColumn("kind", F.expr("nullif(doc_id % 3, 0) > 0"))
+    kind = F.expr("nullif(doc_id % 3, 0) > 0")
+    docs = documents(spark, enumerate(texts), "metadata", "rank").withColumn("kind", kind)
     is_good = [int(n % 2 == (n % 3 > 0)) for n in range(600)]
     labels = spark.createDataFrame(list(enumerate(is_good))[:400], "doc_id long, quality int")
     scored = score_quality(docs, train_quality_model(docs, labels, ["kind"], training=QUICK))

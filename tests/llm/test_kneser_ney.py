@@ -78,7 +78,8 @@ def test_scores_equal_those_of_a_plain_implementation(spark, tmp_path, order):
         counts = [plain.words[token] for token in tokens_of(text)]
         base = sum(math.log10((count + 0.1) / (model.tokens + 0.1 * (len(plain.words) + 1))) for count in counts)
         score = sum(math.log10(plain.chance(gram)) for gram in grams_of(text, order))
-        expected.append((number or None, len(counts), sum(map(bool, counts)), base, score, 10 ** (-score / len(counts))))
+        perplexity = 10 ** (-score / len(counts))
+        expected.append((number or None, len(counts), sum(map(bool, counts)), base, score, perplexity))
     result = score_documents(documents(spark, ((n or None, text) for n, text in enumerate(scored)), "score"), model)
     assert "Exchange" not in plan_of(result)
     assert_rows(result, expected)

@@ -39,7 +39,13 @@ def as_bags(*weight_lists):
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1], [3]), ([5], [7]), ([1] * 90 + [0] * 10, [0] * 10 + [1] * 90), ([1000, 1, 6], [700, 40, 0]), ([1, 0], [0, 9])],
+    [
+        ([1], [3]),
+        ([5], [7]),
+        ([1] * 90 + [0] * 10, [0] * 10 + [1] * 90),
+        ([1000, 1, 6], [700, 40, 0]),
+        ([1, 0], [0, 9]),
+    ],
 )
 def test_slots_agree_as_often_as_the_weighted_jaccard_similarity_says(first, second):
     slots, similarity = 4096, np.minimum(first, second).sum() / np.maximum(first, second).sum()

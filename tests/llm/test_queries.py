@@ -29,8 +29,8 @@ def qualities(sample_dir):
 
 @pytest.fixture(scope="module")
 def leaking(sample_dir):
-    found = duck(sample_dir).sql("SELECT doc_id FROM documents d JOIN benchmark b ON upper(d.text).contains(upper(b.text))")
-    return {doc_id for (doc_id,) in found.fetchall()}
+    sql = "SELECT doc_id FROM documents d JOIN benchmark b ON upper(d.text).contains(upper(b.text))"
+    return {doc_id for (doc_id,) in duck(sample_dir).sql(sql).fetchall()}
 
 
 def test_near_duplicate_classes_equal_those_of_comparing_all_pairs(spark, sample_dir, texts):

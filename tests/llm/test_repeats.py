@@ -67,7 +67,8 @@ def test_removal_equals_comparing_every_window(spark, no_broadcast, window, word
     rows = list(zip(chance.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts))
     rows += [*rows[:3], (None, passage), (rows[0][0], base)]
     result = remove_repeats(documents(spark, rows, "version", "owner", "intervals"), window, words_per_copy).collect()
-    assert_rows([(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in result], brute_force(rows, window))
+    found = [(row.doc_id, row.n_words, row.n_removed, split(row.text)) for row in result]
+    assert_rows(found, brute_force(rows, window))
 
 
 def test_the_layout_of_what_remains_is_kept_and_a_text_may_repeat_itself(spark):

@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.binding import let
+from tillroll.llm.runtime import stored
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+# Far more turns than fit a model's context, and few enough for one task to hold.
+TURNS_PER_PART = 1024
 
+_PART = ("conv_id", "part", "is_whole")
 # A turn, in which `<|` may only open the two markers. That also bars any other control token of this form.
 _TURN = r"(?s)<\|im_start\|>([^\n]*+\n.*?)<\|im_end\|>\n"
 _TURNS = "array<struct<role: string, text: string>>"
 
 
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", turns_per_part: int | None = None
+    turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, one row per `conv_id` and `part`.
 
@@ -29,21 +33,24 @@ def format_conversations(
     `start` and `stop` of each content of `loss_role` in code points, and its `byte_start` and `byte_stop` in UTF-8.
     The job fails rather than return a text that does not parse back to its turns.
 
-    A conversation is one part, numbered 0, and must then fit into one row. With `turns_per_part`, it is cut at each
-    multiple of that turn number instead, and the parts of even a huge one are spread over all tasks.
+    A conversation of up to `turns_per_part` turns is one part, numbered 0, that `is_whole`. A longer one is cut at
+    each multiple of that turn number, so that its parts are spread over the tasks. They join up to the whole text.
 
     A null role or text is empty. Rows without a `turn` come last, ties are ordered by role and text, and a repeated row
     is a further turn. Rows without a `conv_id` make one conversation. Other columns are ignored.
     """
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    sources = turns.select("conv_id", part.alias("part"), "turn", F.struct(role, text).alias("source"))
+    long = turns.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_part)
+    sources = turns.select("conv_id", "turn", F.struct(role, text).alias("source"))
+    is_whole = F.isnull("count")
+    parts = {"is_whole": is_whole, "part": F.when(is_whole, 0).otherwise(F.floor(F.col("turn") / turns_per_part))}
+    sources = sources.join(stored(long), F.expr("conv_id <=> long_id"), "left").withColumns(parts)
 
     # The turns are shuffled once, as they came. Everything longer is derived where they arrive.
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
+    in_order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "source")
     numbered = sources.withColumn("number", F.row_number().over(in_order))
     rendered = numbered.withColumn("rendered", F.explode(F.array(_faithful_rendering(F.col("source")))))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("number")
+    so_far = Window.partitionBy(*_PART).orderBy("number")
     content = F.substr("rendered", F.instr("rendered", "\n") + 1)
     offsets = []
     for prefix, measure in (("", F.length), ("byte_", F.octet_length)):
@@ -52,15 +59,14 @@ def format_conversations(
     placed = rendered.withColumn("span", F.struct(*offsets))
 
     listed = F.sort_array(F.collect_list(F.struct("number", "source", "rendered", "span")))
-    whole = placed.groupBy("conv_id", "part").agg(listed.alias("turns"))
+    whole = placed.groupBy(*_PART).agg(listed.alias("turns"))
     failure = F.raise_error(F.format_string("Conversation %s does not parse back to its turns", "conv_id"))
     checked = let(
         F.concat_ws("", "turns.rendered"),
         lambda formatted: F.when(parse_turns(formatted) == F.col("turns.source"), formatted).otherwise(failure),
     )
     return whole.select(
-        "conv_id",
-        "part",
+        *_PART,
         checked.alias("formatted"),
         F.size("turns").cast("long").alias("n_turns"),
         F.size(F.filter("turns", lambda turn: turn.rendered != _render(turn.source, 0))).alias("n_escaped"),
@@ -101,18 +107,37 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
 def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of the turns and of the loss text, read back from the formatted text and its mask.
 
-    `turns_sha256` covers the role, a line break, the text and a line break of each turn.
+    `turns_sha256` covers the role, a line break, the text and a line break of each turn. SHA-256 cannot be computed in
+    pieces, so the parts of a long conversation, once parsed, meet in one row here, which limits it to 2 GB.
     """
-    text = F.col("formatted")
-    read_back = formatted.withColumns({"turns": parse_turns(text), "loss": loss_text(text, F.col("loss_spans"))})
-    listing = F.concat_ws("", F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))))
-    return read_back.select(
+
+    def joined(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        return F.concat_ws("", in_order[name]).alias(name)
+
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped"))
+    long = _read_back(formatted.where("NOT is_whole")).groupBy("conv_id").agg(joined("listing"), joined("loss"), *sums)
+    return long.unionByName(_read_back(formatted.where("is_whole")).drop("part")).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(listing, 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("listing", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        "formatted_chars",
+        "n_escaped",
+    )
+
+
+def _read_back(formatted: DataFrame) -> DataFrame:
+    text = F.col("formatted")
+    listing = F.concat_ws("", F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))))
+    return formatted.withColumn("turns", parse_turns(text)).select(
+        "conv_id",
+        "part",
+        listing.alias("listing"),
+        loss_text(text, F.col("loss_spans")).alias("loss"),
+        F.size("turns").alias("n_turns"),
+        F.length(text).alias("formatted_chars"),
         "n_escaped",
     )
 
