@@ -50,7 +50,7 @@ def deliver(folder, orders=ORDERS, customers=CUSTOMERS, order_key="Order ID", st
         "customers/Customers.xlsx": workbook({"Worksheet": rows_xml([header, *customers])}),
     }
     for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return str(folder)
 

@@ -32,13 +32,15 @@ def clean_name(name: str) -> str:
     return re.sub("[ -]", "_", name)
 
 
-def storage_names(names: Iterable[str], collisions: Collisions = "fail") -> dict[str, str]:
+def storage_names(
+    names: Iterable[str], collisions: Collisions = "fail", reserved: Iterable[str] = ()
+) -> dict[str, str]:
     """Each name cleaned, and made distinct from the ones before it even to a catalog, which ignores case.
 
-    Of `State` and `state`, the later gets a suffix. `Order ID` and `Order_ID` collide outright, which fails, unless
-    `collisions` is `rename` and they are treated in the same way.
+    Of `State` and `state`, the later gets a suffix, as does a `reserved` name. `Order ID` and `Order_ID` collide
+    outright, which fails, unless `collisions` is `rename` and they are treated in the same way.
     """
-    stored, spellings, taken = {}, defaultdict(list), {""}
+    stored, spellings, taken = {}, defaultdict(list), {"", *reserved}
     for name in dict.fromkeys(names):
         cleaned = clean_name(name)
         spellings[cleaned].append(name)

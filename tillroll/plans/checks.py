@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.conform import clean_name, lower_case_names
 from tillroll.plans.gold import GRAIN
 from tillroll.plans.silver import ENRICHED_COLUMNS
+from tillroll.session import side_by_side
 from tillroll.sources.spec import Source
 from tillroll.storage.table import Table
 
@@ -48,9 +49,11 @@ def check_enriched(table: Table, key: Sequence[str]) -> None:
 
 def check_snapshot(table: Table, enriched: Table) -> None:
     """Each group appears once, and together they hold the enriched orders' profit to the cent."""
-    snapshot = table.read()
-    rows, groups, total = snapshot.agg(F.count("*"), F.count_distinct(F.struct(*GRAIN)), F.sum("total_profit")).first()
-    (expected,) = enriched.read().agg(F.sum("profit")).first()
+    figures = [
+        table.read().agg(F.count("*"), F.count_distinct(F.struct(*GRAIN)), F.sum("total_profit")),
+        enriched.read().agg(F.sum("profit")),
+    ]
+    (rows, groups, total), (expected,) = side_by_side(table.spark, lambda figure: figure.first(), figures)
     if rows != groups or total != expected:
         raise CheckFailed(f"{table.name} has {rows - groups} repeated groups and a profit of {total}, not {expected}")
 

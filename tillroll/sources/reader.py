@@ -16,6 +16,7 @@ from tillroll.storage.scratch import materialize
 # The names of a record's unexpected columns.
 EXTRA_NAMES = "_extra_names"
 
+_RESERVED = (*ORIGIN, EXTRA_NAMES, "_values", "_write")
 _READERS = {
     "csv": (read_csv, {"sep", "quote", "encoding"}),
     "json": (read_json, set()),
@@ -75,5 +76,5 @@ def extra_columns(records: DataFrame, source: Source, collisions: Collisions, kn
     sightings = records.select(*ORIGIN, F.posexplode(EXTRA_NAMES).alias("place", "name"))
     first_seen = sightings.groupBy("name").agg(F.min(F.struct(*ORIGIN, "place")).alias("seen"))
     (sent,) = first_seen.agg(F.sort_array(F.collect_list(F.struct("seen", "name")))["name"]).first()
-    names = storage_names([*source.columns, *ORIGIN, EXTRA_NAMES, "_values", *known, *sent], collisions)
+    names = storage_names([*source.columns, *known, *sent], collisions, _RESERVED)
     return {name: names[name] for name in sent}
