@@ -17,11 +17,11 @@ def subtotals(enriched: DataFrame) -> DataFrame:
     """Orders, buyers and profit by sub-category, by category and overall, for each year and for all years."""
     levels = {"sub_category": ["category", "sub_category"], "category": ["category"], "all": []}
     groupings = [level + period for level in levels.values() for period in (["order_year"], [])]
-    per_customer = sales_snapshot(enriched, F.count("*").alias("orders"))
+    per_customer = sales_snapshot(enriched, ["order_count"])
     totals = per_customer.groupingSets(groupings, "category", "sub_category", "order_year").agg(
         F.get(F.lit(list(levels)), F.grouping("category") + F.grouping("sub_category")).alias("product_level"),
         F.expr("grouping(order_year) = 1 AS all_years"),
-        F.sum("orders").alias("order_count"),
+        F.sum("order_count").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("total_profit").alias("total_profit"),
     )

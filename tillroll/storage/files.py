@@ -1,8 +1,10 @@
 """Small file operations on whichever Hadoop file system a path belongs to."""
 
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,16 @@ _OWN_FOLDERS: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+    system, path_class = _file_system(spark, re.match(r"(?:[^:/]+:(?://[^/]*)?)?", path)[0])
+    return system, path_class(path)
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, scheme_and_authority: str):
+    """Hadoop keeps one file system for each of these too, but copies its whole configuration to look that up."""
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path_class(f"{scheme_and_authority}/").getFileSystem(settings), path_class
 
 
 def under(root: str, path: str) -> str:

@@ -44,14 +44,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, and read it back.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table in a new `scratch_folder`, or the given one, and read it back.
 
     This cuts the lineage like `checkpoint()`, but later steps also get column pruning, filter pushdown,
     cheap counts and a true size for choosing join strategies.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = folder or scratch_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

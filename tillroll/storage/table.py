@@ -14,6 +14,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from tillroll.functions.text import quoted, sql_literal
 from tillroll.operators.layout import ROWS_PER_FILE, cluster
 from tillroll.storage import files
-from tillroll.storage.scratch import cached
+from tillroll.storage.scratch import cached, is_shuffled
 
 # Appending streams merge a partition's smallest folders once it has this many.
 MAX_FOLDERS = 8
@@ -232,7 +233,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[Folder]:
         if not self.cluster_by:
             return self._save(rows)
-        with cached(rows):
+        with cached(rows) if is_shuffled(rows) else nullcontext():
             return self._save(self._clustered(rows))
 
     def _save(self, rows: DataFrame) -> list[Folder]:
