@@ -98,7 +98,7 @@ def test_archived_pages_match_their_sql(spark, sample_dir):
 
 def test_each_stage_of_the_pipeline_takes_effect_on_what_the_one_before_kept(spark, sample_dir, leaking, monkeypatch):
     results = []
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda rows: results.append(stored(rows)) or results[-1])
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda *step: results.append(stored(*step)) or results[-1])
     pieces = corpus_pipeline.run(spark, sample_dir).collect()
     assert all(rows.dtypes == queries.read_table(spark, sample_dir, "documents").dtypes for rows in results[:-1])
     good, distinct, clean, masked = (dict(rows_of(rows.select("doc_id", "text"))) for rows in results[:-1])

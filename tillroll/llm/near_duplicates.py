@@ -164,4 +164,4 @@ def _units(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch, texts in runtime.text_batches(batches, _BATCH_BYTES):
         bags = shingle_bags(texts, similarity.shingle_words)
         rows = {"doc_id": batch["doc_id"], "units": runtime.list_array(bags.units().view(np.int64), bags.sizes)}
-        yield pa.record_batch(rows).filter(pa.compute.equal(batch["digest"], _digests(texts)))
+        yield pa.record_batch(rows).filter(pc.equal(batch["digest"], _digests(texts)))

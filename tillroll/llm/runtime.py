@@ -106,10 +106,10 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` into the shared folder, and free the shuffle files that it took to do so."""
     with recommended(rows.sparkSession, RELEASE_SHUFFLES):
-        return materialize(rows)
+        return materialize(rows, folder)
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:

@@ -36,7 +36,7 @@ class Disclosure:
     # Terms within so many words of a mention co-occur with it.
     reach: int = 10
     # In so many different surroundings, at least. Copies of a passage are a single piece of evidence.
-    contexts: int = 3
+    contexts: int = 2
     generalise_from: float = 0.8
     remove_from: float = 0.95
     # Broader words for lower-case terms, such as "city" for "oslo". Any other term is generalised to its shape.
