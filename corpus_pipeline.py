@@ -13,6 +13,7 @@ from tillroll.llm.quality_rules import keep_good_documents, learn_rules
 from tillroll.llm.queries import pack_for_training, read_table
 from tillroll.llm.runtime import stored
 from tillroll.llm.sanitisation import sanitise
+from tillroll.storage.scratch import scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of the folder's documents, after all stages."""
+    """The packed pieces of the folder's documents. A stage's working tables are freed as soon as it has ended."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = stored(stage(spark, docs, sf_dir), folder)
     return docs
