@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, split
 from tests.support import assert_rows, plan_of
+from tillroll.llm import blocks
 from tillroll.llm.hash_arrays import HashArrays, write_shard
 from tillroll.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
@@ -64,8 +65,9 @@ def chained(chance, length):
     return " ".join(chance.choice("wW") + str(word) for word in words[1:])
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_those_of_a_plain_implementation(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 1024), (2, 3), (4, 1024)])
+def test_scores_equal_those_of_a_plain_implementation(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     chance = random.Random(order)
     training = [*ODD_TEXTS, *[chained(chance, 9)] * 3, *(chained(chance, chance.randrange(60)) for _ in range(90))]
     scored = [*training[:15], *(chained(chance, 30) for _ in range(10)), "never Seen w1 w8 unseen", "ΩΜΈΓΑ ONE"]

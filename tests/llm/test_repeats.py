@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, split
 from tests.support import assert_rows
+from tillroll.llm import blocks
 from tillroll.llm.fm_index import GAP, FMIndex, suffix_array
 from tillroll.llm.repeats import remove_repeats
 
@@ -51,8 +52,9 @@ def test_the_index_is_smaller_than_its_symbols():
     assert FMIndex(text).transform.nbytes < text.nbytes / 2
 
 
-@pytest.mark.parametrize(("window", "words_per_copy"), [(13, 20_000), (13, 50), (2, 500)])
-def test_removal_equals_comparing_every_window(spark, no_broadcast, window, words_per_copy):
+@pytest.mark.parametrize(("window", "words_per_copy", "fan_out"), [(13, 20_000, 1024), (13, 50, 2), (2, 500, 3)])
+def test_removal_equals_comparing_every_window(spark, no_broadcast, monkeypatch, window, words_per_copy, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     chance = random.Random(window)
     passage, base, long = prose(chance, 60), prose(chance, 200), prose(chance, 60_000)
     variant = edited(chance, base, 8)

@@ -70,7 +70,7 @@ def test_identifiers_are_masked_also_where_they_overlap_or_come_last(spark):
     assert_rows(sanitise(documents(spark, enumerate(texts))).select("doc_id", "text"), enumerate(texts.values()))
 
 
-def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_broadcast):
+def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_broadcast, several_hops):
     chance = random.Random(2)
 
     def around(passage):

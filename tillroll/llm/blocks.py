@@ -1,17 +1,91 @@
 """Shuffle integer columns in compressed blocks, one per task batch and range of hash keys.
 
 A corpus has about as many word windows as words. As Spark rows they take 15 to 25 bytes of shuffle each; in blocks
-they take 5 to 8, and the JVM handles one row per block.
+they take 5 to 8, and the JVM handles one row per block. To keep blocks large however many shards there are, no task
+deals to more than `FAN_OUT` ranges. With more shards than that, further hops merge blocks and deal them out finer.
 """
 
-from collections.abc import Iterator, Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
+from tillroll.llm import runtime
 from tillroll.llm.arrays import run_starts
 
+FAN_OUT = 1024
+# A block with the `name` of the table that it is part of. A `sealed` one is bound for its shard as it is.
+ROWS = pa.schema({"name": "string", "shard": "int32", "sealed": "bool", "block": "binary"})
+
+_MERGED_BYTES = 4 << 20
+
+Columns = Sequence[np.ndarray]
+# From a table's name and some of its rows, their hash keys.
+KeysOf = Callable[[str, Columns], np.ndarray]
+
+
+def first_column(name: str, columns: Columns) -> np.ndarray:
+    return columns[0].view(np.uint64)
+
+
+@dataclass(frozen=True)
+class Dealer:
+    # The number of ranges after each hop. The last is the number of shards.
+    hops: tuple[int, ...]
+
+    @classmethod
+    def suited_to(cls, rows: DataFrame) -> "Dealer":
+        hops = [runtime.shard_count(rows)]
+        while hops[0] > FAN_OUT:
+            hops.insert(0, math.ceil(hops[0] / FAN_OUT))
+        return cls(tuple(hops))
+
+    @property
+    def shards(self) -> int:
+        return self.hops[-1]
+
+    def deal(self, name: str, keys: np.ndarray, columns: Columns, hop: int = 0) -> pa.RecordBatch:
+        """In a task, the blocks of columns whose rows are sorted by their hash `keys`."""
+        parts = shard_slices(keys, self.hops[hop])
+        rows = [(name, shard, False, pack([column[part] for column in columns])) for shard, part in parts]
+        return pa.RecordBatch.from_pylist([dict(zip(ROWS.names, row)) for row in rows], ROWS)
+
+    def seal(self, name: str, shard: int, columns: Columns) -> pa.RecordBatch:
+        """In a task, one block for one shard."""
+        return pa.record_batch([[name], [shard], [True], [pack(columns)]], schema=ROWS)
+
+    def delivered(self, dealt: DataFrame, keys_of: KeysOf = first_column) -> DataFrame:
+        """The dealt blocks after all further hops, so that `shard` is final and they can be grouped by it."""
+        for hop in range(1, len(self.hops)):
+            together = dealt.hint("rebalance", "name", "shard").sortWithinPartitions("name", "shard")
+            dealt = runtime.map_batches(together, partial(self._deal_finer, hop, keys_of), ROWS)
+        return dealt
+
+    def _deal_finer(self, hop: int, keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name, _, sealed), rows in itertools.groupby(runtime.rows_of(batches), itemgetter(*ROWS.names[:3])):
+            if sealed:
+                yield from runtime.batches_of(rows, ROWS)
+                continue
+            while some := list(_first_blocks(rows)):
+                columns = unpack_all(some)
+                keys = keys_of(name, columns)
+                by_key = np.argsort(keys)
+                yield self.deal(name, keys[by_key], [column[by_key] for column in columns], hop)
+
+
+def _first_blocks(rows: Iterator[dict]) -> Iterator[bytes]:
+    size = 0
+    while size < _MERGED_BYTES and (row := next(rows, None)):
+        size += len(row["block"])
+        yield row["block"]
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress columns of any lengths. Bytes of equal significance lie together, so leading zeros cost nothing."""
@@ -27,9 +101,13 @@ def unpack(block: bytes) -> list[np.ndarray]:
     return np.split(values[count + 1 :], np.cumsum(values[1:count]))
 
 
-def unpack_all(blocks: pa.ChunkedArray) -> list[np.ndarray]:
+def unpack_all(blocks: Iterable[bytes]) -> list[np.ndarray]:
     """The columns of several blocks, end to end."""
-    return [np.concatenate(parts) for parts in zip(*(unpack(block.as_py()) for block in blocks))]
+    return [np.concatenate(parts) for parts in zip(*map(unpack, blocks))]
+
+
+def blocks_named(name: str, group: pa.Table) -> list[bytes]:
+    return [row["block"] for row in group.to_pylist() if row["name"] == name]
 
 
 def shard_slices(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
@@ -38,9 +116,3 @@ def shard_slices(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     starts = run_starts(numbers).tolist()
     for start, stop in zip(starts, [*starts[1:], len(keys)]):
         yield int(numbers[start]), slice(start, stop)
-
-
-def deal(keys: np.ndarray, columns: Sequence[np.ndarray], shards: int) -> Iterator[tuple[int, bytes]]:
-    """Each shard's block of the columns, whose rows are sorted by `keys`."""
-    for shard, rows in shard_slices(keys, shards):
-        yield shard, pack([column[rows] for column in columns])

@@ -1,6 +1,7 @@
 """A read-only table of counts, stored as one file of sorted 64-bit keys per range of keys."""
 
 from collections.abc import Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,9 @@ import pyarrow as pa
 from tillroll.llm.blocks import shard_slices
 from tillroll.llm.runtime import task_file
 
+# A process may hold only some 65,000 mappings, and a model has several tables.
+_MAPPED_SHARDS = 4096
+
 
 def write_shard(prefix: str, shard: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> None:
     """Store a shard as an uncompressed Arrow file, with each column of counts in the narrowest type that holds it."""
@@ -21,9 +25,9 @@ class HashArrays:
     """The shards as a worker sees them: memory-mapped, so that all workers of a machine share the pages they touch."""
 
     def __init__(self, prefix: str, sizes: Sequence[int], width: int) -> None:
-        self._prefix, self._sizes, self._width = prefix, sizes, width
+        self._sizes, self._width = sizes, width
         self._firsts = np.cumsum(sizes) - sizes
-        self._mapped: dict[int, list[np.ndarray]] = {}
+        self._shard = lru_cache(_MAPPED_SHARDS)(partial(_map_shard, prefix))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's rank in the table and, column by column, its counts. An absent key has rank -1 and counts of 0."""
@@ -39,11 +43,10 @@ class HashArrays:
                 counts[:, rows] = [column[places] * found for column in columns]
         return ranks[slots], counts.take(slots, axis=1)
 
-    def _shard(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            with pa.memory_map(_path(self._prefix, shard)) as mapped:
-                self._mapped[shard] = [column.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0).columns]
-        return self._mapped[shard]
+
+def _map_shard(prefix: str, shard: int) -> list[np.ndarray]:
+    with pa.memory_map(_path(prefix, shard)) as mapped:
+        return [column.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0).columns]
 
 
 def _path(prefix: str, shard: int) -> str:

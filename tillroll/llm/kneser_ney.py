@@ -18,8 +18,9 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import blocks, runtime
+from tillroll.llm import runtime
 from tillroll.llm.arrays import mix, ranges, run_starts
+from tillroll.llm.blocks import ROWS, Dealer, first_column, unpack, unpack_all
 from tillroll.llm.hash_arrays import HashArrays, write_shard
 from tillroll.llm.words import Words, ascii_lowered_words
 from tillroll.storage import files
@@ -33,7 +34,6 @@ _END_HASH = 0
 _START, _FIRST_WORD = 0, 2
 _BATCH_BYTES = 6 << 20
 _MANIFEST = "model.json"
-_ROWS = pa.schema({"name": "string", "shard": "int32", "block": "binary", "summary": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -70,25 +70,27 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 2) -> Langua
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
-    spark, shards = docs.sparkSession, runtime.shard_count(docs)
+    spark, dealer = docs.sparkSession, Dealer.suited_to(docs)
     folder = runtime.new_folder(spark, folder)
     texts = docs.select(runtime.whole_text().alias("text"))
     orders = range(1, order + 1)
     names = ["words", *(f"{kind}-{n}" for kind in ("grams", "contexts") for n in orders)]
-    summaries = {name: np.zeros((shards, 6), np.int64) for name in names}
+    summaries = {name: np.zeros((dealer.shards, 6), np.int64) for name in names}
     for name in names:
         files.make_folder(spark, _table_folder(folder, name))
 
     def store(counted: DataFrame) -> DataFrame:
-        summed = runtime.stored(runtime.map_groups(counted, ["name", "shard"], partial(_store, folder, shards), _ROWS))
-        for name, shard, summary in summed.where("summary IS NOT NULL").drop("block").collect():
-            summaries[name][shard] = summary
-        return summed.where("summary IS NULL")
-
-    store(runtime.map_batches(texts, partial(_count_words, shards), _ROWS))
+        summed = runtime.map_groups(dealer.delivered(counted, _keys_of), ["name", "shard"], store_shard, ROWS)
+        summed = runtime.stored(summed)
+        for row in summed.where("sealed").collect():
+            summaries[row.name][row.shard] = unpack(row.block)[0]
+        return summed.where("NOT sealed")
+
+    store_shard = partial(_store, folder, dealer)
+    store(runtime.map_batches(texts, partial(_count_words, dealer), ROWS))
     _share(spark, folder, ["words"])
-    count_grams = partial(_count_grams, folder, summaries["words"][:, 0].tolist(), order)
-    pending = runtime.map_batches(texts, count_grams, _ROWS)
+    count_grams = partial(_count_grams, folder, summaries["words"][:, 0].tolist(), order, dealer)
+    pending = runtime.map_batches(texts, count_grams, ROWS)
     for _ in range(order + 1):
         pending = store(pending)
 
@@ -170,51 +172,52 @@ def _summed(keys: np.ndarray, labels: Sequence[np.ndarray], counts: Sequence[np.
     return keys[firsts], [*(column[firsts] for column in labels), *sums]
 
 
-def _dealt(name: str, keys: np.ndarray, columns: Sequence[np.ndarray], shards: int) -> pa.RecordBatch:
-    rows = [{"name": name, "shard": shard, "block": block} for shard, block in blocks.deal(keys, columns, shards)]
-    return pa.RecordBatch.from_pylist(rows, _ROWS)
+def _keys_of(name: str, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """N-grams travel as their ids, which are shorter than their keys, followed by their count."""
+    return _keys(columns[:-1], len(columns[-1])) if name.startswith("grams") else first_column(name, columns)
 
 
-def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(dealer: Dealer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in runtime.text_batches(batches, _BATCH_BYTES):
         keys, counts = np.unique(_tokens(texts)[0], return_counts=True)
-        yield _dealt("words", keys, [keys, counts], shards)
+        yield dealer.deal("words", keys, [keys, counts])
 
 
 def _count_grams(
-    folder: str, sizes: list[int], order: int, batches: Iterator[pa.RecordBatch]
+    folder: str, sizes: list[int], order: int, dealer: Dealer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = _open(folder, "words", sizes)
     for _, texts in runtime.text_batches(batches, _BATCH_BYTES):
         hashes, lengths = _tokens(texts)
         ids = _grams(vocabulary.find(hashes)[0], lengths, order)
         counted = _summed(_keys(ids, len(hashes)), ids, [np.ones(len(hashes), bool)])
-        yield _dealt(f"grams-{order}", *counted, len(sizes))
+        yield dealer.deal(f"grams-{order}", *counted)
+
 
+def _store(folder: str, dealer: Dealer, group: pa.Table) -> pa.Table:
+    """Sum and store one shard of one table, and report its numbers of keys, tokens and counts of 1 to 4.
 
-def _store(folder: str, shards: int, group: pa.Table) -> pa.Table:
-    """Sum and store one shard of one table. N-grams also pass on what they add to their contexts and suffixes."""
+    N-grams also pass on what they add to their contexts and suffixes.
+    """
     name, shard = group["name"][0].as_py(), group["shard"][0].as_py()
+    columns, passed_on = unpack_all(group["block"].to_pylist()), []
     if name.startswith("grams"):
-        *ids, counts = blocks.unpack_all(group["block"])
-        keys, (*ids, counts) = _summed(_keys(ids, len(counts)), ids, [counts])
-        columns, passed_on = [counts], list(_lower_counts(ids, counts, shards))
+        keys, (*ids, counts) = _summed(_keys_of(name, columns), columns[:-1], columns[-1:])
+        columns, passed_on = [counts], _lower_counts(ids, counts, dealer)
     else:
-        keys, *columns = blocks.unpack_all(group["block"])
-        (keys, columns), passed_on = _summed(keys.view(np.uint64), [], columns), []
+        keys, columns = _summed(_keys_of(name, columns), [], columns[1:])
     write_shard(f"{_table_folder(folder, name)}/part", shard, keys, columns)
     summary = [len(keys), columns[0].sum(), *(np.count_nonzero(columns[0] == count) for count in (1, 2, 3, 4))]
-    report = pa.RecordBatch.from_pylist([{"name": name, "shard": shard, "summary": summary}], _ROWS)
-    return pa.Table.from_batches([report, *passed_on])
+    return pa.Table.from_batches([dealer.seal(name, shard, [np.array(summary)]), *passed_on])
 
 
-def _lower_counts(ids: list[np.ndarray], counts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+def _lower_counts(ids: list[np.ndarray], counts: np.ndarray, dealer: Dealer) -> Iterator[pa.RecordBatch]:
     keys, sums = _summed(_keys(ids[:-1], len(counts)), [], [counts, counts == 1, counts == 2, counts > 2])
-    yield _dealt(f"contexts-{len(ids)}", keys, [keys, *sums], shards)
+    yield dealer.deal(f"contexts-{len(ids)}", keys, [keys, *sums])
     if suffix := ids[1:]:
         # A lower order counts the distinct words before an n-gram. None can precede a start, which keeps its count.
         continuations = np.where(suffix[0] == _START, counts, 1)
-        yield _dealt(f"grams-{len(suffix)}", *_summed(_keys(suffix, len(counts)), suffix, [continuations]), shards)
+        yield dealer.deal(f"grams-{len(suffix)}", *_summed(_keys(suffix, len(counts)), suffix, [continuations]))
 
 
 def _score(model: LanguageModel, smoothing: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm import blocks, runtime
+from tillroll.llm import runtime
 from tillroll.llm.arrays import run_starts
+from tillroll.llm.blocks import ROWS, Dealer, unpack_all
 from tillroll.llm.identifiers import KINDS, canonical, find_identifiers
 from tillroll.llm.words import Words, caseless_terms
 
@@ -84,10 +85,11 @@ def disclosures(docs: DataFrame, neighbours: DataFrame, contexts: int) -> DataFr
 
 def _document_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """In how many of all rows each wanted term occurs. A wanted term joins the counts as a marked count of 0."""
-    shards, schema = runtime.shard_count(docs), "shard int, block binary"
-    counts = runtime.map_batches(docs.select(runtime.whole_text().alias("text")), partial(_count_terms, shards), schema)
-    marks = runtime.map_batches(wanted.select("term"), partial(_mark_terms, shards), schema)
-    return runtime.map_groups(counts.union(marks), ["shard"], _sum_marked, "term long, with_term long")
+    dealer, texts = Dealer.suited_to(docs), docs.select(runtime.whole_text().alias("text"))
+    counts = runtime.map_batches(texts, partial(_count_terms, dealer), ROWS)
+    marks = runtime.map_batches(wanted.select("term"), partial(_mark_terms, dealer), ROWS)
+    delivered = dealer.delivered(counts.union(marks))
+    return runtime.map_groups(delivered, ["shard"], _sum_marked, "term long, with_term long")
 
 
 def _flagged_terms(suspects: DataFrame, neighbours: DataFrame, risky: DataFrame) -> DataFrame:
@@ -116,24 +118,20 @@ def _own_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("terms", runtime.list_array(terms.view(np.int64), counts))
 
 
-def _term_blocks(terms: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    rows = [{"shard": shard, "block": block} for shard, block in blocks.deal(terms, [terms, counts], shards)]
-    return pa.RecordBatch.from_pylist(rows, pa.schema({"shard": "int32", "block": "binary"}))
-
-
-def _count_terms(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(dealer: Dealer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in runtime.text_batches(batches, _BATCH_BYTES):
-        yield _term_blocks(*np.unique(_distinct_terms(texts)[0], return_counts=True), shards)
+        terms, counts = np.unique(_distinct_terms(texts)[0], return_counts=True)
+        yield dealer.deal("terms", terms, [terms, counts])
 
 
-def _mark_terms(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark_terms(dealer: Dealer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = np.unique(batch["term"].to_numpy().view(np.uint64))
-        yield _term_blocks(terms, np.zeros(len(terms), np.int64), shards)
+        yield dealer.deal("terms", terms, [terms, np.zeros(len(terms), np.int64)])
 
 
 def _sum_marked(group: pa.Table) -> pa.Table:
-    terms, counts = blocks.unpack_all(group["block"])
+    terms, counts = unpack_all(group["block"].to_pylist())
     distinct, slots = np.unique(terms, return_inverse=True)
     marked = np.unique(slots[counts == 0])
     return pa.table({"term": distinct[marked], "with_term": np.bincount(slots, counts)[marked].astype(np.int64)})

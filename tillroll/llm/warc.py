@@ -8,6 +8,7 @@ import base64
 import gzip
 import hashlib
 import itertools
+import uuid
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
@@ -91,10 +92,10 @@ def _write(folder: str, date: str, archive_bytes: int, batches: Iterator[pa.Reco
         name = f"pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
         path, captures = f"{folder}/{name}", []
         with runtime.task_file(path) as archive:
-            fields = {"WARC-Record-ID": f"<urn:archive:{name}>", "WARC-Date": date, "WARC-Filename": name}
+            fields = {"WARC-Record-ID": _record_id(path, 0), "WARC-Date": date, "WARC-Filename": name}
             offset = archive.write(_record("warcinfo", fields, "application/warc-fields", b"software: tillroll\r\n"))
             for page in itertools.chain([first], pages):
-                length = archive.write(_page_record(page, f"<urn:archive:{name}:{offset}>", date))
+                length = archive.write(_page_record(page, _record_id(path, offset), date))
                 place = {"archive": path, "offset": offset, "length": length}
                 captures.append({"page_id": page["page_id"], "url": page["url"], **place})
                 if (offset := offset + length) >= archive_bytes:
@@ -102,6 +103,10 @@ def _write(folder: str, date: str, archive_bytes: int, batches: Iterator[pa.Reco
         yield pa.RecordBatch.from_pylist(captures, _CAPTURES)
 
 
+def _record_id(path: str, offset: int) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{offset}').urn}>"
+
+
 def _page_record(page: dict, record_id: str, date: str) -> bytes:
     payload, original = page["payload"], page["original"]
     fields = {

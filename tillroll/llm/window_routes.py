@@ -12,30 +12,31 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillroll.llm import blocks, runtime
-from tillroll.llm.arrays import run_starts, window_hashes
+from tillroll.llm import runtime
+from tillroll.llm.arrays import mix, run_starts, window_hashes
+from tillroll.llm.blocks import ROWS, Dealer, blocks_named, shard_slices, unpack, unpack_all
 from tillroll.llm.words import Words, exact_words
 
 _BATCH_BYTES = 6 << 20
-_ROWS = pa.schema({"shard": "int32", "batch": "int64", "is_layout": "bool", "block": "binary"})
+_ROUTES = pa.schema({"doc_id": "int64", "version": "int64", "start": "int32", "windows": "int32", "owner": "int64"})
 
 
 def route_windows(texts: DataFrame, window: int) -> DataFrame:
     """Runs of windows with one `owner`, as `doc_id`, `version`, the `start` of the first and the number of `windows`.
 
     Windows whose anchor occurs in no other document are left out, since they cannot either. A batch of texts asks about
-    each of its anchors once, however many of the texts have it, and the answers go back to the batch.
+    each of its anchors once, however many of the texts have it, and the answers go back to the batch's layout, which
+    says which windows have which anchor.
     """
+    dealer = Dealer.suited_to(texts)
     # In a fixed order, a retried task forms the same batches as its first attempt.
     ordered = texts.select("doc_id", "version", "text").sortWithinPartitions("doc_id", "version")
-    questions = runtime.map_batches(ordered, partial(_ask, window, runtime.shard_count(texts)), _ROWS)
-    answers = runtime.map_groups(questions, ["shard"], _answer, _ROWS)
-    schema = "doc_id long, version long, start int, windows int, owner long"
-    return runtime.map_groups(answers, ["batch"], _runs, schema)
+    questions = runtime.map_batches(ordered, partial(_ask, window, dealer), ROWS)
+    answers = runtime.map_groups(dealer.delivered(questions), ["shard"], partial(_answer, dealer), ROWS)
+    return runtime.map_groups(dealer.delivered(answers), ["shard"], _routes, _ROUTES)
 
 
-def _ask(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each distinct anchor to its shard, and along with them a layout that says which windows have which."""
+def _ask(window: int, dealer: Dealer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = window // 2 + 1
     for number, (batch, texts) in enumerate(runtime.text_batches(batches, _BATCH_BYTES)):
         words = Words.of(texts, exact_words())
@@ -50,13 +51,12 @@ def _ask(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         ids = batch["doc_id"].to_numpy()
         first, shared = _first_and_shared(slots, ids[text_numbers[changes]], len(distinct))
 
-        name = TaskContext.get().partitionId() << 32 | number
+        sender = mix(np.array([TaskContext.get().partitionId() << 32 | number], np.uint64))
+        reply_to = [sender.repeat(len(distinct)), np.arange(len(distinct))]
+        yield dealer.deal("questions", distinct, [distinct, first, shared, *reply_to])
+        ((home, _),) = shard_slices(sender, dealer.shards)
         per_text = [ids, batch["version"].to_numpy(), np.maximum(words.counts - window + 1, 0)]
-        layout = blocks.pack([*per_text, slots, np.diff(changes, append=len(starts))])
-        dealt = blocks.deal(distinct, [distinct, first, shared, np.arange(len(distinct))], shards)
-        rows = [{"shard": shard, "batch": name, "is_layout": False, "block": block} for shard, block in dealt]
-        rows.append({"shard": int(distinct[0]) % shards, "batch": name, "is_layout": True, "block": layout})
-        yield pa.RecordBatch.from_pylist(rows, _ROWS)
+        yield dealer.seal("layouts", home, [sender, *per_text, slots, np.diff(changes, append=len(starts))])
 
 
 def _first_and_shared(slots: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,27 +67,32 @@ def _first_and_shared(slots: np.ndarray, ids: np.ndarray, count: int) -> tuple[n
     return first, shared
 
 
-def _answer(group: pa.Table) -> pa.Table:
+def _answer(dealer: Dealer, group: pa.Table) -> pa.Table:
     """Tell each batch the owners of those of its anchors that several documents have. Layouts pass through."""
-    rows = group.to_pylist()
-    questions = [row for row in rows if not row["is_layout"]]
-    if questions:
-        asked = [blocks.unpack(row["block"]) for row in questions]
-        bounds = np.cumsum([0, *(len(columns[0]) for columns in asked)])
-        anchors, firsts, shared_in_batch, numbers = map(np.concatenate, zip(*asked))
+    passed_on = group.filter(group["sealed"]).cast(ROWS).to_batches()
+    if questions := blocks_named("questions", group):
+        anchors, firsts, shared_in_batch, senders, numbers = unpack_all(questions)
         distinct, slots = np.unique(anchors, return_inverse=True)
         owners, shared = _first_and_shared(slots, firsts, len(distinct))
         shared[slots[shared_in_batch != 0]] = True
-        for row, start, stop in zip(questions, bounds, bounds[1:]):
-            hits = start + np.flatnonzero(shared[slots[start:stop]])
-            row["block"] = blocks.pack([numbers[hits], owners[slots[hits]]])
-    return pa.Table.from_pylist(rows, _ROWS)
+        hits, senders = np.flatnonzero(shared[slots]), senders.view(np.uint64)
+        hits = hits[np.argsort(senders[hits], kind="stable")]
+        passed_on.append(dealer.deal("answers", senders[hits], [senders[hits], numbers[hits], owners[slots[hits]]]))
+    return pa.Table.from_batches(passed_on, ROWS)
 
 
-def _runs(group: pa.Table) -> pa.Table:
-    is_layout = group["is_layout"].to_numpy()
-    ids, versions, windows_per_text, slots, sizes = blocks.unpack_all(group["block"].filter(is_layout))
-    answered, owners = blocks.unpack_all(group["block"].filter(~is_layout))
+def _routes(group: pa.Table) -> pa.Table:
+    routes = []
+    if answers := blocks_named("answers", group):
+        receivers, numbers, owners = unpack_all(answers)
+        for sender, *layout in map(unpack, blocks_named("layouts", group)):
+            routes.append(_runs(layout, numbers[receivers == sender], owners[receivers == sender]))
+    return pa.Table.from_batches(routes, _ROUTES)
+
+
+def _runs(layout: list[np.ndarray], answered: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """Join up a batch's neighbouring windows that have the same owner."""
+    ids, versions, windows_per_text, slots, sizes = layout
     shared, owner = np.zeros(len(slots), bool), np.zeros(len(slots), np.int64)
     shared[answered], owner[answered] = True, owners
 
@@ -97,12 +102,5 @@ def _runs(group: pa.Table) -> pa.Table:
     wanted = shared[slots[changes]]
     firsts = changes[wanted]
     texts = text_numbers[firsts]
-    return pa.table(
-        {
-            "doc_id": ids[texts],
-            "version": versions[texts],
-            "start": (starts[firsts] - (text_ends - windows_per_text)[texts]).astype(np.int32),
-            "windows": np.add.reduceat(sizes, changes)[wanted].astype(np.int32),
-            "owner": owner[slots[firsts]],
-        }
-    )
+    places = starts[firsts] - (text_ends - windows_per_text)[texts], np.add.reduceat(sizes, changes)[wanted]
+    return pa.record_batch([ids[texts], versions[texts], *places, owner[slots[firsts]]], schema=_ROUTES)
