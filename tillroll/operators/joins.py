@@ -37,7 +37,7 @@ def lookup(
         elif needs_salts:
             joined = _salted_join(joined, dimension, key, how, _hot_keys(facts, key, rows_per_salt))
         else:
-            joined = joined.join(dimension, key, how)
+            joined = joined.join(narrowed_to(dimension, facts, [key]) if how == "left" else dimension, key, how)
     return joined
 
 
