@@ -88,6 +88,13 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, no_br
     assert [row.text for row in result[4:]] == [text.replace("10.0.0.1", "[IP]") for text in copied] + others
 
 
+def test_protected_phrases_are_entities_too(spark):
+    about = ["has Élan-Fever type 2 and takes zorvex", "zorvex helps against éLAN-FEVER TYPE 2."]
+    others = [f"has a cold and takes what helps against it, not élan-fever type 2{n}" for n in range(20)]
+    result = sanitise(documents(spark, enumerate(about + others)), Disclosure(protected=["élan-fever type 2", ""]))
+    assert_rows(result.select("text"), zip(["has [PROTECTED] and takes ", " helps against [PROTECTED].", *others]))
+
+
 def test_an_entity_in_every_document_carries_no_information_and_no_rows_give_none(spark):
     rows = [(n, f"w{n} always a@b.c") for n in range(4)]
     assert_rows(sanitise(documents(spark, rows)).select("text"), [(f"w{n} always [EMAIL]",) for n in range(4)])

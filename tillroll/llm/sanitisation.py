@@ -6,10 +6,11 @@ bits that a term reveals is its disclosure: 1 for a term that never occurs elsew
 nothing. All counts cover the whole corpus, and are summed within tasks before they are shuffled.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import runtime
 from tillroll.llm.arrays import run_starts
 from tillroll.llm.blocks import ROWS, Dealer, unpack_all
-from tillroll.llm.identifiers import KINDS, canonical, find_identifiers
+from tillroll.llm.identifiers import KINDS, Span, canonical, find_identifiers
 from tillroll.llm.words import Words, caseless_terms
 
 _BATCH_BYTES = 6 << 20
@@ -32,8 +33,10 @@ _NEIGHBOURS = pa.schema(dict.fromkeys(["version", "entity", "context", "term"],
 
 @dataclass(frozen=True)
 class Disclosure:
-    """When a term counts as giving an entity away."""
+    """What is protected, and when a term counts as giving it away."""
 
+    # Words or phrases to protect besides the identifiers, such as names or diagnoses. Their case does not matter.
+    protected: Sequence[str] = ()
     # Terms within so many words of a mention co-occur with it.
     reach: int = 10
     # In so many different surroundings, at least. Copies of a passage are a single piece of evidence.
@@ -43,23 +46,33 @@ class Disclosure:
     # Broader words for lower-case terms, such as "city" for "oslo". Any other term is generalised to its shape.
     broader: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def phrases(self) -> list[str]:
+        """A pattern for each protected phrase, longest first, that Java and Python read alike."""
+        return [re.escape(phrase) for phrase in sorted(filter(None, self.protected), key=len, reverse=True)]
+
+    def mentions(self, text: str) -> list[Span]:
+        """The identifiers and protected phrases in a text, by their start."""
+        matches = re.finditer(rf"(?i)(?<!\w)(?:{'|'.join(self.phrases)})(?!\w)", text) if self.phrases else ()
+        spans = [*find_identifiers(text), *(Span("protected", *match.span()) for match in matches)]
+        return sorted(spans, key=lambda span: span.start)
+
 
 def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     """The rows with a sanitised `text`, and the `spans` of the original that were changed, in code points.
 
-    An identifier becomes `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. In the texts that mention it, every occurrence of
-    a term that discloses it is `generalised` or `removed`, which are also the kinds of those spans. Texts without
-    identifiers stay as they are, null ones included. Rows are told apart by id and text together, so a null or shared
-    id does no harm; a repeated row adds no evidence for a term.
+    A mention becomes `[EMAIL]`, `[IP]`, `[CARD]`, `[PHONE]` or `[PROTECTED]`. In the texts that have it, every
+    occurrence of a term that discloses it is `generalised` or `removed`, which are also the kinds of those spans. Texts
+    without mentions stay as they are, null ones included. Rows are told apart by id and text together, so a null or
+    shared id does no harm; a repeated row adds no evidence for a term.
     """
     version = F.xxhash64("doc_id", "text").alias("version")
     versioned = docs.select(F.struct("*").alias("row"), runtime.whole_text().alias("text"), version)
-    is_suspect = F.col("text").rlike(_SUSPECT)
+    is_suspect = F.col("text").rlike("|".join([_SUSPECT, *(f"(?iu:{phrase})" for phrase in policy.phrases)]))
     suspects = versioned.where(is_suspect)
 
-    neighbours = runtime.map_batches(suspects.drop("row"), partial(_neighbours, policy.reach), _NEIGHBOURS)
-    neighbours = runtime.stored(neighbours)
-    risky = disclosures(docs, neighbours, policy.contexts).where(F.col("disclosure") >= policy.generalise_from)
+    neighbours = runtime.stored(runtime.map_batches(suspects.drop("row"), partial(_neighbours, policy), _NEIGHBOURS))
+    risky = _disclosures(docs, neighbours, policy.contexts).where(F.col("disclosure") >= policy.generalise_from)
     flagged = _flagged_terms(suspects, neighbours, runtime.stored(risky))
 
     rewrite = runtime.batch_function(docs.sparkSession, partial(_rewrite, policy), f"text string, spans {_SPANS}")
@@ -69,7 +82,7 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     return changed.union(untouched).select(F.col("row").withField("spans", F.col("spans")).alias("row")).select("row.*")
 
 
-def disclosures(docs: DataFrame, neighbours: DataFrame, contexts: int) -> DataFrame:
+def _disclosures(docs: DataFrame, neighbours: DataFrame, contexts: int) -> DataFrame:
     """The `disclosure` of each `entity` by each `term` that stands near it in enough different contexts."""
     holders = F.count_distinct("version")
     entities = neighbours.where("term IS NULL").groupBy("entity").agg(holders.alias("with_entity"))
@@ -137,17 +150,16 @@ def _sum_marked(group: pa.Table) -> pa.Table:
     return pa.table({"term": distinct[marked], "with_term": np.bincount(slots, counts)[marked].astype(np.int64)})
 
 
-def _neighbours(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each mention a row without a term, and a row for each distinct term near it that is in no identifier."""
+def _neighbours(policy: Disclosure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each mention a row without a term, and a row for each distinct term near it that is in no mention."""
     for batch, texts in runtime.text_batches(batches, _BATCH_BYTES // 8):
         columns = defaultdict(list)
         for version, text in zip(batch["version"].to_pylist(), texts):
-            if not (spans := find_identifiers(text)):
+            if not (spans := policy.mentions(text)):
                 continue
             terms, starts, _ = _plain_terms(text, spans)
-            for span in spans:
-                at = int(np.searchsorted(starts, span.start))
-                near = terms[max(at - reach, 0) : at + reach]
+            for span, at in zip(spans, np.searchsorted(starts, [span.start for span in spans])):
+                near = terms[max(at - policy.reach, 0) : at + policy.reach]
                 listed = [None, *set(near.tolist())]
                 entity = xxhash.xxh3_64_intdigest(canonical(span, text).encode()) - (1 << 63)
                 shared = {"version": version, "entity": entity, "context": int(near.sum())}
@@ -157,25 +169,25 @@ def _neighbours(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch([columns[name] for name in _NEIGHBOURS.names], schema=_NEIGHBOURS)
 
 
-def _plain_terms(text: str, spans: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes, starts and stops of the terms that overlap no identifier."""
-    words = Words.of([text], caseless_terms())
+def _plain_terms(text: str, spans: list[Span]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes, starts and stops of the terms that overlap none of the spans."""
+    words, (_, starts, stops) = Words.of([text], caseless_terms()), zip(*spans)
     plain = np.ones(len(words.hashes), bool)
-    for span in spans:
-        plain[np.searchsorted(words.stops, span.start, "right") : np.searchsorted(words.starts, span.stop)] = False
+    for first, after in zip(np.searchsorted(words.stops, starts, "right"), np.searchsorted(words.starts, stops)):
+        plain[first:after] = False
     return words.hashes[plain].view(np.int64), words.starts[plain], words.stops[plain]
 
 
 def _rewrite(policy: Disclosure, texts: pa.Array, flagged: pa.Array) -> list[tuple[str, list]]:
     results = []
     for text, terms in zip(texts.to_pylist(), flagged.to_pylist()):
-        spans = find_identifiers(text)
-        if terms:
+        spans = policy.mentions(text)
+        if spans and terms:
             worst = dict(sorted((term["term"], term["disclosure"]) for term in terms))
             for term, start, stop in zip(*(column.tolist() for column in _plain_terms(text, spans))):
                 if term in worst:
-                    spans.append(("removed" if worst[term] >= policy.remove_from else "generalised", start, stop))
-            spans.sort(key=lambda span: span[1])
+                    spans.append(Span("removed" if worst[term] >= policy.remove_from else "generalised", start, stop))
+            spans.sort(key=lambda span: span.start)
         pieces, done = [], 0
         for kind, start, stop in spans:
             if start >= done:
@@ -186,7 +198,7 @@ def _rewrite(policy: Disclosure, texts: pa.Array, flagged: pa.Array) -> list[tup
 
 
 def _replacement(kind: str, original: str, broader: Mapping[str, str]) -> str:
-    if kind in KINDS:
+    if kind in (*KINDS, "protected"):
         return f"[{kind.upper()}]"
     if kind == "removed":
         return ""
