@@ -1,3 +1,4 @@
+import sys
 from contextlib import contextmanager
 
 import pytest
@@ -7,12 +8,20 @@ from tests.support import sample_folder
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import build_session
 
+# The tests run many small, different jobs, each of which starts `chmod` for every file that it writes.
+QUICK_JVM = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+    "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
         "spark.sql.shuffle.partitions": "8",
         # A zone far from UTC exposes any result that leans on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -62,16 +62,16 @@ def _nearest_mismatch(list_prices: Column) -> Column:
     def exact(number: float) -> decimal.Decimal:
         return decimal.Decimal(repr(number))
 
-    def judge(offers: list[float], price: float, quantity: int, discount: float) -> tuple[float, float] | None:
+    def compare(offers: list[float], price: float, quantity: int, discount: float) -> tuple[float, float] | None:
         units = quantity * (1 - exact(discount))
         gap, nearest = min((abs(exact(offer) * units - exact(price)), offer) for offer in offers)
         return (nearest, float(exact(nearest) * units) + 0.0) if gap > exact(TOLERANCE) else None
 
     @F.arrow_udf("list_price double, expected_price double")
-    def judge_all(*columns: pa.Array) -> pa.Array:
+    def compare_all(*columns: pa.Array) -> pa.Array:
         with decimal.localcontext(prec=decimal.MAX_PREC):
-            verdicts = list(map(judge, *(column.to_pylist() for column in columns)))
+            verdicts = list(map(compare, *(column.to_pylist() for column in columns)))
         return pa.array(verdicts, pa.struct({"list_price": pa.float64(), "expected_price": pa.float64()}))
 
     # Otherwise Spark would run the function once to filter and once more to select.
-    return judge_all.asNondeterministic()(list_prices, "price", "quantity", "discount")
+    return compare_all.asNondeterministic()(list_prices, "price", "quantity", "discount")

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,20 +51,7 @@ def decode_json(files: DataFrame) -> DataFrame:
     """
     kept = other_columns(files)
     files = files.withColumn("content", F.expr(f"IF(content LIKE '{BYTE_ORDER_MARK}%', substr(content, 2), content)"))
-    is_object = F.expr(r"TRIM(LEADING ' \t\r\n' FROM content)").startswith("{")
-    framed = F.concat(
-        F.when(is_object, "[[").otherwise("["),
-        "content",
-        F.when(is_object, "]").otherwise(""),
-        F.lit(f',[{{"{_END_KEY}":""}}]]'),
-    )
-    flat = _numbers_quoted(let(framed, _nested_quoted))
-    parsed = files.select(
-        *kept,
-        (F.col("content") != "").alias("_has_text"),
-        is_object.alias("_is_object"),
-        F.from_json(flat, "array<array<map<string,string>>>", _STRICT).alias("_frame"),
-    )
+    parsed = files.select(*kept, *_parsing(files.sparkSession))
     is_sound = f"""
         size(_frame) = 2 AND map_contains_key(get(_frame[1], 0), '{_END_KEY}')
         AND forall(_frame[0], x -> x IS NOT NULL) AND (size(_frame[0]) = 1 OR NOT _is_object)"""
@@ -81,6 +69,24 @@ def decode_json(files: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=4)
+def _parsing(spark: SparkSession) -> tuple[Column, ...]:
+    """What the parser makes of a file's `content`. The expression is large, so each session builds it once."""
+    is_object = F.expr(r"TRIM(LEADING ' \t\r\n' FROM content)").startswith("{")
+    framed = F.concat(
+        F.when(is_object, "[[").otherwise("["),
+        "content",
+        F.when(is_object, "]").otherwise(""),
+        F.lit(f',[{{"{_END_KEY}":""}}]]'),
+    )
+    flat = _numbers_quoted(let(framed, _nested_quoted))
+    return (
+        (F.col("content") != "").alias("_has_text"),
+        is_object.alias("_is_object"),
+        F.from_json(flat, "array<array<map<string,string>>>", _STRICT).alias("_frame"),
+    )
+
+
 def _decode_in_parts(scan: Callable[[str], DataFrame]) -> DataFrame:
     """Decode large files part by part, and number their records through. One damaged part damages its whole file."""
     in_part = F.expr(f"{RECORD_NO} - int(_part > 0)")
