@@ -2,6 +2,10 @@
 
 Each stage takes the session, what the stage before kept, and the data folder (see `tillroll.llm.queries`). Its result
 is written as Parquet under `spark.checkpoint.dir` and read again, so a lost executor costs at most part of one stage.
+
+Every stage reads whole texts, takes a null text for an empty one, and turns an empty table into an empty one. All but
+the last return their input's columns, whatever those are called. A row without an id is treated like any other, except
+that it is nobody's copy. Of repeated rows, deduplication keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
