@@ -65,8 +65,8 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 2) -> Langua
     """Count all texts and store the model in `folder`, which must be empty and shared by all executors.
 
     An empty or null text is one end token, and a repeated row counts again. Without rows, the model knows no word and
-    gives every text probability 1. The tables take about 1.5 times the corpus's Parquet size at order 2, and 3 to 5
-    times that size more for each further order.
+    gives every text probability 1. At order 2 the tables are about as large as the corpus is in Parquet, and each
+    further order adds several times that.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
