@@ -25,7 +25,7 @@ from tillroll.llm.window_routes import route_windows
 from tillroll.llm.words import Words, exact_words, words_of
 
 # Beyond so many streamed words, and four times its own, an owner is copied to a further shard.
-WORDS_PER_COPY = 20_000
+WORDS_PER_COPY = 2_000
 # Bytes of passages, indexed and streamed, that make a shard.
 SHARD_BYTES = 3 << 20
 
