@@ -27,6 +27,8 @@ from tillroll.operators.components import connected_components
 _BATCH_BYTES = 1 << 20
 # Absorbs rounding where a product of the threshold is compared with a whole number.
 _SLACK = 1e-7
+# The holders of a unit that one task pairs up with the outsiders.
+_HOLDERS_PER_SALT = 64
 _DIVIDED = "min(class_id) != max(class_id) AS divided"
 
 
@@ -139,11 +141,14 @@ def prefix_candidates(bags: DataFrame, threshold: float) -> DataFrame:
         F.max(F.struct("members", "class_id")).class_id.alias("largest"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
+        F.ceil(F.sum("members") / _HOLDERS_PER_SALT).alias("salts"),
         F.expr(_DIVIDED),
     )
     viable = runtime.attach(prefixes, limits.where("divided"), "unit")
     viable = viable.where("reach >= least_size AND size <= most_reach")
-    pairs = viable.where("class_id != largest").alias("x").join(viable.alias("y"), "unit")
+    outsiders = viable.where("class_id != largest").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    holders = viable.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
+    pairs = outsiders.alias("x").join(holders.alias("y"), ["unit", "salt"])
     once = "y.class_id = y.largest OR x.class_id < y.class_id"
     return pairs.where(once).where("x.size <= y.reach AND y.size <= x.reach").select("x.doc_id", "y.doc_id")
 
