@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, split
 from tests.support import assert_rows, rows_of
+from tillroll.llm import near_duplicates
 from tillroll.llm.arrays import mix
 from tillroll.llm.bag_minhash import Bags, shingle_bags, signatures
 from tillroll.llm.near_duplicates import drop_near_duplicates, duplicate_classes, prefix_candidates
@@ -104,3 +105,20 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 def test_no_documents_give_no_classes(spark):
     result = duplicate_classes(documents(spark, []))
     assert result.dtypes == [("doc_id", "bigint"), ("class_id", "bigint")] and result.isEmpty()
+
+
+def test_of_rows_that_share_an_id_the_one_that_was_compared_stays(spark):
+    chance = random.Random(4)
+    rows = []
+    for doc_id in range(0, 24, 3):
+        one, other = prose(chance, 30), prose(chance, 30)
+        rows += [(doc_id, one), (doc_id, other), (doc_id + 1, one), (doc_id + 2, other)]
+    assert_rows(drop_near_duplicates(documents(spark, rows)).select("text"), {(text,) for _, text in rows})
+
+
+def test_repeated_rows_are_verified_once(spark, monkeypatch):
+    links, verified = [], near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda *step: links.append(verified(*step)) or links[-1])
+    text = prose(random.Random(5), 100)
+    assert_rows(duplicate_classes(documents(spark, [(1, text), (2, f"{text} more")] * 50)), [(1, 1), (2, 1)])
+    assert sum(found.count() for found in links) == 1

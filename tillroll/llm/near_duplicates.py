@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,32 +50,37 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Texts are similar if the weighted Jaccard similarity of their shingle counts reaches the threshold. Those with fewer
     words than a shingle are similar only if their words are equal, so null and empty texts make one class. Rows without
-    an id are left out. Rows that share an id are one document, for which one of their texts stands, always the same.
+    an id are left out. Rows that share an id are one document, for which the text that sorts first stands.
     """
-    texts = runtime.id_and_text(docs).where("doc_id IS NOT NULL")
-    schema = "doc_id long, digest binary, buckets array<long>"
-    sketches = runtime.map_batches(texts, partial(_sketch, similarity), schema)
-    first_of_id = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
-    sketches = runtime.stored(sketches.withColumn("number", first_of_id).where("number = 1").drop("number"))
+    return _all_classes(runtime.first_per_id(runtime.id_and_text(docs), ["text"]), similarity)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each class, with its columns unchanged: the one that stands for the smallest id.
+
+    Rows without an id all stay.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    rows = runtime.first_per_id(rows, [runtime.whole_text("row.text"), F.col("row").cast("string")])
+    copies = _all_classes(runtime.id_and_text(rows.select("row.*")), similarity).where("doc_id != class_id")
+    kept = runtime.attach(rows, copies.select("doc_id"), "doc_id", "left_anti")
+    return kept.select("row.*").unionByName(docs.where("doc_id IS NULL"))
+
 
+def _all_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id` and `class_id` of every text, each of which has an id of its own."""
+    schema = "doc_id long, digest binary, buckets array<long>"
+    sketches = runtime.stored(runtime.map_batches(texts, partial(_sketch, similarity), schema))
     of_first_copy = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
     originals = runtime.stored(sketches.groupBy("digest").agg(*of_first_copy))
     classes = _with_class(originals.select("doc_id", "digest"), _classes(originals, texts, similarity))
     return sketches.select("doc_id", "digest").join(classes.drop("doc_id"), "digest").drop("digest")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that with the smallest id, with its columns unchanged. Rows without an id all stay."""
-    firsts = duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
-    rows = runtime.attach(docs.select("doc_id", F.struct("*").alias("row")), firsts, "doc_id", "left_semi")
-    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-    return numbered.where("number = 1").select("row.*").unionByName(docs.where("doc_id IS NULL"))
-
-
 def _classes(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id` and `class_id` of the distinct texts that are similar to any other."""
     members = runtime.stored(_shared_buckets(sketches))
-    involved = texts.join(sketches.select("doc_id", "digest").join(members, "doc_id", "left_semi"), "doc_id")
+    involved = runtime.attach(texts, members.select("doc_id").distinct(), "doc_id", "left_semi")
     bags = runtime.stored(runtime.map_batches(involved, partial(_units, similarity), "doc_id long, units array<long>"))
 
     spokes = members.where("doc_id != centre")
@@ -153,20 +157,17 @@ def prefix_candidates(bags: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(once).where("x.size <= y.reach AND y.size <= x.reach").select("x.doc_id", "y.doc_id")
 
 
-def _digests(texts: list[str]) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, map(str.encode, texts)), pa.binary())
-
-
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in runtime.text_batches(batches, _BATCH_BYTES):
         bags = shingle_bags(texts, similarity.shingle_words)
         keys = band_keys(signatures(bags, similarity.bands * similarity.band_slots), similarity.bands)
         buckets = runtime.list_array(keys.view(np.int64).ravel(), np.full(len(texts), similarity.bands))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "digest": _digests(texts), "buckets": buckets})
+        digests = pa.array(map(xxhash.xxh3_128_digest, map(str.encode, texts)), pa.binary())
+        yield pa.record_batch({"doc_id": batch["doc_id"], "digest": digests, "buckets": buckets})
 
 
 def _units(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in runtime.text_batches(batches, _BATCH_BYTES):
         bags = shingle_bags(texts, similarity.shingle_words)
-        rows = {"doc_id": batch["doc_id"], "units": runtime.list_array(bags.units().view(np.int64), bags.sizes)}
-        yield pa.record_batch(rows).filter(pc.equal(batch["digest"], _digests(texts)))
+        units = runtime.list_array(bags.units().view(np.int64), bags.sizes)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "units": units})

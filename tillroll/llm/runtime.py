@@ -4,7 +4,7 @@ import io
 import itertools
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -121,6 +121,21 @@ def attach(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
     return rows.join(stored(table), key, how)
 
 
+def first_per_id(rows: DataFrame, order: Sequence[Column | str], also_by: Sequence[str] = ()) -> DataFrame:
+    """Of the rows that agree in `doc_id` and the columns `also_by`, the first in `order`. Rows without an id go.
+
+    A pass over the ids alone finds those that repeat. Only their rows are ranked, and each task sends at most one row
+    of a group to that shuffle, so any share of the rows may have one id.
+    """
+    rows = rows.where("doc_id IS NOT NULL")
+    repeated = stored(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return rows
+    number = F.row_number().over(Window.partitionBy("doc_id", *also_by).orderBy(*order))
+    ranked = stored(rows.join(repeated, "doc_id", "left_semi")).withColumn("number", number)
+    return rows.join(repeated, "doc_id", "left_anti").unionByName(stored(ranked.where("number = 1").drop("number")))
+
+
 def shard_count(rows: DataFrame) -> int:
     """One shard per `BYTES_PER_SHARD` of the tables behind `rows`, and at least one per shuffle partition."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
