@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, split
 from tests.support import assert_rows
-from tillroll.llm import blocks
+from tillroll.llm import blocks, repeats
 from tillroll.llm.fm_index import GAP, FMIndex, suffix_array
 from tillroll.llm.repeats import remove_repeats
 
@@ -82,5 +82,14 @@ def test_the_layout_of_what_remains_is_kept_and_a_text_may_repeat_itself(spark):
     ]
 
 
+def test_a_repeated_row_reaches_its_shard_once(spark, monkeypatch):
+    sent, passages = [], repeats._passages
+    monkeypatch.setattr(repeats, "_passages", lambda *step: sent.append(passages(*step)) or sent[-1])
+    text = prose(random.Random(0), 40)
+    result = remove_repeats(documents(spark, [(1, text), (2, text)] * 50))
+    assert_rows(result.select("doc_id", "n_removed"), [(1, 0), (2, 40)] * 50)
+    assert sent[0].count() == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()

@@ -39,13 +39,14 @@ def remove_repeats(docs: DataFrame, window: int = 13, words_per_copy: int = WORD
     `removed` intervals as word numbers `start` and `stop`. Windows are judged on the input, not on what is left.
     A text with fewer words than a window stays whole, as do repeats within a document and between rows with the same
     id. A row without an id is neither earlier nor later than any other, so it stays whole and removes nothing.
+    A repeated row is indexed and searched once, and all its repeats get that result.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
     texts = runtime.id_and_text(docs).withColumn("version", F.xxhash64("text"))
-    with_ids = texts.where("doc_id IS NOT NULL")
-    routes = _spread(runtime.stored(route_windows(with_ids, window)), window, words_per_copy)
-    by_owner = _passages(with_ids, routes, window).repartition("owner", "copy").sortWithinPartitions("owner", "copy")
+    distinct = runtime.first_per_id(texts, ["text"], also_by=["version"])
+    routes = _spread(runtime.stored(route_windows(distinct, window)), window, words_per_copy)
+    by_owner = _passages(distinct, routes, window).repartition("owner", "copy").sortWithinPartitions("owner", "copy")
     schema = "doc_id long, version long, start int, stop int, unmatched string"
     searched = runtime.stored(runtime.map_batches(by_owner, partial(_search, window), schema))
 
