@@ -99,3 +99,12 @@ def test_an_entity_in_every_document_carries_no_information_and_no_rows_give_non
     rows = [(n, f"w{n} always a@b.c") for n in range(4)]
     assert_rows(sanitise(documents(spark, rows)).select("text"), [(f"w{n} always [EMAIL]",) for n in range(4)])
     assert sanitise(documents(spark, [])).isEmpty()
+
+
+def test_repeated_rows_neither_hide_a_disclosing_term_nor_confirm_one(spark):
+    about = [(1, "ask Quillby at ada@example.com or ada@example.com"), (2, "Quillby is at ada@example.com")]
+    once = [(3, "ask Brindle at 10.0.0.1")]
+    others = [(n, "ask who is at home or away") for n in range(4, 40)]
+    result = sanitise(documents(spark, (about + once) * 10 + others)).select("doc_id", "text")
+    expected = [(1, "ask  at [EMAIL] or [EMAIL]"), (2, " is at [EMAIL]"), (3, "ask Brindle at [IP]")]
+    assert_rows(result, expected * 10 + others)

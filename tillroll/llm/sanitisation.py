@@ -28,7 +28,7 @@ _BATCH_BYTES = 6 << 20
 # No identifier can do without one of these. Texts that have none are neither shuffled nor sent to Python for masking.
 _SUSPECT = r"[@0-9](?:(?<=@)|[-+ ().0-9]{6})"
 _SPANS = "array<struct<kind: string, start: int, stop: int>>"
-_NEIGHBOURS = pa.schema(dict.fromkeys(["version", "entity", "context", "term"], "int64"))
+_NEIGHBOURS = pa.schema(dict.fromkeys(["version", "entity", "context", "term"], "int64") | {"is_first": "bool"})
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
     A mention becomes `[EMAIL]`, `[IP]`, `[CARD]`, `[PHONE]` or `[PROTECTED]`. In the texts that have it, every
     occurrence of a term that discloses it is `generalised` or `removed`, which are also the kinds of those spans. Texts
     without mentions stay as they are, null ones included. Rows are told apart by id and text together, so a null or
-    shared id does no harm; a repeated row adds no evidence for a term.
+    shared id does no harm. A repeated row counts like any copy: as one more document, but not as one more context.
     """
     version = F.xxhash64("doc_id", "text").alias("version")
     versioned = docs.select(F.struct("*").alias("row"), runtime.whole_text().alias("text"), version)
@@ -84,7 +84,7 @@ def sanitise(docs: DataFrame, policy: Disclosure = Disclosure()) -> DataFrame:
 
 def _disclosures(docs: DataFrame, neighbours: DataFrame, contexts: int) -> DataFrame:
     """The `disclosure` of each `entity` by each `term` that stands near it in enough different contexts."""
-    holders = F.count_distinct("version")
+    holders = F.count_if("is_first")
     entities = neighbours.where("term IS NULL").groupBy("entity").agg(holders.alias("with_entity"))
     pairs = neighbours.where("term IS NOT NULL").groupBy("entity", "term")
     pairs = pairs.agg(holders.alias("with_both"), F.count_distinct("context").alias("contexts"))
@@ -151,19 +151,24 @@ def _sum_marked(group: pa.Table) -> pa.Table:
 
 
 def _neighbours(policy: Disclosure, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each mention a row without a term, and a row for each distinct term near it that is in no mention."""
+    """For each mention a row without a term, and a row for each distinct term near it that is in no mention.
+
+    Of a text's rows with the same entity and term, one `is_first`, so that counting those counts documents.
+    """
     for batch, texts in runtime.text_batches(batches, _BATCH_BYTES // 8):
         columns = defaultdict(list)
         for version, text in zip(batch["version"].to_pylist(), texts):
             if not (spans := policy.mentions(text)):
                 continue
-            terms, starts, _ = _plain_terms(text, spans)
+            (terms, starts, _), seen = _plain_terms(text, spans), defaultdict(set)
             for span, at in zip(spans, np.searchsorted(starts, [span.start for span in spans])):
                 near = terms[max(at - policy.reach, 0) : at + policy.reach]
                 listed = [None, *set(near.tolist())]
                 entity = xxhash.xxh3_64_intdigest(canonical(span, text).encode()) - (1 << 63)
                 shared = {"version": version, "entity": entity, "context": int(near.sum())}
                 columns["term"] += listed
+                columns["is_first"] += [term not in seen[entity] for term in listed]
+                seen[entity].update(listed)
                 for name, value in shared.items():
                     columns[name] += [value] * len(listed)
         yield pa.record_batch([columns[name] for name in _NEIGHBOURS.names], schema=_NEIGHBOURS)
