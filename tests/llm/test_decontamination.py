@@ -1,6 +1,7 @@
 """The questions and the people in them are made up."""
 
 import random
+import time
 
 import pytest
 
@@ -78,3 +79,10 @@ def test_only_contaminated_rows_go_and_the_corpus_is_not_shuffled(spark):
     assert "Exchange" not in plan_of(kept)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 3
     assert drop_contaminated(documents(spark, []), benchmark).isEmpty()
+
+
+def test_a_text_that_repeats_an_item_takes_no_quadratic_time():
+    started = time.process_time()
+    found = matches(f"{OTHER_ITEM} " * 10_000)
+    assert [match.start for match in found] == [n * (len(OTHER_ITEM) + 1) for n in range(10_000)]
+    assert time.process_time() - started < 5

@@ -1,5 +1,6 @@
 """Reduce texts to templates, in which numbers, names and units are typed slots, and align them with benchmark items."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -172,12 +173,14 @@ class ItemIndex:
 
     def _occurrences(self, item: int, alignments: list["_Alignment"]) -> Iterator[list["_Alignment"]]:
         """Alignments belong together if they put the item's beginning within half its length of the longest one's."""
-        waiting = sorted(alignments, key=lambda alignment: -len(alignment.item_words))
-        reach = self._word_counts[item] / 2
-        while waiting:
-            shift = waiting[0].shift
-            yield [alignment for alignment in waiting if abs(alignment.shift - shift) <= reach]
-            waiting = [alignment for alignment in waiting if abs(alignment.shift - shift) > reach]
+        waiting = dict(enumerate(sorted(alignments, key=lambda alignment: -len(alignment.item_words))))
+        shifts, ranks = zip(*sorted((alignment.shift, rank) for rank, alignment in waiting.items()))
+        reach = int(self._word_counts[item]) // 2
+        for longest in range(len(alignments)):
+            if longest in waiting:
+                shift = waiting[longest].shift
+                near = ranks[bisect_left(shifts, shift - reach) : bisect_right(shifts, shift + reach)]
+                yield [waiting.pop(rank) for rank in sorted(near) if rank in waiting]
 
     def _judge(self, item: int, alignments: list["_Alignment"], words: Words) -> Match | None:
         """Whatever was found without slots counts. The rest does if the slots were filled consistently."""
