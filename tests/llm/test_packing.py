@@ -78,11 +78,23 @@ def test_every_id_is_placed_once_with_little_padding(spark, tokenizer_file, plai
     assert max(lengths) <= 2048 and np.mean(lengths) > 0.98 * 2048
 
 
-def test_instruction_examples_respect_all_three_limits(spark, tokenizer_file, plain_ids):
+@pytest.mark.parametrize(("max_gap", "count"), [(None, 100), (0, 54), (16, 54)])
+def test_texts_of_over_half_a_sequence_fill_gaps_on_request(spark, tokenizer_file, plain_ids, max_gap, count):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices([" a", " the", " of"], k=1099)) for _ in range(100)]
+    pieces = pack_examples(documents(spark, enumerate(texts)).coalesce(1), tokenizer_file, 1, max_gap=max_gap).collect()
+    by_document, sequences = grouped(pieces, "doc_id", "start"), grouped(pieces, "sequence_id", "offset")
+    for doc_id, text in enumerate(texts):
+        assert [token for piece in by_document[doc_id] for token in ids_of(piece)] == [*plain_ids(text), 1]
+    assert len(sequences) == count and all(0 < piece.length <= 2048 - piece.offset for piece in pieces)
+
+
+@pytest.mark.parametrize("max_gap", [None, 0])
+def test_instruction_examples_respect_all_three_limits(spark, tokenizer_file, plain_ids, max_gap):
     chance, limits = random.Random(1), Limits(tokens=64, segments=3, loss_tokens=20)
     rows = [(n, prose(chance, chance.randrange(30)) or None, prose(chance, chance.randrange(9))) for n in range(200)]
     examples = spark.createDataFrame(rows, "doc_id long, question string, text string").coalesce(2)
-    packed = pack_examples(examples, tokenizer_file, 1, limits, prompt="question")
+    packed = pack_examples(examples, tokenizer_file, 1, limits, prompt="question", max_gap=max_gap)
     scored = defaultdict(list)
     for sequence in assemble_sequences(packed).collect():
         ids = ids_of(sequence)

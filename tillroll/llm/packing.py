@@ -6,6 +6,7 @@ points most nearly along the room that is left. Each task packs its own examples
 """
 
 import itertools
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -45,12 +46,25 @@ class _Piece(NamedTuple):
     loss_tokens: int
     token_ids: bytes
 
+    def cut(self, length: int) -> tuple["_Piece", "_Piece"]:
+        """The first `length` ids and the others."""
+        rest = self.length - length
+        later_loss = min(self.loss_tokens, rest)
+        head = self.start, length, self.loss_tokens - later_loss, self.token_ids[: 4 * length]
+        tail = self.start + length, rest, later_loss, self.token_ids[4 * length :]
+        return _Piece(self.doc_id, self.doc_tokens, *head), _Piece(self.doc_id, self.doc_tokens, *tail)
+
 
 _PLACED = pa.schema(dict.fromkeys([*_Piece._fields, "sequence_id", "offset"], "int64") | {"token_ids": "binary"})
 
 
 def pack_examples(
-    docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), prompt: str | None = None
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    prompt: str | None = None,
+    max_gap: int | None = None,
 ) -> DataFrame:
     """One row per piece of an example, with the `sequence_id` and `offset` at which it is placed.
 
@@ -58,6 +72,9 @@ def pack_examples(
     `end_id`. It is cut only where it exceeds a limit by itself. A piece has the `length` ids from `start` on, as
     little-endian 32-bit `token_ids`, and the last `loss_tokens` of them bear loss. Sequence ids are unique, not dense.
 
+    Whole examples of just over half a sequence leave the other half to padding. Where text may be cut freely, give
+    `max_gap`: a pool's emptiest sequences are then broken up to fill each larger gap, as far as the limits allow.
+
     Every row is an example, also with a null or repeated id. A null or empty text leaves just the end id.
     Executors must be able to open `tokenizer_file`.
     """
@@ -65,7 +82,7 @@ def pack_examples(
     examples = docs.select(F.col("doc_id").cast("long"), runtime.whole_text().alias("text"), prompts.alias("prompt"))
     # In a fixed order, a retried task builds the same sequences as its first attempt.
     ordered = examples.sortWithinPartitions("doc_id", "text", "prompt")
-    return runtime.map_batches(ordered, partial(_pack, tokenizer_file, end_id, limits), _PLACED)
+    return runtime.map_batches(ordered, partial(_pack, tokenizer_file, end_id, limits, max_gap), _PLACED)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -112,15 +129,39 @@ def _pieces(tokenizer_file: str, end_id: int, limits: Limits, batches: Iterator[
                 start = stop
 
 
+def _topped_up(sequences: list[list[_Piece]], limits: Limits, max_gap: int) -> Iterator[list[_Piece]]:
+    """The sequences from the fullest on, each with what it can take from the emptiest that is left."""
+    waiting = deque(sorted(sequences, key=lambda sequence: -sum(piece.length for piece in sequence)))
+    while waiting:
+        sequence = waiting.popleft()
+        gap = limits.tokens - sum(piece.length for piece in sequence)
+        loss_room = limits.loss_tokens - sum(piece.loss_tokens for piece in sequence)
+        while waiting and gap > max_gap and len(sequence) < limits.segments:
+            donor = waiting[-1]
+            if not (length := min(gap, donor[-1].length - max(donor[-1].loss_tokens - loss_room, 0))):
+                break
+            head, tail = donor.pop().cut(length)
+            sequence.append(head)
+            gap, loss_room = gap - head.length, loss_room - head.loss_tokens
+            if tail.length:
+                donor.append(tail)
+            elif not donor:
+                waiting.pop()
+        yield sequence
+
+
 def _pack(
-    tokenizer_file: str, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
+    tokenizer_file: str, end_id: int, limits: Limits, max_gap: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pieces = _pieces(tokenizer_file, end_id, limits, batches)
     sequence_ids = itertools.count(TaskContext.get().partitionId() << 32)
     while pool := list(itertools.islice(pieces, POOL_PIECES)):
         demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool])
+        sequences = [[pool[member] for member in members] for members in fill_bins(demands, np.array(astuple(limits)))]
+        if max_gap is not None:
+            sequences = _topped_up(sequences, limits, max_gap)
         placed = []
-        for members, sequence_id in zip(fill_bins(demands, np.array(astuple(limits))), sequence_ids):
-            offsets = itertools.accumulate((pool[member].length for member in members), initial=0)
-            placed += [(*pool[member], sequence_id, offset) for member, offset in zip(members, offsets)]
+        for sequence, sequence_id in zip(sequences, sequence_ids):
+            offsets = itertools.accumulate((piece.length for piece in sequence), initial=0)
+            placed += [(*piece, sequence_id, offset) for piece, offset in zip(sequence, offsets)]
         yield pa.record_batch(list(map(list, zip(*placed))), schema=_PLACED)

@@ -36,6 +36,8 @@ SCHEMAS = {
 }
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
+# Documents are cut to fill any gap of more tokens than this, which keeps padding below 1% of a sequence.
+MAX_GAP = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,7 +77,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces with their ids and checksums. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
-    pieces = pack_examples(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = pack_examples(docs, tokenizer_file, END_ID, max_gap=MAX_GAP)
     place = "doc_tokens", "sequence_id", "offset", "loss_tokens"
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *place, "token_ids")
 
