@@ -96,6 +96,14 @@ def test_archived_pages_match_their_sql(spark, sample_dir):
     assert_matches_sql(queries.archived_pages(spark, sample_dir), queries_sql.ARCHIVED_PAGES, sample_dir)
 
 
+def test_archived_pages_have_one_row_per_page_however_ids_and_urls_repeat(spark, tmp_path):
+    # The addresses are made up for the test.
+    rows = [(1, "http://a.example/", "x")] * 5 + [(1, "https://A.example", "y"), (2, None, "x"), (2, "", "z")]
+    spark.createDataFrame(rows, queries.SCHEMAS["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
+    result = queries.archived_pages(spark, str(tmp_path)).select("page_id", "record_type", "refers_to")
+    assert_rows(result, [(1, "revisit", 2)] * 5 + [(1, "response", None)] + [(2, "response", None)] * 2)
+
+
 def test_each_stage_of_the_pipeline_takes_effect_on_what_the_one_before_kept(spark, sample_dir, leaking, monkeypatch):
     results = []
     monkeypatch.setattr(corpus_pipeline, "stored", lambda *step: results.append(stored(*step)) or results[-1])

@@ -132,11 +132,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive and index all pages, then look each one up in the index and report the record that it leads to."""
+    """Archive and index all pages, then look each one up in the index and report the record that it leads to.
+
+    Rows that share an id and a URL key lead to each other's records too. Each record is still reported once.
+    """
     pages = read_table(spark, data_dir, "pages")
     captures = write_archives(pages, scratch_folder(spark, "archives"), datetime.now(UTC))
     index = CaptureIndex.build(captures, scratch_folder(spark, "capture-index"))
-    records = read_records(index.find(pages, match="capture"))
+    found = index.find(pages.select("page_id", "url").distinct(), match="capture")
+    records = read_records(found.select("archive", "offset", "length").distinct())
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
