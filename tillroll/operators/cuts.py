@@ -30,10 +30,21 @@ def literal_array(values: Sequence, element: DataType) -> Column:
 def cuts_below(value: Column, cuts: Sequence, element: DataType) -> Column:
     """How many of the ascending `cuts` lie below `value`, by binary search; 0 for null."""
     points = literal_array(cuts, element)
-    steps = [1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))]
+    return F.aggregate(F.lit(_steps(cuts)), F.lit(0), lambda found, step: _advanced(found, step, points, value))
 
-    def advance(found: Column, step: Column) -> Column:
-        reach = found + step
-        return F.when(F.try_element_at(points, reach) < value, reach).otherwise(found)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def with_cuts_below(rows: DataFrame, name: str, column: str, cuts: Sequence) -> DataFrame:
+    """Add a column's `cuts_below` as `name`. Each step is a projection, which Spark compiles, unlike a lambda."""
+    points, value, found = literal_array(cuts, rows.schema[column].dataType), F.col(column), F.lit(0)
+    for step in _steps(cuts):
+        rows, found = rows.withColumn(name, _advanced(found, step, points, value)), F.col(name)
+    return rows
+
+
+def _steps(cuts: Sequence) -> list[int]:
+    return [1 << bit for bit in reversed(range(max(1, len(cuts).bit_length())))]
+
+
+def _advanced(found: Column, step: Column | int, points: Column, value: Column) -> Column:
+    reach = found + step
+    return F.when(F.try_element_at(points, reach) < value, reach).otherwise(found)

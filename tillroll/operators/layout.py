@@ -2,15 +2,13 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import groupby
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillroll.operators.cuts import cuts_below, literal_array, sample_cuts
+from tillroll.operators.cuts import literal_array, sample_cuts, with_cuts_below
 
 ROWS_PER_FILE = 4_000_000
 
@@ -34,30 +32,29 @@ def cluster(
     row_count = rows.count()
     files = math.ceil(row_count / rows_per_file / _FILL)
     writers = max(1, files, min(_FEWEST_WRITERS, row_count // _ROWS_WORTH_A_WRITER))
-    helpers = {"_origin": F.spark_partition_id()}
     order = [partition_by] if partition_by else []
     if len(columns) > 1:
-        helpers["_z"] = z_value(rows, columns, row_count)
+        rows = _with_z_value(rows, columns, row_count)
         order.append("_z")
     order += columns
-    spread = rows.withColumns(helpers).repartitionByRange(writers, *order, "_origin")
-    return (spread.sortWithinPartitions(*order) if order else spread).drop(*helpers)
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(writers, *order, "_origin")
+    return (spread.sortWithinPartitions(*order) if order else spread).drop("_origin", "_z")
 
 
-def z_value(rows: DataFrame, columns: Sequence[str], row_count: int) -> Column:
-    """A row's place on the Z-order curve: the interleaved bits of its rank in each column.
+def _with_z_value(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
+    """Add `_z`, a row's place on the Z-order curve: the interleaved bits of its rank in each column.
 
     A rank is the share of rows below a value, so a column with five values spans the same scale, and has the same
     weight, as one with millions. Unlike hashes, ranks keep neighbouring values together.
     """
     bits = min(_RANK_BITS, 62 // len(columns))
-    parts = []
+    so_far = F.lit(0)
     for lane, (name, cuts) in enumerate(zip(columns, sample_cuts(rows, columns, 1 << bits, row_count))):
         values, ranks = _middle_ranks(cuts, 1 << bits)
         codes = [_spread_bits(rank, len(columns)) << (len(columns) - 1 - lane) for rank in ranks]
-        place = cuts_below(F.col(name), values, rows.schema[name].dataType)
-        parts.append(F.get(literal_array(codes, LongType()), place))
-    return reduce(add, parts)
+        code = F.get(literal_array(codes, LongType()), F.col("_place"))
+        rows, so_far = with_cuts_below(rows, "_place", name, values).withColumn("_z", so_far + code), F.col("_z")
+    return rows.drop("_place")
 
 
 def _middle_ranks(cuts: Sequence, scale: int) -> tuple[list, list[int]]:
