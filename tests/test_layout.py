@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
+from tillroll.operators import layout
 from tillroll.operators.layout import cluster
 from tillroll.queries import maintenance
 from tillroll.queries.silver_sql import ENRICHED_ORDERS
+from tillroll.storage.table import Table
 
 
 def ranges_by_file(rows, column):
@@ -59,6 +61,25 @@ def test_identical_rows_of_a_hot_key_spread_over_several_writers(spark):
     assert max(size for _, size in rows_of(sizes)) < 1000
 
 
+def test_wide_rows_get_enough_writers_to_keep_each_sort_small(spark):
+    width = 100_000
+    rows = spark.range(10_000, numPartitions=8).selectExpr("id AS key", f"repeat(string(id % 10), {width}) AS note")
+    sizes = cluster(rows, ["key"]).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(sizes)) * width < 400e6
+
+
+def test_compaction_leaves_fewer_files_also_where_memory_decides_their_size(spark, tmp_path, monkeypatch):
+    orders = spark.range(4000, numPartitions=1).selectExpr("id AS row_no", "repeat(md5(string(id)), 30) AS customer_id")
+    orders.write.parquet(str(tmp_path / "raw_orders.parquet"))
+    optimize, before = Table.optimize, []
+    monkeypatch.setattr(Table, "optimize", lambda table: before.extend(table.read().inputFiles()) or optimize(table))
+    monkeypatch.setattr(layout, "SORT_BYTES", 120_000)
+    result = maintenance.compact_and_cluster(spark, str(tmp_path))
+    ranges = ranges_by_file(result, "customer_id")
+    assert result.count() == 4000 and 32 <= len(ranges) < len(before)
+    assert all(lower[1] < upper[0] for lower, upper in pairwise(ranges))
+
+
 def test_optimize_leaves_fewer_sorted_files_under_the_same_name(spark, warehouse):
     table = warehouse.table("t", "t", partition_by="year", cluster_by=("key",), rows_per_file=500)
     scattered = spark.range(0, 2000, numPartitions=20).selectExpr("hash(id) AS key", "int(id % 2) AS year")

@@ -4,13 +4,16 @@ import math
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, BinaryType, DecimalType, LongType, MapType, StringType, StructField, StructType
 
+from tillroll.functions.text import as_column
 from tillroll.operators.cuts import literal_array, sample_cuts, with_cuts_below
 
 ROWS_PER_FILE = 4_000_000
+# A writer sorts all its rows before it writes one, so it is given no more than fill about this much memory.
+SORT_BYTES = 256 << 20
 
 # Ranges come from a sample and vary in size. Aiming below the limit keeps most of them to one file.
 _FILL = 0.8
@@ -18,6 +21,8 @@ _FILL = 0.8
 _FEWEST_WRITERS = 8
 _ROWS_WORTH_A_WRITER = 25_000
 _RANK_BITS = 10
+# What a sort holds for each row besides its values.
+_ROW_OVERHEAD = 48
 
 
 def cluster(
@@ -26,11 +31,11 @@ def cluster(
     """The same rows in sorted partitions of a little under `rows_per_file` rows, with one shuffle.
 
     Within each value of `partition_by`, one column gives disjoint key ranges, several give a Z-order, and none
-    merely compacts. A value too frequent for one file fills several. `rows` is read more than once, so it
-    should be stored or cached.
+    merely compacts. A value too frequent for one file fills several. Partitions have fewer rows where that many
+    would exceed `SORT_BYTES`. `rows` is read more than once, so it should be stored or cached.
     """
-    row_count = rows.count()
-    files = math.ceil(row_count / rows_per_file / _FILL)
+    row_count, sortable = count_sortable(rows)
+    files = math.ceil(max(row_count / rows_per_file / _FILL, row_count / sortable))
     writers = max(1, files, min(_FEWEST_WRITERS, row_count // _ROWS_WORTH_A_WRITER))
     order = [partition_by] if partition_by else []
     if len(columns) > 1:
@@ -41,6 +46,22 @@ def cluster(
     return (spread.sortWithinPartitions(*order) if order else spread).drop("_origin", "_z")
 
 
+def count_sortable(rows: DataFrame) -> tuple[int, int]:
+    """How many rows there are, and how many of their average width fit into `SORT_BYTES`."""
+    row_count, *widths = rows.agg(F.count("*"), *(F.avg(_bytes_in_memory(column)) for column in rows.schema)).first()
+    return row_count, max(1, int(SORT_BYTES / (_ROW_OVERHEAD + sum(width or 0 for width in widths))))
+
+
+def _bytes_in_memory(column: StructField) -> Column:
+    """Roughly what a value takes up uncompressed. A nested one is judged by the length of its text."""
+    value = as_column(column.name)
+    if isinstance(column.dataType, ArrayType | MapType | StructType):
+        value = value.cast("string")
+    elif not isinstance(column.dataType, StringType | BinaryType):
+        return F.lit(24 if isinstance(column.dataType, DecimalType) else 8)
+    return F.coalesce(F.octet_length(value), F.lit(0)) + 12
+
+
 def _with_z_value(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
     """Add `_z`, a row's place on the Z-order curve: the interleaved bits of its rank in each column.
 

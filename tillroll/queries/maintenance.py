@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import amounts_as_doubles
+from tillroll.operators.layout import count_sortable
 from tillroll.operators.profile import stack_tables
 from tillroll.plans.gold import backfill_year, build_gold, replace_and_publish, sales_snapshot
 from tillroll.plans.incremental import apply_orders, upsert_lines
@@ -83,8 +84,9 @@ def compact_and_cluster(spark: SparkSession, data_dir: str, fewest_files: int =
     """Store the order feed as many small files, rewrite it by customer, and name the file that holds each row."""
     orders = DataFolder(spark, data_dir).raw("orders")
     table = Warehouse.fresh(spark).table("order_rows", "bronze/order_rows", cluster_by=("customer_id",))
-    table = _sized(table, orders.count(), fewest_files)
-    fragment_rows = max(1, table.rows_per_file // _FRAGMENTS_PER_FILE)
+    row_count, sortable = count_sortable(orders)
+    table = _sized(table, row_count, fewest_files)
+    fragment_rows = max(1, min(table.rows_per_file, sortable) // _FRAGMENTS_PER_FILE)
     replace(table.unclustered(), rows_per_file=fragment_rows).overwrite(orders)
     table.optimize()
     return _with_file(table.read().select("row_no", "order_id", "customer_id", "product_id", "profit"))
