@@ -1,6 +1,7 @@
 """The operators that split large groups, compared with brute force on data where one group dominates."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -12,6 +13,7 @@ from tillroll.operators import pairs
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import Slices, as_of_join, scan
+from tillroll.storage.scratch import materialize
 
 
 def largest_share(rows):
@@ -44,6 +46,32 @@ def test_a_small_dimension_is_broadcast_without_a_shuffle(spark, facts):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_small_dimension_made_from_many_rows_spares_the_facts_their_shuffle(spark, facts, settings):
+    records = spark.range(200_000).selectExpr("id % 800 AS key", "id AS value")
+    dimension = records.groupBy("key").agg(F.min("value").alias("value"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joined = lookup(facts, {"key": dimension}, "left")
+        assert "hashpartitioning" not in plan_of(joined)
+    assert_rows(joined, rows_of(facts.join(dimension, "key", "left")))
+
+
+def test_left_lookups_carry_no_wide_or_broadcast_columns_through_a_shuffle(spark, settings):
+    facts = spark.range(20_000).selectExpr("id", "id % 7 AS few", "nullif(id, 5) AS wide", "id % 9000 AS narrow")
+    dimensions = {
+        "few": spark.range(5).selectExpr("id AS few", "-id AS sign"),
+        "wide": materialize(spark.range(2000).selectExpr("id AS wide", "sha2(string(id), 512) AS digest")),
+        "narrow": materialize(spark.range(100, 100_000).selectExpr("id AS narrow", "id % 2 AS parity")),
+    }
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = lookup(facts, dimensions, "left")
+        last_to_first = re.findall(r"Join \[(?:_salt#\d+L, )?(few|wide|narrow)#", plan_of(joined))
+    assert last_to_first == ["few", "wide", "narrow"]
+    for key, dimension in dimensions.items():
+        facts = facts.join(dimension, key, "left")
+    assert joined.columns == facts.columns
+    assert_rows(joined, rows_of(facts))
+
+
 @pytest.mark.parametrize("key", ["key", None])
 def test_scan_equals_a_walk_through_each_group(spark, key):
     chance = random.Random(3)

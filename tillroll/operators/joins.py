@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.text import quoted
 from tillroll.storage.scratch import is_shuffled, materialize
 
 # A key with more facts than this is spread over several tasks.
@@ -25,20 +26,31 @@ def lookup(
     of its size is within `spark.sql.autoBroadcastJoinThreshold`. If both sides are beyond that, they are shuffled,
     and the keys that dominate the facts are salted so that none falls to a single task. Finding those keys takes a
     further pass, so facts that come out of a shuffle are stored first.
+
+    So is a dimension that comes out of one: its estimate is that of all the rows it was made from, and its true size
+    may spare the facts a shuffle. Left joins are made in the order that carries the fewest bytes through the
+    shuffles. Inner joins also drop rows, so they are made in the order given.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     large = [key for key, dimension in dimensions.items() if not _is_small(dimension)]
-    needs_salts = large and not _is_small(facts)
+    may_shuffle = large and not _is_small(facts)
+    if may_shuffle:
+        stored = {key: materialize(dimensions[key]) for key in large if is_shuffled(dimensions[key])}
+        dimensions = {**dimensions, **stored}
+        large = [key for key in large if not _is_small(dimensions[key])]
+    needs_salts = may_shuffle and large
     joined = facts = materialize(facts) if needs_salts and is_shuffled(facts) else facts
-    for key, dimension in dimensions.items():
+    order = _lightest_first(dimensions, large) if needs_salts and how == "left" else list(dimensions)
+    for key in order:
+        dimension = dimensions[key]
         if key not in large:
             joined = joined.join(F.broadcast(dimension), key, how)
         elif needs_salts:
             joined = _salted_join(joined, dimension, key, how, _hot_keys(facts, key, rows_per_salt))
         else:
             joined = joined.join(narrowed_to(dimension, facts, [key]) if how == "left" else dimension, key, how)
-    return joined
+    return joined if order == list(dimensions) else joined.selectExpr(*map(quoted, _joined_columns(facts, dimensions)))
 
 
 def narrowed_to(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,8 +70,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _size(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _size(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _lightest_first(dimensions: Mapping[str, DataFrame], large: Sequence[str]) -> list[str]:
+    """The keys of the large dimensions from narrow rows to wide ones, and then those of the broadcast ones.
+
+    What a join adds to the facts travels through every later shuffle.
+    """
+    if len(large) > 1:
+        large = sorted(large, key=lambda key: _size(dimensions[key]) / max(1, dimensions[key].count()))
+    return [*large, *(key for key in dimensions if key not in large)]
+
+
+def _joined_columns(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> list[str]:
+    """The columns as joins in the given order leave them."""
+    names = facts.columns
+    for key, dimension in dimensions.items():
+        names = [key, *(name for name in [*names, *dimension.columns] if name != key)]
+    return names
 
 
 def _on_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
