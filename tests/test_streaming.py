@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows
 from tests.test_queries_match_sql import EXPECTED
@@ -16,6 +17,7 @@ from tillroll.sources.spec import load_sources
 from tillroll.storage.buckets import Buckets
 from tillroll.storage.table import MAX_FOLDERS, Table
 from tillroll.streaming import orders
+from tillroll.streaming.batches import for_each_batch, for_first_rows
 from tillroll.streaming.customers import WaitingRoom, upsert_newest
 from tillroll.streaming.landing import load_files
 from tillroll.streaming.replay import replay
@@ -180,3 +182,37 @@ def test_a_batch_of_one_row_rewrites_one_bucket(spark, warehouse, tmp_path, job)
     history = trickle(spark, tmp_path / "inbox", start, buckets.table, batches=3)
     assert all(len(after) == 6 and len(after - before) == 1 for before, after in zip(history, history[1:]))
     assert buckets.table.read().count() == 5003
+
+
+def test_a_batch_writes_one_file_per_bucket_rather_than_one_per_task(spark, warehouse):
+    buckets = Buckets.of(warehouse.snapshot, "customer_id", 6, "order_year")
+    rows = feed_rows(spark, 0, 2000)
+    customers = rows.select("customer_name", "customer_id", "country")
+    products = spark.sql("SELECT 'P' AS product_id, 'Yard' AS category, 'Pots' AS sub_category")
+    settings = load_rules(spark), buckets, warehouse.checkpoint("snapshot")
+    replay(lambda stream: orders.maintain_snapshot(stream, customers, products, *settings), rows, order_by="row_no")
+    stored = buckets.table.read()
+    assert len(stored.inputFiles()) == 6
+    assert_rows(stored.select("customer_id", F.col("total_profit").cast("int")), [(str(n), 1) for n in range(2000)])
+
+
+def test_a_stream_that_stops_leaves_no_log_of_keys_for_its_restart_to_replay(spark, tmp_path):
+    rows, seen = spark.range(90).selectExpr("id AS row_no", "id % 40 AS key"), []
+
+    def note(batch):
+        seen.extend(batch.rows.collect())
+
+    replay(lambda stream: for_first_rows(stream, ["key"], "row_no", note, str(tmp_path), None), rows, order_by="row_no")
+    assert_rows(seen, [(n, n) for n in range(40)])
+    assert list(tmp_path.glob("state/**/3.zip")) and not list(tmp_path.glob("state/**/*.changelog"))
+
+
+def test_a_large_delivery_is_read_by_several_tasks(spark, tmp_path):
+    tasks = []
+
+    def count_tasks(batch):
+        tasks.append(batch.rows.select(F.spark_partition_id()).distinct().count())
+
+    rows = spark.range(800_000, numPartitions=1)
+    replay(lambda stream: for_each_batch(stream, count_tasks, str(tmp_path), None), rows, order_by="id", deliveries=1)
+    assert min(tasks) >= min(2, spark.sparkContext.defaultParallelism)

@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 # Lets adaptive execution size the partitions of a cached frame too, so that writing it makes no tiny files.
 ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 # Without a limit, a file stream looks up every new file in a task of its own.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# Streams remember every key that they have seen. RocksDB keeps those off the heap, and stores only a batch's changes.
+# Streams remember every key that they have seen. RocksDB keeps those off the heap.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Stores a batch's changes as a log. That suits a stream that keeps running, but a restart replays the log key by key.
 STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # Removes a query's shuffle files when it ends. That suits a step whose result is stored, but not a whole session.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,12 +27,11 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # No result depends on these; the jobs also run in a session that was made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    ADAPTIVE: "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     ADAPT_CACHED_PLANS: "true",
     LISTING_TASKS: "64",
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    STATE_CHANGELOG: "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96 encoding, this one has min/max statistics, so time filters skip row groups.
@@ -41,7 +42,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-_BLOCK_SETTINGS = {**SETTINGS, RELEASE_SHUFFLES: "true"}
+_BLOCK_SETTINGS = {**SETTINGS, STATE_CHANGELOG: "true", RELEASE_SHUFFLES: "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -5,14 +5,15 @@ scans no stored table for them.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.session import ADAPT_CACHED_PLANS, STATE_CHANGELOG, STATE_STORE, recommended
+from tillroll.session import ADAPT_CACHED_PLANS, ADAPTIVE, STATE_CHANGELOG, STATE_STORE, recommended
 from tillroll.storage import files
 from tillroll.storage.scratch import materialize, scratch_scope
 from tillroll.storage.table import Table
@@ -50,6 +51,7 @@ def for_each_batch(
     """Start the stream. It runs at intervals of `every`, such as `1 minute`, or else stops once it has caught up.
 
     If the stream keeps state, `handle` must compute the batch's rows exactly once, also when the batch is replayed.
+    A stream that stops stores its state as RocksDB's own files, which the next run opens without replaying any key.
     """
 
     def apply(rows: DataFrame, number: int) -> None:
@@ -58,8 +60,9 @@ def for_each_batch(
             handle(Batch(rows, stream_id, number))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
+    state = [STATE_STORE, STATE_CHANGELOG] if every else [STATE_STORE]
     # The batches run in a copy of the session, which is taken when the stream starts.
-    with recommended(stream.sparkSession, ADAPT_CACHED_PLANS, STATE_STORE, STATE_CHANGELOG):
+    with recommended(stream.sparkSession, ADAPT_CACHED_PLANS, *state):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -79,7 +82,23 @@ def for_first_rows(
     def handle_new(batch: Batch) -> None:
         first = F.min_by("_row", f"_row.{order_by}").alias("_row")
         keyed = batch.rows.groupBy(*keys).agg(F.sum("_rows").alias("_earlier"), first)
-        handle(replace(batch, rows=materialize(keyed.where("_earlier = 0").select("_row.*"))))
+        new = materialize(keyed.where("_earlier = 0").select("_row.*"))
+        with _adaptive_like(new.sparkSession, stream.sparkSession):
+            handle(replace(batch, rows=new))
 
     both = so_far.unionByName(arriving, allowMissingColumns=True)
     return for_each_batch(both, handle_new, checkpoint, every, mode="update")
+
+
+@contextmanager
+def _adaptive_like(copy: SparkSession, original: SparkSession) -> Iterator[None]:
+    """Give a stream's copy of the session its adaptive execution back, for a block that touches no state.
+
+    Spark turns it off in a stream with state. Rebalancing is then ignored, and every task writes to every partition.
+    """
+    before = copy.conf.get(ADAPTIVE)
+    copy.conf.set(ADAPTIVE, original.conf.get(ADAPTIVE))
+    try:
+        yield
+    finally:
+        copy.conf.set(ADAPTIVE, before)

@@ -12,6 +12,10 @@ from tillroll.storage.scratch import scratch_folder
 
 DELIVERIES = 3
 
+# One task reads a whole Parquet row group, so a delivery in a few large files would leave most cores idle.
+# The files serve a single batch, which does not repay the time that building dictionaries takes.
+_STAGED_FILES = {"maxRecordsPerFile": 250_000, "parquet.enable.dictionary": False}
+
 
 def replay(
     start: Callable[..., StreamingQuery], *feeds: DataFrame, order_by: str, deliveries: int = DELIVERIES
@@ -45,7 +49,7 @@ def _stage(feed: DataFrame, order_by: str, deliveries: int) -> str:
     spark = feed.sparkSession
     folder = scratch_folder(spark, "replay")
     numbered = feed.withColumn("delivery", delivery_number(feed, order_by, deliveries))
-    numbered.write.parquet(f"{folder}/staged", partitionBy="delivery")
+    numbered.write.options(**_STAGED_FILES).parquet(f"{folder}/staged", partitionBy="delivery")
     files.make_folder(spark, f"{folder}/inbox")
     if not files.exists(spark, f"{folder}/staged/delivery=0"):
         # An empty feed still gets one batch, in which the job creates its tables.
