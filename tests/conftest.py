@@ -3,7 +3,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests import odd_data
-from tests.support import sample_folder
+from tests.support import plan_of, sample_folder
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import build_session
 
@@ -65,6 +65,33 @@ def no_broadcast(settings):
         yield
 
 
+@pytest.fixture
+def scans_of(spark, settings, monkeypatch):
+    """A function that runs a job and returns the file scans in the plans of all that it writes or collects."""
+    frame = type(spark.range(0))
+
+    def run(job):
+        scans = []
+
+        def noting(action):
+            def act(rows):
+                scans.extend(line for line in plan_of(rows).splitlines() if "FileScan" in line)
+                return action(rows)
+
+            return act
+
+        # Without adaptive execution, a plan shows in advance which of its parts are reused.
+        in_full = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}
+        with settings(in_full), monkeypatch.context() as patch:
+            for name in ("collect", "count", "isEmpty"):
+                patch.setattr(frame, name, noting(getattr(frame, name)))
+            patch.setattr(frame, "write", property(noting(frame.write.fget)))
+            job()
+        return scans
+
+    return run
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
     """Each data folder in turn. The odd one is joined without broadcasts, so both ways of joining are covered."""

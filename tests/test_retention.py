@@ -67,3 +67,34 @@ def test_files_of_earlier_applications_are_reported_and_left_alone(spark, filled
     monkeypatch.setattr(files, "_OWN_FOLDERS", set())
     remaining = erase_inactive(filled, CUTOFF)
     assert len(remaining) == 6 and all(files.exists(spark, folder) for folder in remaining)
+
+
+def test_a_table_is_read_once_to_count_its_customers_and_once_to_erase_them(spark, filled, no_broadcast, scans_of):
+    orders = tables_with_customers(filled)["bronze_orders"]
+    orders.overwrite(orders.read().crossJoin(spark.range(15_000)).drop("id"))
+    assert sum(orders.location in scan for scan in scans_of(lambda: erase_inactive(filled, CUTOFF))) == 2
+    assert_rows(orders.read().groupBy("customer_id").count(), [("stays", 15_000), (None, 15_000)])
+
+
+@pytest.mark.parametrize("crowd_landed", [OLD, CUTOFF])
+def test_odd_ids_fare_alike_whether_most_customers_stay_or_go(spark, filled, no_broadcast, crowd_landed):
+    tables = tables_with_customers(filled)
+    crowd = [f"C{number}" for number in range(10)]
+    odd = [(None, OLD), (None, CUTOFF), ("", OLD), ("Stays", OLD), ("undated", None), ("back", OLD), ("back", CUTOFF)]
+    records = [(9, key, "Cy", "Keth", landed) for key, landed in [*odd, *((key, crowd_landed) for key in crowd)]]
+    tables["bronze_customers"].append(spark.createDataFrame(records * 2, tables["bronze_customers"].read().schema))
+    tables["silver_customers"].append(spark.sql("SELECT 'Di' AS customer_name, 'not in bronze' AS customer_id"))
+    erase_inactive(filled, CUTOFF)
+    left = ["stays", *[None, None, "back", "back", *(crowd if crowd_landed == CUTOFF else [])] * 2]
+    assert_rows(tables["bronze_customers"].read().select("customer_id"), zip(left))
+    assert_rows(tables["silver_customers"].read(), [("Bo", "stays", "Keth")])
+    personal = tables["enriched"].read().select("order_id", "customer_id", "customer_name", "country")
+    assert_rows(personal, [("A", None, None, None), ("B", "stays", "Bo", "Keth")])
+
+
+def test_only_tables_with_inactive_customers_are_rewritten(spark, filled):
+    tables = tables_with_customers(filled)
+    tables["silver_customers"].append(spark.sql("SELECT 'not in bronze' AS customer_id"))
+    before = {name: table.version() for name, table in tables.items()}
+    erase_inactive(filled, OLD)
+    assert [name for name, table in tables.items() if table.version() != before[name]] == ["silver_customers"]

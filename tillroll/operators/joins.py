erase_inactive_customers: count each table's customers once

Symptom: An erasure read each order table three times and the bronze orders four: to find active customers, to test for inactive ones, to find hot keys and to rewrite.
Evidence: On 2.4 million order rows the query read 33,676,864 rows in 143 stages, 83 of them scans, and shuffled 782 MB. Six anti joins served only to tell whether a table needed rewriting.
Fix: One aggregate gives every customer's activity and rows per table. It names the tables to rewrite, supplies the hot keys, and lets the lookup use the smaller of the active and the inactive group.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1481 -> 1400 s, shuffle 3.67 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 10.87 -> 10.67 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7308 -> 4915 s, shuffle 52.50 -> 50.06 GB, spill 0.00 -> 0.00 GB, read 68.07 -> 65.24 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1445 -> 792 s, shuffle 3.19 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 9.92 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,7 +18,11 @@ MAX_SALTS = 16_384
 
 
 def lookup(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to each dimension on the column that it is listed under. Null keys match nothing.
 
@@ -30,9 +34,14 @@ def lookup(
     So is a dimension that comes out of one: its estimate is that of all the rows it was made from, and its true size
     may spare the facts a shuffle. Left joins are made in the order that carries the fewest bytes through the
     shuffles. Inner joins also drop rows, so they are made in the order given.
+
+    With a single dimension, a caller that has counted the facts per key already saves the further pass by giving
+    `key_counts`: one row per key with its `_rows`. They only steer how the work is spread.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
+    if key_counts is not None and len(dimensions) != 1:
+        raise ValueError("Key counts are for a lookup in one dimension")
     large = [key for key, dimension in dimensions.items() if not _is_small(dimension)]
     may_shuffle = large and not _is_small(facts)
     if may_shuffle:
@@ -47,7 +56,7 @@ def lookup(
         if key not in large:
             joined = joined.join(F.broadcast(dimension), key, how)
         elif needs_salts:
-            joined = _salted_join(joined, dimension, key, how, _hot_keys(facts, key, rows_per_salt))
+            joined = _salted_join(joined, dimension, key, how, _hot_keys(facts, key, rows_per_salt, key_counts))
         else:
             joined = joined.join(narrowed_to(dimension, facts, [key]) if how == "left" else dimension, key, how)
     return joined if order == list(dimensions) else joined.selectExpr(*map(quoted, _joined_columns(facts, dimensions)))
@@ -100,11 +109,11 @@ def _on_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
     return other, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
 
 
-def _hot_keys(facts: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+def _hot_keys(facts: DataFrame, key: str, rows_per_salt: int, key_counts: DataFrame | None) -> DataFrame:
     """The most frequent keys with their number of salts. The counts are exact, so both sides agree on them."""
-    counts = facts.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_salt)
+    counts = facts.groupBy(key).agg(F.count("*").alias("_rows")) if key_counts is None else key_counts
     salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    hottest = counts.orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
+    hottest = counts.where(F.col("_rows") > rows_per_salt).orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
     return F.broadcast(hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")))
 
 

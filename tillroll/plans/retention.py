@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, union_all
 from tillroll.plans.gold import counts_of, sales_snapshot
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import side_by_side
@@ -43,28 +43,42 @@ def erase_inactive(warehouse: Warehouse, cutoff: datetime) -> list[str]:
     snapshot = tables.pop("sales_snapshot")
     if warehouse.ledger.exists():
         tables["ledger"] = warehouse.ledger
-    orders, records = (
-        tables[name].read().where(F.col("landed_at") >= cutoff).select("customer_id")
-        for name in ("bronze_orders", "bronze_customers")
-    )
-    active = materialize(orders.union(records).dropna().distinct().withColumn("_is_active", F.lit(True)))
-
-    def has_inactive(table: Table) -> bool:
-        ids = table.read().select("customer_id").dropna().distinct()
-        return not ids.join(active, "customer_id", "left_anti").isEmpty()
+    stored = {name: table.read() for name, table in {**tables, "sales_snapshot": snapshot}.items()}
+    census = materialize(_census(stored, cutoff))
+    customers, is_active = census.where("customer_id IS NOT NULL"), F.col("_is_active")
+    found = customers.agg(
+        (F.count_if(is_active) >= F.count_if(~is_active)).alias("mostly_active"),
+        *(F.bool_or(~is_active & (F.col(name) > 0)).alias(name) for name in stored),
+    ).first()
+    # Only the smaller of the two groups is looked up. Whoever is not in it belongs to the other.
+    minority = materialize(customers.where(is_active != found.mostly_active).select("customer_id", "_is_active"))
+    stays = F.isnull("customer_id") | F.coalesce(is_active, F.lit(found.mostly_active))
 
     def erase(name: str) -> None:
-        if has_inactive(tables[name]):
-            tables[name].overwrite(_erased(tables[name].read(), active, keep_rows=not name.endswith("customers")))
+        counts = census.select("customer_id", F.col(name).alias("_rows"))
+        flagged = lookup(stored[name], {"customer_id": minority}, "left", key_counts=counts)
+        erased = _erased(flagged, stays, keep_rows=not name.endswith("customers"))
+        tables[name].overwrite(erased.select(*stored[name].columns))
 
-    side_by_side(warehouse.spark, erase, tables)
-    if has_inactive(snapshot):
+    side_by_side(warehouse.spark, erase, [name for name in tables if found[name]])
+    if found.sales_snapshot:
         snapshot.overwrite(sales_snapshot(warehouse.enriched.read(), counts_of(snapshot)))
     superseded = [folder for table in (*tables.values(), snapshot) for folder in table.superseded_folders()]
     return [folder for folder in superseded if not files.remove_if_own(warehouse.spark, folder)]
 
 
-def _erased(rows: DataFrame, active: DataFrame, keep_rows: bool) -> DataFrame:
-    flagged, stays = lookup(rows, {"customer_id": active}, "left"), F.expr("customer_id IS NULL OR _is_active")
+def _census(stored: Mapping[str, DataFrame], cutoff: datetime) -> DataFrame:
+    """Every customer id, null too, with whether it `_is_active` and, under each table's name, its rows in there."""
+
+    def mentions(name: str) -> DataFrame:
+        is_recent = F.col("landed_at") >= cutoff if name.startswith("bronze") else F.lit(False)
+        return stored[name].select("customer_id", F.lit(name).alias("_table"), is_recent.alias("_is_recent"))
+
+    is_active = (F.count_if("_is_recent") > 0).alias("_is_active")
+    row_counts = (F.count_if(F.col("_table") == name).alias(name) for name in stored)
+    return union_all(map(mentions, stored)).groupBy("customer_id").agg(is_active, *row_counts)
+
+
+def _erased(rows: DataFrame, stays: Column, keep_rows: bool) -> DataFrame:
     blanked = {name: F.when(stays, F.col(name)) for name in _PERSONAL if name in rows.columns}
-    return (flagged.withColumns(blanked) if keep_rows else flagged.where(stays)).select(*rows.columns)
+    return rows.withColumns(blanked) if keep_rows else rows.where(stays)
