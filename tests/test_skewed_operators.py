@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of, rows_of
-from tillroll.operators import pairs
+from tillroll.operators import joins, pairs
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import Slices, as_of_join, scan
@@ -41,6 +41,37 @@ def test_a_salted_lookup_equals_a_plain_join_and_has_no_large_task(spark, facts,
     assert largest_share(salted) < 0.15 < 0.33 < largest_share(facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_one_pass_finds_the_hot_keys_of_all_dimensions(spark, facts, no_broadcast, wide_shuffles, how):
+    coded = facts.withColumn("code", F.expr("CASE id % 5 WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id % 700) END"))
+    twice = materialize(coded.union(coded))
+    keys = spark.range(800).selectExpr("nullif(id, 1) AS key", "-id AS value")
+    codes = spark.range(600).selectExpr("CASE id WHEN 0 THEN '' WHEN 1 THEN NULL ELSE string(id) END code", "id place")
+    joined = lookup(twice, {"key": keys, "code": codes}, how, rows_per_salt=500)
+    assert plan_of(joined).count("FileScan") == 2 and plan_of(joined).count("TakeOrdered") == 1
+    assert_rows(joined, rows_of(twice.join(keys, "key", how).join(codes, "code", how)))
+
+
+@pytest.mark.parametrize("order", [("key", "other"), ("other", "key")])
+def test_each_of_several_dimensions_has_its_hot_key_spread(spark, no_broadcast, wide_shuffles, order):
+    rows = spark.range(0, 30_000, numPartitions=20)
+    facts = rows.selectExpr("IF(id % 3 = 0, 7, id % 800) AS key", "IF(id % 3 = 1, 9, id % 700) AS other")
+    dimensions = {key: spark.range(800).toDF(key) for key in order}
+    assert largest_share(lookup(facts, dimensions, rows_per_salt=500)) < 0.15
+
+
+def test_known_counts_spread_a_hot_key_and_shared_tags_change_no_row(
+    spark, facts, no_broadcast, wide_shuffles, monkeypatch
+):
+    dimension = spark.range(800).selectExpr("id AS key", "-id AS value")
+    counts = facts.groupBy("key").agg(F.count("*").alias("_rows"))
+    assert largest_share(lookup(facts, {"key": dimension}, "left", 500, counts)) < 0.15
+    monkeypatch.setattr(joins, "_tag", lambda key: F.hash(key) % 1)
+    for known in (counts, None):
+        salted = lookup(facts, {"key": dimension}, "left", 500, known)
+        assert_rows(salted, rows_of(facts.join(dimension, "key", "left")))
+
+
 def test_a_small_dimension_is_broadcast_without_a_shuffle(spark, facts):
     plan = plan_of(lookup(facts, {"key": spark.range(800).toDF("key")}))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -12,7 +12,7 @@ from tillroll.storage.scratch import is_shuffled, materialize
 
 # A key with more facts than this is spread over several tasks.
 ROWS_PER_SALT = 10_000
-# The bound on the broadcast list of hot keys. Any further key holds under 0.01% of the facts and joins unsalted.
+# The bound, per dimension, on the broadcast hot keys. Any further key holds under 0.01% of the facts and is not salted.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 16_384
 
@@ -51,12 +51,13 @@ def lookup(
     needs_salts = may_shuffle and large
     joined = facts = materialize(facts) if needs_salts and is_shuffled(facts) else facts
     order = _lightest_first(dimensions, large) if needs_salts and how == "left" else list(dimensions)
+    hot = _hot_keys(facts, large, rows_per_salt, key_counts) if needs_salts else None
     for key in order:
         dimension = dimensions[key]
         if key not in large:
             joined = joined.join(F.broadcast(dimension), key, how)
         elif needs_salts:
-            joined = _salted_join(joined, dimension, key, how, _hot_keys(facts, key, rows_per_salt, key_counts))
+            joined = _salted_join(joined, dimension, key, how, hot)
         else:
             joined = joined.join(narrowed_to(dimension, facts, [key]) if how == "left" else dimension, key, how)
     return joined if order == list(dimensions) else joined.selectExpr(*map(quoted, _joined_columns(facts, dimensions)))
@@ -109,12 +110,23 @@ def _on_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
     return other, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
 
 
-def _hot_keys(facts: DataFrame, key: str, rows_per_salt: int, key_counts: DataFrame | None) -> DataFrame:
-    """The most frequent keys with their number of salts. The counts are exact, so both sides agree on them."""
-    counts = facts.groupBy(key).agg(F.count("*").alias("_rows")) if key_counts is None else key_counts
+def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int, key_counts: DataFrame | None) -> DataFrame:
+    """The `_tag` of the most frequent keys in those columns, with their number of salts.
+
+    One pass counts all columns and one broadcast serves all joins. The counts are exact, so both sides agree on them.
+    """
+    is_hot = F.col("_rows") > rows_per_salt
+    counted = facts.withColumn("_rows", F.lit(1)) if key_counts is None else key_counts.where(is_hot)
+    tagged = counted.select(F.explode(F.array(*map(_tag, keys))).alias("_hot_key"), "_rows")
+    counts = tagged.groupBy("_hot_key").agg(F.sum("_rows").alias("_rows")).where(is_hot)
     salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    hottest = counts.where(F.col("_rows") > rows_per_salt).orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
-    return F.broadcast(hottest.select(F.col(key).alias("_hot_key"), salts.alias("_salts")))
+    hottest = counts.orderBy(F.desc("_rows"), "_hot_key").limit(MAX_HOT_KEYS * len(keys))
+    return F.broadcast(hottest.select("_hot_key", salts.alias("_salts")))
+
+
+def _tag(key: str) -> Column:
+    """A hash of a key and its column's name. Keys that happen to share one get the same salts, but never match."""
+    return F.hash(F.lit(key), key)
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
@@ -124,7 +136,7 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot
     row order, so a retried task sends every row where the first attempt did. It is added to the key's hash, which
     lets the join sort by one integer rather than by ids that all start alike.
     """
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    is_hot = _tag(key) == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
     dealt = facts.withColumn("_salt", F.spark_partition_id()).join(hot, is_hot, "left")
     repeated = dimension.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
