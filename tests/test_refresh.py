@@ -5,16 +5,18 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 from tests.workbook_writer import rows_xml, workbook
 from tillroll.__main__ import main
 from tillroll.config import read_config
-from tillroll.operators.conform import own_name
+from tillroll.operators.conform import clean_name, own_name
 from tillroll.plans import checks
 from tillroll.plans.gold import all_kpis
 from tillroll.plans.refresh import STAGES, Refresh, refresh_kpis
 from tillroll.plans.warehouse import Warehouse
+from tillroll.sources.spec import load_sources
 from tillroll.storage.table import Table
 
 ORDERS = [
@@ -133,6 +135,38 @@ def test_a_delivery_without_ids_stops_before_silver(warehouse, tmp_path):
     assert refresh.finished() == ["bronze_customers", "bronze_products"]
 
 
+def test_the_bronze_check_looks_as_far_as_the_first_id_and_no_further(spark, warehouse, monkeypatch):
+    (source,) = load_sources(spark, ["orders"])
+    blanks = {clean_name(name): F.lit(None).cast(kind) for name, kind in source.columns.items()}
+
+    def check(records, order_id):
+        rows = spark.range(records, numPartitions=4).withColumns({**blanks, "Order_ID": F.expr(order_id)})
+        monkeypatch.setattr(Table, "read", lambda table: rows.drop("id"))
+        checks.check_bronze(warehouse.bronze(source), source, "order_id")
+
+    check(100, "IF(id < 25, 'O1', raise_error('read too far'))")
+    check(100, "IF(id = 99, '', NULL)")
+    check(0, "string(NULL)")
+    with pytest.raises(checks.CheckFailed, match="None of the 100 records"):
+        check(100, "string(NULL)")
+
+
+def test_the_kpis_by_year_and_by_category_share_a_scan(spark, warehouse):
+    groups = [("Yard", "C1", 2024, Decimal("0.1"))] * 2 + [(None, None, 2024, Decimal("0.1")), (None, "", None, None)]
+    schema = "category string, customer_id string, order_year int, total_profit decimal(38,2)"
+    warehouse.snapshot.unclustered().overwrite(spark.createDataFrame(groups, schema))
+    kpis = all_kpis(spark.table(warehouse.snapshot.name))
+    assert plan_of(kpis).count("FileScan") == 3
+    assert_rows(
+        kpis.where("kpi IN ('year', 'category_year')").drop("customer_id"),
+        [
+            *(("year", None, 2024, 0.3), ("year", None, None, None), ("category_year", "Yard", 2024, 0.2)),
+            *(("category_year", None, 2024, 0.1), ("category_year", None, None, None)),
+        ],
+    )
+    assert all_kpis(warehouse.snapshot.read([])).isEmpty()
+
+
 def test_checks_catch_tables_that_do_not_add_up(warehouse, tmp_path):
     Refresh(warehouse, landing=deliver(tmp_path)).run()
     for table in (warehouse.enriched, warehouse.dimension("products")):

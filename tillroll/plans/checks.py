@@ -21,8 +21,8 @@ def check_bronze(table: Table, source: Source, own_id: str) -> None:
     """The expected columns lead, and the records have ids. Without any, cleansing would empty all later tables."""
     rows = table.read()
     _require_columns(table, rows, [clean_name(name) for name in source.columns])
-    records, identified = lower_case_names(rows).agg(F.count("*"), F.count(own_id)).first()
-    if records and not identified:
+    any_id = lower_case_names(rows).select(own_id).where(F.isnotnull(own_id)).first()
+    if any_id is None and (records := rows.count()):
         raise CheckFailed(f"None of the {records} records in {table.name} has a value for {own_id}")
 
 

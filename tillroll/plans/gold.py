@@ -78,12 +78,21 @@ def replace_and_publish(snapshot: Table, totals: DataFrame, changes: Table) -> N
     snapshot.overwrite(totals)
 
 
-def kpi(snapshot: DataFrame, name: str) -> DataFrame:
-    """One of the `KPIS`. Null profits are skipped, and a group with nothing else has a null total."""
-    return snapshot.groupBy(*KPIS[name]).agg(F.sum("total_profit").cast("double").alias("total_profit"))
+def kpi(snapshot: DataFrame, name: str, coarser: str | None = None) -> DataFrame:
+    """One of the `KPIS`. Null profits are skipped, and a group with nothing else has a null total.
+
+    A `coarser` one, which groups by fewer of the same columns, is answered in the same pass and told apart by `kpi`.
+    """
+    total = F.sum("total_profit").cast("double").alias("total_profit")
+    if coarser is None:
+        return snapshot.groupBy(*KPIS[name]).agg(total)
+    label = F.when(F.grouping_id() == 0, name).otherwise(coarser).alias("kpi")
+    return snapshot.groupingSets([KPIS[name], KPIS[coarser]], *KPIS[name]).agg(total, label)
 
 
 def all_kpis(snapshot: DataFrame) -> DataFrame:
     """The four KPIs in one frame, told apart by `kpi`. Columns that a KPI does not group by are null."""
-    stacked = union_all(kpi(snapshot, name).withColumn("kpi", F.lit(name)) for name in KPIS)
+    # The KPIs by customer have many groups each, so sharing a pass would double what a task holds in memory.
+    by_customer = (kpi(snapshot, name).withColumn("kpi", F.lit(name)) for name in ("customer", "customer_year"))
+    stacked = union_all([kpi(snapshot, "category_year", coarser="year"), *by_customer])
     return stacked.select("kpi", "category", "customer_id", "order_year", "total_profit")
