@@ -207,6 +207,35 @@ def test_a_stream_that_stops_leaves_no_log_of_keys_for_its_restart_to_replay(spa
     assert list(tmp_path.glob("state/**/3.zip")) and not list(tmp_path.glob("state/**/*.changelog"))
 
 
+def test_only_repeated_keys_add_a_count_to_their_batch(spark, tmp_path, monkeypatch):
+    rows, sizes = spark.range(100).selectExpr("id AS row_no", "id % 97 AS key"), []
+
+    def count_instead(stream, handle, *settings, mode):
+        return for_each_batch(stream, lambda batch: sizes.append(batch.rows.count()), *settings, mode)
+
+    def start(stream):
+        return for_first_rows(stream, ["key"], "row_no", lambda batch: None, str(tmp_path), None)
+
+    monkeypatch.setattr("tillroll.streaming.batches.for_each_batch", count_instead)
+    replay(start, rows, order_by="row_no", deliveries=1)
+    assert sizes == [100 + 3]
+
+
+def test_null_and_empty_keys_and_copies_pass_once_within_and_across_batches(spark, tmp_path):
+    schema, inbox, seen = "row_no long, key string", str(tmp_path / "inbox"), []
+
+    def note(batch):
+        seen.extend(batch.rows.collect())
+
+    first = [(1, "once"), (2, None), (4, ""), (3, ""), (5, "resent")]
+    second = [(5, "resent"), (6, None), (7, None), (8, ""), (9, "twice"), (9, "twice"), (10, "late")]
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(schema).parquet(inbox)
+        for_first_rows(stream, ["key"], "row_no", note, str(tmp_path / "progress"), None).awaitTermination()
+    assert_rows(seen, [(1, "once"), (2, None), (3, ""), (5, "resent"), (9, "twice"), (10, "late")])
+
+
 def test_a_large_delivery_is_read_by_several_tasks(spark, tmp_path):
     tasks = []
 

@@ -76,13 +76,14 @@ def for_first_rows(
     """
     if not keys:
         return for_each_batch(stream, handle, checkpoint, every)
-    so_far = stream.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    # A key with a single row so far is new, so only the counts of repeated keys are set against the arriving rows.
+    so_far = stream.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
     arriving = stream.select(*keys, F.lit(-1).alias("_rows"), F.struct("*").alias("_row"))
 
     def handle_new(batch: Batch) -> None:
         first = F.min_by("_row", f"_row.{order_by}").alias("_row")
         keyed = batch.rows.groupBy(*keys).agg(F.sum("_rows").alias("_earlier"), first)
-        new = materialize(keyed.where("_earlier = 0").select("_row.*"))
+        new = materialize(keyed.where("_earlier <= 0").select("_row.*"))
         with _adaptive_like(new.sparkSession, stream.sparkSession):
             handle(replace(batch, rows=new))
 
